@@ -103,7 +103,7 @@ def write_pending(candidates: Lots, sent_links: DataFrame, out: str) -> DataFram
     pending = materialize(alerts.pending(unconfirmed, candidates.by_day(), sent_links))
     together(
         spark,
-        lambda: _pending_list(spark, out).replace(pending, days, ["rank_no"]),
+        lambda: _pending_list(spark, out).write(pending, days, ["rank_no"]),
         lambda: write_reports(alerts.reports(pending), days, f"{out}/pending_reports"),
     )
     in_report = (F.col("rank_no") <= alerts.REPORT_SIZE).alias("in_report")
@@ -122,7 +122,7 @@ def _confirm_pending(sent_links: DataFrame, out: str, size: int) -> DataFrame:
     # two writes, a new run finds that number taken and only has the list left to clear.
     version = pending_list.next_version()
     written = stored.replace(history.append_alert_links(current, pending, size), version)
-    pending_list.replace(pending.limit(0), pending_list.folders())
+    pending_list.write(pending.limit(0), pending_list.folders())
     return written
 
 

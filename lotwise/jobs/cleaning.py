@@ -79,7 +79,7 @@ def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     written, _ = together(
         spark,
         lambda: DailyTable(spark, f"{out}/listings", "csv").replace(cleaning.clean(raw), days),
-        lambda: quarantine.replace(cleaning.without_link(raw), days),
+        lambda: quarantine.write(cleaning.without_link(raw), days),
     )
     return written.fillna("")
 
@@ -112,6 +112,6 @@ def build_listings(
     written, _ = together(
         spark,
         lambda: DailyTable(spark, f"{out}/listings", "csv").replace(lots, days),
-        lambda: DailyTable(spark, f"{out}/merged_raw", "csv").replace(merged, days, SCRAPE_ORDER),
+        lambda: DailyTable(spark, f"{out}/merged_raw", "csv").write(merged, days, SCRAPE_ORDER),
     )
     return written.fillna("")

@@ -66,7 +66,7 @@ def broadcast_digest(
     planned, _, _ = together(
         spark,
         lambda: write_delivery_plan(lots, sent_links, to, out),
-        lambda: status.replace(delivery_outcomes(spark, data_dir)),
+        lambda: status.write(delivery_outcomes(spark, data_dir)),
         lambda: merge_digest_history(spark, data_dir, out),
     )
     return delivery.with_delivered(planned, send_log)

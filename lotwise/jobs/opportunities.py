@@ -44,7 +44,7 @@ def candidate_records(spark: SparkSession, out: str) -> DailyTable:
 
 def write_reports(reports: DataFrame, days: Iterable[date], path: str) -> None:
     """Write one text document per day; an empty one means that nothing is to be published."""
-    DailyTable(reports.sparkSession, path, "text").replace(reports.select("run_date", "report"), days)
+    DailyTable(reports.sparkSession, path, "text").write(reports.select("run_date", "report"), days)
 
 
 def publish_candidates(ranked: DataFrame, days: Sequence[date], out: str) -> None:
@@ -52,8 +52,8 @@ def publish_candidates(ranked: DataFrame, days: Sequence[date], out: str) -> Non
     spark = ranked.sparkSession
     together(
         spark,
-        lambda: DailyTable(spark, f"{out}/candidates_csv", "csv").replace(ranked, days, ["rank_no"]),
-        lambda: candidate_records(spark, out).replace(ranked, days, ["rank_no"]),
+        lambda: DailyTable(spark, f"{out}/candidates_csv", "csv").write(ranked, days, ["rank_no"]),
+        lambda: candidate_records(spark, out).write(ranked, days, ["rank_no"]),
         lambda: write_reports(alerts.reports(ranked), days, f"{out}/opportunity_reports"),
     )
 

@@ -102,6 +102,6 @@ def export_embedded_portal(zone_pages: DataFrame, out: str) -> DataFrame:
     written, _ = together(
         spark,
         lambda: export.replace(embedded.scrape(zone_pages), days, ["fetch_id", "record_no"]),
-        lambda: skipped.replace(embedded.skipped_pages(zone_pages), days),
+        lambda: skipped.write(embedded.skipped_pages(zone_pages), days),
     )
     return written.fillna("")

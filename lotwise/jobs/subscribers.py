@@ -60,8 +60,8 @@ def bot_poll_resume(spark: SparkSession, data_dir: str, out_dir: str | None = No
     failing = polled.where(bot.is_kind(*bot.UNUSABLE)).select("poll_date", *bot.UPDATE_COLUMNS, "payload")
     together(
         spark,
-        lambda: DailyTable(spark, f"{out}/command_log", "json", "poll_date").replace(commands),
-        lambda: DailyTable(spark, f"{out}/failing_updates", "json", "poll_date").replace(failing),
+        lambda: DailyTable(spark, f"{out}/command_log", "json", "poll_date").write(commands),
+        lambda: DailyTable(spark, f"{out}/failing_updates", "json", "poll_date").write(failing),
     )
     return polls.replace(finished.union(bot.poll_summary(polled)))
 

@@ -26,6 +26,8 @@ TRAIN_DAYS, TEST_DAYS = 20, 11
 # the intercept.
 HOST_TERMS = 16
 PENALTY = 1e-3
+# The solver scales bounds by the spread of their feature, which may be 0, so they must be finite.
+NO_BOUND = -1e6
 MODEL_SCHEMA = (
     "intercept double, signals array<string>, weights array<double>, "
     "hosts array<string>, host_weights array<double>"
@@ -99,7 +101,7 @@ def fit(rows: DataFrame, signals: list[str], non_negative: bool = False) -> Risk
         return None
     regression = LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4)
     if non_negative:
-        bounds = [0.0] * len(signals) + [float("-inf")] * len(hosts)
+        bounds = [0.0] * len(signals) + [NO_BOUND] * len(hosts)
         regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(bounds), bounds))
     features = array_to_vector(F.concat("signals", F.array(*_on_hosts(hosts))))
     fitted = regression.fit(

@@ -252,11 +252,11 @@ def _find_values(requests: DataFrame, points: DataFrame, by: Groups, band: Band)
     demand = materialize(
         requests.groupBy(*slab_keys).agg(F.ceil(F.count("*") / by.task_rows).alias("_copies"))
     )
-    asked = requests.join(demand, slab_keys).withColumn(
-        "_copy", F.pmod(F.xxhash64("_size"), F.col("_copies"))
+    asked = requests.join(demand, slab_keys).select(
+        *requests.columns, F.pmod(F.xxhash64("_size"), F.col("_copies")).alias("_copy")
     )
-    held = points.join(demand, slab_keys).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    held = points.join(demand, slab_keys).select(
+        *points.columns, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy")
     )
 
     def answer(wanted: pd.DataFrame, slab: pd.DataFrame) -> pd.DataFrame:

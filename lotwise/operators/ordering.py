@@ -40,12 +40,12 @@ def number_rows(
         *by.keys,
         "_range",
         (F.sum("_rows").over(_so_far(by.window, ["_range"])) - F.col("_last_id")).alias("_shift"),
-        F.sum("_rows").over(by.window).alias("_size"),
+        F.sum("_rows").over(by.window).alias("_group_rows"),
     )
     return look_up(ranged, shifts, [*by.keys, "_range"]).select(
         *frame.columns,
         (F.col("_id") + F.col("_shift")).alias(name),
-        *([F.col("_size").alias(size)] if size else []),
+        *([F.col("_group_rows").alias(size)] if size else []),
     )
 
 

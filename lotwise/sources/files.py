@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -24,7 +25,7 @@ FORMAT_OPTIONS = {
         "maxRecordsPerFile": "500000",
     },
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
-    "text": {"wholetext": "true"},
+    "text": {},
 }
 
 

@@ -56,7 +56,7 @@ class _Versions:
         version: int | None,
         partition_by: Iterable[str] = (),
         subfolders: Iterable[str] = (),
-    ) -> DataFrame:
+    ) -> str:
         versions = self.versions()
         version = self.next_version() if version is None else version
         if version not in versions:
@@ -66,10 +66,10 @@ class _Versions:
             written = Location(self.spark, folder)
             for name in subfolders:
                 if not written.has(name):
-                    written.touch(f"{name}/empty.txt" if self.form == "text" else f"{name}/_EMPTY")
+                    written.touch(f"{name}/{'empty.txt' if self.form == 'text' else '_EMPTY'}")
             written.touch(COMMIT_MARKER)
             versions[version] = folder
-        return self._load([versions[version]], frame.schema.toDDL())
+        return versions[version]
 
     def _load(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
@@ -86,7 +86,7 @@ class Table(_Versions):
         self, frame: DataFrame, version: int | None = None, partition_by: Iterable[str] = ()
     ) -> DataFrame:
         """Make these rows the table's content, and return them as written."""
-        return self._write(frame, version, partition_by)
+        return self._load([self._write(frame, version, partition_by)], frame.schema.toDDL())
 
     def read(self, schema: str, before: int | None = None) -> DataFrame:
         """The current rows, or those in force before a version. An absent table is empty."""
@@ -102,7 +102,7 @@ class Log(_Versions):
 
     def append(self, frame: DataFrame, version: int | None = None) -> DataFrame:
         """Add a batch of rows, and return them as written."""
-        return self._write(frame, version)
+        return self._load([self._write(frame, version)], frame.schema.toDDL())
 
     def read(self, schema: str, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a version. An absent log is empty."""
@@ -115,14 +115,14 @@ class DailyTable(_Versions):
 
     day_column: str = "run_date"
 
-    def replace(
+    def write(
         self,
         frame: DataFrame,
         days: Iterable[date] = (),
         order: Iterable[str] = (),
         version: int | None = None,
-    ) -> DataFrame:
-        """Replace the days that occur in these rows, and return the rows as written.
+    ) -> str:
+        """Replace the days that occur in these rows, and return the new version's folder.
 
         Those of ``days`` that have no row become empty rather than keep an earlier run's rows.
         ``order`` sorts the rows within each file.
@@ -133,6 +133,12 @@ class DailyTable(_Versions):
         covered = [f"{self.day_column}={day}" for day in days]
         return self._write(in_order, version, [self.day_column], covered)
 
+    def replace(
+        self, frame: DataFrame, days: Iterable[date] = (), order: Iterable[str] = ()
+    ) -> DataFrame:
+        """Like :meth:`write`, but return the rows as written."""
+        return self._load([self.write(frame, days, order)], frame.schema.toDDL())
+
     def folders(self, before: int | None = None) -> dict[date, str]:
         """The folder in force for each day."""
         return {

@@ -46,7 +46,7 @@ def clean_listings_stream(
         merged = first_per_key(rivals, LOT_KEY, EXPORT_ORDER, n_seen=F.sum("n_seen"))
         together(
             spark,
-            lambda: lots.replace(merged, version=batch),
+            lambda: lots.write(merged, version=batch),
             lambda: quarantine.append(cleaning.without_link(raw), batch),
         )
 

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from lotwise.sources.files import Location
+from lotwise.sources.outputs import COMMIT_MARKER, DailyTable
 from lotwise.sources.schemas import SCHEMAS
 
 DAY = date(2026, 3, 2)
@@ -104,3 +109,23 @@ def assert_same_rows(actual, expected) -> None:
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+
+
+def read_day(spark, table: Path, on: date) -> str:
+    """The text of the files that are in force for one day of a daily output."""
+    folder = Path(DailyTable(spark, str(table)).folders()[on])
+    return "".join(path.read_text(encoding="utf-8") for path in sorted(folder.glob("[a-z]*")))
+
+
+@contextmanager
+def stop_before_commit(table: str) -> Iterator[None]:
+    """Make a job stop after it has written the rows of an output, but before it commits them."""
+    touch = Location.touch
+
+    def failing(location: Location, name: str) -> None:
+        if name == COMMIT_MARKER and f"/{table}/" in location.path:
+            raise InterruptedError("stopped by the test")
+        touch(location, name)
+
+    with patch.object(Location, "touch", failing), pytest.raises(Exception, match="by the test"):
+        yield
