@@ -6,7 +6,7 @@ import sys
 import unicodedata
 from collections.abc import Iterable
 from functools import cache, reduce
-from itertools import groupby
+from itertools import filterfalse, groupby
 from operator import or_
 
 from pyspark.sql import Column
@@ -31,13 +31,25 @@ def _combining_marks() -> str:
 
     ``\\p{M}`` would be wrong: it also covers vowel signs and variation selectors, which stay.
     """
-    marks = [code for code in range(sys.maxunicode + 1) if unicodedata.combining(chr(code))]
+    marks = [ord(c) for c in filter(unicodedata.combining, map(chr, range(sys.maxunicode + 1)))]
     runs = (list(run) for _, run in groupby(enumerate(marks), lambda item: item[1] - item[0]))
     ranges = "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs)
     # The leading range lets ordinary letters fail on the first comparison.
     return f"[{chr(marks[0])}-{chr(marks[-1])}&&[{ranges}]]+"
 
 
+@cache
+def _latin_folds() -> dict[str, str]:
+    """Accented Latin letters with their plain letter, and all white space with a space."""
+    letters = {c: _without_marks(c) for c in map(chr, range(0xC0, 0x180))}
+    plain = {c: bare for c, bare in letters.items() if len(bare) == 1 and bare.isascii()}
+    return {**plain, **dict.fromkeys(WHITE_SPACE, " ")}
+
+
+def _without_marks(text: str) -> str:
+    return "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFKD", text)))
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, or '' where it is null."""
     return F.coalesce(text, F.lit(""))
@@ -56,24 +68,25 @@ def strip(text: Column | str) -> Column:
 def normalize(text: Column | str) -> Column:
     """Fold case, accents, compatibility forms and spacing, so that equal wording compares equal.
 
-    Spark has no NFKD function, so the decomposition calls the ICU library that ships with it and
-    stays in the JVM. The optimizer neither shares nor moves such a call: give the result a column
-    of its own before using it twice, and apply cheap filters first.
+    A table lookup settles ordinary Latin text. Anything else needs NFKD, for which Spark has no
+    function, so it calls the ICU library that ships with Spark and stays in the JVM. The optimizer
+    neither shares nor moves such a call: give the result a column of its own before using it
+    twice, and apply cheap filters first.
     """
-    text = or_empty(text)
+    folds = _latin_folds()
+    text = F.translate(or_empty(text), "".join(folds), "".join(folds.values()))
+    settled = (F.length(text) == F.octet_length(text)) & ~text.contains("  ")
     decomposed = F.reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True)
     )
-    bare = F.when(F.length(text) == F.octet_length(text), text).otherwise(
-        F.regexp_replace(decomposed, _combining_marks(), "")
-    )
-    return F.trim(F.regexp_replace(F.lower(bare), r"(?U)\s(?:\s+|(?<! ))", " "))
+    bare = F.regexp_replace(decomposed, _combining_marks(), "")
+    single_spaced = F.regexp_replace(bare, r"(?U)\s(?:\s+|(?<! ))", " ")
+    return F.trim(F.lower(F.when(settled, text).otherwise(single_spaced)))
 
 
 def normalize_term(term: str) -> str:
     """Normalise a search term given as a parameter the way :func:`normalize` treats columns."""
-    letters = (c for c in unicodedata.normalize("NFKD", term) if unicodedata.combining(c) == 0)
-    return " ".join("".join(letters).lower().split())
+    return " ".join(_without_marks(term).lower().split())
 
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:

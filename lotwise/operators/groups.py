@@ -8,7 +8,7 @@ operator splits every group among tasks. Both ways give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -60,6 +60,19 @@ class Groups:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)
 
+    def stable(self, frame: DataFrame) -> DataFrame:
+        """Prepare a costly frame for operators, which read it more than once if they split."""
+        return frame if self.fit_one_task else materialize(frame)
+
+
+def hash_first(*keys: str) -> list[Column | str]:
+    """Grouping keys led by their own hash.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows only on a tie.
+    All links start with the same eight bytes, so without the hash every comparison is a tie.
+    """
+    return [F.xxhash64(*keys), *keys]
+
 
 def first_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -78,9 +91,15 @@ def last_per_key(
     return _pick_per_key(frame, keys, order, F.max_by, totals)
 
 
-def _pick_per_key(frame, keys, order, pick, totals) -> DataFrame:
+def _pick_per_key(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column, Column], Column],
+    totals: dict[str, Column],
+) -> DataFrame:
     rest = [name for name in frame.columns if name not in keys and name not in totals]
-    picked = frame.groupBy(*keys).agg(
+    picked = frame.groupBy(*hash_first(*keys)).agg(
         pick(F.struct(*rest), F.struct(*order)).alias("_row"),
         *(total.alias(name) for name, total in totals.items()),
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.groups import Groups, look_up
 from lotwise.operators.ordering import running_sum
-from lotwise.runtime import materialize
 
 
 class Quantile(NamedTuple):
@@ -36,29 +35,32 @@ def summarize(frame: DataFrame, by: Groups, **measures: Column | Quantile) -> Da
         exact = [F.percentile(q.column, q.share).alias(name) for name, q in quantiles.items()]
         return frame.groupBy(*by.keys).agg(*plain, *exact).select(*by.keys, *measures)
 
-    frame = materialize(frame)
-    summary = frame.groupBy(*by.keys).agg(F.count("*").alias("_rows"), *plain)
+    frame = by.stable(frame)
+    summary = frame.groupBy(*by.keys).agg(F.count("*"), *plain)
     for column in dict.fromkeys(q.column for q in quantiles.values()):
-        sizes = frame.groupBy(*by.keys).agg(F.count(column).alias("_size"))
-        runs = look_up(sorted_runs(frame, by, column), sizes, by.keys)
-        found = runs.groupBy(*by.keys).agg(
-            *(
-                value_at(q.share * (F.col("_size") - 1)).alias(name)
-                for name, q in quantiles.items()
-                if q.column == column
-            )
-        )
-        summary = summary.join(found, list(by.keys), "left")
+        shares = {name: q.share for name, q in quantiles.items() if q.column == column}
+        summary = summary.join(_in_split_groups(frame, by, column, shares), list(by.keys), "left")
     return summary.select(*by.keys, *measures)
 
 
 def with_group_median(frame: DataFrame, by: Groups, column: str, name: str) -> DataFrame:
-    """Put the exact median of a column's non-null values on every row of its group."""
+    """Put the exact median of a column's non-null values on every row of its group.
+
+    Pass a costly frame through ``by.stable`` first.
+    """
     if by.fit_one_task:
         return frame.withColumn(name, F.median(column).over(by.window))
-    frame = materialize(frame)
-    medians = summarize(frame.select(*by.keys, column), by, **{name: median(column)})
-    return look_up(frame, medians, by.keys)
+    return look_up(frame, _in_split_groups(frame, by, column, {name: 0.5}), by.keys)
+
+
+def _in_split_groups(
+    frame: DataFrame, by: Groups, column: str, shares: dict[str, float]
+) -> DataFrame:
+    sizes = frame.groupBy(*by.keys).agg(F.count(column).alias("size"))
+    runs = look_up(sorted_runs(frame, by, column), sizes, by.keys)
+    return runs.groupBy(*by.keys).agg(
+        *(value_at(share * (F.col("size") - 1)).alias(name) for name, share in shares.items())
+    )
 
 
 def sorted_runs(frame: DataFrame, by: Groups, column: str) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lotwise.operators.groups import Groups
+from lotwise.operators.groups import Groups, hash_first
 from lotwise.runtime import small_frame
 from lotwise.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def day_sizes(frame: DataFrame, day: str = "run_date") -> dict[date, int]:
 
 def link_timeline(*keys: str) -> WindowSpec:
     """A link's rows in date order. It has one a day at most, so no link can be a hot key."""
-    return Window.partitionBy("link", *keys).orderBy("run_date")
+    return Window.partitionBy(*hash_first("link", *keys)).orderBy("run_date")
 
 
 def recent_days(first: int, last: int, *keys: str) -> WindowSpec:

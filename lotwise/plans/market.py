@@ -187,8 +187,8 @@ def with_fee_benchmark(market: DataFrame, by: Groups) -> DataFrame:
 
 
 def with_appraisal(market: DataFrame, by: Groups) -> DataFrame:
-    """Add everything that depends on other listings. Both steps share one shuffle if they can."""
-    return with_comparables(with_fee_benchmark(market, by), by)
+    """Add everything that depends on other listings. Both steps share one pass over the ads."""
+    return with_comparables(with_fee_benchmark(by.stable(market), by), by)
 
 
 def in_target() -> Column:
@@ -229,10 +229,10 @@ def passes(*test_sets: dict[str, Column]) -> Column:
     return reduce(and_, (test for tests in test_sets for test in tests.values()))
 
 
-def best_first() -> list[Column]:
-    """The order of candidates. The link settles ties, so ranks are the same in every run."""
+def with_rank(found: DataFrame, by: Groups, name: str = "rank_no") -> DataFrame:
+    """Number candidates best first. The link settles ties, so ranks are the same in every run."""
     merits = ("puntaje", "descuento_mercado", "margen_bruto_preliminar")
-    return [*map(F.desc, merits), F.asc("link")]
+    return number_rows(by.stable(found), by, [*map(F.desc, merits), "link"], name)
 
 
 def candidates(lots: Lots, search: Search = Search()) -> DataFrame:
@@ -254,5 +254,4 @@ def candidates(lots: Lots, search: Search = Search()) -> DataFrame:
 
 def ranked_candidates(lots: Lots, search: Search = Search()) -> DataFrame:
     """The opportunities with their ``rank_no`` in the day, in the shape of ``CANDIDATE_SCHEMA``."""
-    ranked = number_rows(candidates(lots, search), lots.by_day(), best_first(), "rank_no")
-    return ranked.select(*CANDIDATE_SCHEMA)
+    return with_rank(candidates(lots, search), lots.by_day()).select(*CANDIDATE_SCHEMA)

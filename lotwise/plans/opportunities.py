@@ -89,8 +89,7 @@ def by_setting(lots: Lots, settings: DataFrame) -> DataFrame:
         .where(wanted)
         .select("setting_id", *shown, "margen_bruto_preliminar")
     )
-    ranked = number_rows(found, lots.by_day("setting_id"), market.best_first(), "rank_no")
-    return ranked.drop("margen_bruto_preliminar")
+    return market.with_rank(found, lots.by_day("setting_id")).drop("margen_bruto_preliminar")
 
 
 def best_per_locality(lots: Lots, top: int) -> DataFrame:
@@ -243,8 +242,8 @@ def against_the_week(lots: Lots) -> DataFrame:
         .select(*market.CORE_COLUMNS, last_use.alias("last_use"))
         .select(*market.CORE_COLUMNS, F.explode(F.sequence(day, "last_use")).alias("pool_date"))
     )
-    valued = market.with_comparables(pools, lots.by_week("pool_date", "localidad"))
-    return valued.where(F.col("pool_date") == day)
+    by = lots.by_week("pool_date", "localidad")
+    return market.with_comparables(by.stable(pools), by).where(F.col("pool_date") == day)
 
 
 def neighbourhoods(lots: Lots) -> DataFrame:

@@ -33,9 +33,8 @@ class Location:
     """A file or folder. It can be looked at and created; nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):

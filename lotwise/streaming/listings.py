@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import first_per_key, last_per_key
-from lotwise.operators.ordering import number_rows
 from lotwise.plans import cleaning, digest, history, market
 from lotwise.plans.cleaning import EXPORT_ORDER, LOT_KEY
 from lotwise.plans.lots import WEEK_DAYS, Lots, day_sizes, link_timeline
@@ -92,7 +91,7 @@ def opportunity_alerts_stream(
         fresh = first_per_key(unsent, ["link"], ["run_date"]).join(
             log.read(ALERT_SCHEMA, before=batch), "link", "left_anti"
         )
-        alerts = number_rows(fresh, lots.by_day(), market.best_first(), "alert_no")
+        alerts = market.with_rank(fresh, lots.by_day(), "alert_no")
         log.append(alerts.drop("margen_bruto_preliminar"), batch)
 
     for_each_batch(stream_table(spark, data_dir, "listings", files_per_batch), log.path, alert)

@@ -81,7 +81,7 @@ def detail_fetch_match_stream(
                 at.between(start, end + F.make_dt_interval(F.lit(1)) + _patience())
             )
             due = nearby.where(is_link & at.cast("date").isin(days))
-            matches.replace(match_fetches(due, nearby.where(~is_link)), version=batch)
+            matches.write(match_fetches(due, nearby.where(~is_link)), version=batch)
 
     results, details = (
         stream_table(spark, data_dir, name, files_per_batch).where(pages.was_fetched())
