@@ -57,7 +57,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lotwise", description="Run one job on a folder of tables.")
+    parser = argparse.ArgumentParser(prog="lotwise", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in sorted(all_jobs().items()):
         about = inspect.getdoc(job)

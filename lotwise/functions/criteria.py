@@ -47,7 +47,7 @@ def count_mentions(text: Column, names: Sequence[str]) -> Column:
 
 def keyword_score(text: Column, weights: Mapping[str, int] = KEYWORD_WEIGHTS) -> Column:
     """The capped sum of the weights of the phrases found; overlapping phrases all count."""
-    found = (F.when(text.contains(phrase), points).otherwise(0) for phrase, points in weights.items())
+    found = (text.contains(phrase).cast("int") * points for phrase, points in weights.items())
     return F.least(sum(found, F.lit(0)), F.lit(MAX_KEYWORD_SCORE))
 
 

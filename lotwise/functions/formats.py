@@ -53,7 +53,8 @@ def percent(share: Column) -> Column:
 
 def shortest_decimal(number: Column) -> Column:
     """The shortest text that reads back as this double, without exponent; null if not finite."""
-    return F.when(is_finite(number), F.call_function("format_number", number, F.lit(_PLAIN_PATTERN)))
+    plain = F.call_function("format_number", number, F.lit(_PLAIN_PATTERN))
+    return F.when(is_finite(number), plain)
 
 
 def significant(number: Column, digits: int = 6) -> Column:

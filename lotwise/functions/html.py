@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType
 from lotwise.functions.text import WHITE_SPACE
 
 # Elements that HTML defines as having no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)                                    # comment

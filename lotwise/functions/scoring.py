@@ -67,9 +67,14 @@ def points_for(name: str) -> Column:
 
 
 @cache
-def score_parts() -> dict[str, Column]:
-    """The expression of each part of the score, by its name."""
-    return {part: reduce(add, map(points_for, names)) for part, names in SCORE_PARTS.items()}
+def score_parts(missing_parking_points: float = 0.0) -> dict[str, Column]:
+    """The expression of each part of the score, by its name.
+
+    An ad that is silent about parking is scored like one without, unless it is given other points.
+    """
+    parts = {part: reduce(add, map(points_for, names)) for part, names in SCORE_PARTS.items()}
+    silent = F.when(F.col("parqueaderos").isNull(), float(missing_parking_points))
+    return {**parts, "parking_points": silent.otherwise(parts["parking_points"])}
 
 
 def total_score() -> Column:
@@ -79,6 +84,8 @@ def total_score() -> Column:
 
 def confidence(comparables: Column) -> Column:
     """How far a valuation can be trusted, by its number of comparables; null without any."""
-    return F.when(comparables >= 10, "alta").when(comparables >= 5, "media").when(
-        comparables >= 1, "baja"
+    return (
+        F.when(comparables >= 10, "alta")
+        .when(comparables >= 5, "media")
+        .when(comparables >= 1, "baja")
     )

@@ -63,3 +63,8 @@ def same_flat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_flat_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link with all others that offer its flat, and the cheapest of them."""
     return duplicates.clusters(read_table(spark, data_dir, "listings"))
+
+
+def relisted_flats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flats that came back under a new link, which hides how long they have been for sale."""
+    return duplicates.relistings(read_table(spark, data_dir, "listings"))

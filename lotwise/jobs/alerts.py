@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.messages import SENDER, alert_block, checklist
-from lotwise.jobs.opportunities import candidate_records, write_reports
+from lotwise.jobs.opportunities import write_reports
 from lotwise.plans import alerts, history, market
 from lotwise.plans.cleaning import LOT_KEY
-from lotwise.plans.lots import Lots
+from lotwise.plans.lots import Lots, day_sizes
 from lotwise.runtime import materialize, together
-from lotwise.sources.outputs import DailyTable, Table, output_folder
-from lotwise.sources.schemas import ddl
-from lotwise.sources.tables import read_table
+from lotwise.sources.outputs import output_folder
+from lotwise.sources.schemas import ALERT, ddl
+from lotwise.sources.state import ALERT_HISTORY_SCHEMA, State
 
 
 def alert_criteria_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def opportunity_report(
     lots = Lots.read(spark, data_dir)
     reports = materialize(alerts.reports(market.ranked_candidates(lots), top, sender))
     write_reports(reports, lots.days, f"{output_folder(spark, out_dir)}/opportunity_reports")
-    return lots.calendar().join(reports, "run_date", "left").fillna({"n_candidates": 0, "report": ""})
+    every_day = lots.calendar().join(reports, "run_date", "left")
+    return every_day.fillna({"n_candidates": 0, "report": ""})
 
 
 def prepare_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,10 +51,9 @@ def prepare_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Writes ``candidates_json``, and from these ``pending_alerts`` and ``pending_reports``.
     """
-    out, lots = output_folder(spark, out_dir), Lots.read(spark, data_dir)
-    ranked = market.ranked_candidates(lots)
-    records = candidate_records(spark, out).replace(ranked, lots.days, ["rank_no"])
-    return write_pending(lots.subset(records), read_table(spark, data_dir, "sent_links"), out)
+    state, lots = State(spark, data_dir, out_dir), Lots.read(spark, data_dir)
+    records = state.candidates.replace(market.ranked_candidates(lots), lots.days, ["rank_no"])
+    return write_pending(lots.subset(records), state)
 
 
 def mark_alerts_sent(
@@ -66,10 +66,10 @@ def mark_alerts_sent(
 
     If no alerts were ever prepared in ``out_dir``, that is done first.
     """
-    out = output_folder(spark, out_dir)
-    if not _pending_list(spark, out).versions():
-        prepare_alerts(spark, data_dir, out)
-    return deliver_alerts(spark, data_dir, out, "mark-sent", history_size)
+    state = State(spark, data_dir, out_dir)
+    if not state.pending_alerts.versions():
+        prepare_alerts(spark, data_dir, state.out)
+    return _confirm_pending(state, history_size)
 
 
 def deliver_alerts(
@@ -79,56 +79,47 @@ def deliver_alerts(
     action: str,
     history_size: int = history.HISTORY_SIZE,
 ) -> DataFrame:
-    """One of the two steps around sending the candidates that an analysis wrote to ``out_dir``.
+    """One of the two steps around sending the candidates of the last analysis in ``out_dir``.
 
     'prepare' writes the pending list and its reports, and leaves the history alone. 'mark-sent',
     run once the reports have gone out, moves the pending links into the history. Absent
     candidates, pending list or history count as empty.
     """
-    out, sent_links = output_folder(spark, out_dir), read_table(spark, data_dir, "sent_links")
+    state = State(spark, data_dir, out_dir)
     if action == "prepare":
-        records = candidate_records(spark, out)
-        candidates = Lots(records.read(ddl(market.CANDIDATE_SCHEMA)), records.folders())
-        return write_pending(candidates, sent_links, out)
+        days = state.candidates.latest_days()
+        records = state.candidates.read(ddl(market.CANDIDATE_SCHEMA), days)
+        return write_pending(Lots(records, days), state)
     if action == "mark-sent":
-        return _confirm_pending(sent_links, out, history_size)
+        return _confirm_pending(state, history_size)
     raise ValueError(f"The action must be 'prepare' or 'mark-sent', not {action!r}")
 
 
-def write_pending(candidates: Lots, sent_links: DataFrame, out: str) -> DataFrame:
+def write_pending(candidates: Lots, state: State) -> DataFrame:
     """Write the candidates that are neither recorded as sent nor confirmed here, with reports."""
-    spark, days = candidates.spark, candidates.days
-    confirmed = _alert_history(spark, out).read(history.ALERT_HISTORY_SCHEMA)
-    unconfirmed = candidates.rows.join(confirmed, "link", "left_anti")
-    pending = materialize(alerts.pending(unconfirmed, candidates.by_day(), sent_links))
+    confirmed = state.alert_history.read(ALERT_HISTORY_SCHEMA)
+    unconfirmed, days = candidates.rows.join(confirmed, "link", "left_anti"), candidates.days
+    pending = materialize(
+        alerts.pending(unconfirmed, candidates.by_day(), state.read("sent_links"))
+    )
     together(
-        spark,
-        lambda: _pending_list(spark, out).write(pending, days, ["rank_no"]),
-        lambda: write_reports(alerts.reports(pending), days, f"{out}/pending_reports"),
+        state.spark,
+        lambda: state.pending_alerts.write(pending, days, ["rank_no"]),
+        lambda: write_reports(alerts.reports(pending), days, f"{state.out}/pending_reports"),
     )
     in_report = (F.col("rank_no") <= alerts.REPORT_SIZE).alias("in_report")
     return pending.select(*LOT_KEY, "rank_no", "source_rank", "puntaje", "n_pending", in_report)
 
 
-def _confirm_pending(sent_links: DataFrame, out: str, size: int) -> DataFrame:
-    spark = sent_links.sparkSession
-    pending_list, stored = _pending_list(spark, out), _alert_history(spark, out)
-    pending = pending_list.read(ddl(alerts.PENDING_SCHEMA))
+def _confirm_pending(state: State, size: int) -> DataFrame:
+    stored, pending = state.alert_history, state.pending_alerts.read(ddl(alerts.PENDING_SCHEMA))
     if stored.versions():
-        current = stored.read(history.ALERT_HISTORY_SCHEMA).withColumnRenamed("pos", "seq")
+        current = stored.read(ALERT_HISTORY_SCHEMA).withColumnRenamed("pos", "seq")
     else:
-        current = history.sent_on_channel(sent_links, history.ALERT)
+        current = history.sent_on_channel(state.read("sent_links"), ALERT)
     # The history is numbered after the pending list that it takes in. After a stop between the
     # two writes, a new run finds that number taken and only has the list left to clear.
-    version = pending_list.next_version()
+    version = state.pending_alerts.next_version()
     written = stored.replace(history.append_alert_links(current, pending, size), version)
-    pending_list.write(pending.limit(0), pending_list.folders())
+    state.pending_alerts.write(pending.limit(0), day_sizes(pending))
     return written
-
-
-def _pending_list(spark: SparkSession, out: str) -> DailyTable:
-    return DailyTable(spark, f"{out}/pending_alerts", "json")
-
-
-def _alert_history(spark: SparkSession, out: str) -> Table:
-    return Table(spark, f"{out}/alert_history")

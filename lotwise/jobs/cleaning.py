@@ -62,8 +62,8 @@ def merge_portal_exports(
     merged = number_rows(exports, by_day, cleaning.EXPORT_ORDER, "merged_pos").select(
         "row_id", "run_date", "portal", "merged_pos", *RAW_FIELDS
     )
-    written = DailyTable(spark, f"{out}/merged_exports", "csv").replace(merged, sizes, ["merged_pos"])
-    return written.fillna("")
+    merged_export = DailyTable(spark, f"{out}/merged_exports", "csv")
+    return merged_export.replace(merged, sizes, ["merged_pos"]).fillna("")
 
 
 def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,7 +93,8 @@ def build_listings(
     once; later steps read what the earlier ones wrote.
     """
     out = output_folder(spark, out_dir)
-    crawls, results, details, zones = read_tables(spark, data_dir, *PAGED_PORTAL_TABLES, "zone_pages")
+    crawls, results, details = read_tables(spark, data_dir, *PAGED_PORTAL_TABLES)
+    zones = read_table(spark, data_dir, "zone_pages")
     if day:
         crawls, zones = (table.where(F.col("run_date") == day) for table in (crawls, zones))
         results, details = (t.join(crawls, "crawl_id", "left_semi") for t in (results, details))

@@ -17,6 +17,7 @@ from lotwise.plans.history import HISTORY_SIZE
 from lotwise.plans.lots import Lots
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import DailyTable, Table, output_folder
+from lotwise.sources.state import State
 from lotwise.sources.tables import conform, read_table, read_tables
 
 
@@ -33,24 +34,23 @@ def daily_run(
     digest messages and the delivery plan. Each output replaces only the days of this run, so a
     stopped run is simply started again.
     """
-    out = output_folder(spark, out_dir)
-    sent_links, subscribers = read_tables(spark, data_dir, "sent_links", "subscribers")
-    to = delivery.recipients(subscribers, fixed_chat)
-    built = conform(build_listings(spark, data_dir, out, day), "listings")
-    lots = Lots(materialize(built), DailyTable(spark, f"{out}/listings").latest_days())
+    state = State(spark, data_dir, out_dir)
+    to = delivery.recipients(state.subscribers(), fixed_chat)
+    built = conform(build_listings(spark, data_dir, state.out, day), "listings")
+    lots = Lots(materialize(built), DailyTable(spark, f"{state.out}/listings").latest_days())
+    days, sent_links = lots.days, state.digest_sends(lots.rows)
 
     def alert() -> tuple[DataFrame, DataFrame]:
         ranked = materialize(market.ranked_candidates(lots))
         _, pending = together(
             spark,
-            lambda: publish_candidates(ranked, days, out),
-            lambda: write_pending(lots.subset(ranked), sent_links, out),
+            lambda: publish_candidates(ranked, days, state),
+            lambda: write_pending(lots.subset(ranked), state),
         )
         return ranked, pending
 
-    days = lots.days
     (ranked, pending), planned = together(
-        spark, alert, lambda: write_delivery_plan(lots, sent_links, to, out)
+        spark, alert, lambda: write_delivery_plan(lots, sent_links, to, state.out)
     )
     new = digest.new_listings(lots.rows, sent_links)
     stages = {

@@ -13,7 +13,9 @@ from lotwise.plans import delivery, digest, history
 from lotwise.plans.lots import Lots
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import DailyTable, Table, output_folder
-from lotwise.sources.tables import read_table, read_tables
+from lotwise.sources.schemas import DIGEST
+from lotwise.sources.state import DIGEST_HISTORY_SCHEMA, State
+from lotwise.sources.tables import read_table
 
 # The group chat that gets every digest, and the bot's key. Both are made up; pass your own.
 FIXED_CHAT = -1009000000042
@@ -52,22 +54,24 @@ def broadcast_digest(
     data_dir: str,
     out_dir: str | None = None,
     fixed_chat: int | None = FIXED_CHAT,
+    history_size: int = history.HISTORY_SIZE,
+    keep: str = "greatest",
 ) -> DataFrame:
     """Every digest message for every recipient in sending order, and whether it was delivered.
 
     Writes ``digest_messages``, ``delivery_plan``, ``delivery_status`` and ``digest_history``.
     Fails before writing anything if there are no lots or no recipients.
     """
-    out = output_folder(spark, out_dir)
-    lots, sent_links = _inputs(spark, data_dir)
-    subscribers, send_log = read_tables(spark, data_dir, "subscribers", "send_log")
-    to = delivery.recipients(subscribers, fixed_chat)
-    status = DailyTable(spark, f"{out}/delivery_status", "json")
+    state, lots = State(spark, data_dir, out_dir), Lots.read(spark, data_dir)
+    to = delivery.recipients(state.subscribers(), fixed_chat)
+    sent_links, send_log = state.digest_sends(lots.rows), state.read("send_log")
+    new = digest.new_listings(lots.rows, sent_links)
+    status = DailyTable(spark, f"{state.out}/delivery_status", "json")
     planned, _, _ = together(
         spark,
-        lambda: write_delivery_plan(lots, sent_links, to, out),
-        lambda: status.write(delivery_outcomes(spark, data_dir)),
-        lambda: merge_digest_history(spark, data_dir, out),
+        lambda: write_delivery_plan(lots, sent_links, to, state.out),
+        lambda: status.write(delivery.outcomes(send_log, new)),
+        lambda: _commit_links(new, state, history_size, keep),
     )
     return delivery.with_delivered(planned, send_log)
 
@@ -92,23 +96,40 @@ def resume_delivery(
 
     Writes them to ``remaining_plan``.
     """
-    lots, sent_links = _inputs(spark, data_dir)
-    subscribers, send_log = read_tables(spark, data_dir, "subscribers", "send_log")
-    to, messages = together(
-        spark,
-        lambda: delivery.recipients(subscribers, fixed_chat),
-        lambda: materialize(digest.messages(lots, sent_links)),
-    )
+    state, lots = State(spark, data_dir, out_dir), Lots.read(spark, data_dir)
+    to, messages = _recipients_and_messages(lots, state, fixed_chat)
     by_day = Groups.measure(messages, "run_date").times(to.count)
-    owed = delivery.still_owed(delivery.plan(messages, to), by_day, send_log)
-    remaining = DailyTable(spark, f"{output_folder(spark, out_dir)}/remaining_plan")
-    return remaining.replace(owed, lots.days, ["resume_no"])
+    owed = delivery.still_owed(delivery.plan(messages, to), by_day, state.read("send_log"))
+    return DailyTable(spark, f"{state.out}/remaining_plan").replace(owed, lots.days, ["resume_no"])
 
 
-def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_listings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fixed_chat: int | None = FIXED_CHAT,
+) -> DataFrame:
+    """How many listings each chat never got on days that nevertheless count as sent.
+
+    One delivered message commits all of a day's links, so these listings will not come again.
+    """
+    state, lots = State(spark, data_dir, out_dir), Lots.read(spark, data_dir)
+    to, messages = _recipients_and_messages(lots, state, fixed_chat)
+    return delivery.missed(delivery.plan(messages, to), state.read("send_log"))
+
+
+def _recipients_and_messages(lots: Lots, state: State, fixed_chat: int | None) -> list:
+    return together(
+        state.spark,
+        lambda: delivery.recipients(state.subscribers(), fixed_chat),
+        lambda: materialize(digest.messages(lots, state.digest_sends(lots.rows))),
+    )
+
+
+def delivery_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each day's broadcast as the send log shows it: failures, exit code, and whether it counts."""
-    listings, sent_links, send_log = read_tables(spark, data_dir, "listings", "sent_links", "send_log")
-    return delivery.outcomes(send_log, digest.new_listings(listings, sent_links))
+    state = State(spark, data_dir, out_dir)
+    return delivery.outcomes(state.read("send_log"), _new_listings(state))
 
 
 def merge_digest_history(
@@ -116,19 +137,28 @@ def merge_digest_history(
     data_dir: str,
     out_dir: str | None = None,
     history_size: int = history.HISTORY_SIZE,
+    keep: str = "greatest",
 ) -> DataFrame:
     """The bounded history of sent links after adding those of every digest that reached somebody.
 
-    Writes it to ``digest_history``.
+    Replaces ``digest_history``. When full, it keeps the 'greatest' links in code-point order, as
+    existing installations do, or the 'latest' sent, which resends fewer listings.
     """
-    listings, sent_links, send_log = read_tables(spark, data_dir, "listings", "sent_links", "send_log")
-    new = digest.new_listings(listings, sent_links)
-    merged = history.merge_digest_links(
-        history.sent_on_channel(sent_links, history.DIGEST),
-        new.join(delivery.days_reached(send_log), "run_date"),
-        history_size,
+    state = State(spark, data_dir, out_dir)
+    return _commit_links(_new_listings(state), state, history_size, keep).drop("sent_on")
+
+
+def _new_listings(state: State) -> DataFrame:
+    listings = state.read("listings")
+    return digest.new_listings(listings, state.digest_sends(listings))
+
+
+def _commit_links(new: DataFrame, state: State, size: int, keep: str) -> DataFrame:
+    stored = history.sent_on_channel(state.read("sent_links"), DIGEST).unionByName(
+        state.digest_history.read(DIGEST_HISTORY_SCHEMA), allowMissingColumns=True
     )
-    return Table(spark, f"{output_folder(spark, out_dir)}/digest_history").replace(merged)
+    delivered = new.join(delivery.days_reached(state.read("send_log")), "run_date")
+    return state.digest_history.replace(history.merge_digest_links(stored, delivered, size, keep))
 
 
 def redact_send_errors(

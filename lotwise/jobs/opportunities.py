@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.plans import alerts, market, opportunities
 from lotwise.plans.lots import Lots
 from lotwise.runtime import materialize, together
-from lotwise.sources.outputs import DailyTable, output_folder
+from lotwise.sources.outputs import DailyTable
+from lotwise.sources.state import State
 from lotwise.sources.tables import read_table
 
 OPPORTUNITY_COLUMNS = (
@@ -37,24 +38,19 @@ OPPORTUNITY_COLUMNS = (
 )
 
 
-def candidate_records(spark: SparkSession, out: str) -> DailyTable:
-    """The JSON records through which the analysis hands its candidates to the alerts."""
-    return DailyTable(spark, f"{out}/candidates_json", "json")
-
-
 def write_reports(reports: DataFrame, days: Iterable[date], path: str) -> None:
     """Write one text document per day; an empty one means that nothing is to be published."""
     DailyTable(reports.sparkSession, path, "text").write(reports.select("run_date", "report"), days)
 
 
-def publish_candidates(ranked: DataFrame, days: Sequence[date], out: str) -> None:
+def publish_candidates(ranked: DataFrame, days: Sequence[date], state: State) -> None:
     """Write the outputs of :func:`find_opportunities`."""
-    spark = ranked.sparkSession
+    export = DailyTable(state.spark, f"{state.out}/candidates_csv", "csv")
     together(
-        spark,
-        lambda: DailyTable(spark, f"{out}/candidates_csv", "csv").write(ranked, days, ["rank_no"]),
-        lambda: candidate_records(spark, out).write(ranked, days, ["rank_no"]),
-        lambda: write_reports(alerts.reports(ranked), days, f"{out}/opportunity_reports"),
+        state.spark,
+        lambda: export.write(ranked, days, ["rank_no"]),
+        lambda: state.candidates.write(ranked, days, ["rank_no"]),
+        lambda: write_reports(alerts.reports(ranked), days, f"{state.out}/opportunity_reports"),
     )
 
 
@@ -66,6 +62,7 @@ def find_opportunities(
     localities: str | Sequence[str] = market.LOCALITIES,
     min_discount: float = market.MIN_DISCOUNT,
     min_score: int = market.MIN_SCORE,
+    missing_parking_points: float = 0.0,
 ) -> DataFrame:
     """The flats of each daily lot that are well below their comparables and suit resale, ranked.
 
@@ -73,9 +70,9 @@ def find_opportunities(
     report to ``opportunity_reports``.
     """
     lots = Lots.read(spark, data_dir)
-    search = market.Search(max_price, localities, min_discount, min_score)
+    search = market.Search(max_price, localities, min_discount, min_score, missing_parking_points)
     ranked = materialize(market.ranked_candidates(lots, search))
-    publish_candidates(ranked, lots.days, output_folder(spark, out_dir))
+    publish_candidates(ranked, lots.days, State(spark, data_dir, out_dir))
     return ranked.select(*OPPORTUNITY_COLUMNS)
 
 
@@ -90,6 +87,11 @@ def top_opportunities_by_locality(spark: SparkSession, data_dir: str, top: int =
     return opportunities.best_per_locality(Lots.read(spark, data_dir), top)
 
 
+def distinct_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's opportunities with every flat once, however many ads offer it."""
+    return opportunities.one_per_flat(Lots.read(spark, data_dir))
+
+
 def comparable_evidence(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The comparables closest in size to each opportunity, for a buyer to audit its estimate."""
     return opportunities.evidence(Lots.read(spark, data_dir), top)

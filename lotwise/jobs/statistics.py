@@ -8,6 +8,7 @@ from lotwise.operators.bloom import BloomFilter
 from lotwise.plans import estimates, history, prices
 from lotwise.plans.lots import Lots
 from lotwise.sources.outputs import Table, output_folder
+from lotwise.sources.schemas import DIGEST
 from lotwise.sources.tables import read_table, read_tables
 
 
@@ -50,6 +51,6 @@ def approx_unsent_listings(
     about one unsent ad in 500 is missed.
     """
     listings, sent_links = read_tables(spark, data_dir, "listings", "sent_links")
-    summary = BloomFilter.build(history.sent_on_channel(sent_links, history.DIGEST), "link")
+    summary = BloomFilter.build(history.sent_on_channel(sent_links, DIGEST), "link")
     stored = Table(spark, f"{output_folder(spark, out_dir)}/history_summary").replace(summary.words)
     return estimates.never_sent(listings, BloomFilter.load(stored))

@@ -9,6 +9,7 @@ from lotwise.functions.messages import SENDER
 from lotwise.plans import bot, state_files
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import DailyTable, Table, output_folder
+from lotwise.sources.state import State
 from lotwise.sources.tables import read_table, read_tables
 
 
@@ -26,12 +27,12 @@ def bot_replies(spark: SparkSession, data_dir: str, sender: str = SENDER) -> Dat
 def merge_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What the whole log of commands changes for each chat of the subscriber list.
 
-    Writes the new list, sorted and without repeats, to ``subscriber_list``.
+    Replaces ``subscriber_list`` with the new list, sorted and without repeats.
     """
-    updates, subscribers = read_tables(spark, data_dir, "bot_updates", "subscribers")
-    merged = materialize(bot.merge_commands(bot.first_deliveries(bot.classify(updates)), subscribers))
-    new_list = merged.where("subscribed").select("chat_id").orderBy("chat_id")
-    Table(spark, f"{output_folder(spark, out_dir)}/subscriber_list").replace(new_list)
+    state = State(spark, data_dir, out_dir)
+    deliveries = bot.first_deliveries(bot.classify(state.read("bot_updates")))
+    merged = materialize(bot.merge_commands(deliveries, state.subscribers()))
+    state.merged_subscribers.replace(merged.where("subscribed").select("chat_id").sort("chat_id"))
     return merged
 
 
@@ -57,7 +58,8 @@ def bot_poll_resume(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     polled = bot.with_poll_offsets(materialize(bot.classify(updates)), offset)
     commands = bot.handled_updates(polled).where(bot.is_kind(*bot.COMMANDS))
-    failing = polled.where(bot.is_kind(*bot.UNUSABLE)).select("poll_date", *bot.UPDATE_COLUMNS, "payload")
+    kept = ["poll_date", *bot.UPDATE_COLUMNS, "payload"]
+    failing = polled.where(bot.is_kind(*bot.UNUSABLE)).select(kept)
     together(
         spark,
         lambda: DailyTable(spark, f"{out}/command_log", "json", "poll_date").write(commands),
@@ -83,3 +85,8 @@ def import_state_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def state_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each revision of a state document added and removed, to find lists that were wiped."""
     return state_files.revision_changes(read_table(spark, data_dir, "state_files"))
+
+
+def lost_state_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers and links that a wipe took and that are still missing, to restore them."""
+    return state_files.lost_entries(read_table(spark, data_dir, "state_files"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +26,14 @@ TRAIN_DAYS, TEST_DAYS = 20, 11
 # Portals keep ads for different times. The commonest hosts get a term each, and all others share
 # the intercept.
 HOST_TERMS = 16
-PENALTY = 1e-3
-# The solver scales bounds by the spread of their feature, which may be 0, so they must be finite.
-NO_BOUND = -1e6
+# How large an effect, in log odds, is believed before any data is seen: for a signal, and for a
+# correction to one term of the score. Corrections need real evidence; rare phrases have little.
+SIGNAL_PRIOR, CORRECTION_PRIOR = 2.0, 0.1
 MODEL_SCHEMA = (
     "intercept double, signals array<string>, weights array<double>, "
     "hosts array<string>, host_weights array<double>"
 )
-WEIGHT_SCHEMA = (
-    "term_kind string, term string, current_weight double, coefficient double, learned_weight double"
-)
+WEIGHT_SCHEMA = "term_kind string, term string, current_weight double, learned_weight double"
 
 
 class RiskModel(NamedTuple):
@@ -46,15 +45,14 @@ class RiskModel(NamedTuple):
     hosts: list[str]
     host_weights: list[float]
 
-    def merit(self) -> Column:
-        """What a row's ``signals`` add to its log odds of leaving, whatever portal it is on."""
-        values = [F.col("signals")[i] for i in range(len(self.signals))]
-        return linear_prediction(values, F.lit(self.weights))
-
     def risk(self) -> Column:
         """The probability that a row with ``signals`` and ``link`` is gone within a week."""
         portal = linear_prediction(_on_hosts(self.hosts), F.lit(self.host_weights))
-        return 1 / (1 + F.exp(-(self.intercept + self.merit() + portal)))
+        return 1 / (1 + F.exp(-(self.intercept + _weighted_signals(self.weights) + portal)))
+
+
+def _weighted_signals(weights: list[float]) -> Column:
+    return linear_prediction([F.col("signals")[i] for i in range(len(weights))], F.lit(weights))
 
 
 def _host() -> Column:
@@ -76,7 +74,7 @@ def risk_signals() -> dict[str, Column]:
 
 
 def examples(lots: Lots, signals: dict[str, Column]) -> DataFrame:
-    """Each link's earliest market row with its signals, its ``row_role`` and whether it is ``gone``.
+    """Each link's earliest market row with its ``signals``, its ``row_role``, and ``gone``.
 
     The signals come from the row's own lot, so nothing that happened later leaks into them.
     """
@@ -84,31 +82,37 @@ def examples(lots: Lots, signals: dict[str, Column]) -> DataFrame:
     values = F.array(*(F.zeroifnull(signal.cast("double")) for signal in signals.values()))
     rows = scored.select("link", "run_date", "precio", "puntaje", values.alias("signals"))
     watched = F.col("days_watched")
-    role = F.when(watched >= TRAIN_DAYS, "train").when(watched >= TEST_DAYS, "test").otherwise("open")
+    role = F.when(watched >= TRAIN_DAYS, "train").when(watched >= TEST_DAYS, "test")
     return materialize(
         timeline.debuts(rows, lots)
-        .withColumn("row_role", role)
+        .withColumn("row_role", role.otherwise("open"))
         .withColumn("gone", F.when(~has_role("open"), F.col("gone")))
     )
 
 
-def fit(rows: DataFrame, signals: list[str], non_negative: bool = False) -> RiskModel | None:
-    """Learn ``gone`` from the train rows among the examples; None if there are none."""
+def fit(rows: DataFrame, priors: dict[str, float]) -> RiskModel | None:
+    """Learn ``gone`` from the train rows among the examples; None if there are none.
+
+    Each signal's weight has a normal prior with the given deviation. Scaling a signal by that
+    deviation turns Spark's single ridge penalty into one for each.
+    """
     train = rows.where(has_role("train"))
+    n_train = train.count()
+    if not n_train:
+        return None
     common = train.groupBy(_host().alias("host")).count().orderBy(F.desc("count"), "host")
     hosts = [row.host for row in common.take(HOST_TERMS)]
-    if not hosts:
-        return None
-    regression = LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4)
-    if non_negative:
-        bounds = [0.0] * len(signals) + [NO_BOUND] * len(hosts)
-        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(bounds), bounds))
-    features = array_to_vector(F.concat("signals", F.array(*_on_hosts(hosts))))
-    fitted = regression.fit(
-        train.select(features.alias("features"), F.col("gone").cast("int").alias("label"))
+    scales = [*priors.values(), *[SIGNAL_PRIOR] * len(hosts)]
+    features = F.zip_with(
+        F.concat("signals", F.array(*_on_hosts(hosts))), F.lit(scales), lambda x, scale: x * scale
     )
-    weights, split = fitted.coefficients.toArray().tolist(), len(signals)
-    return RiskModel(fitted.intercept, signals, weights[:split], hosts, weights[split:])
+    regression = LogisticRegression(
+        family="binomial", regParam=1 / n_train, standardization=False, tol=1e-5
+    )
+    labelled = train.select(array_to_vector(features), F.col("gone").cast("int"))
+    fitted = regression.fit(labelled.toDF("features", "label"))
+    weights, split = (fitted.coefficients.toArray() * scales).tolist(), len(priors)
+    return RiskModel(fitted.intercept, list(priors), weights[:split], hosts, weights[split:])
 
 
 def held_out_auc(rows: DataFrame, score: Column) -> float | None:
@@ -128,7 +132,7 @@ def delisting_risk(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out, signals = output_folder(spark, out_dir), risk_signals()
     rows = examples(Lots.read(spark, data_dir), signals)
-    model = fit(rows, list(signals))
+    model = fit(rows, dict.fromkeys(signals, SIGNAL_PRIOR))
     risk = model.risk() if model else F.lit(None).cast("double")
     saved = small_frame(spark, [model] if model else [], MODEL_SCHEMA)
     together(
@@ -139,35 +143,53 @@ def delisting_risk(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return rows.select("link", "row_role", "gone", risk.alias("risk"))
 
 
+def _learned_points(rows: DataFrame, parts: dict[str, Mapping[str, float]]) -> list[float] | None:
+    """Points for each term of the parts that add up to 100; None if nothing is found to help."""
+    terms = [term for part in parts.values() for term in part]
+    priors = dict.fromkeys(terms, CORRECTION_PRIOR) | dict.fromkeys(parts, SIGNAL_PRIOR)
+    model = fit(rows, priors)
+    if model is None:
+        return None
+    # Noise alone does not push a correction this far against its prior, so these are set free.
+    proven = [term for term, w in zip(terms, model.weights) if abs(w) > 2 * CORRECTION_PRIOR]
+    if proven:
+        model = fit(rows, priors | dict.fromkeys(proven, SIGNAL_PRIOR))
+    effect = dict(zip(model.signals, model.weights))
+    gains = [
+        max(effect[kind] * points / 100 + effect[term], 0.0)
+        for kind, part in parts.items()
+        for term, points in part.items()
+    ]
+    return [100 * gain / sum(gains) for gain in gains] if any(gains) else None
+
+
 def calibrate_score_weights(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Weights for the score's criteria and the keyword phrases, learned from which ads went fast.
 
-    Each term enters as the share of its points that an ad earns, and may only help. The portal is
-    allowed for but gets no weight, as it says nothing about the flat. ``learned_weight`` scales
-    the coefficients to 100 points in all. Saves the table to ``score_weights``, and to
-    ``score_quality`` how well the current and the learned score rank later ads.
+    The model has one factor for all current criteria, one for all current phrases, and a
+    correction for each term, so little data leaves the proportions as they are. The portal is
+    allowed for but gets no points, as it says nothing about the flat. Saves the weights to
+    ``score_weights``, and to ``score_quality`` how well the old and the new score rank later ads.
     """
-    out, criteria = output_folder(spark, out_dir), scoring.most_points()
+    out = output_folder(spark, out_dir)
+    parts = {"criterion": scoring.most_points(), "keyword": KEYWORD_WEIGHTS}
     phrases = F.split("senales_texto", ", ")
-    signals = {
-        **{name: scoring.points_for(name) / most for name, most in criteria.items()},
-        **{phrase: F.array_contains(phrases, phrase) for phrase in KEYWORD_WEIGHTS},
-    }
-    rows = examples(Lots.read(spark, data_dir), signals)
-    model = fit(rows, list(signals), non_negative=True)
-
-    terms = [("criterion", *term) for term in criteria.items()]
-    terms += [("keyword", *term) for term in KEYWORD_WEIGHTS.items()]
-    coefficients = model.weights if model else [None] * len(terms)
-    total = sum(model.weights) if model else 0
-    weights = [(*t, c, 100 * c / total if total else None) for t, c in zip(terms, coefficients)]
+    earned = {name: scoring.points_for(name) / most for name, most in parts["criterion"].items()}
+    earned |= {phrase: F.array_contains(phrases, phrase).cast("int") for phrase in KEYWORD_WEIGHTS}
+    totals = {kind: sum(earned[t] * part[t] for t in part) / 100 for kind, part in parts.items()}
+    rows = examples(Lots.read(spark, data_dir), earned | totals)
+    learned = _learned_points(rows, parts)
+
+    current = [(kind, *term) for kind, part in parts.items() for term in part.items()]
+    table = [(*term, points) for term, points in zip_longest(current, learned or [])]
+    weights = small_frame(spark, table, WEIGHT_SCHEMA)
     written, current_auc, learned_auc = together(
         spark,
-        lambda: Table(spark, f"{out}/score_weights").replace(small_frame(spark, weights, WEIGHT_SCHEMA)),
+        lambda: Table(spark, f"{out}/score_weights").replace(weights),
         lambda: held_out_auc(rows, F.col("puntaje")),
-        lambda: model and held_out_auc(rows, model.merit()),
+        lambda: learned and held_out_auc(rows, _weighted_signals(learned)),
     )
     report(spark, f"{out}/score_quality", current_auc=current_auc, learned_auc=learned_auc)
     return written

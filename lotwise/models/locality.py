@@ -55,11 +55,11 @@ def predict_locality(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out, lots = output_folder(spark, out_dir), Lots.read(spark, data_dir)
     place, stated = F.col("ubicacion"), F.col("stated_locality")
-    last_part = F.when(place.contains(","), F.translate(F.substring_index(place, ",", -1), "-", " "))
+    last_part = F.translate(F.substring_index(place, ",", -1), "-", " ")
     ads = materialize(
         first_per_key(lots.rows.select("link", "run_date", "title", place), ["link"], ["run_date"])
         .withColumn("stated_locality", normalize(last_part))
-        .withColumn("stated_locality", or_null(stated))
+        .withColumn("stated_locality", F.when(place.contains(","), or_null(stated)))
         .withColumn("row_role", role_by_last_week(lots, stated.isNotNull(), "predict"))
         .select("link", "row_role", stated, clues().alias("clues"))
     )

@@ -73,7 +73,7 @@ def _fee_features() -> list[Column]:
 
 
 def with_predicted_fee(described: DataFrame, model: Row | None) -> DataFrame:
-    """Add ``predicted_fee`` in whole pesos, at a rate within those that the saved model has seen."""
+    """Add ``predicted_fee`` in whole pesos, at a rate within those that the model has seen."""
     if model is None:
         return described.withColumn("predicted_fee", F.lit(None).cast("double"))
     rate = F.exp(linear_prediction(_fee_features(), F.lit(model.coefficients)))
@@ -102,8 +102,7 @@ def impute_fees(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         highest_rate=F.max("rate"),
     )
     fitted = fit_least_squares(train, "row_role", _fee_features(), F.log("rate"))
-    saved = Table(spark, f"{out}/fee_model").replace(fitted.join(rates, "row_role").drop("row_role"))
-    model = saved.first()
+    model = Table(spark, f"{out}/fee_model").replace(fitted.join(rates, "row_role")).first()
     predicted = with_predicted_fee(rows, model)
 
     errors = predicted.where(has_role("test")).agg(

@@ -33,12 +33,10 @@ class Segments(NamedTuple):
 
     def standardize(self, listings: DataFrame) -> DataFrame:
         """Add ``z_area`` and ``z_value``; an axis on which all listings were equal gives 0."""
-        return listings.withColumns(
-            {
-                axis: (F.log(column) - mean) / deviation if deviation else F.lit(0.0)
-                for (axis, column), mean, deviation in zip(AXES.items(), self.means, self.deviations)
-            }
-        )
+        for (axis, column), mean, deviation in zip(AXES.items(), self.means, self.deviations):
+            scaled = (F.log(column) - mean) / deviation if deviation else F.lit(0.0)
+            listings = listings.withColumn(axis, scaled)
+        return listings
 
     def assign(self, listings: DataFrame) -> DataFrame:
         """Add the coordinates and the nearest segment to market rows of any lot."""
@@ -85,7 +83,8 @@ def fit_segments(listings: DataFrame, k: int, seed: int = 0) -> Segments:
     """Learn the scaling and ``k`` centres from market rows."""
     logs = [F.log(column) for column in AXES.values()]
     deviations = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0) for x in logs)
-    count, *scaling = listings.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*deviations)).first()
+    moments = listings.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*deviations))
+    count, *scaling = moments.first()
     model = Segments(*scaling, centres=[])
     if not count:
         return model

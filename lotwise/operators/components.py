@@ -54,9 +54,8 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
     while True:
         # Large star: a node's larger neighbours move to its least neighbour.
         least = edges.groupBy(node.alias("root")).agg(F.min("root").alias("least"))
-        edges = materialize(
-            look_up(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
-        )
+        hooked = look_up(edges, least, ["root"])
+        edges = materialize(hooked.select("node", F.coalesce("least", "root").alias("root")))
         # Small star: a node and its smaller neighbours move to the least of them.
         least = materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
         moved = edges.join(least, "node").where(root != F.col("least")).select("root", "least")

@@ -7,6 +7,7 @@ shuffled, and unlike the normal equations this does not square the condition of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,31 +23,33 @@ def fit_least_squares(
     frame: DataFrame, key: str, features: Sequence[Column], target: Column
 ) -> DataFrame:
     """One row per value of ``key``, with the ``coefficients`` of the features in their order."""
-    numbers = [column.cast("double").alias(f"x{i}") for i, column in enumerate([*features, target])]
-    key_schema = frame.select(key).schema.toDDL()
+    numbers = (column.cast("double").alias(f"x{i}") for i, column in enumerate([*features, target]))
+    rows = frame.select(key, *numbers)
 
-    def factorize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        factors: dict[object, np.ndarray] = {}
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Replace each group's rows by the few rows of its factor, which have the same fit."""
+        factors: dict[object, pd.DataFrame] = {}
         for batch in batches:
-            for group, rows in batch.groupby(key):
-                matrix = rows.drop(columns=key).to_numpy()
-                stacked = np.vstack([factors.get(group, matrix[:0]), matrix])
-                factors[group] = np.linalg.qr(stacked, mode="r")
-        for group, factor in factors.items():
-            yield pd.DataFrame({key: group, "factor_row": list(factor)})
-
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        stacked = np.vstack(rows["factor_row"].to_numpy())
+            for group, part in batch.groupby(key):
+                stacked = pd.concat([factors.get(group), part.drop(columns=key)])
+                factors[group] = pd.DataFrame(np.linalg.qr(stacked, "r"), columns=stacked.columns)
+        return (factor.assign(**{key: group}) for group, factor in factors.items())
+
+    def solve(group: tuple, factors: pd.DataFrame) -> pd.DataFrame:
+        stacked = factors.drop(columns=key).to_numpy()
         scale = np.linalg.norm(stacked[:, :-1], axis=0)
         scale[scale == 0] = 1
         scaled = np.linalg.lstsq(stacked[:, :-1] / scale, stacked[:, -1], rcond=RANK_TOLERANCE)[0]
-        return pd.DataFrame({key: rows[key].iloc[0], "coefficients": [scaled / scale]})
+        return pd.DataFrame([(*group, scaled / scale)])
 
+    # The middle level keeps the factors of very many tasks from all meeting in one.
+    middle_tasks = math.isqrt(frame.sparkSession.sparkContext.defaultParallelism)
     return (
-        frame.select(key, *numbers)
-        .mapInPandas(factorize, f"{key_schema}, factor_row array<double>")
+        rows.mapInPandas(shrink, rows.schema)
+        .repartition(middle_tasks)
+        .mapInPandas(shrink, rows.schema)
         .groupBy(key)
-        .applyInPandas(solve, f"{key_schema}, coefficients array<double>")
+        .applyInPandas(solve, f"{frame.select(key).schema.toDDL()}, coefficients array<double>")
     )
 
 

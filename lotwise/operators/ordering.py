@@ -75,7 +75,9 @@ def with_previous(frame: DataFrame, by: Groups, order: Order, *columns: str) ->
     return numbered.join(previous, [*by.keys, "_place"], "left").drop("_place")
 
 
-def top_per_key(frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
+def top_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str
+) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1.
 
     Up to a threshold, Spark has every task keep only its own first ``k`` before the shuffle. For

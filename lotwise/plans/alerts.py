@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lotwise.functions.messages import SENDER, alert_block, alert_report
 from lotwise.operators.groups import Groups
 from lotwise.operators.ordering import number_rows
-from lotwise.plans.history import ALERT, not_sent_before
+from lotwise.plans.history import not_sent_before
 from lotwise.plans.market import CANDIDATE_SCHEMA
+from lotwise.sources.schemas import ALERT
 
 REPORT_SIZE = 5
 PENDING_SCHEMA = {**CANDIDATE_SCHEMA, "source_rank": "bigint", "n_pending": "bigint"}
@@ -18,7 +19,8 @@ PENDING_SCHEMA = {**CANDIDATE_SCHEMA, "source_rank": "bigint", "n_pending": "big
 def pending(ranked: DataFrame, by_day: Groups, sent_links: DataFrame) -> DataFrame:
     """The candidates that were not alerted before their day, ranked anew among themselves."""
     fresh = not_sent_before(ranked, sent_links, ALERT).withColumnRenamed("rank_no", "source_rank")
-    return number_rows(fresh, by_day, ["source_rank"], "rank_no", "n_pending").select(*PENDING_SCHEMA)
+    renumbered = number_rows(fresh, by_day, ["source_rank"], "rank_no", "n_pending")
+    return renumbered.select(*PENDING_SCHEMA)
 
 
 def reports(ranked: DataFrame, top: int = REPORT_SIZE, sender: str = SENDER) -> DataFrame:

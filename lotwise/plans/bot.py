@@ -135,7 +135,7 @@ def audience(updates: DataFrame, subscribers: DataFrame) -> DataFrame:
     state changes, and running sums of these changes give the totals. The stored list has no date
     and so comes before all days.
     """
-    next_sending = (F.col("received_at") + F.make_dt_interval(hours=F.lit(24 - SENDING_HOUR_UTC)))
+    next_sending = F.col("received_at") + F.make_dt_interval(hours=F.lit(24 - SENDING_HOUR_UTC))
     timeline = Window.partitionBy("chat_id").orderBy("send_date")
     change = F.col("change")
     changes = (
@@ -160,7 +160,8 @@ def audience(updates: DataFrame, subscribers: DataFrame) -> DataFrame:
             F.count_if(change > 0).alias("n_joined"),
             F.count_if(change < 0).alias("n_left"),
         )
-        .withColumns({n: F.zeroifnull(F.sum(n).over(so_far)) for n in ("n_subscribers", "n_groups")})
+        .withColumn("n_subscribers", F.zeroifnull(F.sum("n_subscribers").over(so_far)))
+        .withColumn("n_groups", F.zeroifnull(F.sum("n_groups").over(so_far)))
         .where("shown")
         .drop("shown")
     )

@@ -33,16 +33,17 @@ def worked() -> Column:
 
 def recipients(subscribers: DataFrame, fixed_chat: int | None = None) -> Recipients:
     """The subscribers in list order and then the fixed chat, each at its first place."""
-    fixed = [] if fixed_chat is None else [(fixed_chat, True, 0)]
-    listed = subscribers.select("chat_id", F.lit(False).alias("is_fixed"), "list_pos").union(
-        small_frame(subscribers.sparkSession, fixed, "chat_id long, is_fixed boolean, list_pos long")
-    )
+    listed = subscribers.select("chat_id", F.lit(False).alias("is_fixed"), "list_pos")
+    if fixed_chat is not None:
+        fixed = small_frame(listed.sparkSession, [(fixed_chat, True, 0)], listed.schema.toDDL())
+        listed = listed.union(fixed)
     chats = listed.groupBy("chat_id").agg(F.min(F.struct("is_fixed", "list_pos")).alias("place"))
     everyone = Groups.measure(chats)
     if not everyone.largest:
         raise ValueError("There is nobody to send to: no subscriber and no fixed chat")
     numbered = number_rows(chats, everyone, ["place"], "recipient_no")
-    return Recipients(numbered.select("chat_id", F.col("recipient_no").cast("int")), everyone.largest)
+    rows = numbered.select("chat_id", F.col("recipient_no").cast("int"))
+    return Recipients(rows, everyone.largest)
 
 
 def plan(messages: DataFrame, to: Recipients) -> DataFrame:
@@ -73,7 +74,7 @@ def plan(messages: DataFrame, to: Recipients) -> DataFrame:
 
 
 def sends(send_log: DataFrame) -> DataFrame:
-    """One row per logged send: ``n_attempts``, whether it was ``delivered``, its ``last_status``."""
+    """One row per logged send: its ``n_attempts``, ``delivered`` and ``last_status``."""
     attempts = send_log.select(*SEND_KEY, "attempt_id", "attempted_at", "http_status").distinct()
     return attempts.groupBy(*SEND_KEY).agg(
         F.count("*").alias("n_attempts"),
@@ -101,6 +102,17 @@ def days_reached(send_log: DataFrame) -> DataFrame:
     return F.broadcast(send_log.where(worked()).select("run_date").distinct())
 
 
+def missed(planned: DataFrame, send_log: DataFrame) -> DataFrame:
+    """Per chat and day that reached somebody, the listings in messages that the chat never got."""
+    lost = F.when(F.col("delivered"), 0).otherwise(F.col("n_listings"))
+    return (
+        with_delivered(planned.join(days_reached(send_log), "run_date"), send_log)
+        .groupBy("run_date", "chat_id")
+        .agg(F.sum("n_listings").alias("n_listings"), F.sum(lost).alias("n_missed"))
+        .where(F.col("n_missed") > 0)
+    )
+
+
 def outcomes(send_log: DataFrame, new_listings: DataFrame) -> DataFrame:
     """Each logged day's counts, whether its links enter the history, and its exit code."""
     per_chat = (
@@ -119,15 +131,12 @@ def outcomes(send_log: DataFrame, new_listings: DataFrame) -> DataFrame:
     )
     news = new_listings.select("run_date", F.lit(True).alias("has_news")).distinct()
     has_news, n_failed = F.col("has_news"), F.col("n_failed")
+    exit_code = F.when(has_news & (n_failed > 0), EXIT_FAILED_SENDS).otherwise(EXIT_OK)
     return (
         per_day.join(news, "run_date", "left")
         .fillna({"has_news": False})
-        .withColumns(
-            {
-                "commit_history": has_news & (n_failed < F.col("n_sends")),
-                "exit_code": F.when(has_news & (n_failed > 0), EXIT_FAILED_SENDS).otherwise(EXIT_OK),
-            }
-        )
+        .withColumn("commit_history", has_news & (n_failed < F.col("n_sends")))
+        .withColumn("exit_code", exit_code)
     )
 
 

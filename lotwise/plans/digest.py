@@ -10,12 +10,13 @@ from lotwise.functions.numbers import is_finite
 from lotwise.operators.ordering import number_rows
 from lotwise.operators.packing import pack_blocks
 from lotwise.operators.quantiles import Quantile, median, summarize
-from lotwise.plans.history import DIGEST, not_sent_before, with_already_sent
+from lotwise.plans.history import not_sent_before, with_already_sent
 from lotwise.plans.lots import Lots
+from lotwise.sources.schemas import DIGEST
 
 # Chat services take 4096 characters in a message; this leaves a margin.
 MESSAGE_LIMIT = 4000
-BLOCK_INPUTS = ("run_date", "link", "title", "precio", "area_m2", "habitaciones", "banos", "valor_m2")
+BLOCK_INPUTS = ("link", "title", "precio", "area_m2", "habitaciones", "banos", "valor_m2")
 
 
 def new_listings(listings: DataFrame, sent_links: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def new_listings(listings: DataFrame, sent_links: DataFrame) -> DataFrame:
 
 def ranked_listings(lots: Lots, sent_links: DataFrame) -> DataFrame:
     """Each day's new listings with their ``rank_no`` in the digest."""
-    new = new_listings(lots.rows.select(*BLOCK_INPUTS), sent_links)
+    new = new_listings(lots.rows.select("run_date", *BLOCK_INPUTS), sent_links)
     return number_rows(new, lots.by_day(), ["valor_m2", "link"], "rank_no")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import is_finite
 from lotwise.operators.components import connected_components
 from lotwise.operators.groups import Groups, last_per_key, look_up
-from lotwise.operators.ordering import running_min
+from lotwise.operators.ordering import running_min, with_previous
 from lotwise.plans.market import neighbourhood
 from lotwise.runtime import materialize
 
@@ -162,7 +162,9 @@ def clusters(listings: DataFrame) -> DataFrame:
         "link", F.coalesce("root", "node").alias("flat"), offer.alias("offer")
     )
     flats = members.groupBy("flat").agg(
-        F.min("link").alias("flat_link"), F.count("*").alias("n_links"), F.min("offer").alias("best")
+        F.min("link").alias("flat_link"),
+        F.count("*").alias("n_links"),
+        F.min("offer").alias("best"),
     )
     alone = ads.where(~on_grid).select("link", "link", F.lit(1), offer)
     return (
@@ -172,3 +174,26 @@ def clusters(listings: DataFrame) -> DataFrame:
         .withColumns({"best_link": F.col("best.link"), "best_precio": F.col("best.precio")})
         .drop("best")
     )
+
+
+def relistings(listings: DataFrame) -> DataFrame:
+    """The ads that appeared after the previous ad of the same flat had ended."""
+    lives = listings.groupBy("link").agg(
+        F.min("run_date").alias("first_seen"),
+        F.max("run_date").alias("last_seen"),
+        F.min_by("precio", "run_date").alias("first_precio"),
+        F.max_by("precio", "run_date").alias("precio"),
+    )
+    shared = clusters(listings).where(F.col("n_links") > 1).select("link", "flat_link")
+    ads = materialize(shared.join(lives, "link"))
+    by_flat = Groups.measure(ads, "flat_link")
+    paired = with_previous(ads, by_flat, ["first_seen", "link"], "link", "last_seen", "precio")
+    return paired.where(F.col("previous_last_seen") < F.col("first_seen")).select(
+        "link",
+        "flat_link",
+        "first_seen",
+        "first_precio",
+        "previous_link",
+        "previous_last_seen",
+        "previous_precio",
+    )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import first_per_key
 from lotwise.plans.cleaning import has_link
 
-DIGEST, ALERT = "digest", "alert"
 HISTORY_SIZE = 2000
-ALERT_HISTORY_SCHEMA = "pos int, link string, appended boolean"
+# Which links a full digest history keeps: the last ones in this order.
+RETENTION = {"greatest": ("link",), "latest": ("sent_on", "link")}
 
 
 def sent_on_channel(sent_links: DataFrame, channel: str) -> DataFrame:
@@ -37,19 +39,21 @@ def not_sent_before(rows: DataFrame, sent_links: DataFrame, channel: str) -> Dat
     return flagged.where(~F.col("already_sent")).drop("already_sent")
 
 
-def _last_entries(entries: DataFrame, order: list[Column], size: int) -> DataFrame:
+def _last_entries(entries: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """The last entries in some order, with ``pos`` from 1. Only ``size`` rows reach the window."""
-    kept = entries.orderBy(*(key.desc() for key in order)).limit(size)
+    kept = entries.orderBy(*map(F.desc, order)).limit(size)
     return kept.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
 
 
-def merge_digest_links(stored: DataFrame, committed: DataFrame, size: int) -> DataFrame:
-    """The digest history after a commit: the greatest links by code point, not the latest."""
-    links = stored.select("link", F.lit(False).alias("added")).union(
-        committed.select("link", F.lit(True))
+def merge_digest_links(stored: DataFrame, committed: DataFrame, size: int, keep: str) -> DataFrame:
+    """The digest history after the links of some days' listings are committed to it."""
+    if keep not in RETENTION:
+        raise ValueError(f"A history keeps the {' or the '.join(RETENTION)} links, not {keep!r}")
+    sends = stored.select("link", F.lit(False).alias("added"), "sent_on").union(
+        committed.select("link", F.lit(True), "run_date")
     )
-    distinct = links.groupBy("link").agg(F.min("added").alias("added"))
-    return _last_entries(distinct, [F.col("link")], size).select("link", "pos", "added")
+    links = sends.groupBy("link").agg(*(F.min(name).alias(name) for name in ("added", "sent_on")))
+    return _last_entries(links, RETENTION[keep], size).select("link", "pos", "added", "sent_on")
 
 
 def append_alert_links(stored: DataFrame, pending: DataFrame, size: int) -> DataFrame:
@@ -61,5 +65,5 @@ def append_alert_links(stored: DataFrame, pending: DataFrame, size: int) -> Data
     entries = stored.select("link", "seq", F.lit(False).alias("appended")).unionByName(
         unknown.withColumn("appended", F.lit(True)), allowMissingColumns=True
     )
-    kept = _last_entries(entries, [F.col(name) for name in ("appended", "seq", *order)], size)
+    kept = _last_entries(entries, ["appended", "seq", *order], size)
     return kept.select("pos", "link", "appended")

@@ -74,6 +74,7 @@ class Search:
     localities: str | Sequence[str] = LOCALITIES
     min_discount: float = MIN_DISCOUNT
     min_score: int = MIN_SCORE
+    missing_parking_points: float = 0.0
 
 
 def locality_names(localities: str | Sequence[str]) -> list[str]:
@@ -195,10 +196,13 @@ def in_target() -> Column:
     return F.col("localidad").isin(*TARGET_LOCALITIES)
 
 
-def with_score(appraised: DataFrame) -> DataFrame:
+def with_score(appraised: DataFrame, missing_parking_points: float = 0.0) -> DataFrame:
     """Add the parts of the score and their sum ``puntaje`` to rows with appraisal and criteria."""
-    located = appraised.withColumn("ubicacion_objetivo", in_target())
-    return located.withColumns(score_parts()).withColumn("puntaje", total_score())
+    return (
+        appraised.withColumn("ubicacion_objetivo", in_target())
+        .withColumns(score_parts(missing_parking_points))
+        .withColumn("puntaje", total_score())
+    )
 
 
 def scored_market(lots: Lots, *extra: str) -> DataFrame:
@@ -246,7 +250,7 @@ def candidates(lots: Lots, search: Search = Search()) -> DataFrame:
         market.select(*SCHEMAS["listings"], "localidad"), lots.by_day("localidad")
     )
     cheap = appraised.where(passes(value_tests(search.max_price, search.min_discount)))
-    scored = with_score(with_criteria(with_keywords(cheap)))
+    scored = with_score(with_criteria(with_keywords(cheap)), search.missing_parking_points)
     return scored.where(passes(quality_tests(search.min_score))).select(
         [name for name in CANDIDATE_SCHEMA if name != "rank_no"]
     )

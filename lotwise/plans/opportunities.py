@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.scoring import TARGET_LOCALITIES
 from lotwise.functions.text import normalize
-from lotwise.operators.groups import look_up
+from lotwise.operators.groups import first_per_key, look_up
 from lotwise.operators.ordering import number_rows, top_per_key
 from lotwise.operators.quantiles import median, summarize
-from lotwise.plans import market
+from lotwise.plans import duplicates, market
 from lotwise.plans.lots import WEEK_DAYS, Lots, link_timeline
 from lotwise.runtime import materialize, small_frame, spread
 
@@ -102,6 +102,18 @@ def best_per_locality(lots: Lots, top: int) -> DataFrame:
     )
 
 
+def one_per_flat(lots: Lots) -> DataFrame:
+    """The best ad of each flat among a day's opportunities, ranked anew, and its number of ads."""
+    shown = ["link", "localidad", "precio", "puntaje", "descuento_mercado"]
+    ranked = market.ranked_candidates(lots).withColumnRenamed("rank_no", "source_rank")
+    flats = duplicates.clusters(lots.rows).select("link", "flat_link")
+    offers = ranked.select("run_date", "source_rank", *shown).join(flats, "link")
+    best = first_per_key(offers, ["run_date", "flat_link"], ["source_rank"], n_ads=F.count("*"))
+    return number_rows(best, lots.by_day(), ["source_rank"], "rank_no").select(
+        "run_date", "rank_no", *shown, "flat_link", "n_ads"
+    )
+
+
 def funnel(lots: Lots) -> DataFrame:
     """Each day's listings counted by the first test that they fail."""
 
@@ -110,16 +122,12 @@ def funnel(lots: Lots) -> DataFrame:
 
     entry_tests = {"no_locality": F.col("localidad").isNotNull(), **market.plausibility_tests()}
     described = market.with_criteria(market.with_locality(spread(lots.rows, "link")))
-    judged = materialize(
-        described.select(*market.SCORE_INPUTS, first_failure(entry_tests).alias("stage")).drop("link")
-    )
-    admitted = F.col("stage").isNull()
-    scored = market.with_score(
-        market.with_appraisal(judged.where(admitted), lots.by_day("localidad"))
-    )
-    stages = judged.where(~admitted).select("run_date", "stage").union(
-        scored.select("run_date", F.coalesce(first_failure(_default_tests()), F.lit("candidate")))
-    )
+    staged = described.select(*market.SCORE_INPUTS, first_failure(entry_tests).alias("stage"))
+    judged, admitted = materialize(staged.drop("link")), F.col("stage").isNull()
+    appraised = market.with_appraisal(judged.where(admitted), lots.by_day("localidad"))
+    outcome = F.coalesce(first_failure(_default_tests()), F.lit("candidate"))
+    rejected = judged.where(~admitted).select("run_date", "stage")
+    stages = rejected.union(market.with_score(appraised).select("run_date", outcome))
     counts = stages.groupBy("run_date", "stage").agg(F.count("*").alias("n_listings"))
     lot_size = F.sum("n_listings").over(Window.partitionBy("run_date"))
     return counts.withColumn("lot_share", F.col("n_listings") / lot_size)

@@ -144,7 +144,7 @@ def health(
     crawls: DataFrame, result_pages: DataFrame, detail_pages: DataFrame, max_pages: int = MAX_PAGES
 ) -> DataFrame:
     """For each crawl: where and why it stopped, what it yielded, and what it left behind."""
-    linked = materialize(with_links(result_pages).select("crawl_id", "page_no", "fetch_id", "links"))
+    linked = materialize(with_links(result_pages))
     answered = detail_pages.where(was_fetched()).groupBy("crawl_id", F.col("url").alias("link"))
     at_stop = F.col("page_no") == F.col("stop_page")
     reason = F.when(F.col("link").isNull(), "no_links").otherwise("only_seen")

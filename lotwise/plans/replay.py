@@ -15,9 +15,10 @@ from lotwise.functions.numbers import is_finite
 from lotwise.operators.carry import carry_through_days
 from lotwise.operators.ordering import number_rows, top_per_key
 from lotwise.plans import delivery, market
-from lotwise.plans.history import ALERT, DIGEST, sent_on_channel
+from lotwise.plans.history import sent_on_channel
 from lotwise.plans.lots import Lots, link_timeline
 from lotwise.runtime import materialize
+from lotwise.sources.schemas import ALERT, DIGEST
 
 
 class Replay(NamedTuple):
@@ -58,7 +59,9 @@ def digest(lots: Lots, sent_links: DataFrame, send_log: DataFrame, size: int) ->
     )
     so_far = Window.orderBy("run_date")
     is_cut = F.count(F.when(day >= lots.first_day, F.col("n_entering"))).over(so_far) > 0
-    entering = entries.groupBy(day).agg(F.count("*").alias("n_entering"), F.min(link).alias("least"))
+    entering = entries.groupBy(day).agg(
+        F.count("*").alias("n_entering"), F.min(link).alias("least")
+    )
     states = (
         bounded.select(day, F.size("after").alias("n_kept"), F.get("after", 0).alias("least_kept"))
         .join(entering, "run_date", "left")
@@ -96,7 +99,8 @@ def digest(lots: Lots, sent_links: DataFrame, send_log: DataFrame, size: int) ->
     )
     if entries.where(day >= lots.first_day).isEmpty():
         return Replay(rows, entries.select("link"))
-    return Replay(rows, bounded.where(day == lots.last_day).select(F.explode("after").alias("link")))
+    last = bounded.where(day == lots.last_day)
+    return Replay(rows, last.select(F.explode("after").alias("link")))
 
 
 def alerts(lots: Lots, sent_links: DataFrame, size: int) -> Replay:
@@ -107,7 +111,7 @@ def alerts(lots: Lots, sent_links: DataFrame, size: int) -> Replay:
     """
     start = _starting_history(lots, sent_links, ALERT)
     known_at_first = start.select(lots.first_day.alias("run_date"), "link").distinct()
-    ranked = market.ranked_candidates(lots).select("run_date", "link", F.col("rank_no").alias("seq"))
+    ranked = market.ranked_candidates(lots).selectExpr("run_date", "link", "rank_no AS seq")
     offered = materialize(ranked.join(known_at_first, ["run_date", "link"], "left_anti"))
 
     def append_unknown(history: list[str], links: list[str]) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions import json
-from lotwise.operators.groups import Groups
+from lotwise.operators.groups import Groups, last_per_key
 from lotwise.operators.ordering import with_previous
 from lotwise.runtime import spread, with_computed_once
 
@@ -14,6 +14,8 @@ from lotwise.runtime import spread, with_computed_once
 LIST_KEYS = {"subscribers": "chat_ids", "sent_history": "links"}
 LIST_KINDS = ("alert_history", "alert_pending")
 RECORD_KIND = "alert_pending"
+DOCUMENT_KEY = ("store_id", "file_kind")
+REVISION_ORDER = ("saved_at", "file_id")
 
 
 def read_documents(state_files: DataFrame) -> DataFrame:
@@ -50,25 +52,41 @@ def entry_rows(documents: DataFrame) -> DataFrame:
     return exploded.select("file_id", entry_no, "store_id", "file_kind", "read_status", "entry")
 
 
-def revision_changes(state_files: DataFrame) -> DataFrame:
-    """What each readable revision added to and removed from the readable one before it."""
+def _revisions(state_files: DataFrame) -> DataFrame:
+    """Each readable revision of a lasting list with the readable one before it, if there is one."""
     lasting = state_files.where(F.col("file_kind") != RECORD_KIND)
-    by = Groups.measure(lasting, "store_id", "file_kind")
-    revisions = (
+    by = Groups.measure(lasting, *DOCUMENT_KEY)
+    readable = (
         read_documents(lasting)
         .where(F.col("read_status") == "ok")
-        .select("file_id", *by.keys, "saved_at", F.array_distinct("entries").alias("entries"))
+        .select(*by.keys, *REVISION_ORDER, F.array_distinct("entries").alias("entries"))
     )
-    counts = {
+    paired = with_previous(by.stable(readable), by, REVISION_ORDER, "file_id", "entries")
+    wiped = (F.size("previous_entries") >= 2) & ~F.arrays_overlap("previous_entries", "entries")
+    return paired.where(F.col("previous_file_id").isNotNull()).withColumn("wiped", wiped)
+
+
+def revision_changes(state_files: DataFrame) -> DataFrame:
+    """What each revision added and removed. One that removed all of several entries is a wipe."""
+    compared = {
         "n_before": F.col("previous_entries"),
         "n_added": F.array_except("entries", "previous_entries"),
         "n_removed": F.array_except("previous_entries", "entries"),
     }
-    n_before = F.col("n_before")
-    return (
-        with_previous(revisions, by, ["saved_at", "file_id"], "file_id", "entries")
-        .where(F.col("previous_file_id").isNotNull())
-        .withColumns({name: F.size(entries).cast("bigint") for name, entries in counts.items()})
-        .select("file_id", *by.keys, "previous_file_id", *counts)
-        .withColumn("wiped", (n_before >= 2) & (F.col("n_removed") == n_before))
+    counts = (F.size(entries).cast("bigint").alias(name) for name, entries in compared.items())
+    revisions = _revisions(state_files)
+    return revisions.select("file_id", *DOCUMENT_KEY, "previous_file_id", *counts, "wiped")
+
+
+def lost_entries(state_files: DataFrame) -> DataFrame:
+    """The entries that a wipe removed and no later revision had again, with that wipe."""
+    key = [*DOCUMENT_KEY, "entry"]
+    mentioned = F.when(F.col("wiped"), F.concat("previous_entries", "entries"))
+    mentions = _revisions(state_files).select(
+        *DOCUMENT_KEY,
+        *REVISION_ORDER,
+        F.when(F.col("wiped"), F.size("previous_entries")).otherwise(0).alias("n_lost"),
+        F.posexplode(mentioned.otherwise(F.col("entries"))).alias("index", "entry"),
     )
+    still_lost = last_per_key(mentions, key, REVISION_ORDER).where(F.col("index") < F.col("n_lost"))
+    return still_lost.select(*key, "file_id", "saved_at")

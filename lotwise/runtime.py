@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotwise.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -28,6 +30,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Rows are dear for their size here, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams remember every link and attempt, which is more than an executor's heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a call site for every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many expressions. These two let them share the compiled code as well.
@@ -70,11 +76,12 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute a frame once, as a table in the shared folder, and continue from that table.
 
     The result outlives lost executors, and its true size is known when Spark picks a join. It
-    belongs to the session given, by default the frame's own.
+    belongs to the session given, by default the frame's own, and goes when the application ends.
     """
     spark = spark or frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
+    Location(spark, path).release_on_exit()
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -107,8 +114,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    columns = (f"CAST(NULL AS {c.dataType.simpleString()}) {c.name}" for c in StructType.fromDDL(schema))
-    return spark.range(1).selectExpr(*columns).limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -30,7 +30,7 @@ FORMAT_OPTIONS = {
 
 
 class Location:
-    """A file or folder. It can be looked at and created; nothing here deletes."""
+    """A file or folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -58,3 +58,7 @@ class Location:
     def touch(self, name: str) -> None:
         """Create an empty file under this folder, along with the folders leading to it."""
         self._system.create(self._child(name), False).close()
+
+    def release_on_exit(self) -> None:
+        """Have a scratch folder that this application has just created removed when it ends."""
+        self._system.deleteOnExit(self._path)

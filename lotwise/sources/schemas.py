@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 LOCAL_TIME_ZONE = "America/Bogota"
+# The channels through which links are sent.
+DIGEST, ALERT = "digest", "alert"
 
 # The fields of a scraped ad. They are all text, whatever they look like.
 RAW_FIELDS = (

@@ -15,8 +15,9 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _SPACE = r"[\pZ\t-\r\x{85}]+"
 _SHORTHANDS = {
     "NORMALIZED": (
-        "trim(regexp_replace(lower(strip_accents(translate(replace(replace(concat({0}), 'ﬁ', 'fi'), "
-        "'½', '1⁄2'), '{wide}', '{narrow}'))), '{space}', ' ', 'g'))"
+        "trim(regexp_replace(lower(strip_accents("
+        "translate(replace(replace(concat({0}), 'ﬁ', 'fi'), '½', '1⁄2'), '{wide}', '{narrow}')"
+        ")), '{space}', ' ', 'g'))"
     ),
     "STRIPPED": "regexp_replace({0}, '^{space}|{space}$', '', 'g')",
     "PESOS": "'$' || replace(format('{{:,}}', CAST(trunc({0}) AS BIGINT)), ',', '.')",

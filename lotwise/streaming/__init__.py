@@ -2,5 +2,5 @@
 
 Each job works through the files that have arrived in its input table and then returns its stored
 result. Running it again with the same ``out_dir`` continues from its checkpoint. No job has a
-watermark: however late a row comes, it counts.
+watermark unless asked to: however late a row comes, it counts.
 """

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lotwise.operators.groups import last_per_key
 from lotwise.plans import bot
 from lotwise.runtime import materialize, together
-from lotwise.sources.outputs import Log, Table, output_folder
-from lotwise.sources.tables import read_table, stream_table
+from lotwise.sources.outputs import Log, Table
+from lotwise.sources.state import State
+from lotwise.sources.tables import stream_table
 from lotwise.streaming.runner import for_each_batch
 
 SUBSCRIBER_SCHEMA = "chat_id bigint, update_id bigint, first_name string"
@@ -28,12 +29,12 @@ def bot_webhook_stream(
     late changes nothing. ``handled_updates`` keeps a repeated delivery from being answered twice,
     and ``unusable_updates`` takes what cannot be read.
     """
-    out = output_folder(spark, out_dir)
-    subscribers, decisions = (Table(spark, f"{out}/{n}") for n in ("subscriber_table", "decisions"))
-    handled, outbox, quarantine = (
-        Log(spark, f"{out}/{name}") for name in ("handled_updates", "outbox", "unusable_updates")
-    )
-    stored_list = bot.as_decisions(read_table(spark, data_dir, "subscribers"))
+    state = State(spark, data_dir, out_dir)
+    subscribers, decisions = state.streamed_subscribers, Table(spark, f"{state.out}/decisions")
+    handled = Log(spark, f"{state.out}/handled_updates")
+    outbox = Log(spark, f"{state.out}/outbox")
+    quarantine = Log(spark, f"{state.out}/unusable_updates")
+    stored_list = bot.as_decisions(state.subscribers())
 
     def unhandled(updates: DataFrame, batch: int) -> DataFrame:
         firsts = bot.first_deliveries(updates)

@@ -11,7 +11,7 @@ from lotwise.plans.cleaning import EXPORT_ORDER, LOT_KEY
 from lotwise.plans.lots import WEEK_DAYS, Lots, day_sizes, link_timeline
 from lotwise.runtime import together
 from lotwise.sources.outputs import DailyTable, Log, Table, output_folder
-from lotwise.sources.schemas import SCHEMAS, ddl
+from lotwise.sources.schemas import ALERT, DIGEST, SCHEMAS, ddl
 from lotwise.sources.tables import read_table, stream_table
 from lotwise.streaming.runner import append_to_files, for_each_batch, keep_current
 
@@ -49,7 +49,8 @@ def clean_listings_stream(
             lambda: quarantine.append(cleaning.without_link(raw), batch),
         )
 
-    for_each_batch(stream_table(spark, data_dir, "raw_listings", files_per_batch), lots.path, upsert)
+    stream = stream_table(spark, data_dir, "raw_listings", files_per_batch)
+    for_each_batch(stream, lots.path, upsert)
     return lots.read(CLEAN_SCHEMA).drop("portal")
 
 
@@ -58,15 +59,28 @@ def new_listings_stream(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    forget_after_days: int | None = None,
 ) -> DataFrame:
-    """Append each listing that the digest has not sent to ``announcements``, once, on arrival."""
+    """Append each listing that the digest has not sent to ``announcements``, once, on arrival.
+
+    Links are remembered for ever. ``forget_after_days`` bounds that state instead, at a price: an
+    ad that stays listed for longer is announced again, and a row that is later than that is lost.
+    """
     listings = stream_table(spark, data_dir, "listings", files_per_batch)
     new = digest.new_listings(
         listings.select("link", "run_date", "precio", "valor_m2"),
         read_table(spark, data_dir, "sent_links"),
     )
-    announcements = f"{output_folder(spark, out_dir)}/announcements"
-    return append_to_files(new.dropDuplicates(["link"]), announcements)
+    if forget_after_days is None:
+        once = new.dropDuplicates(["link"])
+    else:
+        once = (
+            new.withColumn("listed_at", F.col("run_date").cast("timestamp"))
+            .withWatermark("listed_at", f"{forget_after_days} days")
+            .dropDuplicatesWithinWatermark(["link"])
+            .drop("listed_at")
+        )
+    return append_to_files(once, f"{output_folder(spark, out_dir)}/announcements")
 
 
 def opportunity_alerts_stream(
@@ -87,7 +101,7 @@ def opportunity_alerts_stream(
         found = market.candidates(lots).select(
             *LOT_KEY, "puntaje", "descuento_mercado", "margen_bruto_preliminar"
         )
-        unsent = history.not_sent_before(found, sent_links, history.ALERT)
+        unsent = history.not_sent_before(found, sent_links, ALERT)
         fresh = first_per_key(unsent, ["link"], ["run_date"]).join(
             log.read(ALERT_SCHEMA, before=batch), "link", "left_anti"
         )
@@ -123,7 +137,7 @@ def price_cuts_stream(
         )
         together(
             spark,
-            lambda: log.append(history.with_already_sent(cuts, sent_links, history.DIGEST), batch),
+            lambda: log.append(history.with_already_sent(cuts, sent_links, DIGEST), batch),
             lambda: last_prices.replace(last_per_key(prices, ["link"], ["run_date"]), batch),
         )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ def match_fetches(links: DataFrame, ad_pages: DataFrame) -> DataFrame:
     )
     answers = ad_pages.select("*", F.explode(F.array(period - 1, period)).alias("period"))
     delay = F.col("page.fetched_at") - F.col("seen.fetched_at")
-    matching = [F.col(f"seen.{key}") == F.col(f"page.{key}") for key in ("crawl_id", "link", "period")]
+    matching = [F.col(f"seen.{k}") == F.col(f"page.{k}") for k in ("crawl_id", "link", "period")]
     in_time = delay.between(F.make_dt_interval(), _patience())
     return (
         links.withColumn("period", period)
@@ -94,17 +97,24 @@ def detail_fetch_match_stream(
     return matches.read(MATCH_SCHEMA).drop("day")
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle; a stream's ``dropDuplicates`` sends them all to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+
 def send_failures_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the broadcast's failures, throttling and time-outs per quarter hour in ``send_figures``."""
+    """Keep failures, throttling and time-outs of sends per quarter hour in ``send_figures``."""
     status = F.col("http_status")
+    logged = stream_table(spark, data_dir, "send_log", files_per_batch)
+    attempts = logged.select("attempt_id", "attempted_at", status)
     quarters = (
-        stream_table(spark, data_dir, "send_log", files_per_batch)
-        .select("attempt_id", "attempted_at", status)
+        attempts.mapInArrow(_thin_out_copies, attempts.schema)
         .dropDuplicates(["attempt_id"])
         .groupBy(F.window("attempted_at", "15 minutes")["start"].alias("window_start"))
         .agg(

@@ -47,7 +47,9 @@ def keep_current(
 ) -> DataFrame:
     """Store ``finish`` of a small streaming aggregate after every batch, and return the table."""
     table = Table(aggregate.sparkSession, table_path)
-    for_each_batch(
-        aggregate, table_path, lambda state, number: table.replace(finish(state), number), "complete"
-    )
+
+    def store(state: DataFrame, number: int) -> None:
+        table.replace(finish(state), number)
+
+    for_each_batch(aggregate, table_path, store, "complete")
     return table.read(finish(aggregate).schema.toDDL())

@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.crossJoin.enabled": "false",
             # Results must not depend on the session's zone. This one changes its clocks in March.
             "spark.sql.session.timeZone": "America/New_York",
         },

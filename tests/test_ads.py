@@ -5,11 +5,17 @@ import random
 
 import pytest
 
-from lotwise.jobs.ads import same_flat_clusters, same_flat_pairs, upsert_listing_master
+from lotwise.jobs.ads import (
+    relisted_flats,
+    same_flat_clusters,
+    same_flat_pairs,
+    upsert_listing_master,
+)
+from lotwise.jobs.opportunities import distinct_opportunities
 from lotwise.plans.duplicates import CROWDED_CELL
 from lotwise.statements import statement
 from tests.brute_force import components, grouped
-from tests.support import assert_same_rows, duck, flat, load, stop_before_commit, write_tables
+from tests.support import assert_same_rows, day, duck, flat, load, stop_before_commit, write_tables
 
 
 def test_the_master_takes_late_and_repeated_lots_and_survives_a_stop(spark, sample, tmp_path):
@@ -39,7 +45,8 @@ def near_copies(sample, tmp_path_factory) -> str:
     chain = [(50.0 + n, 5 * 10**8) for n in rng.sample(range(40), 40)]
     on_the_limits = itertools.product([0.1, 1.1, 69.3, 70.3, 71.31], [5000, 5100, 5203, 2**63 - 1])
     listings = twins(101, cloud) + twins(102, chain) + twins(103, on_the_limits)
-    return write_tables(tmp_path_factory.mktemp("copies"), listings=listings + load(sample, "listings"))
+    listings += load(sample, "listings")
+    return write_tables(tmp_path_factory.mktemp("copies"), listings=listings)
 
 
 def test_pairs_and_clusters_agree_with_trying_all_pairs(spark, near_copies):
@@ -48,7 +55,8 @@ def test_pairs_and_clusters_agree_with_trying_all_pairs(spark, near_copies):
     assert_same_rows(same_flat_pairs(spark, near_copies), pairs)
 
     roots = components(pair[:2] for pair in pairs)
-    latest = query("SELECT link, last(precio ORDER BY run_date) FROM listings GROUP BY 1").fetchall()
+    prices = query("SELECT link, last(precio ORDER BY run_date) FROM listings GROUP BY link")
+    latest = prices.fetchall()
     expected = []
     for root, ads in grouped([(roots.get(ad[0], ad[0]), *ad) for ad in latest], 0).items():
         offers = [(price, link) for _, link, price in ads if (price or 0) > 0]
@@ -69,3 +77,22 @@ def test_clusters_do_not_list_the_pairs_of_many_copies(spark, tmp_path):
     offers = [(70 + n / 30_000, 10**8 + 50 * n) for n in range(60_000)]
     clusters = same_flat_clusters(spark, write_tables(tmp_path, listings=twins(1, offers)))
     assert_same_rows(clusters.drop("link").distinct(), [("1-00000", 60_000, "1-00000", 10**8)])
+
+
+def test_an_ad_is_a_relisting_only_if_the_one_before_it_had_ended(spark, tmp_path):
+    ads = twins(1, [(70.0, 300_000_000), (70.5, 299_000_000), (70.0, 295_000_000)])
+    spans = [(0, 2), (2, 4), (9, 10)]
+    listings = [{**ad, "run_date": day(n)} for ad, span in zip(ads, spans) for n in span]
+    assert_same_rows(
+        relisted_flats(spark, write_tables(tmp_path, listings=listings)),
+        [("1-00002", "1-00000", day(9), 295_000_000, "1-00001", day(4), 299_000_000)],
+    )
+
+
+def test_a_flat_with_several_ads_is_one_opportunity(spark, tmp_path):
+    copies = twins(1, [(70.0, 212_000_000), (70.0, 210_000_000)])
+    listings = [{**ad, "valor_m2": ad["precio"] / 70} for ad in copies] + [flat("other", 4e6)]
+    listings += [flat(f"peer-{n}", 6e6) for n in range(7)]
+    found = distinct_opportunities(spark, write_tables(tmp_path, listings=listings))
+    expected = [(1, "1-00001", "1-00000", 2), (2, "other", "other", 1)]
+    assert_same_rows(found.select("rank_no", "link", "flat_link", "n_ads"), expected)

@@ -7,7 +7,8 @@ import pytest
 
 from lotwise.jobs.alerts import deliver_alerts, mark_alerts_sent, prepare_alerts
 from lotwise.jobs.daily import alert_history_replay, daily_run, digest_history_replay
-from lotwise.jobs.digest import broadcast_digest
+from lotwise.jobs.digest import broadcast_digest, merge_digest_history
+from lotwise.jobs.subscribers import merge_subscribers
 from lotwise.plans import delivery
 from lotwise.runtime import small_frame
 from lotwise.sources.outputs import DailyTable, Table
@@ -74,7 +75,8 @@ def test_a_first_broadcast_writes_texts_plan_status_and_history(spark, tmp_path)
         ],
     )
     plan = broadcast_digest(spark, folder, f"{tmp_path}/out", fixed_chat=7)
-    assert sorted(rows_of(plan.select("run_date", "send_no", "chat_id", "n_listings", "delivered"))) == [
+    sends = plan.select("run_date", "send_no", "chat_id", "n_listings", "delivered")
+    assert sorted(rows_of(sends)) == [
         (DAY, 1, 9, 1, False),
         (DAY, 2, 7, 1, True),
         (day(1), 1, 9, 0, False),
@@ -88,9 +90,39 @@ def test_a_first_broadcast_writes_texts_plan_status_and_history(spark, tmp_path)
     assert rows_of(Table(spark, f"{tmp_path}/out/digest_history").read("link string")) == [("a&b",)]
 
 
+def test_the_next_day_starts_from_what_this_one_stored(spark, tmp_path):
+    out = f"{tmp_path}/out"
+    # The update is made up for this test.
+    start = '{"update_id": 1, "message": {"chat": {"id": 5}, "text": "/start"}}'
+    first_day = write_tables(
+        tmp_path / "first",
+        listings=[flat("a"), flat("b")],
+        bot_updates=[dict(receipt_id=1, payload=start)],
+        send_log=[dict(attempt_id=1, run_date=DAY, chat_id=5, message_no=1, http_status=200)],
+    )
+    next_day = write_tables(tmp_path / "next", listings=[flat(c, run_date=day(1)) for c in "bc"])
+    merge_subscribers(spark, first_day, out)
+    for folder, n_listings in ((first_day, 2), (first_day, 2), (next_day, 1)):
+        plan = broadcast_digest(spark, folder, out, fixed_chat=None)
+        assert rows_of(plan.select("chat_id", "n_listings")) == [(5, n_listings)]
+
+
+@pytest.mark.parametrize("keep, kept", [("greatest", "yz"), ("latest", "ya")])
+def test_what_a_full_digest_history_keeps(spark, tmp_path, keep, kept):
+    folder = write_tables(
+        tmp_path,
+        listings=[flat("a")],
+        sent_links=[dict(channel="digest", link=c, sent_on=day(-n)) for n, c in enumerate("yz", 1)],
+        send_log=[dict(run_date=DAY, http_status=200)],
+    )
+    history = merge_digest_history(spark, folder, history_size=2, keep=keep)
+    assert_same_rows(history.select("pos", "link"), enumerate(kept, 1))
+
+
 def test_a_broadcast_without_recipients_fails_before_writing(spark, tmp_path):
+    folder = write_tables(tmp_path, listings=[flat("a")])
     with pytest.raises(ValueError, match="nobody"):
-        broadcast_digest(spark, write_tables(tmp_path, listings=[flat("a")]), f"{tmp_path}/out", None)
+        broadcast_digest(spark, folder, f"{tmp_path}/out", fixed_chat=None)
     assert not (tmp_path / "out").exists()
 
 
@@ -137,13 +169,14 @@ def test_daily_run_counts_each_stage_and_a_stopped_day_can_be_run_again(spark, s
 def starting_links(folder: str, channel: str) -> list[str]:
     first = min(row["run_date"] for row in load(folder, "listings"))
     rows = sorted(load(folder, "sent_links"), key=lambda row: row["seq"])
-    return [r["link"] for r in rows if r["channel"] == channel and r["link"] and r["sent_on"] < first]
+    earlier = [row for row in rows if row["channel"] == channel and row["sent_on"] < first]
+    return [row["link"] for row in earlier if row["link"]]
 
 
 def assert_digest_replay(spark, folder: str, out: str, size: int) -> None:
     query = duck(folder).sql
     lots = query("SELECT run_date, list(link) FILTER (isfinite(valor_m2)) FROM listings GROUP BY 1")
-    reached = {on for on, in query("SELECT run_date FROM send_log WHERE http_status < 400").fetchall()}
+    reached = {r["run_date"] for r in load(folder, "send_log") if (r["http_status"] or 400) < 400}
     kept = set(starting_links(folder, "digest"))
     ever, expected = set(kept), []
     for on, links in sorted(lots.fetchall()):

@@ -21,7 +21,8 @@ def test_trimmed_bounds(spark, sample):
 
 
 def test_comparable_medians_are_within_half_a_percent(spark, sample):
-    exact = {row[:2]: row[3:5] for row in duck(sample).sql(statement("comparable_medians")).fetchall()}
+    stated = duck(sample).sql(statement("comparable_medians")).fetchall()
+    exact = {row[:2]: row[3:5] for row in stated}
     estimates = rows_of(statistics.approx_comparable_medians(spark, sample))
     assert len(estimates) == len(exact)
     for on, link, count, estimate, _ in estimates:
@@ -37,11 +38,13 @@ def test_quantiles_are_within_one_percent_in_rank(spark, tmp_path):
         for offset, size in ((0, 1), (1, 30_000), (5, 7), (9, 20_000))
     }
     listings = [flat(str(n), v, run_date=on) for on in values for n, v in enumerate(values[on])]
-    rows = rows_of(statistics.approx_value_quantiles(spark, write_tables(tmp_path, listings=listings)))
+    folder = write_tables(tmp_path, listings=listings)
+    rows = rows_of(statistics.approx_value_quantiles(spark, folder))
     assert len(rows) == 5 * len(values)
     for _, on, percentile, n_day, n_to_date, day_m2, to_date_m2 in rows:
         so_far = np.concatenate([values[earlier] for earlier in values if earlier <= on])
-        for seen, n, estimate in (np.array(values[on]), n_day, day_m2), (so_far, n_to_date, to_date_m2):
+        today = np.array(values[on])
+        for seen, n, estimate in (today, n_day, day_m2), (so_far, n_to_date, to_date_m2):
             assert n == len(seen) and seen.min() <= estimate <= seen.max()
             assert (seen < estimate).sum() <= (percentile + 1) / 100 * n + 1
             assert (seen <= estimate).sum() >= (percentile - 1) / 100 * n - 1
@@ -51,10 +54,12 @@ def test_distinct_links_are_close_and_ignore_repeats_and_order(spark, tmp_path):
     links = {0: range(3), 1: range(70_000), 7: range(50_000, 130_000), 8: range(10)}
     raw = [dict(run_date=day(n), portal=1, link=f"ad-{i}") for n in links for i in links[n]]
     raw += [dict(run_date=day(2), portal=2, link=link) for link in ("", None)]
-    once, twice = (
-        sorted(rows_of(statistics.approx_distinct_links(spark, write_tables(tmp_path / name, raw_listings=r))))
-        for name, r in (("once", raw), ("twice", raw[::-1] + raw))
-    )
+
+    def estimate_from(rows: list[dict]) -> list[tuple]:
+        folder = write_tables(tmp_path / str(len(rows)), raw_listings=rows)
+        return sorted(rows_of(statistics.approx_distinct_links(spark, folder)))
+
+    once, twice = estimate_from(raw), estimate_from(raw[::-1] + raw)
     assert [row[3:] for row in once] == [row[3:] for row in twice]
     assert [row[:3] for row in once] == [(1, day(n), len(links[n])) for n in links]
     for n, row in zip(links, once):
@@ -63,10 +68,11 @@ def test_distinct_links_are_close_and_ignore_repeats_and_order(spark, tmp_path):
             assert abs(estimate - truth) <= 0.02 * truth
 
 
-def test_the_history_summary_holds_no_links_and_never_lets_a_sent_one_through(spark, sample, tmp_path):
+def test_the_history_summary_holds_no_links_and_lets_no_sent_one_through(spark, sample, tmp_path):
     never_sent = duck(sample).sql(
         """SELECT link, run_date, valor_m2 FROM listings
-           ANTI JOIN (FROM sent_links WHERE channel = 'digest') USING (link) WHERE isfinite(valor_m2)"""
+           ANTI JOIN (FROM sent_links WHERE channel = 'digest') USING (link)
+           WHERE isfinite(valor_m2)"""
     )
     expected = {max(rows) for rows in grouped(never_sent.fetchall(), 0).values()}
     found = set(rows_of(statistics.approx_unsent_listings(spark, sample, str(tmp_path))))

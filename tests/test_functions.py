@@ -39,7 +39,8 @@ def test_amounts(apply):
 
 
 def test_counts(apply):
-    cases = {"Piso 12 de 20": 12, "-3": 3, "2.5": 2, "0": 0, "dos": None, "3" * 11: None, None: None}
+    cases = {"Piso 12 de 20": 12, "-3": 3, "2.5": 2, "0": 0}
+    cases |= dict.fromkeys(["dos", "3" * 11, None])
     assert apply(numbers.parse_count, cases) == cases
 
 

@@ -29,7 +29,8 @@ def test_only_the_cheap_flat_that_passes_every_rule_is_an_opportunity(spark, tmp
         flat("alone", run_date=day(5)),
     ]
     out = tmp_path / "out"
-    [found] = records_of(find_opportunities(spark, write_tables(tmp_path, listings=listings), str(out)))
+    folder = write_tables(tmp_path, listings=listings)
+    [found] = records_of(find_opportunities(spark, folder, str(out)))
 
     assert (found["run_date"], found["link"], found["rank_no"]) == (DAY, "bargain", 1)
     assert (found["numero_comparables"], found["confianza"]) == (5, "media")
@@ -51,7 +52,8 @@ def test_only_the_cheap_flat_that_passes_every_rule_is_an_opportunity(spark, tmp
 
 def test_a_stricter_search_empties_the_outputs_of_an_earlier_run(spark, tmp_path):
     folder, out = write_tables(tmp_path, listings=lot()), tmp_path / "out"
-    assert find_opportunities(spark, folder, str(out), localities=" , USAQUÉN").count() == 1
+    options = dict(localities=" , USAQUÉN", missing_parking_points=5)
+    assert find_opportunities(spark, folder, str(out), **options).first().puntaje == 79
     assert find_opportunities(spark, folder, str(out), min_score=75).count() == 0
     assert read_day(spark, out / "opportunity_reports", DAY) == ""
     assert DailyTable(spark, f"{out}/candidates_json", "json").read("link string").count() == 0
@@ -59,7 +61,8 @@ def test_a_stricter_search_empties_the_outputs_of_an_earlier_run(spark, tmp_path
 
 def test_the_band_is_inclusive_and_one_sided_and_odd_numbers_leave_the_market(spark, tmp_path):
     listings = [flat("large", 6e6, 100), flat("small", 2e6, 70), flat("limit", 30e6, 250)]
-    listings += [flat("nan", valor_m2=math.nan), flat("endless", area_m2=math.inf), flat("free", precio=0)]
+    listings += [flat("nan", valor_m2=math.nan), flat("endless", area_m2=math.inf)]
+    listings += [flat("free", precio=0)]
     folder = write_tables(tmp_path, listings=listings)
     assert sorted(row[1:2] + row[3:] for row in rows_of(comparable_medians(spark, folder))) == [
         ("large", 1, 2e6, "baja"),
@@ -72,7 +75,7 @@ def test_the_band_is_inclusive_and_one_sided_and_odd_numbers_leave_the_market(sp
 
 
 def test_a_plain_csv_export_needs_only_the_required_columns(spark, tmp_path):
-    columns = ["valor_m2", "link", "title", "ubicacion", "precio", "area_m2", "parqueaderos", "piso"]
+    columns = "valor_m2 link title ubicacion precio area_m2 parqueaderos piso".split()
     path = tmp_path / "export.csv"
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, columns, extrasaction="ignore")

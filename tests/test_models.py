@@ -27,7 +27,8 @@ def market(sample) -> pd.DataFrame:
     rows = duck(sample).sql(
         f"""SELECT l.*, localidad, ascensor_confirmado
             FROM (SELECT *, max(run_date) OVER () - run_date AS age,
-                         max(run_date) OVER (PARTITION BY link) - run_date AS ran_on FROM listings) l
+                         max(run_date) OVER (PARTITION BY link) - run_date AS ran_on
+                  FROM listings) l
             JOIN ({statement("market_listings")}) USING (run_date, link)
             JOIN ({statement("listing_criteria")}) USING (run_date, link)
             ORDER BY run_date"""
@@ -35,6 +36,12 @@ def market(sample) -> pd.DataFrame:
     return pd.DataFrame(rows.fetchall(), columns=rows.columns)
 
 
+def reported(spark, folder, name: str) -> dict:
+    """The figures that a job stored about its model."""
+    [version] = Table(spark, f"{folder}/{name}").versions().values()
+    return spark.read.json(version).first().asDict()
+
+
 def one_per_link(market: pd.DataFrame, keep: str) -> pd.DataFrame:
     return market.drop_duplicates("link", keep=keep).set_index("link").sort_index()
 
@@ -44,21 +51,23 @@ def test_hedonic_values_equal_a_direct_fit(spark, sample, market):
     assert result.localidad.equals(latest.localidad)
     for _, rows in latest.groupby("localidad"):
         values = rows[list(ATTRIBUTES)].astype(float)
-        design = np.column_stack([np.ones(len(rows)), np.log(rows.area_m2), values.fillna(0), values.isna()])
+        base = [np.ones(len(rows)), np.log(rows.area_m2)]
+        design = np.column_stack([*base, values.fillna(0), values.isna()])
         fitted = np.exp(design @ np.linalg.lstsq(design, np.log(rows.valor_m2))[0])
         assert result.expected_m2[rows.index].to_numpy() == pytest.approx(fitted, rel=1e-9)
 
 
 def test_fees_beat_the_median_rate_and_ignore_test_labels(spark, sample, market, tmp_path):
-    result, first = by_link(impute_fees(spark, sample, str(tmp_path))), one_per_link(market, "first")
+    result = by_link(impute_fees(spark, sample, str(tmp_path)))
+    first = one_per_link(market, "first")
     roles = np.where(first.administracion > 0, np.where(first.age < 7, "test", "train"), "impute")
     assert list(result.row_role) == list(roles) and (result.predicted_fee > 0).all()
     train, test = first[roles == "train"], first[roles == "test"]
     baseline = test.area_m2 * (train.administracion / train.area_m2).median()
-    errors = [(guess - test.administracion).abs().mean() for guess in (result.predicted_fee, baseline)]
+    errors = [(fee - test.administracion).abs().mean() for fee in (result.predicted_fee, baseline)]
     assert errors[0] <= 0.9 * errors[1]
-    reported = Table(spark, f"{tmp_path}/fee_errors", "json").read("model_error double, baseline_error double")
-    assert rows_of(reported) == [pytest.approx(tuple(errors))]
+    figures = reported(spark, tmp_path, "fee_errors")
+    assert [figures["model_error"], figures["baseline_error"]] == pytest.approx(errors)
 
     changed = [
         {**row, "administracion": 7} if row["link"] in test.index else row
@@ -89,7 +98,8 @@ def test_a_test_row_cannot_read_its_own_locality(spark, tmp_path):
 
 
 def test_segments_are_a_settled_k_means_and_can_be_applied_again(spark, sample, market, tmp_path):
-    result, latest = by_link(market_segments(spark, sample, str(tmp_path))), one_per_link(market, "last")
+    result = by_link(market_segments(spark, sample, str(tmp_path)))
+    latest = one_per_link(market, "last")
     logs = np.log(latest[["area_m2", "valor_m2"]].to_numpy())
     points = result[["z_area", "z_value"]].to_numpy()
     assert points == pytest.approx((logs - logs.mean(axis=0)) / logs.std(axis=0))
@@ -115,14 +125,16 @@ def test_there_are_only_as_many_segments_as_distinct_points(spark, tmp_path):
 
 
 def test_risk_ranks_held_out_ads(spark, sample, market, tmp_path):
-    result, first = by_link(delisting_risk(spark, sample, str(tmp_path))), one_per_link(market, "first")
+    result = by_link(delisting_risk(spark, sample, str(tmp_path)))
+    first = one_per_link(market, "first")
     roles = np.select([first.age >= 20, first.age >= 11], ["train", "test"], "open")
     assert list(result.row_role) == list(roles) and result.risk.between(0, 1).all()
     assert list(result.gone) == list(np.where(roles == "open", None, first.ran_on <= 7))
-    gone, stayed = (result.risk[(roles == "test") & (result.gone == g)].to_numpy() for g in (True, False))
+    test = result[roles == "test"]
+    gone, stayed = (test.risk[test.gone == outcome].to_numpy() for outcome in (True, False))
     auc = (np.sign(gone[:, None] - stayed).mean() + 1) / 2
-    reported = Table(spark, f"{tmp_path}/risk_quality", "json").read("test_auc double").first()[0]
-    assert auc >= 0.65 and reported == pytest.approx(auc)
+    assert auc >= 0.65
+    assert reported(spark, tmp_path, "risk_quality")["test_auc"] == pytest.approx(auc)
 
 
 def test_calibration_finds_what_really_sells(spark, tmp_path):
@@ -135,12 +147,12 @@ def test_calibration_finds_what_really_sells(spark, tmp_path):
         stays = rng.random() > 1 / (1 + math.exp(1.5 - 2 * view - 2 * auction))
         ads += [ad, *[{**ad, "run_date": day(24)}] * stays]
     folder = write_tables(tmp_path, listings=ads)
-    weights = dict(rows_of(calibrate_score_weights(spark, folder, folder).select("term", "learned_weight")))
+    result = calibrate_score_weights(spark, folder, folder)
+    weights = dict(rows_of(result.select("term", "learned_weight")))
     assert sum(weights.values()) == pytest.approx(100) and min(weights.values()) >= 0
     assert weights["vista_confirmada"] > 35 and weights["remate"] > 35
-    quality = Table(spark, f"{folder}/score_quality", "json").read("current_auc double, learned_auc double")
-    [(current, learned)] = rows_of(quality)
-    assert learned > 0.75 > 0.6 > current
+    quality = reported(spark, folder, "score_quality")
+    assert quality["learned_auc"] > 0.75 > 0.6 > quality["current_auc"]
 
 
 @pytest.mark.parametrize(

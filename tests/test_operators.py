@@ -70,7 +70,7 @@ def test_groups_know_whether_they_fit_a_task(frame, small_tasks):
 def test_peer_median(frame, by, points, few_values):
     def peers(group, own_id, own_size):
         low, high = own_size * 0.7, own_size * 1.3
-        found = [v for g, i, size, v in points if g == group and i != own_id and low <= size <= high]
+        found = [v for g, i, s, v in points if g == group and i != own_id and low <= s <= high]
         return len(found), statistics.median(found) if found else None
 
     result = with_peer_median(frame, by, Band("size", "v", 0.7, 1.3), "n", "middle", few_values)
@@ -101,9 +101,8 @@ def test_quantiles_skip_nulls_and_keep_groups_without_values(frame, by, points):
     values = {g: [p[3] for p in rows if p[1] % 5] for g, rows in grouped(points, 0).items()}
     expected = {g: np.quantile(v, [0.25, 0.5, 1]).tolist() for g, v in values.items() if g != "one"}
     expected["one"] = [None] * 3
-    summary = summarize(
-        gaps, by, low=Quantile("v", 0.25), middle=median("v"), top=Quantile("v", 1.0), n=F.count("*")
-    )
+    wanted = dict(low=Quantile("v", 0.25), middle=median("v"), top=Quantile("v", 1.0))
+    summary = summarize(gaps, by, **wanted, n=F.count("*"))
     assert_same_rows(summary, [(g, *expected[g], GROUP_SIZES[g]) for g in GROUP_SIZES])
     on_rows = with_group_median(gaps, by, "v", "middle").select("id", "middle")
     assert_same_rows(on_rows, [(p[1], expected[p[0]][1]) for p in points])

@@ -1,7 +1,6 @@
 """Reading inputs, replacing outputs, and finding the shared folder."""
 
 import random
-from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -60,7 +59,7 @@ def test_a_run_replaces_only_its_own_days(spark, tmp_path, form):
 def test_csv_exports_return_every_value_unchanged(spark, tmp_path):
     rng = random.Random(5)
     # Awkward text, made up for this test.
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "007", "ñ🏠", "#", "null", "link", "'", "\0"]
+    pieces = [*"\"',\\\n\r \t#\0", "\r\n", "007", "ñ🏠", "null", "link"]
     rows = [
         {
             "row_id": number,
@@ -76,7 +75,8 @@ def test_csv_exports_return_every_value_unchanged(spark, tmp_path):
         (row["row_id"], DAY, 1, row["row_id"] + 1, *(row[field] or "" for field in RAW_FIELDS))
         for row in rows
     ]
-    assert_same_rows(merge_portal_exports(spark, write_tables(tmp_path, raw_listings=rows)), expected)
+    folder = write_tables(tmp_path, raw_listings=rows)
+    assert_same_rows(merge_portal_exports(spark, folder), expected)
 
 
 def test_a_bare_raw_csv_is_cleaned_in_file_order_and_feeds_the_analysis(spark, tmp_path):
@@ -90,7 +90,8 @@ def test_a_bare_raw_csv_is_cleaned_in_file_order_and_feeds_the_analysis(spark, t
     [row] = records_of(clean_listings(spark, str(path), str(out)))
     assert (row["precio"], row["banos"], row["title"], row["piso"]) == (350_000_000, None, "", None)
     assert "sin enlace" in read_day(spark, out / "linkless_rows", row["run_date"])
-    assert [r[1:] for r in rows_of(market_listings(spark, str(out)))] == [("a", "suba", 35e7, 70, 5e6)]
+    market = market_listings(spark, str(out)).drop("run_date")
+    assert rows_of(market) == [("a", "suba", 35e7, 70, 5e6)]
 
 
 def test_absent_state_is_empty_but_absent_lots_and_broken_state_fail(spark, tmp_path):
@@ -115,7 +116,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_the_command_line_passes_options_and_reports_a_failed_broadcast(spark, tmp_path):
-    attempt = dict(attempt_id=1, run_date=DAY, chat_id=1, message_no=1, attempted_at=datetime(2026, 3, 2))
+    attempt = dict(attempt_id=1, run_date=DAY, chat_id=1, message_no=1, http_status=None)
     crawl = dict(crawl_id=1, run_date=DAY, start_url="https://x.example/a//?b=1?c/")
     folder = write_tables(tmp_path, listings=[flat("a")], send_log=[attempt], crawls=[crawl])
     assert main(["delivery_outcomes", folder]) == 2

@@ -1,7 +1,6 @@
 """Scraping both portals, against hand-made pages and a page-by-page walk over real trees."""
 
 from collections import Counter
-from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
@@ -45,7 +44,7 @@ def test_selection_agrees_with_a_real_tree(html):
         ".b": tree.find(None, "b"),
         "div.a.b": tree.find("div", "a", "b"),
     }.items():
-        assert [page.text(found) for found in page.select(selector)] == list(map(squeezed, elements))
+        assert list(map(page.text, page.select(selector))) == list(map(squeezed, elements))
     assert page.text() == squeezed(tree.root)
 
 
@@ -117,7 +116,8 @@ def test_health(spark, sample, portal):
 
 def test_selector_drift(spark, sample, portal):
     dates = {crawl["crawl_id"]: crawl["run_date"] for crawl in portal[0]}
-    uses = [(dates[p["crawl_id"]], p["read"].price_source) for p in portal[1] if p["crawl_id"] in dates]
+    dated = [page for page in portal[1] if page["crawl_id"] in dates]
+    uses = [(dates[page["crawl_id"]], page["read"].price_source) for page in dated]
     expected = []
     for today in {day for day, _ in uses}:
         now = Counter(source for day, source in uses if day == today)
@@ -147,7 +147,7 @@ def test_walk_skips_failures_and_retries_and_respects_the_page_limit(spark, tmp_
         return dict(fetch_id=fetch_id, crawl_id=1, page_no=number, http_status=status, html=cards)
 
     pages = [page(1, 1, "aba"), page(2, 2, "", 503), page(3, 4, "bc"), page(4, 4, "bx")]
-    pages += [page(5, 5, "ca"), page(6, 6, "d"), page(7, 0, "z"), {**page(8, 1, "y"), "crawl_id": 9}]
+    pages += [page(5, 5, "ca"), page(6, 6, "d"), page(7, 0, "z"), page(8, 1, "y") | {"crawl_id": 9}]
     folder = write_tables(tmp_path, crawls=[{"crawl_id": 1, "run_date": DAY}], result_pages=pages)
 
     def visited(**options) -> list:
@@ -167,14 +167,14 @@ def test_embedded_records_never_borrow_from_their_neighbours(spark, tmp_path):
         '{"contactPhone":"0","link":"/b","mvalorventa":420000000,"marea":90,"mareac":0,'
         '"mnrocuartos":"3","featured":["Ascensor:N","nroPiso: 7'
     ).replace('"', '\\"')
-    common = dict(run_date=DAY, url="https://x.example/bogota/suba/", fetched_at=datetime(2026, 3, 2))
+    common = dict(run_date=DAY, url="https://x.example/bogota/suba/")
     pages = [(1, 200, script), (2, 200, "<p>Sin resultados</p>"), (3, None, script)]
     rows = [dict(common, fetch_id=n, http_status=status, html=html) for n, status, html in pages]
-    out = tmp_path / "out"
-    records = scraping.scrape_embedded_portal(spark, write_tables(tmp_path, zone_pages=rows), str(out))
-    assert_same_rows(
-        records.select("record_no", "precio", "area", "habitaciones", "ubicacion", "ascensor", "piso"),
-        [(1, "310000000", "55.5 m2", "", ", suba", "", ""), (3, "420000000", "90 m2", "3", ", suba", "no", "7")],
-    )
-    skipped = spark.read.csv(str(out / "skipped_zone_pages"), header=True)
-    assert sorted(rows_of(skipped.select("fetch_id", "reason"))) == [("2", "no_marker"), ("3", "failed")]
+    folder = write_tables(tmp_path, zone_pages=rows)
+    columns = ["record_no", "precio", "area", "habitaciones", "ubicacion", "ascensor", "piso"]
+    assert sorted(rows_of(scraping.scrape_embedded_portal(spark, folder, folder)[columns])) == [
+        (1, "310000000", "55.5 m2", "", ", suba", "", ""),
+        (3, "420000000", "90 m2", "3", ", suba", "no", "7"),
+    ]
+    skipped = spark.read.csv(f"{folder}/skipped_zone_pages", header=True)
+    assert dict(rows_of(skipped.select("fetch_id", "reason"))) == {"2": "no_marker", "3": "failed"}

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,16 @@ from lotwise.sources.outputs import Log
 from lotwise.statements import statement
 from lotwise.streaming import bot, listings, monitors
 from tests.brute_force import ad_links, grouped, is_fetched
-from tests.support import assert_same_rows, duck, load, rows_of, stop_before_commit, write_rows
+from tests.support import (
+    assert_same_rows,
+    day,
+    duck,
+    flat,
+    load,
+    rows_of,
+    stop_before_commit,
+    write_rows,
+)
 
 PARTS = 3
 
@@ -59,7 +69,9 @@ def run_in_parts(spark, tmp_path):
         (monitors.send_failures_stream, "send_log", None, "send_figures"),
     ],
 )
-def test_stream_matches_its_statement(sample, tmp_path, run_in_parts, job, table, ordered_by, stop_at):
+def test_stream_matches_its_statement(
+    sample, tmp_path, run_in_parts, job, table, ordered_by, stop_at
+):
     write_rows(tmp_path / "sent_links.parquet", "sent_links", load(sample, "sent_links"))
     result = run_in_parts(job, stop_at, **{table: split(load(sample, table), ordered_by)})
     assert_same_rows(result, duck(sample).sql(statement(job.__name__)).fetchall())
@@ -96,8 +108,17 @@ def test_each_new_listing_is_announced_once(sample, tmp_path, run_in_parts):
     assert all(row in rows[row[0]] for row in announced)
 
 
+def test_a_bounded_memory_announces_a_link_again_once_it_is_forgotten(run_in_parts):
+    arrivals = [[("a", 0), ("b", 20)], [("b", 21)], [("a", 21), ("b", 22)]]
+    parts = [[flat(link, run_date=day(n)) for link, n in part] for part in arrivals]
+    job = partial(listings.new_listings_stream, forget_after_days=7)
+    announced = run_in_parts(job, None, listings=parts).select("link", "run_date")
+    assert_same_rows(announced, [("a", day(0)), ("b", day(20)), ("a", day(21))])
+
+
 def test_links_meet_their_pages_whichever_comes_first(sample, run_in_parts):
     card = '<div class="listingCard"><a class="lc-data" href="/x">'
+    [url] = ad_links(card)
     results, details = load(sample, "result_pages"), load(sample, "detail_pages")
     # Fetches on the limits of the half hour, across midnight and across a change of clocks.
     for crawl, seen in enumerate([datetime(2026, 3, 1, 23, 50, 0, 5), datetime(2026, 3, 8, 2, 45)]):
@@ -105,7 +126,7 @@ def test_links_meet_their_pages_whichever_comes_first(sample, run_in_parts):
         results.append(dict(common, fetch_id=crawl, page_no=1, fetched_at=seen))
         for n, delay in enumerate([-1e-6, 0, 1199.9, 1800, 1800.000001]):
             at = seen + timedelta(seconds=delay)
-            details.append(dict(common, fetch_id=9 * crawl + n, url=ad_links(card)[0], fetched_at=at))
+            details.append(dict(common, fetch_id=9 * crawl + n, url=url, fetched_at=at))
 
     answers, expected = grouped(filter(is_fetched, details), "crawl_id", "url"), []
     for page in filter(is_fetched, results):
@@ -117,4 +138,5 @@ def test_links_meet_their_pages_whichever_comes_first(sample, run_in_parts):
             matches = [(n, int(delay)) for n, delay in delays.items() if 0 <= delay <= 1800]
             expected += [(page["fetch_id"], place, link, *m) for m in matches or [(None, None)]]
     tables = dict(result_pages=split(results), detail_pages=split(details))
-    assert_same_rows(run_in_parts(monitors.detail_fetch_match_stream, "link_matches", **tables), expected)
+    result = run_in_parts(monitors.detail_fetch_match_stream, "link_matches", **tables)
+    assert_same_rows(result, expected)

@@ -11,7 +11,15 @@ from lotwise.jobs import subscribers
 from lotwise.sources.outputs import DailyTable, Table
 from lotwise.statements import statement
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, day, duck, load, rows_of, stop_before_commit, write_tables
+from tests.support import (
+    assert_same_rows,
+    day,
+    duck,
+    load,
+    rows_of,
+    stop_before_commit,
+    write_tables,
+)
 
 NOON = datetime(2026, 3, 2, 12)
 
@@ -27,6 +35,7 @@ def received(payloads, times=itertools.repeat(NOON)) -> list[dict]:
 
 def test_odd_updates(spark, tmp_path):
     edit = '"edited_message": {"chat": {"id": 5}, "text": "/help", "from": {"first_name": "Zoé"}}'
+    blank = '{"update_id": 6, "message": null, "edited_message": {}}'
     cases = {
         command(1, -5, "\xa0/started "): (1, -5, "", "start", True),
         command(1, 5, "/START"): (1, 5, "", "other", False),
@@ -34,12 +43,13 @@ def test_odd_updates(spark, tmp_path):
         f'{{"update_id": 3, "message": {{"date": 1}}, {edit}}}': (3, None, None, "failed", True),
         '{"update_id": 4, "message": {"chat": {"id": "5"}}}': (4, None, None, "failed", True),
         '{"update_id": 5, "message": "hola"}': (5, None, None, "failed", True),
-        '{"update_id": 6, "message": null, "edited_message": {}}': (6, None, None, "no_message", True),
+        blank: (6, None, None, "no_message", True),
     }
     unreadable = [command("7", 5, "/stop"), command(7.0, 5, "/stop"), command(7, 5, "/stop")[:-1]]
     unreadable += [f"[{command(7, 5, '/stop')}]", command(7, 5, "/stop") + "}", "", None]
     cases.update(dict.fromkeys(unreadable, (None, None, None, "unreadable", None)))
-    classified = subscribers.classify_updates(spark, write_tables(tmp_path, bot_updates=received(cases)))
+    folder = write_tables(tmp_path, bot_updates=received(cases))
+    classified = subscribers.classify_updates(spark, folder)
     assert sorted(rows_of(classified)) == [(n, *row) for n, row in enumerate(cases.values())]
 
 
@@ -55,7 +65,8 @@ def test_a_late_older_command_changes_neither_the_audience_nor_the_list(spark, t
         (day(3), 2, 1, 0, 0),
     ]
     subscribers.merge_subscribers(spark, folder, folder)
-    assert rows_of(Table(spark, f"{folder}/subscriber_list").read("chat_id bigint")) == [(-1,), (3,)]
+    new_list = Table(spark, f"{folder}/subscriber_list").read("chat_id bigint")
+    assert rows_of(new_list) == [(-1,), (3,)]
 
 
 def test_polling_resumes_in_the_middle_of_a_day_and_after_a_stop(spark, sample, tmp_path):
@@ -66,7 +77,8 @@ def test_polling_resumes_in_the_middle_of_a_day_and_after_a_stop(spark, sample,
         subscribers.bot_poll_resume(spark, sample, out)
     expected = duck(sample).sql(statement("bot_poll_resume")).fetchall()
     assert_same_rows(subscribers.bot_poll_resume(spark, sample, out), expected)
-    logged = rows_of(DailyTable(spark, f"{out}/command_log", "json", "poll_date").read("update_id long"))
+    command_log = DailyTable(spark, f"{out}/command_log", "json", "poll_date")
+    logged = rows_of(command_log.read("update_id bigint"))
     assert len(logged) == len(set(logged)) == sum(row[6] for row in expected)
 
 
@@ -111,7 +123,8 @@ def test_state_documents(spark, sample, tmp_path):
     expected, readable = [], []
     for file in sorted(files, key=lambda file: (file["saved_at"], file["file_id"])):
         entries, place = entries_of(file), (file["store_id"], file["file_kind"])
-        status = "missing" if file["json_text"] is None else "malformed" if entries is None else "ok"
+        failure = "missing" if file["json_text"] is None else "malformed"
+        status = failure if entries is None else "ok"
         numbered = list(enumerate(entries or [], 1)) or [(0, None)]
         expected += [(file["file_id"], n, *place, status, entry) for n, entry in numbered]
         if status == "ok" and file["file_kind"] != "alert_pending":
@@ -121,8 +134,19 @@ def test_state_documents(spark, sample, tmp_path):
     assert_same_rows(quarantined, [row[:1] for row in expected if row[4] == "malformed"])
 
     changes = [
-        (file_id, *place, previous, len(old), len(new - old), len(old - new), len(old) > 1 and not old & new)
+        (file_id, *place, previous, len(old), len(new - old), len(old - new))
+        + (len(old) > 1 and not old & new,)
         for revisions in grouped(readable, 0).values()
         for (_, previous, old), (place, file_id, new) in itertools.pairwise(revisions)
     ]
     assert_same_rows(subscribers.state_revision_changes(spark, folder), changes)
+
+
+def test_entries_are_lost_only_if_a_wipe_took_them_and_they_never_came_back(spark, tmp_path):
+    revisions = ['["a", "b", "c", "d"]', '["b", "c", "d"]', '["e', '["e"]', '["e", "c"]', '["e"]']
+    files = [
+        dict(file_id=n, store_id=1, file_kind="alert_history", saved_at=NOON, json_text=text)
+        for n, text in enumerate(revisions)
+    ]
+    lost = subscribers.lost_state_entries(spark, write_tables(tmp_path, state_files=files))
+    assert_same_rows(lost, [(1, "alert_history", entry, 3, NOON) for entry in "bd"])
