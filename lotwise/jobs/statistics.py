@@ -14,7 +14,7 @@ from lotwise.sources.tables import read_table, read_tables
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asking prices by locality, stratum and bedrooms, with subtotals and exact quartiles."""
-    return prices.summary(Lots.read(spark, data_dir))
+    return prices.summary(read_table(spark, data_dir, "listings"))
 
 
 def locality_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _valued_market(spark: SparkSession, data_dir: str) -> DataFrame:
     lots = Lots.read(spark, data_dir)
-    rows, by = market.market_rows(lots.rows), lots.by_day("localidad")
-    return market.with_comparables(by.stable(rows.select(*market.CORE_COLUMNS)), by)
+    rows = market.market_rows(lots.rows).select(*market.CORE_COLUMNS)
+    return market.with_comparables(*lots.by_day("localidad").settle(rows))
 
 
 def normalize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def fee_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = market.market_rows(lots.rows).select(*LOT_KEY, "localidad", "administracion", "area_m2")
     by = lots.by_day("localidad")
     figures = ("administracion_m2", "mediana_administracion_m2", "administracion_baja")
-    return market.with_fee_benchmark(by.stable(rows), by).select(*LOT_KEY, "localidad", *figures)
+    return market.with_fee_benchmark(*by.settle(rows)).select(*LOT_KEY, "localidad", *figures)
 
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def with_peer_median(
 
     Sizes must be positive and finite, and values not null. ``few_values`` promises that the values
     come from a short scale. Each is then its own slab, and large groups need only the first step.
-    Pass a costly frame through ``by.stable`` first.
+    Pass a costly frame through ``by.settle`` first.
     """
     if by.fit_one_task:
         rows = _middles_in_whole_groups(frame, by, band)

@@ -60,9 +60,16 @@ class Groups:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)
 
-    def stable(self, frame: DataFrame) -> DataFrame:
-        """Prepare a costly frame for operators, which read it more than once if they split."""
-        return frame if self.fit_one_task else materialize(frame)
+    def settle(self, frame: DataFrame) -> tuple[DataFrame, Groups]:
+        """Make a costly frame ready for an operator, and return it with its groups.
+
+        If the groups might not fit a task, the frame is written out and measured. Filters often
+        leave them small enough after all; if not, the operator can now cheaply read it again.
+        """
+        if self.fit_one_task:
+            return frame, self
+        written = materialize(frame)
+        return written, Groups.measure(written, *self.keys)
 
 
 def hash_first(*keys: str) -> list[Column | str]:

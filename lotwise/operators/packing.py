@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import Groups, look_up
-from lotwise.runtime import materialize
 
 
 def pack_blocks(blocks: DataFrame, by: Groups, limit: int, separator: str) -> DataFrame:
@@ -26,7 +25,8 @@ def pack_blocks(blocks: DataFrame, by: Groups, limit: int, separator: str) -> Da
 
     Positions are consecutive integers. A block joins the open message if that stays within
     ``limit`` code points, and otherwise opens the next; no block is split. Returns the keys,
-    ``message_no`` from 1, ``n_blocks`` and ``message_text``.
+    ``message_no`` from 1, ``n_blocks`` and ``message_text``. Pass a costly frame through
+    ``by.settle`` first.
     """
     keys, gap = list(by.keys), len(separator)
     blocks = blocks.select(*keys, "position", "block_text", F.length("block_text").alias("_length"))
@@ -56,7 +56,7 @@ def pack_blocks(blocks: DataFrame, by: Groups, limit: int, separator: str) -> Da
         whole = blocks.withColumns({"_room": F.lit(-1), "_opened": F.lit(0)})
         return whole.groupBy(*keys).applyInArrow(pack, schema).drop("position")
 
-    blocks = materialize(blocks.withColumn("_stretch", F.expr(f"position div {by.task_rows}")))
+    blocks = blocks.withColumn("_stretch", F.expr(f"position div {by.task_rows}"))
     entries = _entry_states(blocks.drop("block_text"), keys, limit, gap)
     parts = look_up(blocks, entries, [*keys, "_stretch"]).groupBy(*keys, "_stretch")
     # A message that spans a border between stretches comes in parts, which are joined here.

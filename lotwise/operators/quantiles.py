@@ -1,23 +1,32 @@
-"""Exact, linearly interpolated quantiles in groups of any size.
+"""Exact, linearly interpolated quantiles in groups of any size, without sorting.
 
-Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. For large
-groups the values are counted, the counts are accumulated in sorted ranges, and only the two
-values beside each wanted position are kept.
+Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. But a
+quantile stays the same if the values far below and far above it are replaced by two limits. For
+large groups a sketch first finds limits close around the quantile, so that ``percentile`` meets
+only a few distinct values. Every pass is an aggregate that is combined before its shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import Groups, look_up
-from lotwise.operators.ordering import running_sum
+
+# A pass cuts the values between the limits into this many steps, and keeps about five of them.
+# The sketch places each step to within a tenth of its width, whatever the data.
+STEPS, SKETCH_ACCURACY = 1000, 10_000
+NARROWING_PER_PASS = STEPS // 8
 
 
 class Quantile(NamedTuple):
-    """The value at position ``share * (n - 1)`` among a column's sorted non-null values."""
+    """The value at position ``share * (n - 1)`` among a column's sorted finite values.
+
+    The column may also hold nulls, which do not count.
+    """
 
     column: str
     share: float
@@ -28,61 +37,62 @@ def median(column: str) -> Quantile:
 
 
 def summarize(frame: DataFrame, by: Groups, **measures: Column | Quantile) -> DataFrame:
-    """One row per group, with ordinary aggregates and exact quantiles under the given names."""
-    quantiles = {name: m for name, m in measures.items() if isinstance(m, Quantile)}
-    plain = [m.alias(name) for name, m in measures.items() if name not in quantiles]
-    if by.fit_one_task:
-        exact = [F.percentile(q.column, q.share).alias(name) for name, q in quantiles.items()]
-        return frame.groupBy(*by.keys).agg(*plain, *exact).select(*by.keys, *measures)
+    """One row per group, with ordinary aggregates and exact quantiles under the given names.
 
-    frame = by.stable(frame)
-    summary = frame.groupBy(*by.keys).agg(F.count("*"), *plain)
-    for column in dict.fromkeys(q.column for q in quantiles.values()):
-        shares = {name: q.share for name, q in quantiles.items() if q.column == column}
-        summary = summary.join(_in_split_groups(frame, by, column, shares), list(by.keys), "left")
-    return summary.select(*by.keys, *measures)
+    Pass a costly frame through ``by.settle`` first.
+    """
+    quantiles = {name: m for name, m in measures.items() if isinstance(m, Quantile)}
+    exact = {name: F.percentile(*quantile) for name, quantile in quantiles.items()}
+    limits = dict.fromkeys(quantiles, (F.lit(-math.inf), F.lit(math.inf)))
+    rows, between_limits = frame, by.largest
+    while between_limits > by.task_rows:
+        closer = (_narrowed(q, *limits[name]).alias(f"_{name}") for name, q in quantiles.items())
+        rows = look_up(frame, rows.groupBy(*by.keys).agg(*closer), by.keys)
+        limits = {name: (F.col(f"_{name}.low"), F.col(f"_{name}.high")) for name in quantiles}
+        exact = {name: _within_limits(q, *limits[name]) for name, q in quantiles.items()}
+        between_limits //= NARROWING_PER_PASS
+    return rows.groupBy(*by.keys).agg(*(m.alias(name) for name, m in (measures | exact).items()))
 
 
 def with_group_median(frame: DataFrame, by: Groups, column: str, name: str) -> DataFrame:
     """Put the exact median of a column's non-null values on every row of its group.
 
-    Pass a costly frame through ``by.stable`` first.
+    Pass a costly frame through ``by.settle`` first.
     """
     if by.fit_one_task:
         return frame.withColumn(name, F.median(column).over(by.window))
-    return look_up(frame, _in_split_groups(frame, by, column, {name: 0.5}), by.keys)
-
-
-def _in_split_groups(
-    frame: DataFrame, by: Groups, column: str, shares: dict[str, float]
-) -> DataFrame:
-    sizes = frame.groupBy(*by.keys).agg(F.count(column).alias("size"))
-    runs = look_up(sorted_runs(frame, by, column), sizes, by.keys)
-    return runs.groupBy(*by.keys).agg(
-        *(value_at(share * (F.col("size") - 1)).alias(name) for name, share in shares.items())
+    return look_up(frame, summarize(frame, by, **{name: median(column)}), by.keys)
+
+
+def _narrowed(quantile: Quantile, low: Column, high: Column) -> Column:
+    """An aggregate: closer limits that still enclose both values beside the quantile."""
+    value = F.col(quantile.column).cast("double")
+    inside = F.when((value > low) & (value < high), value)
+    steps = ",".join(str(step / STEPS) for step in range(STEPS + 1))
+    shares = F.split(F.lit(steps), ",").cast("array<double>")
+    marks = F.percentile_approx(inside, shares, SKETCH_ACCURACY)
+    position = quantile.share * (F.count(value) - 1) - F.count_if(value <= low)
+
+    def mark(direction: int) -> Column:
+        """The mark two ranks and two steps away from the position; null beyond either end."""
+        step = F.rint(F.try_divide(position + 2 * direction, F.count(inside)) * STEPS)
+        return F.get(marks, (step + 2 * direction).try_cast("int"))
+
+    # If the quantile lies among the copies of one limit, the other limit closes in on it.
+    new_low = F.when(position > F.count(inside), F.max(inside)).otherwise(mark(-1))
+    new_high = F.when(position < -1, F.min(inside)).otherwise(mark(+1))
+    return F.struct(
+        F.coalesce(new_low, F.max(low)).alias("low"),
+        F.coalesce(new_high, F.min(high)).alias("high"),
     )
 
 
-def sorted_runs(frame: DataFrame, by: Groups, column: str) -> DataFrame:
-    """Each distinct ``value`` of a group with the positions ``start`` to ``stop`` that it fills.
-
-    Positions count from 0 in sorted order and ``stop`` is exclusive.
-    """
-    counts = (
-        frame.where(F.col(column).isNotNull())
-        .groupBy(*by.keys, F.col(column).cast("double").alias("value"))
-        .count()
+def _within_limits(quantile: Quantile, low: Column, high: Column) -> Column:
+    """An aggregate: the exact quantile. Exact counts confirm that the limits enclose it."""
+    value = F.col(quantile.column).cast("double")
+    limited = F.when(value < low, low).when(value > high, high).otherwise(value)
+    position = quantile.share * (F.nullifzero(F.count(value)) - 1)
+    missed = (F.count_if(value < low) > position) | (F.count_if(value <= high) - 1 < position)
+    return F.when(missed, F.raise_error("A quantile lies outside its sketched limits")).otherwise(
+        F.percentile(limited, quantile.share)
     )
-    runs = running_sum(counts, by, ["value"], "count", "stop")
-    return runs.select(*by.keys, "value", (F.col("stop") - F.col("count")).alias("start"), "stop")
-
-
-def value_at(position: Column) -> Column:
-    """An aggregate over :func:`sorted_runs`: the value at a position that may be fractional."""
-
-    def at(index: Column) -> Column:
-        return F.max(F.when((F.col("start") <= index) & (index < F.col("stop")), F.col("value")))
-
-    below, above = at(F.floor(position)), at(F.ceil(position))
-    fraction = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)

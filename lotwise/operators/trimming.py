@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import Groups, look_up
-from lotwise.operators.quantiles import sorted_runs, value_at
+from lotwise.operators.ordering import running_sum
 from lotwise.runtime import materialize
 
 # The fences lie this many interquartile ranges outside the quartiles.
@@ -22,7 +22,7 @@ def trim_outliers(frame: DataFrame, by: Groups, column: str) -> DataFrame:
     ``low``, ``median`` and ``high`` of the values kept. These are always a slice of the sorted
     values, so each group is sorted once and a pass only moves the two ends of its slice.
     """
-    frame = frame.select(*by.keys, column)
+    frame, by = by.settle(frame.select(*by.keys, column))
     return (_trim_whole_groups if by.fit_one_task else _trim_split_groups)(frame, by, column)
 
 
@@ -32,7 +32,7 @@ def _fences(first_quartile, third_quartile):
 
 
 def _quantile(values: np.ndarray, share: float) -> float:
-    """The same arithmetic as ``value_at``, for a sorted array."""
+    """The same arithmetic as ``_value_at``, for a sorted array."""
     position = share * (len(values) - 1)
     below, above, fraction = values[int(position)], values[int(np.ceil(position))], position % 1
     return below if below == above else (1 - fraction) * below + fraction * above
@@ -57,7 +57,7 @@ def _trim_whole_groups(frame: DataFrame, by: Groups, column: str) -> DataFrame:
 
 
 def _trim_split_groups(frame: DataFrame, by: Groups, column: str) -> DataFrame:
-    runs = materialize(sorted_runs(frame, by, column))
+    runs = materialize(_sorted_runs(frame, by, column))
     kept_slice = [
         F.min("start").alias("_skipped"),
         F.sum(F.col("stop") - F.col("start")).alias("n_kept"),
@@ -67,7 +67,7 @@ def _trim_split_groups(frame: DataFrame, by: Groups, column: str) -> DataFrame:
     slices = runs.groupBy(*by.keys).agg(*kept_slice)
     slices = slices.withColumns({"n_start": F.col("n_kept"), "n_passes": F.lit(0)})
     quartiles = [
-        value_at(F.col("_skipped") + share * (F.col("n_kept") - 1)).alias(name)
+        _value_at(F.col("_skipped") + share * (F.col("n_kept") - 1)).alias(name)
         for name, share in (("_first", 0.25), ("median", 0.5), ("_third", 0.75))
     ]
     low, high = _fences(F.col("_first"), F.col("_third"))
@@ -87,3 +87,21 @@ def _trim_split_groups(frame: DataFrame, by: Groups, column: str) -> DataFrame:
             .agg(*kept_slice)
             .select(slices.columns)
         )
+
+
+def _sorted_runs(frame: DataFrame, by: Groups, column: str) -> DataFrame:
+    """Each distinct ``value`` of a group with the sorted positions ``start`` up to ``stop``."""
+    counts = frame.groupBy(*by.keys, F.col(column).alias("value")).count()
+    runs = running_sum(counts, by, ["value"], "count", "stop")
+    return runs.select(*by.keys, "value", (F.col("stop") - F.col("count")).alias("start"), "stop")
+
+
+def _value_at(position: Column) -> Column:
+    """An aggregate over sorted runs: the value at a position that may be fractional."""
+
+    def at(index: Column) -> Column:
+        return F.max(F.when((F.col("start") <= index) & (index < F.col("stop")), F.col("value")))
+
+    below, above = at(F.floor(position)), at(F.ceil(position))
+    fraction = F.max(position - F.floor(position))
+    return F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)

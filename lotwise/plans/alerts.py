@@ -19,7 +19,7 @@ PENDING_SCHEMA = {**CANDIDATE_SCHEMA, "source_rank": "bigint", "n_pending": "big
 def pending(ranked: DataFrame, by_day: Groups, sent_links: DataFrame) -> DataFrame:
     """The candidates that were not alerted before their day, ranked anew among themselves."""
     fresh = not_sent_before(ranked, sent_links, ALERT).withColumnRenamed("rank_no", "source_rank")
-    renumbered = number_rows(fresh, by_day, ["source_rank"], "rank_no", "n_pending")
+    renumbered = number_rows(*by_day.settle(fresh), ["source_rank"], "rank_no", "n_pending")
     return renumbered.select(*PENDING_SCHEMA)
 
 

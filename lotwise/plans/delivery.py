@@ -93,7 +93,7 @@ def still_owed(planned: DataFrame, by_day: Groups, send_log: DataFrame) -> DataF
     """The planned sends that never got through, numbered in the order in which to resume."""
     tried = planned.join(sends(send_log), SEND_KEY, "left")
     owed = tried.fillna({"delivered": False, "n_attempts": 0}).where(~F.col("delivered"))
-    numbered = number_rows(owed, by_day, ["send_no"], "resume_no")
+    numbered = number_rows(*by_day.settle(owed), ["send_no"], "resume_no")
     return numbered.select(*SEND_KEY, "resume_no", "n_attempts", "last_status")
 
 

@@ -27,7 +27,7 @@ def new_listings(listings: DataFrame, sent_links: DataFrame) -> DataFrame:
 def ranked_listings(lots: Lots, sent_links: DataFrame) -> DataFrame:
     """Each day's new listings with their ``rank_no`` in the digest."""
     new = new_listings(lots.rows.select("run_date", *BLOCK_INPUTS), sent_links)
-    return number_rows(new, lots.by_day(), ["valor_m2", "link"], "rank_no")
+    return number_rows(*lots.by_day().settle(new), ["valor_m2", "link"], "rank_no")
 
 
 def blocks(lots: Lots, sent_links: DataFrame) -> DataFrame:
@@ -46,8 +46,7 @@ def statistics(lots: Lots, sent_links: DataFrame) -> DataFrame:
         (~priced).alias("unpriced"),
     )
     return summarize(
-        rows,
-        lots.by_day(),
+        *lots.by_day().settle(rows),
         n_new=F.count("new_m2"),
         n_skipped=F.count_if("skipped"),
         n_unpriced=F.count_if("unpriced"),
@@ -64,6 +63,6 @@ def messages(
         "run_date", F.lit(0).alias("position"), digest_opening(sender).alias("block_text")
     )
     listed = blocks(lots, sent_links).select("run_date", "rank_no", "block_text")
-    packed = pack_blocks(openings.union(listed), lots.by_day(), limit, BLOCK_SEPARATOR)
+    packed = pack_blocks(*lots.by_day().settle(openings.union(listed)), limit, BLOCK_SEPARATOR)
     n_listings = F.col("n_blocks") - (F.col("message_no") == 1).cast("int")
     return packed.select("run_date", "message_no", n_listings.alias("n_listings"), "message_text")

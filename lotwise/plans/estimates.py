@@ -32,7 +32,7 @@ def comparable_medians(lots: Lots) -> DataFrame:
     rows = market.market_rows(lots.rows).select(*market.CORE_COLUMNS, level.alias("level"))
     figures = ["numero_comparables", "approx_median_m2"]
     by, band = lots.by_day("localidad"), market.COMPARABLES._replace(value="level")
-    valued = with_peer_median(by.stable(rows), by, band, *figures, few_values=True)
+    valued = with_peer_median(*by.settle(rows), band, *figures, few_values=True)
     discount = 1 - F.col("valor_m2") / F.col("approx_median_m2")
     return valued.select("run_date", "link", *figures, discount.alias("approx_discount"))
 

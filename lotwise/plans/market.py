@@ -189,7 +189,8 @@ def with_fee_benchmark(market: DataFrame, by: Groups) -> DataFrame:
 
 def with_appraisal(market: DataFrame, by: Groups) -> DataFrame:
     """Add everything that depends on other listings. Both steps share one pass over the ads."""
-    return with_comparables(with_fee_benchmark(by.stable(market), by), by)
+    market, by = by.settle(market)
+    return with_comparables(with_fee_benchmark(market, by), by)
 
 
 def in_target() -> Column:
@@ -236,7 +237,7 @@ def passes(*test_sets: dict[str, Column]) -> Column:
 def with_rank(found: DataFrame, by: Groups, name: str = "rank_no") -> DataFrame:
     """Number candidates best first. The link settles ties, so ranks are the same in every run."""
     merits = ("puntaje", "descuento_mercado", "margen_bruto_preliminar")
-    return number_rows(by.stable(found), by, [*map(F.desc, merits), "link"], name)
+    return number_rows(*by.settle(found), [*map(F.desc, merits), "link"], name)
 
 
 def candidates(lots: Lots, search: Search = Search()) -> DataFrame:

@@ -96,7 +96,8 @@ def best_per_locality(lots: Lots, top: int) -> DataFrame:
     """The first opportunities of each day and locality, and how many there are in all."""
     shown = ["link", "rank_no", "puntaje", "descuento_mercado"]
     ranked = market.ranked_candidates(lots).select("run_date", "localidad", *shown)
-    placed = number_rows(ranked, lots.by_day("localidad"), ["rank_no"], "place_no", "n_candidates")
+    by = lots.by_day("localidad")
+    placed = number_rows(*by.settle(ranked), ["rank_no"], "place_no", "n_candidates")
     return placed.where(F.col("place_no") <= top).select(
         "run_date", "localidad", F.col("place_no").cast("int"), *shown, "n_candidates"
     )
@@ -109,7 +110,7 @@ def one_per_flat(lots: Lots) -> DataFrame:
     flats = duplicates.clusters(lots.rows).select("link", "flat_link")
     offers = ranked.select("run_date", "source_rank", *shown).join(flats, "link")
     best = first_per_key(offers, ["run_date", "flat_link"], ["source_rank"], n_ads=F.count("*"))
-    return number_rows(best, lots.by_day(), ["source_rank"], "rank_no").select(
+    return number_rows(*lots.by_day().settle(best), ["source_rank"], "rank_no").select(
         "run_date", "rank_no", *shown, "flat_link", "n_ads"
     )
 
@@ -251,7 +252,7 @@ def against_the_week(lots: Lots) -> DataFrame:
         .select(*market.CORE_COLUMNS, F.explode(F.sequence(day, "last_use")).alias("pool_date"))
     )
     by = lots.by_week("pool_date", "localidad")
-    return market.with_comparables(by.stable(pools), by).where(F.col("pool_date") == day)
+    return market.with_comparables(*by.settle(pools)).where(F.col("pool_date") == day)
 
 
 def neighbourhoods(lots: Lots) -> DataFrame:
@@ -268,13 +269,12 @@ def neighbourhoods(lots: Lots) -> DataFrame:
         .withColumn("stands_for_link", F.row_number().over(same_link) == 1)
     )
     summary = summarize(
-        rows.drop("link"),
-        by,
+        *by.settle(rows.drop("link")),
         n_rows=F.count("*"),
         n_links=F.count_if("stands_for_link"),
         n_candidate_links=F.count_if(F.col("stands_for_link") & F.col("is_candidate")),
         median_m2=median("valor_m2"),
     )
     order = [F.desc("n_candidate_links"), "neighbourhood"]
-    ranked = number_rows(summary, lots.across_days("localidad"), order, "rank_no")
+    ranked = number_rows(*lots.across_days("localidad").settle(summary), order, "rank_no")
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))

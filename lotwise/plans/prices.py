@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import is_finite
-from lotwise.operators.groups import last_per_key
+from lotwise.operators.groups import Groups, last_per_key
 from lotwise.operators.quantiles import Quantile, median, summarize
 from lotwise.operators.trimming import trim_outliers
 from lotwise.plans import market
@@ -16,9 +16,9 @@ from lotwise.runtime import materialize, spread
 SUMMARY_LEVELS = ("localidad", "estrato", "habitaciones")
 
 
-def summary(lots: Lots) -> DataFrame:
+def summary(listings: DataFrame) -> DataFrame:
     """Counts and quantiles of each link's latest market row, rolled up over ``SUMMARY_LEVELS``."""
-    rows = market.market_rows(lots.rows).select(*market.CORE_COLUMNS, "estrato", "habitaciones")
+    rows = market.market_rows(listings).select(*market.CORE_COLUMNS, "estrato", "habitaciones")
     level_no = F.explode(F.sequence(F.lit(0), F.lit(len(SUMMARY_LEVELS))))
     labels = [
         F.when(F.col("level_no") <= depth, "all")
@@ -26,10 +26,10 @@ def summary(lots: Lots) -> DataFrame:
         .alias(name)
         for depth, name in enumerate(SUMMARY_LEVELS)
     ]
-    at_each_level = last_per_key(rows, ["link"], ["run_date"]).withColumn("level_no", level_no)
+    latest = materialize(last_per_key(rows, ["link"], ["run_date"]).drop("link"))
     return summarize(
-        at_each_level.select("level_no", *labels, "precio", "valor_m2"),
-        lots.across_days("level_no", *SUMMARY_LEVELS),
+        latest.withColumn("level_no", level_no).select("level_no", *labels, "precio", "valor_m2"),
+        Groups.measure(latest).split_by("level_no", *SUMMARY_LEVELS),
         n_links=F.count("*"),
         n_in_budget=F.count_if(F.col("precio") <= market.MAX_PRICE),
         p25_m2=Quantile("valor_m2", 0.25),

@@ -126,7 +126,7 @@ def alerts(lots: Lots, sent_links: DataFrame, size: int) -> Replay:
     histories = materialize(carry_through_days(tails, append_unknown, size))
     held_back = histories.select("run_date", F.explode("before").alias("link"))
     alerted = offered.join(held_back, ["run_date", "link"], "left_anti")
-    rows = number_rows(alerted, lots.by_day(), ["seq"], "alert_no").select(
+    rows = number_rows(*lots.by_day().settle(alerted), ["seq"], "alert_no").select(
         "run_date", "link", "alert_no", F.row_number().over(link_timeline()).alias("times_alerted")
     )
     last = histories.agg(F.max_by("after", "run_date").alias("links"))

@@ -61,7 +61,7 @@ def _revisions(state_files: DataFrame) -> DataFrame:
         .where(F.col("read_status") == "ok")
         .select(*by.keys, *REVISION_ORDER, F.array_distinct("entries").alias("entries"))
     )
-    paired = with_previous(by.stable(readable), by, REVISION_ORDER, "file_id", "entries")
+    paired = with_previous(*by.settle(readable), REVISION_ORDER, "file_id", "entries")
     wiped = (F.size("previous_entries") >= 2) & ~F.arrays_overlap("previous_entries", "entries")
     return paired.where(F.col("previous_file_id").isNotNull()).withColumn("wiped", wiped)
 

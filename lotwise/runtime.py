@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -85,15 +86,20 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def spread(frame: DataFrame, *row_key: str) -> DataFrame:
-    """Put all cores to work on costly per-row expressions when a scan has too few splits.
+def spread(scan: DataFrame, *row_key: str) -> DataFrame:
+    """Put all cores to work on costly per-row expressions when a scan would keep few busy.
 
-    A large input already has more splits than there are cores and is returned untouched.
+    A large input has more pieces than there are cores, and is returned untouched.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or 2 * frame.rdd.getNumPartitions() > cores:
-        return frame
-    return frame.repartition(cores, *row_key)
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    pieces = math.inf if scan.isStreaming else scan.rdd.getNumPartitions()
+    if cores / 2 < pieces <= 2 * cores:
+        # Spark cuts a middling input into a split per core, but a row group goes to only one.
+        files = scan.inputFiles()
+        if 0 < len(files) <= cores / 2:
+            pieces = sum(Location(spark, file).row_groups() for file in files)
+    return scan if pieces > cores / 2 else scan.repartition(cores, *row_key)
 
 
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

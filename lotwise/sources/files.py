@@ -34,7 +34,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -55,6 +56,13 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def row_groups(self) -> int:
+        """Among how many tasks this file's rows can be shared; one unless it is Parquet."""
+        if not self.path.endswith(".parquet"):
+            return 1
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._system.getConf(), self._path).getBlocks().size()
+
     def touch(self, name: str) -> None:
         """Create an empty file under this folder, along with the folders leading to it."""
         self._system.create(self._child(name), False).close()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -80,3 +81,19 @@ def small_tasks(spark):
 def either_way(request, small_tasks) -> None:
     if request.param == "split groups":
         small_tasks(16)
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request):
+    """Check all selected ``job`` cases of a test at once: small jobs mostly wait on planning.
+
+    Returns a future per job, from which its own case takes the outcome.
+    """
+
+    def run(test, check) -> dict[str, Future]:
+        cases = (item for item in request.session.items if item.function is test)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            jobs = (case.callspec.params["job"] for case in cases)
+            return {job: pool.submit(check, job) for job in jobs}
+
+    return run

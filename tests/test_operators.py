@@ -108,6 +108,22 @@ def test_quantiles_skip_nulls_and_keep_groups_without_values(frame, by, points):
     assert_same_rows(on_rows, [(p[1], expected[p[0]][1]) for p in points])
 
 
+def test_quantiles_stay_exact_through_several_passes_and_among_copies(spark, small_tasks):
+    small_tasks(10)
+    rng = np.random.default_rng(11)
+    spread = rng.lognormal(15, 2, 60_001)
+    values = {
+        "spread": spread,
+        "copies": np.concatenate([spread, np.full(50_000, np.quantile(spread, 0.4))]),
+        "two values": np.repeat([1.0, 3.0], 30_000),
+    }
+    frame = small_frame(spark, [(g, v) for g in values for v in values[g]], "g string, v double")
+    shares = [0.0, 0.001, 0.25, 0.5, 0.9999, 1.0]
+    wanted = {f"q{n}": Quantile("v", share) for n, share in enumerate(shares)}
+    summary = summarize(frame.repartition(7), Groups.measure(frame, "g"), **wanted)
+    assert_same_rows(summary, [(g, *np.quantile(values[g], shares).tolist()) for g in values])
+
+
 def test_trimming(frame, by, points):
     expected = [(g, *trimmed([p[3] for p in rows])) for g, rows in grouped(points, 0).items()]
     assert max(row[3] for row in expected) > 1

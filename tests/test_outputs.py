@@ -3,12 +3,14 @@
 import random
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lotwise.cli import main
 from lotwise.jobs.cleaning import clean_listings, merge_portal_exports
 from lotwise.jobs.valuation import market_listings
-from lotwise.runtime import materialize, shared_folder, small_frame
+from lotwise.runtime import materialize, shared_folder, small_frame, spread
 from lotwise.sources.outputs import DailyTable, Log, Table
 from lotwise.sources.schemas import RAW_FIELDS
 from lotwise.sources.tables import read_table
@@ -109,6 +111,17 @@ def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+@pytest.mark.parametrize("row_groups", [1, 8])
+def test_a_file_is_spread_over_the_cores_only_if_its_row_groups_are_too_few(
+    spark, tmp_path, row_groups
+):
+    rng, path = random.Random(12), str(tmp_path / "pages.parquet")
+    pages = pa.table({"n": range(160), "body": [rng.randbytes(100_000) for _ in range(160)]})
+    pq.write_table(pages, path, row_group_size=160 // row_groups)
+    scan = spark.read.parquet(path)
+    assert (spread(scan, "n") is scan) == (row_groups == 8)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

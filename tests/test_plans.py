@@ -54,11 +54,16 @@ def test_a_large_lot_is_never_held_whole_by_a_window_or_a_percentile(plan_of, sm
     small_tasks(100)
     plan = plan_of(job)
     assert all("_range" in keys for keys in re.findall(r"windowspecdefinition\(([^(]*)", plan))
-    assert "percentile(" not in plan
+    assert all(".low" in limit for limit in re.findall(r"percentile\(([^,]*)", plan))
+
+
+@pytest.fixture(scope="module")
+def rows_from_empty_tables(spark, tmp_path_factory, side_by_side):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+    return side_by_side(test_empty_tables, lambda job: JOBS[job](spark, folder).collect())
 
 
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - {"deliver_alerts"}))
-def test_job_runs_on_empty_tables(spark, tmp_path, job):
+def test_empty_tables(rows_from_empty_tables, job):
     rows_of_parameters = {"threshold_sweep": 80, "calibrate_score_weights": 19}
-    result = JOBS[job](spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, ())))
-    assert len(result.collect()) == rows_of_parameters.get(job, 0)
+    assert len(rows_from_empty_tables[job].result()) == rows_of_parameters.get(job, 0)

@@ -1,5 +1,7 @@
 """Every job that has a statement in SQL returns exactly its rows, names and types."""
 
+from functools import partial
+
 import pytest
 
 from lotwise.cli import all_jobs
@@ -19,9 +21,14 @@ def assert_as_stated(spark, folder: str, name: str) -> None:
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", [name for name in names() if name in JOBS])
-def test_job_matches_its_statement(spark, sample, name):
-    assert_as_stated(spark, sample, name)
+@pytest.fixture(scope="module")
+def comparisons(spark, sample, side_by_side):
+    return side_by_side(test_job_matches_its_statement, partial(assert_as_stated, spark, sample))
+
+
+@pytest.mark.parametrize("job", [name for name in names() if name in JOBS])
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.mark.parametrize("name", ["top_opportunities_by_locality", "digest_messages"])
