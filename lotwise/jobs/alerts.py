@@ -51,7 +51,8 @@ def prepare_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Writes ``candidates_json``, and from these ``pending_alerts`` and ``pending_reports``.
     """
-    state, lots = State(spark, data_dir, out_dir), Lots.read(spark, data_dir)
+    state = State(spark, data_dir, out_dir)
+    lots = Lots(state.listings())
     records = state.candidates.replace(market.ranked_candidates(lots), lots.days, ["rank_no"])
     return write_pending(lots.subset(records), state)
 
@@ -116,7 +117,7 @@ def _confirm_pending(state: State, size: int) -> DataFrame:
     if stored.versions():
         current = stored.read(ALERT_HISTORY_SCHEMA).withColumnRenamed("pos", "seq")
     else:
-        current = history.sent_on_channel(state.read("sent_links"), ALERT)
+        current = history.history_entries(state.read("sent_links"), ALERT)
     # The history is numbered after the pending list that it takes in. After a stop between the
     # two writes, a new run finds that number taken and only has the list left to clear.
     version = state.pending_alerts.next_version()

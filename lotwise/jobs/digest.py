@@ -62,7 +62,8 @@ def broadcast_digest(
     Writes ``digest_messages``, ``delivery_plan``, ``delivery_status`` and ``digest_history``.
     Fails before writing anything if there are no lots or no recipients.
     """
-    state, lots = State(spark, data_dir, out_dir), Lots.read(spark, data_dir)
+    state = State(spark, data_dir, out_dir)
+    lots = Lots(state.listings())
     to = delivery.recipients(state.subscribers(), fixed_chat)
     sent_links, send_log = state.digest_sends(lots.rows), state.read("send_log")
     new = digest.new_listings(lots.rows, sent_links)
@@ -96,7 +97,8 @@ def resume_delivery(
 
     Writes them to ``remaining_plan``.
     """
-    state, lots = State(spark, data_dir, out_dir), Lots.read(spark, data_dir)
+    state = State(spark, data_dir, out_dir)
+    lots = Lots(state.listings())
     to, messages = _recipients_and_messages(lots, state, fixed_chat)
     by_day = Groups.measure(messages, "run_date").times(to.count)
     owed = delivery.still_owed(delivery.plan(messages, to), by_day, state.read("send_log"))
@@ -113,7 +115,8 @@ def missed_listings(
 
     One delivered message commits all of a day's links, so these listings will not come again.
     """
-    state, lots = State(spark, data_dir, out_dir), Lots.read(spark, data_dir)
+    state = State(spark, data_dir, out_dir)
+    lots = Lots(state.listings())
     to, messages = _recipients_and_messages(lots, state, fixed_chat)
     return delivery.missed(delivery.plan(messages, to), state.read("send_log"))
 
@@ -149,12 +152,12 @@ def merge_digest_history(
 
 
 def _new_listings(state: State) -> DataFrame:
-    listings = state.read("listings")
+    listings = state.listings()
     return digest.new_listings(listings, state.digest_sends(listings))
 
 
 def _commit_links(new: DataFrame, state: State, size: int, keep: str) -> DataFrame:
-    stored = history.sent_on_channel(state.read("sent_links"), DIGEST).unionByName(
+    stored = history.history_entries(state.read("sent_links"), DIGEST).unionByName(
         state.digest_history.read(DIGEST_HISTORY_SCHEMA), allowMissingColumns=True
     )
     delivered = new.join(delivery.days_reached(state.read("send_log")), "run_date")

@@ -69,10 +69,11 @@ def find_opportunities(
     Writes them with all metrics to ``candidates_csv`` and ``candidates_json``, and each day's
     report to ``opportunity_reports``.
     """
-    lots = Lots.read(spark, data_dir)
+    state = State(spark, data_dir, out_dir)
+    lots = Lots(state.listings())
     search = market.Search(max_price, localities, min_discount, min_score, missing_parking_points)
     ranked = materialize(market.ranked_candidates(lots, search))
-    publish_candidates(ranked, lots.days, State(spark, data_dir, out_dir))
+    publish_candidates(ranked, lots.days, state)
     return ranked.select(*OPPORTUNITY_COLUMNS)
 
 

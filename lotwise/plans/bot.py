@@ -149,6 +149,7 @@ def audience(updates: DataFrame, subscribers: DataFrame) -> DataFrame:
     received = F.col("received_at").cast("date")
     span = updates.agg(F.sequence(F.min(received), F.max(received)).alias("days"))
     calendar = span.select(F.explode("days").alias("send_date"), F.lit(True).alias("shown"))
+    # By the time it reaches this window, the table has one row per day.
     so_far = Window.orderBy("send_date")
     return (
         changes.unionByName(calendar, allowMissingColumns=True)

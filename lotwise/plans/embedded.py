@@ -6,6 +6,8 @@ parser. Splitting it into records first keeps a missing field from being taken f
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,17 +41,26 @@ FEATURE_FIELDS = ("tiempoconstruido", "nropiso", "ascensor", "vista", "convistap
 ZONE, NO_ZONE = r"/bogota/([a-z-]+)", "zona"
 
 
-def records(zone_pages: DataFrame) -> DataFrame:
-    """One row per embedded record with its fields as the portal names them, undecoded."""
+@cache
+def _record_fields() -> Column:
+    """A struct with the first match of each field in ``record``."""
+    # Searching without regard to case is slow. Unlike a JSON key, a feature has no quote before
+    # its colon, so that search starts only just ahead of the first such colon.
+    first_colon = F.instr(F.replace("record", F.lit('":'), F.lit('""')), ":")
+    features = F.substr("record", F.greatest(first_colon - max(map(len, FEATURE_FIELDS)), F.lit(1)))
 
-    def field(pattern: str, name: str) -> Column:
-        return F.regexp_extract("record", pattern.format(name=name), 1)
+    def find(pattern: str, name: str, text: Column | str = "record") -> Column:
+        return F.regexp_extract(text, pattern.format(name=name), 1)
 
-    fields = F.struct(
-        *(field(STRING_FIELD, name).alias(name) for name in STRING_FIELDS),
-        *(or_null(field(NUMBER_FIELD, name)).cast("double").alias(name) for name in NUMBER_FIELDS),
-        *(strip(field(FEATURE_FIELD, name)).alias(name) for name in FEATURE_FIELDS),
+    return F.struct(
+        *(find(STRING_FIELD, name).alias(name) for name in STRING_FIELDS),
+        *(or_null(find(NUMBER_FIELD, name)).cast("double").alias(name) for name in NUMBER_FIELDS),
+        *(strip(find(FEATURE_FIELD, name, features)).alias(name) for name in FEATURE_FIELDS),
     )
+
+
+def records(zone_pages: DataFrame) -> DataFrame:
+    """One row per embedded record with its fields as the portal names them, undecoded."""
     results = F.substr("html", F.instr("html", RESULTS_MARKER))
     pieces = (
         spread(zone_pages.where(was_fetched() & F.col("html").contains(RESULTS_MARKER)), "fetch_id")
@@ -57,7 +68,7 @@ def records(zone_pages: DataFrame) -> DataFrame:
         .select("*", F.posexplode(F.split(results, RECORD_OPENING)).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
-    parsed = with_computed_once(pieces, "fields", fields)
+    parsed = with_computed_once(pieces, "fields", _record_fields())
     return parsed.select("fetch_id", "record_no", "run_date", "zone", "fields.*")
 
 

@@ -16,8 +16,13 @@ RETENTION = {"greatest": ("link",), "latest": ("sent_on", "link")}
 
 
 def sent_on_channel(sent_links: DataFrame, channel: str) -> DataFrame:
-    """The rows of one channel that name a link."""
-    return sent_links.where((F.col("channel") == channel) & has_link())
+    """The recorded sends of one channel."""
+    return sent_links.where((F.col("channel") == channel) & F.col("link").isNotNull())
+
+
+def history_entries(sent_links: DataFrame, channel: str) -> DataFrame:
+    """The sends of one channel that are worth a place in its bounded history."""
+    return sent_on_channel(sent_links, channel).where(has_link())
 
 
 def with_already_sent(rows: DataFrame, sent_links: DataFrame, channel: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lotwise.functions.numbers import is_finite
 from lotwise.operators.carry import carry_through_days
 from lotwise.operators.ordering import number_rows, top_per_key
 from lotwise.plans import delivery, market
-from lotwise.plans.history import sent_on_channel
+from lotwise.plans.history import history_entries
 from lotwise.plans.lots import Lots, link_timeline
 from lotwise.runtime import materialize
 from lotwise.sources.schemas import ALERT, DIGEST
@@ -30,60 +30,64 @@ class Replay(NamedTuple):
 
 def _starting_history(lots: Lots, sent_links: DataFrame, channel: str) -> DataFrame:
     """What the channel had sent before the first lot, dated on the eve of that lot."""
-    before = sent_on_channel(sent_links, channel).where(F.col("sent_on") < lots.first_day)
+    before = history_entries(sent_links, channel).where(F.col("sent_on") < lots.first_day)
     return before.select((lots.first_day - 1).alias("run_date"), "link", "seq")
 
 
+def _greatest_links_so_far(lots: Lots, entries: DataFrame, size: int) -> DataFrame:
+    """For each day, the sorted list ``after`` of the greatest links that have entered by then."""
+    arrivals = (
+        top_per_key(entries, ["run_date"], [F.desc("link")], size, "place")
+        .groupBy("run_date")
+        .agg(F.collect_list("link").alias("links"))
+    )
+    days = lots.calendar().join(arrivals, "run_date", "full")
+    return carry_through_days(days, lambda history, links: sorted({*history, *links}), size)
+
+
+def _history_by_day(lots: Lots, entries: DataFrame, greatest: DataFrame) -> DataFrame:
+    """The history's size and lowest link after each day, and its lowest link before that day.
+
+    The starting history may be longer than the bound; it stays whole until some link enters.
+    """
+    is_lot = F.col("run_date") >= lots.first_day
+    counted = [F.count("*").alias("n"), F.min("link").alias("least")]
+    entering = entries.groupBy("run_date").agg(*counted)
+    # This table has one row per day.
+    so_far = Window.orderBy("run_date")
+    is_cut = F.count(F.when(is_lot, F.col("n"))).over(so_far) > 0
+    size = F.when(is_cut, F.col("n_kept")).otherwise(F.zeroifnull(F.sum("n").over(so_far)))
+    lowest = F.when(is_cut, F.col("least_kept")).otherwise(F.min("least").over(so_far))
+    return (
+        greatest.selectExpr("run_date", "size(after) AS n_kept", "get(after, 0) AS least_kept")
+        .join(entering, "run_date", "left")
+        .select("run_date", size.alias("history_size"), lowest.alias("lowest_link"))
+        .withColumn("lowest_before", F.lag("lowest_link").over(so_far))
+        .where(is_lot)
+    )
+
+
 def digest(lots: Lots, sent_links: DataFrame, send_log: DataFrame, size: int) -> Replay:
     """Each day's new and resent listings under a history of the ``size`` greatest links.
 
     A link enters on the first day that lists it and reaches somebody. It is then in the history
-    for as long as it is not below the history's lowest link, which never falls. The starting
-    history may be longer than ``size``; it stays whole until some link enters.
+    for as long as it is not below the history's lowest link; once dropped, it is dropped again
+    as soon as it returns.
     """
-    day, link = F.col("run_date"), F.col("link")
-    start = _starting_history(lots, sent_links, DIGEST).drop("seq")
+    day = F.col("run_date")
     priced = lots.rows.where(is_finite("valor_m2")).select("run_date", "link")
     reached = delivery.days_reached(send_log)
+    start = _starting_history(lots, sent_links, DIGEST).drop("seq")
     offered = start.union(priced.join(reached, "run_date"))
     entries = materialize(offered.groupBy("link").agg(F.min(day).alias("run_date")))
-
-    greatest = top_per_key(entries, ["run_date"], [link.desc()], size, "place")
-    arrivals = greatest.groupBy(day).agg(F.collect_list(link).alias("links"))
-    bounded = materialize(
-        carry_through_days(
-            lots.calendar().join(arrivals, "run_date", "full"),
-            lambda history, links: sorted({*history, *links}),
-            size,
-        )
-    )
-    so_far = Window.orderBy("run_date")
-    is_cut = F.count(F.when(day >= lots.first_day, F.col("n_entering"))).over(so_far) > 0
-    entering = entries.groupBy(day).agg(
-        F.count("*").alias("n_entering"), F.min(link).alias("least")
-    )
-    states = (
-        bounded.select(day, F.size("after").alias("n_kept"), F.get("after", 0).alias("least_kept"))
-        .join(entering, "run_date", "left")
-        .select(
-            day,
-            F.when(is_cut, F.col("n_kept"))
-            .otherwise(F.zeroifnull(F.sum("n_entering").over(so_far)))
-            .alias("history_size"),
-            F.when(is_cut, F.col("least_kept"))
-            .otherwise(F.min("least").over(so_far))
-            .alias("lowest_link"),
-        )
-        .withColumn("lowest_before", F.lag("lowest_link").over(so_far))
-        .where(day >= lots.first_day)
-    )
-    states = materialize(states)
+    greatest = materialize(_greatest_links_so_far(lots, entries, size).drop("before"))
+    histories = materialize(_history_by_day(lots, entries, greatest))
 
     entered_before = (F.col("entered") < day).eqNullSafe(True)
-    dropped = entered_before & (link < F.col("lowest_before"))
+    dropped = entered_before & (F.col("link") < F.col("lowest_before"))
     counts = (
         priced.join(entries.withColumnRenamed("run_date", "entered"), "link", "left")
-        .join(states, "run_date")
+        .join(histories, "run_date")
         .groupBy(day)
         .agg(
             F.count_if(~entered_before | dropped).alias("n_new"),
@@ -91,7 +95,7 @@ def digest(lots: Lots, sent_links: DataFrame, send_log: DataFrame, size: int) ->
         )
     )
     rows = (
-        states.join(counts, "run_date", "left")
+        histories.join(counts, "run_date", "left")
         .join(reached.withColumn("reached", F.lit(True)), "run_date", "left")
         .fillna({"n_new": 0, "n_resent": 0, "reached": False})
         .withColumn("committed", F.col("reached") & (F.col("n_new") > 0))
@@ -99,7 +103,7 @@ def digest(lots: Lots, sent_links: DataFrame, send_log: DataFrame, size: int) ->
     )
     if entries.where(day >= lots.first_day).isEmpty():
         return Replay(rows, entries.select("link"))
-    last = bounded.where(day == lots.last_day)
+    last = greatest.where(day == lots.last_day)
     return Replay(rows, last.select(F.explode("after").alias("link")))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.sources.outputs import DailyTable, Table, output_folder
-from lotwise.sources.schemas import DIGEST
-from lotwise.sources.tables import read_table
+from lotwise.sources.schemas import DIGEST, SCHEMAS, ddl
+from lotwise.sources.tables import find_table, read_table
 
 DIGEST_HISTORY_SCHEMA = "link string, pos int, added boolean, sent_on date"
 ALERT_HISTORY_SCHEMA = "pos int, link string, appended boolean"
@@ -28,6 +28,13 @@ class State:
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
+    def listings(self) -> DataFrame:
+        """The input table, or without one the lots that the latest run built here."""
+        built = DailyTable(self.spark, f"{self.out}/listings", "csv")
+        if find_table(self.spark, self.data_dir, "listings") or not built.versions():
+            return self.read("listings")
+        return built.read(ddl(SCHEMAS["listings"]), built.latest_days())
+
     def subscribers(self) -> DataFrame:
         """The list that the bot's stream keeps, else the last merged one, else the input table."""
         for kept in (self.streamed_subscribers, self.merged_subscribers):

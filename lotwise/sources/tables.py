@@ -30,17 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     State that is absent reads as empty. State that is there but unreadable fails the job, since
     going on without it would send everything again and overwrite what was known.
     """
-    schema = ddl(SCHEMAS[name])
-    paths = [f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"]
-    if name in REQUIRED_COLUMNS and data_dir.endswith((".parquet", ".csv")):
-        paths.append(data_dir)
-    for path in paths:
-        if not Location(spark, path).exists():
-            continue
-        if path.endswith(".csv"):
-            return conform(spark.read.options(**FOREIGN_CSV).csv(path), name)
-        if name in REQUIRED_COLUMNS:
-            return conform(spark.read.parquet(path), name)
+    schema, path = ddl(SCHEMAS[name]), find_table(spark, data_dir, name)
+    if path and path.endswith(".csv"):
+        return conform(spark.read.options(**FOREIGN_CSV).csv(path), name)
+    if path and name in REQUIRED_COLUMNS:
+        return conform(spark.read.parquet(path), name)
+    if path:
         return spark.read.schema(schema).parquet(path)
     earlier_output = DailyTable(spark, f"{data_dir}/{name}", "csv")
     if earlier_output.versions():
@@ -50,6 +45,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of a table's Parquet or CSV files, if there are any."""
+    paths = [f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"]
+    if name in REQUIRED_COLUMNS and data_dir.endswith((".parquet", ".csv")):
+        paths.append(data_dir)
+    return next((path for path in paths if Location(spark, path).exists()), None)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 

@@ -7,7 +7,7 @@ import pytest
 
 from lotwise.jobs.alerts import deliver_alerts, mark_alerts_sent, prepare_alerts
 from lotwise.jobs.daily import alert_history_replay, daily_run, digest_history_replay
-from lotwise.jobs.digest import broadcast_digest, merge_digest_history
+from lotwise.jobs.digest import broadcast_digest, merge_digest_history, resume_delivery
 from lotwise.jobs.subscribers import merge_subscribers
 from lotwise.plans import delivery
 from lotwise.runtime import small_frame
@@ -165,6 +165,9 @@ def test_daily_run_counts_each_stage_and_a_stopped_day_can_be_run_again(spark, s
     plan = DailyTable(spark, f"{out}/delivery_plan").read("send_no bigint")
     assert plan.count() == sum(row[7] for row in summary)
 
+    without_lots = write_tables(tmp_path / "state", **{**state, "send_log": []})
+    assert resume_delivery(spark, without_lots, out).count() == busiest[7]
+
 
 def starting_links(folder: str, channel: str) -> list[str]:
     first = min(row["run_date"] for row in load(folder, "listings"))
