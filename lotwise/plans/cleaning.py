@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import parse_amount, parse_area, parse_count, price_per_m2
 from lotwise.functions.text import or_empty
 from lotwise.operators.groups import first_per_key
-from lotwise.runtime import spread
+from lotwise.runtime import spread, with_computed_once
 from lotwise.sources.schemas import RAW_FIELDS, SCHEMAS
 
 PARSERS = {
@@ -47,9 +47,10 @@ def parsed_fields() -> dict[str, Column]:
 def typed(raw: DataFrame, *extra: str) -> DataFrame:
     """Raw records in the shape of the listings table, followed by any extra columns."""
     texts = {field: or_empty(field) for field in RAW_FIELDS if field not in PARSERS}
+    numbers = {field: value for field, value in parsed_fields().items() if field != "area"}
     return (
-        raw.withColumns({**texts, **parsed_fields()})
-        .withColumnRenamed("area", "area_m2")
+        with_computed_once(raw, "area_m2", parsed_fields()["area"])
+        .withColumns(texts | numbers)
         .withColumn("valor_m2", price_per_m2("precio", "area_m2"))
         .select(*SCHEMAS["listings"], *extra)
     )
@@ -62,32 +63,30 @@ def clean(raw: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
 
 
 def field_quality(raw: DataFrame) -> DataFrame:
-    """How many values of each numeric field are missing, readable or not, per day and portal."""
-    value, count = F.col("value"), F.col("n")
-    parsed = spread(raw.select("row_id", "run_date", "portal", *PARSERS), "row_id").withColumns(
-        {
-            field: F.struct(F.col(field).alias("text"), number.cast("double").alias("value"))
-            for field, number in parsed_fields().items()
-        }
-    )
+    """How many values of each numeric field are missing, readable or not, per day and portal.
+
+    The texts repeat a great deal, so they are counted first and each is read only once.
+    """
     keys = ["run_date", "portal", "field_name"]
-    cells = parsed.unpivot(keys[:2], list(PARSERS), "field_name", "cell").select(*keys, "cell.*")
-    unreadable = F.when(value.isNull() & (F.col("text") != ""), F.col("text"))
-    by_text = cells.groupBy(*keys, unreadable.alias("unreadable")).agg(
-        F.count("*").alias("n"),
-        F.count(value).alias("n_parsed"),
+    text, value, count = F.col("text"), F.col("value"), F.col("count")
+    readings = (
+        F.when(F.col("field_name").isin([f for f in PARSERS if PARSERS[f] is parse]), parse(text))
+        for parse in (parse_area, parse_amount, parse_count)
+    )
+    cells = spread(raw, "row_id").unpivot(keys[:2], list(PARSERS), "field_name", "text")
+    read = with_computed_once(cells.groupBy(*keys, text).count(), "value", F.coalesce(*readings))
+    unreadable = value.isNull() & (text != "")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    return read.groupBy(*keys).agg(
+        rows_where(or_empty(text) == "").alias("n_missing"),
+        rows_where(value.isNotNull()).alias("n_parsed"),
+        rows_where(unreadable).alias("n_unreadable"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-    )
-    is_unreadable = F.col("unreadable").isNotNull()
-    by_frequency = F.when(is_unreadable, F.struct(-count, "unreadable"))
-    return by_text.groupBy(*keys).agg(
-        F.sum(F.when(is_unreadable, 0).otherwise(count - F.col("n_parsed"))).alias("n_missing"),
-        F.sum("n_parsed").alias("n_parsed"),
-        F.sum(F.when(is_unreadable, count).otherwise(0)).alias("n_unreadable"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.min(by_frequency)["unreadable"].alias("top_unreadable"),
+        F.min(F.when(unreadable, F.struct(-count, text)))["text"].alias("top_unreadable"),
     )
 
 

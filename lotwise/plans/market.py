@@ -22,7 +22,7 @@ from lotwise.operators.groups import Groups
 from lotwise.operators.ordering import number_rows
 from lotwise.operators.quantiles import with_group_median
 from lotwise.plans.lots import Lots
-from lotwise.runtime import spread
+from lotwise.runtime import spread, with_computed_once
 from lotwise.sources.schemas import SCHEMAS
 
 # The buyer's default search.
@@ -199,11 +199,9 @@ def in_target() -> Column:
 
 def with_score(appraised: DataFrame, missing_parking_points: float = 0.0) -> DataFrame:
     """Add the parts of the score and their sum ``puntaje`` to rows with appraisal and criteria."""
-    return (
-        appraised.withColumn("ubicacion_objetivo", in_target())
-        .withColumns(score_parts(missing_parking_points))
-        .withColumn("puntaje", total_score())
-    )
+    located = appraised.withColumn("ubicacion_objetivo", in_target())
+    itemized = located.withColumns(score_parts(missing_parking_points))
+    return with_computed_once(itemized, "puntaje", total_score())
 
 
 def scored_market(lots: Lots, *extra: str) -> DataFrame:

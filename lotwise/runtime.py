@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -37,6 +36,8 @@ SESSION_DEFAULTS = {
     ),
     # Recording a call site for every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods, which is slower than doing without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs share many expressions. These two let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -86,27 +87,31 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def spread(scan: DataFrame, *row_key: str) -> DataFrame:
-    """Put all cores to work on costly per-row expressions when a scan would keep few busy.
-
-    A large input has more pieces than there are cores, and is returned untouched.
-    """
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has too few pieces to keep even half of the cores busy."""
     spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    pieces = math.inf if scan.isStreaming else scan.rdd.getNumPartitions()
+    cores, pieces = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     if cores / 2 < pieces <= 2 * cores:
         # Spark cuts a middling input into a split per core, but a row group goes to only one.
         files = scan.inputFiles()
         if 0 < len(files) <= cores / 2:
             pieces = sum(Location(spark, file).row_groups() for file in files)
-    return scan if pieces > cores / 2 else scan.repartition(cores, *row_key)
+    return pieces <= cores / 2
+
+
+def spread(scan: DataFrame, *row_key: str) -> DataFrame:
+    """Put all cores to work on costly per-row expressions. A large input is returned untouched."""
+    if scan.isStreaming or not leaves_cores_idle(scan):
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *row_key)
 
 
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters must not compute again.
 
     The optimizer moves a filter below a projection by copying the projected expression into it,
-    once per use. It cannot do so across a generator.
+    once per use. That repeats the work, and can make the generated method too long for the JVM to
+    compile. A filter cannot be moved across a generator.
     """
     return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 

@@ -8,7 +8,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.runtime import empty_frame
+from lotwise.runtime import empty_frame, leaves_cores_idle
 from lotwise.sources.files import FOREIGN_CSV, Location
 from lotwise.sources.outputs import DailyTable
 from lotwise.sources.schemas import (
@@ -90,14 +90,22 @@ def _converted(column: str, found: str | None, kind: str) -> Column:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream of files, oldest first, with its declared columns."""
-    path = f"{data_dir}/{name}.parquet"
+    """Read ``<name>.parquet`` as a stream of files, oldest first, with its declared columns.
+
+    A job with costly per-row work names a column by which a small input is spread over the cores.
+    """
+    path, schema = f"{data_dir}/{name}.parquet", ddl(SCHEMAS[name])
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    stream = spark.readStream.schema(schema).options(**options).parquet(path)
+    if spread_by and leaves_cores_idle(spark.read.schema(schema).parquet(path)):
+        return stream.repartition(spark.sparkContext.defaultParallelism, spread_by)
+    return stream

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.groups import last_per_key
 from lotwise.plans import bot
-from lotwise.runtime import materialize, together
+from lotwise.runtime import together
 from lotwise.sources.outputs import Log, Table
 from lotwise.sources.state import State
 from lotwise.sources.tables import stream_table
@@ -54,8 +54,7 @@ def bot_webhook_stream(
         started = decisions.replace(latest, batch).where(bot.is_kind("start"))
         subscribers.replace(started.drop("kind"), batch)
 
-    def handle(arrived: DataFrame, batch: int) -> None:
-        updates = materialize(bot.classify(arrived))
+    def handle(updates: DataFrame, batch: int) -> None:
         fresh = handled.append(unhandled(updates, batch), batch)
         together(
             spark,
@@ -64,8 +63,8 @@ def bot_webhook_stream(
             lambda: quarantine.append(updates.where(bot.is_kind(*bot.UNUSABLE)), batch),
         )
 
-    stream = stream_table(spark, data_dir, "bot_updates", files_per_batch)
-    for_each_batch(stream, subscribers.path, handle)
+    stream = stream_table(spark, data_dir, "bot_updates", files_per_batch, spread_by="receipt_id")
+    for_each_batch(bot.classify(stream), subscribers.path, handle)
     if not subscribers.versions():
         return stored_list.drop("kind").distinct()
     return subscribers.read(SUBSCRIBER_SCHEMA)

@@ -157,7 +157,7 @@ def market_stats_stream(
     The stream's state has one row per day and locality. Windows are put together from these
     rows, so a listing is counted once rather than seven times.
     """
-    listings = stream_table(spark, data_dir, "listings", files_per_batch)
+    listings = stream_table(spark, data_dir, "listings", files_per_batch, spread_by="link")
     days = (
         market.market_rows(listings)
         .groupBy("run_date", "localidad")

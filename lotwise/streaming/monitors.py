@@ -73,9 +73,7 @@ def detail_fetch_match_stream(
     at, is_link = F.col("fetched_at"), F.col("pos").isNotNull()
 
     def rematch(arrived: DataFrame, batch: int) -> None:
-        links = pages.one_row_per_link(pages.with_links(arrived.drop("link")))
-        ad_pages = arrived.where(F.col("link").isNotNull()).drop("html")
-        new = log.append(links.unionByName(ad_pages, allowMissingColumns=True), batch)
+        new = log.append(arrived, batch)
         affected = F.array(at - _patience(), at).cast("array<date>")
         days = list(day_sizes(new.select(F.explode(affected).alias("day")), "day"))
         if days:
@@ -86,14 +84,12 @@ def detail_fetch_match_stream(
             due = nearby.where(is_link & at.cast("date").isin(days))
             matches.write(match_fetches(due, nearby.where(~is_link)), version=batch)
 
-    results, details = (
-        stream_table(spark, data_dir, name, files_per_batch).where(pages.was_fetched())
-        for name in ("result_pages", "detail_pages")
-    )
-    both = results.drop("page_no").unionByName(
-        details.withColumnRenamed("url", "link").drop("html"), allowMissingColumns=True
-    )
-    for_each_batch(both, matches.path, rematch)
+    results = stream_table(spark, data_dir, "result_pages", files_per_batch, spread_by="fetch_id")
+    details = stream_table(spark, data_dir, "detail_pages", files_per_batch)
+    links = pages.one_row_per_link(pages.with_links(results))
+    ad_pages = details.where(pages.was_fetched()).withColumnRenamed("url", "link")
+    sightings = links.unionByName(ad_pages, allowMissingColumns=True)
+    for_each_batch(sightings.drop("page_no", "http_status", "html"), matches.path, rematch)
     return matches.read(MATCH_SCHEMA).drop("day")
 
 
