@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -39,6 +40,19 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def jobs_with_defaults() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that need nothing but a session and a data folder."""
+    return {
+        name: job
+        for name, job in all_jobs().items()
+        if all(option.default is not option.empty for option in _options(job))
+    }
+
+
+def _options(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *alternatives = parameter.annotation.split(" | ")
     required = parameter.default is parameter.empty
@@ -57,14 +71,18 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lotwise", description="Run a job on a folder of tables.")
+    parser = argparse.ArgumentParser(
+        prog="lotwise",
+        description="Run a job on a folder of tables. @FILE reads arguments from a file.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in sorted(all_jobs().items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in _options(job):
             _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
@@ -78,6 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """
     options = vars(_parser().parse_args(arguments))
     job, path, form = (options.pop(name) for name in ("job", "save", "format"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lotwise").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if path:
         result.write.format(form).options(**FORMAT_OPTIONS[form]).save(path)

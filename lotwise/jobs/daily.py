@@ -50,7 +50,7 @@ def daily_run(
         return ranked, pending
 
     (ranked, pending), planned = together(
-        spark, alert, lambda: write_delivery_plan(lots, sent_links, to, state.out)
+        spark, alert, lambda: write_delivery_plan(lots, sent_links, to, state)
     )
     new = digest.new_listings(lots.rows, sent_links)
     stages = {

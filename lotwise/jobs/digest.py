@@ -70,7 +70,7 @@ def broadcast_digest(
     status = DailyTable(spark, f"{state.out}/delivery_status", "json")
     planned, _, _ = together(
         spark,
-        lambda: write_delivery_plan(lots, sent_links, to, state.out),
+        lambda: write_delivery_plan(lots, sent_links, to, state),
         lambda: status.write(delivery.outcomes(send_log, new)),
         lambda: _commit_links(new, state, history_size, keep),
     )
@@ -78,13 +78,12 @@ def broadcast_digest(
 
 
 def write_delivery_plan(
-    lots: Lots, sent_links: DataFrame, to: delivery.Recipients, out: str
+    lots: Lots, sent_links: DataFrame, to: delivery.Recipients, state: State
 ) -> DataFrame:
     """Write each text once to ``digest_messages``, and who gets which to ``delivery_plan``."""
-    texts = DailyTable(lots.spark, f"{out}/digest_messages")
-    plan = DailyTable(lots.spark, f"{out}/delivery_plan")
+    texts = DailyTable(lots.spark, f"{state.out}/digest_messages")
     messages = texts.replace(digest.messages(lots, sent_links), lots.days, ["message_no"])
-    return plan.replace(delivery.plan(messages, to), lots.days, ["send_no"])
+    return state.delivery_plan.replace(delivery.plan(messages, to), lots.days, ["send_no"])
 
 
 def resume_delivery(
@@ -99,9 +98,8 @@ def resume_delivery(
     """
     state = State(spark, data_dir, out_dir)
     lots = Lots(state.listings())
-    to, messages = _recipients_and_messages(lots, state, fixed_chat)
-    by_day = Groups.measure(messages, "run_date").times(to.count)
-    owed = delivery.still_owed(delivery.plan(messages, to), by_day, state.read("send_log"))
+    planned = _plan_in_force(lots, state, fixed_chat)
+    owed = delivery.still_owed(planned, Groups.measure(planned, "run_date"), state.read("send_log"))
     return DailyTable(spark, f"{state.out}/remaining_plan").replace(owed, lots.days, ["resume_no"])
 
 
@@ -116,17 +114,21 @@ def missed_listings(
     One delivered message commits all of a day's links, so these listings will not come again.
     """
     state = State(spark, data_dir, out_dir)
-    lots = Lots(state.listings())
-    to, messages = _recipients_and_messages(lots, state, fixed_chat)
-    return delivery.missed(delivery.plan(messages, to), state.read("send_log"))
+    planned = _plan_in_force(Lots(state.listings()), state, fixed_chat)
+    return delivery.missed(planned, state.read("send_log"))
 
 
-def _recipients_and_messages(lots: Lots, state: State, fixed_chat: int | None) -> list:
-    return together(
+def _plan_in_force(lots: Lots, state: State, fixed_chat: int | None) -> DataFrame:
+    """The stored plan, which the sender followed whatever has changed since; or else a new one."""
+    stored_days = state.delivery_plan.folders().keys()
+    if stored_days and stored_days >= set(lots.days):
+        return state.delivery_plan.read(delivery.PLAN_SCHEMA, lots.days)
+    messages, to = together(
         state.spark,
-        lambda: delivery.recipients(state.subscribers(), fixed_chat),
         lambda: materialize(digest.messages(lots, state.digest_sends(lots.rows))),
+        lambda: delivery.recipients(state.subscribers(), fixed_chat),
     )
+    return delivery.plan(messages, to)
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -169,7 +171,8 @@ def redact_send_errors(
 ) -> DataFrame:
     """The failed sends with the bot's key masked, so that the log is safe to publish.
 
-    Writes them to ``send_errors``.
+    Writes them to ``send_errors``. The key is part of the query's plan: where plans are logged,
+    have ``spark.sql.redaction.string.regex`` match it.
     """
     errors = delivery.redacted_errors(read_table(spark, data_dir, "send_log"), secret)
     return Table(spark, f"{output_folder(spark, out_dir)}/send_errors", "json").replace(errors)

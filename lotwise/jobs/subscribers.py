@@ -82,6 +82,41 @@ def import_state_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return entries
 
 
+def current_state_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each installation knows now: the entries of its latest readable documents."""
+    return state_files.current_entries(read_table(spark, data_dir, "state_files"))
+
+
+def adopt_state(spark: SparkSession, data_dir: str, out_dir: str, store_id: int) -> DataFrame:
+    """Take over from an installation, so that its subscribers get nothing they have had already.
+
+    Starts ``subscriber_list``, ``digest_history`` and ``alert_history`` from its latest documents.
+    Any of these that ``out_dir`` already has is left as it is.
+    """
+    state = State(spark, data_dir, out_dir)
+    files = state.read("state_files").where(F.col("store_id") == store_id)
+    entries = materialize(state_files.current_entries(files))
+    if entries.isEmpty():
+        raise ValueError(f"Installation {store_id} has no readable entries")
+    of_kind = {
+        kind: entries.where(F.col("file_kind") == kind)
+        for kind in ("subscribers", "sent_history", "alert_history")
+    }
+    chats = of_kind["subscribers"].select(F.col("entry").try_cast("bigint").alias("chat_id"))
+    adopted = {
+        state.merged_subscribers: chats.dropna().distinct().sort("chat_id"),
+        state.digest_history: of_kind["sent_history"].selectExpr(
+            "entry AS link", "entry_no AS pos", "false AS added", "date(saved_at) AS sent_on"
+        ),
+        state.alert_history: of_kind["alert_history"].selectExpr(
+            "entry_no AS pos", "entry AS link", "false AS appended"
+        ),
+    }
+    for table, rows in adopted.items():
+        table.replace(rows, version=0)
+    return entries
+
+
 def state_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each revision of a state document added and removed, to find lists that were wiped."""
     return state_files.revision_changes(read_table(spark, data_dir, "state_files"))

@@ -48,10 +48,6 @@ class Groups:
         """Finer groups, which cannot be larger than these."""
         return replace(self, keys=(*self.keys, *keys))
 
-    def times(self, copies: int) -> Groups:
-        """The same groups after each row has become at most so many."""
-        return replace(self, largest=self.largest * copies)
-
     @property
     def fit_one_task(self) -> bool:
         return self.largest <= self.task_rows

@@ -13,6 +13,10 @@ from lotwise.operators.ordering import number_rows
 from lotwise.runtime import small_frame
 
 SEND_KEY = ["run_date", "chat_id", "message_no"]
+PLAN_SCHEMA = (
+    "run_date date, chat_id bigint, message_no int, recipient_no int, send_no bigint, "
+    "n_listings int, text_length int"
+)
 # A message is addressed to this many recipients at a time, so that a long list spreads over tasks.
 RECIPIENTS_PER_BATCH = 1000
 UNREACHABLE_AFTER_DAYS = 3

@@ -52,6 +52,15 @@ def entry_rows(documents: DataFrame) -> DataFrame:
     return exploded.select("file_id", entry_no, "store_id", "file_kind", "read_status", "entry")
 
 
+def current_entries(state_files: DataFrame) -> DataFrame:
+    """The entries, numbered from 1, of the latest readable revision of each document."""
+    readable = read_documents(state_files).where(F.col("read_status") == "ok")
+    revisions = readable.select(*DOCUMENT_KEY, *REVISION_ORDER, "entries")
+    latest = last_per_key(revisions, DOCUMENT_KEY, REVISION_ORDER)
+    entries = latest.select("*", F.posexplode("entries").alias("entry_no", "entry"))
+    return entries.withColumn("entry_no", F.col("entry_no") + 1).drop("entries")
+
+
 def _revisions(state_files: DataFrame) -> DataFrame:
     """Each readable revision of a lasting list with the readable one before it, if there is one."""
     lasting = state_files.where(F.col("file_kind") != RECORD_KIND)

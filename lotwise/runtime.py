@@ -19,28 +19,30 @@ from lotwise.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+# Settings that cannot be changed once a session runs.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording a call site for every column expression triples the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many expressions. These two let them share the compiled code as well.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Links are slow to sort, so join by hash wherever a partition is measured to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Rows are dear for their size here, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM only interprets longer methods, which is slower than doing without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember every link and attempt, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording a call site for every column expression triples the time spent building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM only interprets longer methods, which is slower than doing without fused code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The jobs share many expressions. These two let them share the compiled code as well.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -51,7 +53,10 @@ def build_session(
     builder = SparkSession.builder.appName("lotwise")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in TUNING.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, TUNING[name])
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,6 +11,7 @@ replay a batch, or a stopped job run again, without doubling rows.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -22,16 +23,23 @@ from pyspark.sql.types import StructType
 from lotwise.runtime import empty_frame, new_folder
 from lotwise.sources.files import FORMAT_OPTIONS, Location
 
+log = logging.getLogger(__name__)
+
 COMMIT_MARKER = "_COMMITTED"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder a job writes to: the one given, or else a new one in the shared folder."""
-    return out_dir.rstrip("/") if out_dir else new_folder(spark, "output")
+    if not out_dir:
+        out_dir = new_folder(spark, "output")
+        log.info("No out_dir was given, so any outputs go to %s", out_dir)
+    return out_dir.rstrip("/")
 
 
 @dataclass(frozen=True)
 class _Versions:
+    """A folder of numbered versions in one file format."""
+
     spark: SparkSession
     path: str
     form: str = "parquet"
@@ -64,9 +72,10 @@ class _Versions:
             writer = frame.write.format(self.form).options(**FORMAT_OPTIONS[self.form])
             writer.partitionBy(*partition_by).save(folder)
             written = Location(self.spark, folder)
+            placeholder = "empty.txt" if self.form == "text" else "_EMPTY"
             for name in subfolders:
                 if not written.has(name):
-                    written.touch(f"{name}/{'empty.txt' if self.form == 'text' else '_EMPTY'}")
+                    written.touch(f"{name}/{placeholder}")
             written.touch(COMMIT_MARKER)
             versions[version] = folder
         return versions[version]

@@ -23,6 +23,7 @@ class State:
         self.digest_history = Table(spark, f"{self.out}/digest_history")
         self.alert_history = Table(spark, f"{self.out}/alert_history")
         self.pending_alerts = DailyTable(spark, f"{self.out}/pending_alerts", "json")
+        self.delivery_plan = DailyTable(spark, f"{self.out}/delivery_plan")
         self.candidates = DailyTable(spark, f"{self.out}/candidates_json", "json")
 
     def read(self, table: str) -> DataFrame:
@@ -45,8 +46,7 @@ class State:
     def digest_sends(self, listings: DataFrame) -> DataFrame:
         """``sent_links``, with the links that runs on lots before these have committed here.
 
-        What a run on these very lots committed is left out, so that running them again plans the
-        same messages, which the send log refers to by number.
+        What a run on these very lots committed is left out, so that they can be run again.
         """
         recorded = self.read("sent_links").select("channel", "link", "sent_on")
         if not self.digest_history.versions():

@@ -105,6 +105,8 @@ def test_the_next_day_starts_from_what_this_one_stored(spark, tmp_path):
     for folder, n_listings in ((first_day, 2), (first_day, 2), (next_day, 1)):
         plan = broadcast_digest(spark, folder, out, fixed_chat=None)
         assert rows_of(plan.select("chat_id", "n_listings")) == [(5, n_listings)]
+    owed = resume_delivery(spark, next_day, out, fixed_chat=99)
+    assert rows_of(owed.select("chat_id", "message_no")) == [(5, 1)]
 
 
 @pytest.mark.parametrize("keep, kept", [("greatest", "yz"), ("latest", "ya")])

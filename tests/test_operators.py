@@ -63,7 +63,10 @@ def test_groups_know_whether_they_fit_a_task(frame, small_tasks):
     small_tasks(400)
     measured = Groups.measure(frame, "g")
     assert measured.largest == 400 and measured.split_by("size").fit_one_task
-    assert not measured.times(2).fit_one_task
+    small_tasks(399)
+    assert not Groups.measure(frame, "g").fit_one_task
+    _, filtered = Groups.measure(frame, "g").settle(frame.where("id > 0"))
+    assert filtered.fit_one_task
 
 
 @pytest.mark.parametrize("few_values", [False, True])

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from lotwise.cli import all_jobs
+from lotwise.cli import jobs_with_defaults
 from lotwise.sources.schemas import SCHEMAS
 from tests.support import write_tables
 
-JOBS = all_jobs()
+JOBS = jobs_with_defaults()
 
 
 @pytest.fixture
@@ -63,7 +63,7 @@ def rows_from_empty_tables(spark, tmp_path_factory, side_by_side):
     return side_by_side(test_empty_tables, lambda job: JOBS[job](spark, folder).collect())
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - {"deliver_alerts"}))
+@pytest.mark.parametrize("job", sorted(JOBS))
 def test_empty_tables(rows_from_empty_tables, job):
     rows_of_parameters = {"threshold_sweep": 80, "calibrate_score_weights": 19}
     assert len(rows_from_empty_tables[job].result()) == rows_of_parameters.get(job, 0)

@@ -8,6 +8,7 @@ import json
 from datetime import datetime
 
 from lotwise.jobs import subscribers
+from lotwise.jobs.digest import broadcast_digest
 from lotwise.sources.outputs import DailyTable, Table
 from lotwise.statements import statement
 from tests.brute_force import grouped
@@ -15,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     day,
     duck,
+    flat,
     load,
     rows_of,
     stop_before_commit,
@@ -150,3 +152,29 @@ def test_entries_are_lost_only_if_a_wipe_took_them_and_they_never_came_back(spar
     ]
     lost = subscribers.lost_state_entries(spark, write_tables(tmp_path, state_files=files))
     assert_same_rows(lost, [(1, "alert_history", entry, 3, NOON) for entry in "bd"])
+
+
+def test_an_adopted_installation_goes_on_where_its_latest_readable_documents_end(spark, tmp_path):
+    documents = [
+        (1, "subscribers", '{"chat_ids": [4]}'),
+        (1, "subscribers", '{"chat_ids": [7, -2, 7]}'),
+        (1, "subscribers", '{"chat_ids": [7'),
+        (1, "sent_history", '{"links": ["a"]}'),
+        (2, "sent_history", '{"links": ["b"]}'),
+        (2, "alert_history", '["c"]'),
+        (2, "alert_history", "[]"),
+    ]
+    files = [
+        dict(file_id=n, store_id=store, file_kind=kind, saved_at=NOON, json_text=text)
+        for n, (store, kind, text) in enumerate(documents)
+    ]
+    listings = [flat(link, run_date=day(1)) for link in "ab"]
+    folder, out = write_tables(tmp_path, state_files=files, listings=listings), f"{tmp_path}/out"
+    current = subscribers.current_state_entries(spark, folder)
+    assert_same_rows(
+        current.select("file_id", "entry_no", "entry"),
+        [(1, 1, "7"), (1, 2, "-2"), (1, 3, "7"), (3, 1, "a"), (4, 1, "b")],
+    )
+    subscribers.adopt_state(spark, folder, out, store_id=1)
+    plan = broadcast_digest(spark, folder, out, fixed_chat=None)
+    assert_same_rows(plan.select("send_no", "chat_id", "n_listings"), [(1, -2, 1), (2, 7, 1)])
