@@ -6,6 +6,7 @@ The helper finds elements and their text. What they mean is decided by Spark exp
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
@@ -22,6 +23,8 @@ from lotwise.functions.text import WHITE_SPACE
 # Elements that HTML defines as having no content and no end tag.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
+# A final slash closes a tag, unless it ends an unquoted value as in ``href=/a/``.
+_SELF_CLOSING = {"/", " /", '"/', "'/"}
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)                                    # comment
            | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)          # code
@@ -34,7 +37,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     """An element, with the spans of the page's elements and text pieces that lie inside it."""
 
@@ -60,30 +63,32 @@ class Page:
     def __init__(self, html: str):
         self.elements: list[Element] = []
         self.pieces: list[str] = []
-        open_elements: list[Element] = []
-        open_tags: list[str] = []
+        self._open: list[Element] = []
+        self._n_open: dict[str, int] = defaultdict(int)
         parts = _MARKUP.split(html) + [None] * 3
         for text, tag, markup in zip(parts[0::4], parts[2::4], parts[3::4]):
             if text:
-                self.pieces.append(unescape(text))
-            if tag is None:
-                continue
-            tag = tag.lower()
-            if tag[0] != "/":
-                element = Element(tag, markup, len(self.elements) + 1, len(self.pieces))
-                self.elements.append(element)
-                if tag in VOID_TAGS or markup.endswith("/"):
-                    self._close(element)
-                else:
-                    open_elements.append(element)
-                    open_tags.append(tag)
-            elif tag[1:] in reversed(open_tags):
-                self._close(open_elements.pop())
-                while open_tags.pop() != tag[1:]:
-                    self._close(open_elements.pop())
-
-    def _close(self, element: Element) -> None:
-        element.end_child, element.end_piece = len(self.elements), len(self.pieces)
+                self.pieces.append(unescape(text) if "&" in text else text)
+            if tag and tag[0] == "/":
+                self._end(tag[1:].lower())
+            elif tag:
+                self._start(tag.lower(), markup)
+
+    def _start(self, tag: str, markup: str) -> None:
+        element = Element(tag, markup, len(self.elements) + 1, len(self.pieces))
+        self.elements.append(element)
+        self._open.append(element)
+        self._n_open[tag] += 1
+        if tag in VOID_TAGS or markup[-2:] in _SELF_CLOSING:
+            self._end(tag)
+
+    def _end(self, tag: str) -> None:
+        while self._n_open[tag]:
+            element = self._open.pop()
+            element.end_child, element.end_piece = len(self.elements), len(self.pieces)
+            self._n_open[element.tag] -= 1
+            if element.tag == tag:
+                break
 
     def select(self, selector: str, inside: Element | None = None) -> list[Element]:
         """The elements matching a selector of tags, classes and descendants: 'div.card a.more'."""

@@ -13,9 +13,8 @@ from lotwise.functions.text import or_null
 AMOUNT = r"[0-9][0-9.,]{5,}"
 COUNT = r"[0-9]+"
 # A figure and a metre unit (m, mt, mts), squared or standing alone.
-METRES = r"(?iU)(?<![0-9.,])([0-9.,]++)\s*+m(?:ts?)?"
-SQUARE_METRES = METRES + r"[2²]"
-BARE_METRES = METRES + r"(?![\p{L}\p{N}_])"
+SQUARE_METRES = r"(?iU)(?<![0-9.,])([0-9.,]++)\s*+m(?:ts?)?[2²]"
+BARE_METRES = r"(?iU)(?<![0-9.,])([0-9.,]++)\s*+m(?:ts?)?(?![\p{L}\p{N}_])"
 
 
 def is_finite(number: Column | str) -> Column:

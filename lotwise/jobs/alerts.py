@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +48,14 @@ def opportunity_report(
     return every_day.fillna({"n_candidates": 0, "report": ""})
 
 
-def prepare_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
+) -> DataFrame:
     """Analyse the lots, then list the opportunities that have not been alerted before.
 
     Writes ``candidates_json``, and from these ``pending_alerts`` and ``pending_reports``.
     """
-    state = State(spark, data_dir, out_dir)
+    state = State(spark, data_dir, out_dir, day)
     lots = Lots(state.listings())
     records = state.candidates.replace(market.ranked_candidates(lots), lots.days, ["rank_no"])
     return write_pending(lots.subset(records), state)

@@ -15,7 +15,8 @@ from lotwise.plans.lots import day_sizes
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import DailyTable, Table, output_folder
 from lotwise.sources.schemas import RAW_FIELDS
-from lotwise.sources.tables import read_table, read_tables
+from lotwise.sources.state import State
+from lotwise.sources.tables import read_table
 
 # The order of scraped records: the portal, its crawl or page, and the place in that.
 SCRAPE_ORDER = ("portal", "source_id", "record_no")
@@ -66,19 +67,21 @@ def merge_portal_exports(
     return merged_export.replace(merged, sizes, ["merged_pos"]).fillna("")
 
 
-def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
+) -> DataFrame:
     """The raw exports as typed daily lots, with one row per link and a price per square metre.
 
     Writes them as CSV to ``listings``, which makes ``out_dir`` a valid ``data_dir`` for the
     analysis, and the rows without a link to ``linkless_rows``.
     """
-    out = output_folder(spark, out_dir)
-    raw = read_table(spark, data_dir, "raw_listings")
+    state = State(spark, data_dir, out_dir, day)
+    raw = state.read("raw_listings")
     days = day_sizes(raw)
-    quarantine = DailyTable(spark, f"{out}/linkless_rows", "csv")
+    quarantine = DailyTable(spark, f"{state.out}/linkless_rows", "csv")
     written, _ = together(
         spark,
-        lambda: DailyTable(spark, f"{out}/listings", "csv").replace(cleaning.clean(raw), days),
+        lambda: state.built_lots.replace(cleaning.clean(raw), days),
         lambda: quarantine.write(cleaning.without_link(raw), days),
     )
     return written.fillna("")
@@ -92,27 +95,25 @@ def build_listings(
     Writes CSV to ``embedded_portal_raw``, ``merged_raw`` and ``listings``. Each page is parsed
     once; later steps read what the earlier ones wrote.
     """
-    out = output_folder(spark, out_dir)
-    crawls, results, details = read_tables(spark, data_dir, *PAGED_PORTAL_TABLES)
-    zones = read_table(spark, data_dir, "zone_pages")
+    state = State(spark, data_dir, out_dir, day)
+    crawls, results, details, zones = map(state.read, (*PAGED_PORTAL_TABLES, "zone_pages"))
     if day:
-        crawls, zones = (table.where(F.col("run_date") == day) for table in (crawls, zones))
-        results, details = (t.join(crawls, "crawl_id", "left_semi") for t in (results, details))
+        results, details = pages.of_crawls(crawls, results, details)
     days, paged, embedded = together(
         spark,
         lambda: day_sizes(crawls.select("run_date").union(zones.select("run_date"))),
         lambda: materialize(pages.scrape(crawls, results, details)),
-        lambda: export_embedded_portal(zones, out),
+        lambda: export_embedded_portal(zones, state.out),
     )
     merged = (
         paged.select("run_date", F.lit(1), "crawl_id", "visit_no", *RAW_FIELDS)
         .union(embedded.select("run_date", F.lit(2), "fetch_id", "record_no", *RAW_FIELDS))
         .toDF("run_date", *SCRAPE_ORDER, *RAW_FIELDS)
     )
-    lots = cleaning.clean(merged, SCRAPE_ORDER)
+    merged_export = DailyTable(spark, f"{state.out}/merged_raw", "csv")
     written, _ = together(
         spark,
-        lambda: DailyTable(spark, f"{out}/listings", "csv").replace(lots, days),
-        lambda: DailyTable(spark, f"{out}/merged_raw", "csv").write(merged, days, SCRAPE_ORDER),
+        lambda: state.built_lots.replace(cleaning.clean(merged, SCRAPE_ORDER), days),
+        lambda: merged_export.write(merged, days, SCRAPE_ORDER),
     )
     return written.fillna("")

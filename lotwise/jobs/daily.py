@@ -16,7 +16,7 @@ from lotwise.plans import delivery, digest, market, replay
 from lotwise.plans.history import HISTORY_SIZE
 from lotwise.plans.lots import Lots
 from lotwise.runtime import materialize, together
-from lotwise.sources.outputs import DailyTable, Table, output_folder
+from lotwise.sources.outputs import Table, output_folder
 from lotwise.sources.state import State
 from lotwise.sources.tables import conform, read_table, read_tables
 
@@ -37,7 +37,7 @@ def daily_run(
     state = State(spark, data_dir, out_dir)
     to = delivery.recipients(state.subscribers(), fixed_chat)
     built = conform(build_listings(spark, data_dir, state.out, day), "listings")
-    lots = Lots(materialize(built), DailyTable(spark, f"{state.out}/listings").latest_days())
+    lots = Lots(materialize(built), state.built_lots.latest_days())
     days, sent_links = lots.days, state.digest_sends(lots.rows)
 
     def alert() -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,8 @@ Nothing here talks to a chat service. A sender works through the plan and fills
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.functions.messages import SENDER
@@ -53,6 +55,7 @@ def broadcast_digest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    day: date | None = None,
     fixed_chat: int | None = FIXED_CHAT,
     history_size: int = history.HISTORY_SIZE,
     keep: str = "greatest",
@@ -62,7 +65,7 @@ def broadcast_digest(
     Writes ``digest_messages``, ``delivery_plan``, ``delivery_status`` and ``digest_history``.
     Fails before writing anything if there are no lots or no recipients.
     """
-    state = State(spark, data_dir, out_dir)
+    state = State(spark, data_dir, out_dir, day)
     lots = Lots(state.listings())
     to = delivery.recipients(state.subscribers(), fixed_chat)
     sent_links, send_log = state.digest_sends(lots.rows), state.read("send_log")
@@ -90,13 +93,14 @@ def resume_delivery(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    day: date | None = None,
     fixed_chat: int | None = FIXED_CHAT,
 ) -> DataFrame:
     """The planned sends that are still owed after a stopped or partly failed broadcast.
 
     Writes them to ``remaining_plan``.
     """
-    state = State(spark, data_dir, out_dir)
+    state = State(spark, data_dir, out_dir, day)
     lots = Lots(state.listings())
     planned = _plan_in_force(lots, state, fixed_chat)
     owed = delivery.still_owed(planned, Groups.measure(planned, "run_date"), state.read("send_log"))
@@ -107,13 +111,14 @@ def missed_listings(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    day: date | None = None,
     fixed_chat: int | None = FIXED_CHAT,
 ) -> DataFrame:
     """How many listings each chat never got on days that nevertheless count as sent.
 
     One delivered message commits all of a day's links, so these listings will not come again.
     """
-    state = State(spark, data_dir, out_dir)
+    state = State(spark, data_dir, out_dir, day)
     planned = _plan_in_force(Lots(state.listings()), state, fixed_chat)
     return delivery.missed(planned, state.read("send_log"))
 
@@ -131,9 +136,11 @@ def _plan_in_force(lots: Lots, state: State, fixed_chat: int | None) -> DataFram
     return delivery.plan(messages, to)
 
 
-def delivery_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delivery_outcomes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
+) -> DataFrame:
     """Each day's broadcast as the send log shows it: failures, exit code, and whether it counts."""
-    state = State(spark, data_dir, out_dir)
+    state = State(spark, data_dir, out_dir, day)
     return delivery.outcomes(state.read("send_log"), _new_listings(state))
 
 
@@ -141,6 +148,7 @@ def merge_digest_history(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    day: date | None = None,
     history_size: int = history.HISTORY_SIZE,
     keep: str = "greatest",
 ) -> DataFrame:
@@ -149,7 +157,7 @@ def merge_digest_history(
     Replaces ``digest_history``. When full, it keeps the 'greatest' links in code-point order, as
     existing installations do, or the 'latest' sent, which resends fewer listings.
     """
-    state = State(spark, data_dir, out_dir)
+    state = State(spark, data_dir, out_dir, day)
     return _commit_links(_new_listings(state), state, history_size, keep).drop("sent_on")
 
 

@@ -58,6 +58,7 @@ def find_opportunities(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    day: date | None = None,
     max_price: int = market.MAX_PRICE,
     localities: str | Sequence[str] = market.LOCALITIES,
     min_discount: float = market.MIN_DISCOUNT,
@@ -69,7 +70,7 @@ def find_opportunities(
     Writes them with all metrics to ``candidates_csv`` and ``candidates_json``, and each day's
     report to ``opportunity_reports``.
     """
-    state = State(spark, data_dir, out_dir)
+    state = State(spark, data_dir, out_dir, day)
     lots = Lots(state.listings())
     search = market.Search(max_price, localities, min_discount, min_score, missing_parking_points)
     ranked = materialize(market.ranked_candidates(lots, search))

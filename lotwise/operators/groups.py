@@ -18,6 +18,7 @@ from lotwise.runtime import materialize
 
 TASK_ROWS_SETTING = "spark.lotwise.taskRows"
 DEFAULT_TASK_ROWS = 500_000
+BROADCAST_ROWS = 100_000
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -110,10 +111,12 @@ def _pick_per_key(
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows whose keys may be very uneven to a table derived from them.
+    """Join rows whose keys may be very uneven to a table of short rows derived from them.
 
-    Spark can neither size nor split a join that reads straight from an aggregate. Once the table
-    is written, it is broadcast if its measured size allows, which spares the rows a shuffle;
-    beyond that size, adaptive execution shares each hot key among several tasks.
+    The table is written and counted first. If it is small it is broadcast, which spares the rows
+    a shuffle. Otherwise adaptive execution shares each hot key among several tasks, which it could
+    not do for a join that read straight from an aggregate.
     """
-    return rows.join(materialize(table), list(keys), how)
+    table = materialize(table)
+    is_small = table.count() <= min(BROADCAST_ROWS, task_rows(rows.sparkSession))
+    return rows.join(F.broadcast(table) if is_small else table, list(keys), how)

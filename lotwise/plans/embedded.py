@@ -6,6 +6,7 @@ parser. Splitting it into records first keeps a missing field from being taken f
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.formats import significant, whole_number
 from lotwise.functions.text import or_empty, or_null, strip
-from lotwise.plans.pages import was_fetched
+from lotwise.plans.pages import has_failed, was_fetched
 from lotwise.runtime import spread, with_computed_once
 from lotwise.sources.schemas import RAW_FIELDS
 
@@ -21,7 +22,7 @@ PORTAL_URL = "https://portal-b.example"
 
 # How the portal writes its results: the word they follow, and the text that opens each record.
 RESULTS_MARKER = "initialResults"
-RECORD_OPENING = r'\{\\"contactPhone\\"'
+RECORD_OPENING = r'{\"contactPhone\"'
 # The three notations of a record's fields, and the fields written in each.
 STRING_FIELD = r'\\"{name}\\":\\"([^"]*)\\"'
 STRING_FIELDS = (
@@ -61,11 +62,11 @@ def _record_fields() -> Column:
 
 def records(zone_pages: DataFrame) -> DataFrame:
     """One row per embedded record with its fields as the portal names them, undecoded."""
-    results = F.substr("html", F.instr("html", RESULTS_MARKER))
+    results = F.split(F.substr("html", F.instr("html", RESULTS_MARKER)), re.escape(RECORD_OPENING))
     pieces = (
         spread(zone_pages.where(was_fetched() & F.col("html").contains(RESULTS_MARKER)), "fetch_id")
         .withColumn("zone", F.coalesce(or_null(F.regexp_extract("url", ZONE, 1)), F.lit(NO_ZONE)))
-        .select("*", F.posexplode(F.split(results, RECORD_OPENING)).alias("record_no", "record"))
+        .select("*", F.posexplode(results).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
     parsed = with_computed_once(pieces, "fields", _record_fields())
@@ -103,8 +104,7 @@ def scrape(zone_pages: DataFrame) -> DataFrame:
 
 def skipped_pages(zone_pages: DataFrame) -> DataFrame:
     """The pages that cannot hold records, with the ``reason``: 'failed' or 'no_marker'."""
-    reason = F.when(~was_fetched().eqNullSafe(True), "failed").when(
-        ~F.col("html").contains(RESULTS_MARKER), "no_marker"
-    )
+    unmarked = ~F.col("html").contains(RESULTS_MARKER)
+    reason = F.when(has_failed(), "failed").when(unmarked, "no_marker")
     pages = zone_pages.select("fetch_id", "run_date", "url", "http_status", reason.alias("reason"))
     return pages.where(F.col("reason").isNotNull())

@@ -5,7 +5,7 @@ Pages are parsed where they are scanned. Only the few extracted values are ever
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,17 +57,26 @@ def was_fetched() -> Column:
     return (F.col("http_status") < 400) & F.col("html").isNotNull()
 
 
+def has_failed() -> Column:
+    """The opposite of :func:`was_fetched`, also for a request that got no answer at all."""
+    return ~was_fetched().eqNullSafe(True)
+
+
 def failed_fetches(**tables: DataFrame) -> DataFrame:
     """The requests that brought no page, each with the name of its ``page_table``."""
-    first, *rest = (
-        pages.where(~was_fetched().eqNullSafe(True)).select(
+    failures = (
+        pages.where(has_failed()).select(
             F.lit(name).alias("page_table"), "fetch_id", "fetched_at", "http_status"
         )
         for name, pages in tables.items()
     )
-    for failures in rest:
-        first = first.union(failures)
-    return first
+    return reduce(lambda some, more: some.union(more), failures)
+
+
+def of_crawls(crawls: DataFrame, *page_tables: DataFrame) -> list[DataFrame]:
+    """The pages that belong to some crawls. Their range of ids lets the scan skip other files."""
+    in_range = F.col("crawl_id").between(*crawls.agg(F.min("crawl_id"), F.max("crawl_id")).first())
+    return [pages.where(in_range).join(crawls, "crawl_id", "left_semi") for pages in page_tables]
 
 
 def page_addresses(crawls: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -161,7 +170,7 @@ def health(
     )
     shown = one_row_per_link(linked).groupBy("crawl_id").agg(F.countDistinct("link").alias("shown"))
     failed = (
-        result_pages.where(~was_fetched().eqNullSafe(True) & F.col("page_no").between(1, max_pages))
+        result_pages.where(has_failed() & F.col("page_no").between(1, max_pages))
         .groupBy("crawl_id", "page_no")
         .count()
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,17 @@ ALERT_HISTORY_SCHEMA = "pos int, link string, appended boolean"
 
 
 class State:
-    """The input tables in ``data_dir`` as the starting point, and what jobs added in ``out``."""
+    """The input tables in ``data_dir`` as the starting point, and what jobs added in ``out``.
+
+    With a ``day``, tables that have a ``run_date`` are read for that day only.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None):
-        self.spark, self.data_dir, self.out = spark, data_dir, output_folder(spark, out_dir)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, day: date | None = None
+    ):
+        self.spark, self.data_dir, self.day = spark, data_dir, day
+        self.out = output_folder(spark, out_dir)
+        self.built_lots = DailyTable(spark, f"{self.out}/listings", "csv")
         self.streamed_subscribers = Table(spark, f"{self.out}/subscriber_table")
         self.merged_subscribers = Table(spark, f"{self.out}/subscriber_list")
         self.digest_history = Table(spark, f"{self.out}/digest_history")
@@ -27,14 +36,17 @@ class State:
         self.candidates = DailyTable(spark, f"{self.out}/candidates_json", "json")
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, table)
+        rows = read_table(self.spark, self.data_dir, table)
+        if self.day and "run_date" in rows.columns:
+            return rows.where(F.col("run_date") == self.day)
+        return rows
 
     def listings(self) -> DataFrame:
-        """The input table, or without one the lots that the latest run built here."""
-        built = DailyTable(self.spark, f"{self.out}/listings", "csv")
-        if find_table(self.spark, self.data_dir, "listings") or not built.versions():
+        """The input table, or without one the lots built here: the day's, or the latest run's."""
+        if find_table(self.spark, self.data_dir, "listings") or not self.built_lots.versions():
             return self.read("listings")
-        return built.read(ddl(SCHEMAS["listings"]), built.latest_days())
+        days = [self.day] if self.day else self.built_lots.latest_days()
+        return self.built_lots.read(ddl(SCHEMAS["listings"]), days)
 
     def subscribers(self) -> DataFrame:
         """The list that the bot's stream keeps, else the last merged one, else the input table."""

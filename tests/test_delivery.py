@@ -94,18 +94,17 @@ def test_the_next_day_starts_from_what_this_one_stored(spark, tmp_path):
     out = f"{tmp_path}/out"
     # The update is made up for this test.
     start = '{"update_id": 1, "message": {"chat": {"id": 5}, "text": "/start"}}'
-    first_day = write_tables(
-        tmp_path / "first",
-        listings=[flat("a"), flat("b")],
+    folder = write_tables(
+        tmp_path,
+        listings=[flat(link) for link in "ab"] + [flat(link, run_date=day(1)) for link in "bc"],
         bot_updates=[dict(receipt_id=1, payload=start)],
         send_log=[dict(attempt_id=1, run_date=DAY, chat_id=5, message_no=1, http_status=200)],
     )
-    next_day = write_tables(tmp_path / "next", listings=[flat(c, run_date=day(1)) for c in "bc"])
-    merge_subscribers(spark, first_day, out)
-    for folder, n_listings in ((first_day, 2), (first_day, 2), (next_day, 1)):
-        plan = broadcast_digest(spark, folder, out, fixed_chat=None)
+    merge_subscribers(spark, folder, out)
+    for on, n_listings in ((DAY, 2), (DAY, 2), (day(1), 1)):
+        plan = broadcast_digest(spark, folder, out, on, fixed_chat=None)
         assert rows_of(plan.select("chat_id", "n_listings")) == [(5, n_listings)]
-    owed = resume_delivery(spark, next_day, out, fixed_chat=99)
+    owed = resume_delivery(spark, folder, out, day(1), fixed_chat=99)
     assert rows_of(owed.select("chat_id", "message_no")) == [(5, 1)]
 
 

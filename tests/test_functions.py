@@ -154,7 +154,9 @@ def test_confidence_and_the_total_of_points(apply):
 def test_only_one_complete_json_value_is_a_document(apply):
     # The broken documents are made up for this test.
     broken = ["", " ", "{", '{"a": 1} x', '{"a": 1}]', "1, 2", "1, 2]", "{'a': 1}", "[01]", None]
+    broken += ["[" * 5000, '"\\u12"', '"\n"', "\0"]
     cases = {**dict.fromkeys(broken, False), ' {"a": [NaN]}\n': True, "null": True, "[]": True}
+    cases |= dict.fromkeys(["1e999", "9" * 200, '"\\ud800"'], True)
     assert apply(lambda x: json.parse_document(x).isNotNull(), cases) == cases
 
 

@@ -22,6 +22,8 @@ FRAGMENTS = [
     "<span class='b'>",
     "<span>",
     "<span/>",
+    '<div class="a"/>',
+    "<span class=b title=/a/>",
     "</span>",
     "</DIV >",
     "</p>",
@@ -52,6 +54,11 @@ def test_a_page_cut_off_inside_a_tag_keeps_what_came_before():
     assert Page('<h1>Ático <b>1 < 2</b><a href="/asc').first_text("h1") == "Ático1 < 2"
 
 
+def test_a_very_long_unbalanced_page_is_read_to_its_end():
+    page = Page("<p>" * 100_000 + "</b>" * 100_000 + "<h1>Fin" + "<a " * 100_000)
+    assert page.first_text("h1") == "Fin"
+
+
 @pytest.fixture(scope="module")
 def portal(sample):
     """Each crawl with its stored pages, its walk and its records."""

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lotwise.cli import jobs_with_defaults
+from lotwise.operators.groups import TASK_ROWS_SETTING, look_up
 from lotwise.sources.schemas import SCHEMAS
 from tests.support import write_tables
 
@@ -57,6 +58,26 @@ def test_a_large_lot_is_never_held_whole_by_a_window_or_a_percentile(plan_of, sm
     assert all(".low" in limit for limit in re.findall(r"percentile\(([^,]*)", plan))
 
 
+@pytest.mark.parametrize("n_keys, strategy", [(50, "BroadcastHashJoin"), (5000, "skew=true")])
+def test_a_look_up_is_broadcast_if_small_and_otherwise_splits_its_hot_key(
+    spark, capsys, n_keys, strategy
+):
+    scaled_down = spark.newSession()
+    for name, value in {
+        TASK_ROWS_SETTING: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }.items():
+        scaled_down.conf.set(name, value)
+    rows = scaled_down.range(300_000).selectExpr("id", f"if(id % 3 = 0, 0, id % {n_keys}) AS key")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.toArrow()) == 300_000
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def rows_from_empty_tables(spark, tmp_path_factory, side_by_side):
     folder = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
