@@ -62,13 +62,13 @@ def daily_run(
         "n_messages": planned.where(F.col("recipient_no") == 1).select("run_date"),
         "n_sends": planned.select("run_date"),
     }
-    return _summary(stages, top_link="rank_no", cheapest_new_link="valor_m2")
+    return _summary(stages)
 
 
-def _summary(stages: dict[str, DataFrame], **first_links: str) -> DataFrame:
-    """Count each stage's rows per day, and name the link with the least value of some columns."""
+def _summary(stages: dict[str, DataFrame]) -> DataFrame:
+    """Count each stage's rows per day, and name its best candidate and cheapest new listing."""
 
-    def first_link(column: str) -> Column:
+    def link_with_least(column: str) -> Column:
         return F.min(F.when(F.col(column).isNotNull(), F.struct(column, "link")))["link"]
 
     rows = reduce(
@@ -77,7 +77,8 @@ def _summary(stages: dict[str, DataFrame], **first_links: str) -> DataFrame:
     )
     return rows.groupBy("run_date").agg(
         *(F.count_if(F.col("stage") == name).alias(name) for name in stages),
-        *(first_link(column).alias(name) for name, column in first_links.items()),
+        link_with_least("rank_no").alias("top_link"),
+        link_with_least("valor_m2").alias("cheapest_new_link"),
     )
 
 

@@ -25,6 +25,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lotwise.operators.groups import Groups, look_up
 from lotwise.operators.ordering import number_rows
@@ -124,6 +126,9 @@ def _prefix_sums(numbers: np.ndarray) -> np.ndarray:
 
 
 def _middles_in_whole_groups(frame: DataFrame, by: Groups, band: Band) -> DataFrame:
+    added = ", ".join(f"{name} double" for name in _MIDDLE)
+    schema = StructType.fromDDL(f"{frame.schema.toDDL()}, _members bigint, {added}")
+
     def add_middles(rows: pa.Table) -> pa.Table:
         size, value = rows[band.size].to_numpy(), rows[band.value].to_numpy()
         points = _Points(size, value, np.ones(len(size), np.int64), band)
@@ -132,10 +137,9 @@ def _middles_in_whole_groups(frame: DataFrame, by: Groups, band: Band) -> DataFr
         middles, _ = points.select(centres, ranks)
         for name, column in zip(("_members", *_MIDDLE), (members, *middles)):
             rows = rows.append_column(name, pa.array(column[centre_of_row]))
-        return rows
+        # A session may send text as Arrow's large strings, but takes only ordinary ones back.
+        return rows.cast(to_arrow_schema(schema))
 
-    added = ", ".join(f"{name} double" for name in _MIDDLE)
-    schema = f"{frame.schema.toDDL()}, _members bigint, {added}"
     return frame.groupBy(*by.keys).applyInArrow(add_middles, schema)
 
 

@@ -40,14 +40,13 @@ def pack_blocks(blocks: DataFrame, by: Groups, limit: int, separator: str) -> Da
         bounds = np.array([*starts, len(rows)])
         texts = rows["block_text"].cast(pa.large_string()).combine_chunks()
         messages = pa.LargeListArray.from_arrays(bounds, texts)
+        joined = pc.binary_join(messages, pa.scalar(separator, texts.type))
         first_no = rows["_opened"][0].as_py() + (0 if joining else 1)
         return _beside_keys(
             rows.select(keys),
             message_no=np.arange(first_no, first_no + len(starts), dtype=np.int32),
             n_blocks=np.diff(bounds).astype(np.int32),
-            message_text=pc.binary_join(messages, pa.scalar(separator, pa.large_string())).cast(
-                rows["block_text"].type
-            ),
+            message_text=joined.cast(pa.string()),
             position=rows["position"].take(starts).cast(pa.int64()),
         )
 

@@ -35,3 +35,10 @@ def test_job_matches_its_statement(comparisons, job):
 def test_lots_that_exceed_a_task_give_the_same_rows(spark, sample, small_tasks, name):
     small_tasks(60)
     assert_as_stated(spark, sample, name)
+
+
+@pytest.mark.parametrize("name", ["comparable_medians", "digest_messages"])
+def test_a_session_that_sends_large_arrow_strings_gives_the_same_rows(spark, sample, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.useLargeVarTypes", "true")
+    assert_as_stated(session, sample, name)
