@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     n_buckets = max(spark.sparkContext.defaultParallelism, 4 * n_edges // task_rows(spark))
     dealt = edges.select(F.pmod(F.xxhash64("part"), F.lit(n_buckets)).alias("bucket"), "a", "b")
     if n_edges > task_rows(spark) and not Groups.measure(dealt, "bucket").fit_one_task:
-        return _contract_to_stars(edges.select("a", "b"))
+        return contract_to_stars(edges.select("a", "b"))
     node_type = dict(edges.dtypes)["a"]
     return dealt.groupBy("bucket").applyInPandas(_label, f"node {node_type}, root {node_type}")
 
@@ -41,11 +41,12 @@ def _label(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris and others, 2014).
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """The ``root`` of every ``node`` of the edges ``a``, ``b``, for components of any size.
 
-    The number of edges never grows, and a chain shrinks by a constant factor in every step. Each
-    edge points from a node to a smaller one; at the end that is the root of its component.
+    Large-star and small-star steps alternate (Kiveris and others, 2014). The number of edges never
+    grows, and a chain shrinks by a constant factor in every step. Each edge points from a node to
+    a smaller one; at the end that is the root of its component.
     """
     node, root = F.col("node"), F.col("root")
     edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))

@@ -19,6 +19,8 @@ from lotwise.runtime import materialize
 TASK_ROWS_SETTING = "spark.lotwise.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 BROADCAST_ROWS = 100_000
+# Splitting a key with fewer rows than this costs more than it saves.
+LEAST_ROWS_PER_SALT = 32
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -120,3 +122,40 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     table = materialize(table)
     is_small = table.count() <= min(BROADCAST_ROWS, task_rows(rows.sparkSession))
     return rows.join(F.broadcast(table) if is_small else table, list(keys), how)
+
+
+def join_evenly(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a table of any size so that no key, however frequent, fills one task.
+
+    A hot key's rows are salted with the hash of ``spread_by``, and its rows of the table are copied
+    to every salt. A key is hot if it alone fills a quarter of an even shuffle partition, so the
+    broadcast list of hot keys has at most four entries per partition.
+
+    ``rows`` is read again to count its keys, unless ``sizes`` already has a ``count`` for each.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if sizes is None:
+        sizes, total = rows.groupBy(*keys).count(), rows.count()
+    else:
+        total = sizes.agg(F.sum("count")).first()[0] or 0
+    share = max(LEAST_ROWS_PER_SALT, total // (4 * partitions))
+    hot = F.broadcast(
+        sizes.where(F.col("count") > share).select(
+            *keys, F.ceil(F.col("count") / share).alias("_salts")
+        )
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, list(keys), "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")
+    )
+    copied = table.join(hot, list(keys), "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -45,6 +48,8 @@ TUNING = {
     ),
 }
 
+_scope_tables: ContextVar[list[Location]] = ContextVar("scope_tables")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,17 +84,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute a frame once, as a table in the shared folder, and continue from that table.
 
     The result outlives lost executors, and its true size is known when Spark picks a join. It
-    belongs to the session given, by default the frame's own, and goes when the application ends.
+    belongs to the session given, by default the frame's own. It goes at the end of the enclosing
+    :func:`scratch_scope`, or else of the application. ``options`` are for the Parquet writer.
     """
     spark = spark or frame.sparkSession
-    path = new_folder(spark, "stage")
-    frame.write.parquet(path)
-    Location(spark, path).release_on_exit()
-    return spark.read.schema(frame.schema).parquet(path)
+    table = Location(spark, new_folder(spark, "stage"))
+    frame.write.options(**(options or {})).parquet(table.path)
+    table.release_on_exit()
+    _scope_tables.get([]).append(table)
+    return spark.read.schema(frame.schema).parquet(table.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[Location]]:
+    """Remove the tables that are materialized inside the ``with`` block when it ends."""
+    tables: list[Location] = []
+    outer = _scope_tables.set(tables)
+    try:
+        yield tables
+    finally:
+        _scope_tables.reset(outer)
+        for table in tables:
+            table.release()
+
+
+def materialize_phase(
+    phase: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Materialize the frame that ``phase`` returns, and give back the disk used on the way there.
+
+    A job of several phases then needs the disk of its largest phase rather than of all together.
+    """
+    with scratch_scope() as tables:
+        result = materialize(phase(), options=options)
+        kept = tables.pop()
+    _scope_tables.get([]).append(kept)
+    # Spark removes the files of a shuffle only once its plan has been garbage-collected.
+    gc.collect()
+    result.sparkSession._jvm.System.gc()
+    return result
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
@@ -136,5 +175,8 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

@@ -70,3 +70,8 @@ class Location:
     def release_on_exit(self) -> None:
         """Have a scratch folder that this application has just created removed when it ends."""
         self._system.deleteOnExit(self._path)
+
+    def release(self) -> None:
+        """Remove a folder now that was due to go on exit. Any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
