@@ -41,6 +41,10 @@ class Location:
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
