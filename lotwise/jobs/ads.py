@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise.plans import duplicates, timeline
 from lotwise.plans.lots import Lots
-from lotwise.sources.outputs import Table, output_folder
+from lotwise.sources.outputs import MergedTable, Table, output_folder
 from lotwise.sources.tables import read_table
 
 
@@ -19,19 +19,19 @@ def upsert_listing_master(
 ) -> DataFrame:
     """One current row per ad, after merging the lots into the stored ``listing_master``.
 
-    The lots are merged in so many increments of whole days, each committed as a whole. A stop
-    loses at most one increment, and merging a lot again changes nothing.
+    The lots are merged in so many increments of whole days, each committed as a whole and
+    writing only its own links. A stop loses at most one increment, and merging a lot again changes
+    nothing.
     """
     lots = Lots.read(spark, data_dir)
-    stored = Table(spark, f"{output_folder(spark, out_dir)}/listing_master")
-    master = stored.read(timeline.MASTER_SCHEMA)
+    path = f"{output_folder(spark, out_dir)}/listing_master"
+    stored = MergedTable(spark, path, schema=timeline.MASTER_SCHEMA, merge=timeline.merge_master)
     for days in batched(lots.days, max(math.ceil(len(lots.days) / increments), 1)):
         arriving = lots.rows.where(F.col("run_date").between(days[0], days[-1]))
-        master = stored.replace(timeline.merge_into_master(master, arriving))
-    last_day = master.agg(F.max("last_seen")).first()[0]
-    return master.withColumns(
-        {"days": F.size("days"), "active": F.col("last_seen") == last_day}
-    ).withColumnRenamed("days", "n_days")
+        stored.upsert(timeline.as_master_rows(arriving))
+    last_day = stored.unmerged().agg(F.max("last_seen")).first()[0]
+    derived = {"days": F.size("days"), "active": F.col("last_seen") == last_day}
+    return stored.read().withColumns(derived).withColumnRenamed("days", "n_days")
 
 
 def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,26 +28,29 @@ def asking_price() -> Column:
     return F.when(F.col("precio") > 0, F.col("precio"))
 
 
-def merge_into_master(master: DataFrame, listings: DataFrame) -> DataFrame:
-    """The master table after taking in more lots.
-
-    A row remembers the days that it has seen, so lots may come late or twice without harm.
-    """
+def as_master_rows(listings: DataFrame) -> DataFrame:
+    """Each listing as the row that the master table would have for it alone."""
     day = F.col("run_date")
-    arriving = listings.select(
-        "link", day, day, F.array(day), "precio", asking_price(), *CURRENT_COLUMNS
+    return listings.select(
+        "link",
+        day.alias("first_seen"),
+        day.alias("last_seen"),
+        F.array(day).alias("days"),
+        F.col("precio").alias("first_precio"),
+        asking_price().alias("min_precio"),
+        *CURRENT_COLUMNS,
     )
-    return (
-        master.union(arriving)
-        .groupBy("link")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"),
-            F.min_by("first_precio", "first_seen").alias("first_precio"),
-            F.min("min_precio").alias("min_precio"),
-            *(F.max_by(name, "last_seen").alias(name) for name in CURRENT_COLUMNS),
-        )
+
+
+def merge_master(rows: DataFrame) -> DataFrame:
+    """One master row per link. It remembers its days, so lots may come late or twice."""
+    return rows.groupBy("link").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"),
+        F.min_by("first_precio", "first_seen").alias("first_precio"),
+        F.min("min_precio").alias("min_precio"),
+        *(F.max_by(name, "last_seen").alias(name) for name in CURRENT_COLUMNS),
     )
 
 

@@ -60,6 +60,10 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def row_groups(self) -> int:
         """Among how many tasks this file's rows can be shared; one unless it is Parquet."""
         if not self.path.endswith(".parquet"):

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ from lotwise.sources.files import FORMAT_OPTIONS, Location
 log = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_COMMITTED"
+# A merged table with this many parts has its newest ones compacted by the next write.
+PARTS_BEFORE_COMPACTION = 8
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -43,16 +46,23 @@ class _Versions:
     spark: SparkSession
     path: str
     form: str = "parquet"
+    _remembered: dict[int, str] | None = field(default=None, kw_only=True, compare=False)
+
+    def held(self) -> Self:
+        """This output for its only writer, such as a stream: it is listed once, not on every use."""
+        return replace(self, _remembered=self._list())
 
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The folders of the committed versions by number, oldest first."""
+        folders = self._list() if self._remembered is None else self._remembered
+        return {n: folders[n] for n in sorted(folders) if before is None or n < before}
+
+    def _list(self) -> dict[int, str]:
         root = Location(self.spark, self.path)
-        committed = [name for name in root.names() if root.has(f"{name}/{COMMIT_MARKER}")]
-        numbered = {int(name.removeprefix("version=").split("-")[0]): name for name in committed}
         return {
-            number: f"{self.path}/{numbered[number]}"
-            for number in sorted(numbered)
-            if before is None or number < before
+            int(name.removeprefix("version=").split("-")[0]): f"{self.path}/{name}"
+            for name in root.names()
+            if root.has(f"{name}/{COMMIT_MARKER}")
         }
 
     def next_version(self) -> int:
@@ -64,11 +74,12 @@ class _Versions:
         version: int | None,
         partition_by: Iterable[str] = (),
         subfolders: Iterable[str] = (),
+        suffix: str = "",
     ) -> str:
-        versions = self.versions()
-        version = self.next_version() if version is None else version
+        versions = self._list() if self._remembered is None else self._remembered
+        version = max(versions, default=-1) + 1 if version is None else version
         if version not in versions:
-            folder = f"{self.path}/version={version:08d}-{uuid.uuid4().hex[:12]}"
+            folder = f"{self.path}/version={version:08d}-{uuid.uuid4().hex[:12]}{suffix}"
             writer = frame.write.format(self.form).options(**FORMAT_OPTIONS[self.form])
             writer.partitionBy(*partition_by).save(folder)
             written = Location(self.spark, folder)
@@ -118,11 +129,65 @@ class Log(_Versions):
         return self._load(list(self.versions(before).values()), schema)
 
 
+@dataclass(frozen=True, kw_only=True)
+class MergedTable(_Versions):
+    """An output with a row per key, to which a write adds only the rows that changed.
+
+    ``merge`` reduces rows of ``schema`` to one per key. Its result must not depend on their order
+    or on repeats. Now and then a version also takes in those since some earlier one, which its name
+    records, so the table is read from a few parts however old it is.
+    """
+
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        absorbed = self._due_for_compaction(self._parts(version))
+        rows = self._load(list(absorbed.values()), self.schema).unionByName(changes)
+        self._write(self.merge(rows), version, suffix=f"-since{min(absorbed)}" if absorbed else "")
+
+    def read(self) -> DataFrame:
+        """The current rows. An absent table is empty."""
+        return self.merge(self.unmerged())
+
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows, a few per key at most, for picking out some keys ahead of the merge."""
+        return self._load(list(self._parts(before).values()), self.schema)
+
+    def superseded(self) -> list[str]:
+        """Folders that neither the current rows nor a replay of the last write would need."""
+        versions = self.versions()
+        needed = {*self._parts(None).values(), *self._parts(max(versions, default=0)).values()}
+        return [folder for folder in versions.values() if folder not in needed]
+
+    def _parts(self, before: int | None) -> dict[int, str]:
+        """The folders in force, newest first, by the first version that each stands for."""
+        parts: dict[int, str] = {}
+        for number, folder in reversed(self.versions(before).items()):
+            if number < min(parts, default=number + 1):
+                since = folder.rpartition("/")[2].partition("-since")[2]
+                parts[int(since or number)] = folder
+        return parts
+
+    def _due_for_compaction(self, parts: dict[int, str]) -> dict[int, str]:
+        """The newest parts, up to the first that is larger than all newer ones together."""
+        due, due_bytes = {}, 0
+        if len(parts) >= PARTS_BEFORE_COMPACTION:
+            for since, folder in parts.items():
+                size = Location(self.spark, folder).size()
+                if len(due) >= 2 and size > due_bytes:
+                    break
+                due[since], due_bytes = folder, due_bytes + size
+        return due
+
+
 @dataclass(frozen=True)
 class DailyTable(_Versions):
     """An output with a folder per day, in which a run replaces only the days that it covers."""
 
     day_column: str = "run_date"
+    # A committed version never changes, so its days are listed once.
+    _days: dict[str, list[date]] = field(default_factory=dict, kw_only=True, compare=False)
 
     def write(
         self,
@@ -150,19 +215,26 @@ class DailyTable(_Versions):
 
     def folders(self, before: int | None = None) -> dict[date, str]:
         """The folder in force for each day."""
-        return {
-            day: f"{version}/{self.day_column}={day}"
-            for version in self.versions(before).values()
-            for day in self._days_in(version)
-        }
+        return {day: folders[max(folders)] for day, folders in self.history(before).items()}
+
+    def history(self, before: int | None = None) -> dict[date, dict[int, str]]:
+        """For each day, its folder in every version that covers it."""
+        days: dict[date, dict[int, str]] = {}
+        for number, version in self.versions(before).items():
+            for day in self._days_in(version):
+                days.setdefault(day, {})[number] = f"{version}/{self.day_column}={day}"
+        return days
 
     def latest_days(self) -> list[date]:
         """The days that the latest write covered, with or without rows."""
         return [day for last in list(self.versions().values())[-1:] for day in self._days_in(last)]
 
     def _days_in(self, version: str) -> list[date]:
-        prefix, names = f"{self.day_column}=", Location(self.spark, version).names()
-        return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
+        if version not in self._days:
+            prefix, names = f"{self.day_column}=", Location(self.spark, version).names()
+            days = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+            self._days[version] = list(map(date.fromisoformat, days))
+        return self._days[version]
 
     def read(
         self, schema: str, days: Iterable[date] | None = None, before: int | None = None
@@ -176,3 +248,18 @@ class DailyTable(_Versions):
         """Folders that hold no current rows."""
         in_force = {folder.rsplit("/", 1)[0] for folder in self.folders().values()}
         return [folder for folder in list(self.versions().values())[:-1] if folder not in in_force]
+
+
+class DailyLog(DailyTable):
+    """An output with a folder per day, in which a write adds to its days instead."""
+
+    def read(
+        self, schema: str, days: Iterable[date] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The rows of all writes, for all days or only some. An absent log is empty."""
+        history = self.history(before)
+        wanted = history.keys() if days is None else history.keys() & set(days)
+        return self._load([folder for day in wanted for folder in history[day].values()], schema)
+
+    def superseded(self) -> list[str]:
+        return []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotwise.plans import delivery, pages
 from lotwise.plans.lots import day_sizes
-from lotwise.sources.outputs import DailyTable, Log, output_folder
+from lotwise.sources.outputs import DailyLog, DailyTable, output_folder
 from lotwise.sources.tables import stream_table
 from lotwise.streaming.runner import for_each_batch, keep_current
 
@@ -68,19 +69,16 @@ def detail_fetch_match_stream(
     again the days on which it can change anything.
     """
     out = output_folder(spark, out_dir)
-    log = Log(spark, f"{out}/sightings")
-    matches = DailyTable(spark, f"{out}/link_matches", day_column="day")
+    log = DailyLog(spark, f"{out}/sightings", day_column="day").held()
+    matches = DailyTable(spark, f"{out}/link_matches", day_column="day").held()
     at, is_link = F.col("fetched_at"), F.col("pos").isNotNull()
 
     def rematch(arrived: DataFrame, batch: int) -> None:
-        new = log.append(arrived, batch)
+        log.write(arrived.withColumn("day", at.cast("date")), version=batch)
         affected = F.array(at - _patience(), at).cast("array<date>")
-        days = list(day_sizes(new.select(F.explode(affected).alias("day")), "day"))
+        days = list(day_sizes(arrived.select(F.explode(affected).alias("day")), "day"))
         if days:
-            start, end = (F.lit(day).cast("timestamp_ntz") for day in (days[0], days[-1]))
-            nearby = log.read(SIGHTING_SCHEMA).where(
-                at.between(start, end + F.make_dt_interval(F.lit(1)) + _patience())
-            )
+            nearby = log.read(SIGHTING_SCHEMA, [*days, *(day + timedelta(1) for day in days)])
             due = nearby.where(is_link & at.cast("date").isin(days))
             matches.write(match_fetches(due, nearby.where(~is_link)), version=batch)
 
