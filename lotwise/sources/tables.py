@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.runtime import empty_frame, leaves_cores_idle
-from lotwise.sources.files import FOREIGN_CSV, Location
+from lotwise.sources.files import FOREIGN_CSV, FORMAT_OPTIONS, Location
 from lotwise.sources.outputs import DailyTable
 from lotwise.sources.schemas import (
     LOCAL_TIME_ZONE,
@@ -20,26 +20,25 @@ from lotwise.sources.schemas import (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, day: date | None = None) -> DataFrame:
     """Read an input table with its declared columns.
 
     The folder may hold it as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder, or as
-    the daily CSV output ``<name>`` of an earlier job. A job that reads only listings may also be
-    given the path of one such CSV or Parquet export in place of a folder.
+    the daily output of an earlier job. A job that reads only listings may also be given the path of
+    one CSV or Parquet export in place of a folder. An export without dates is the lot of ``day``.
 
     State that is absent reads as empty. State that is there but unreadable fails the job, since
     going on without it would send everything again and overwrite what was known.
     """
     schema, path = ddl(SCHEMAS[name]), find_table(spark, data_dir, name)
     if path and path.endswith(".csv"):
-        return conform(spark.read.options(**FOREIGN_CSV).csv(path), name)
+        return conform(spark.read.options(**FOREIGN_CSV).csv(path), name, day)
     if path and name in REQUIRED_COLUMNS:
-        return conform(spark.read.parquet(path), name)
+        return conform(spark.read.parquet(path), name, day)
     if path:
         return spark.read.schema(schema).parquet(path)
-    earlier_output = DailyTable(spark, f"{data_dir}/{name}", "csv")
-    if earlier_output.versions():
-        return earlier_output.read(schema)
+    if built := _earlier_output(spark, data_dir, name):
+        return built.read(schema)
     if name in OPTIONAL_TABLES:
         return empty_frame(spark, schema)
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
@@ -53,29 +52,36 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((path for path in paths if Location(spark, path).exists()), None)
 
 
+def _earlier_output(spark: SparkSession, data_dir: str, name: str) -> DailyTable | None:
+    outputs = [DailyTable(spark, f"{data_dir}/{name}", "csv")]
+    if name == "listings":
+        outputs.append(DailyTable(spark, f"{data_dir}/clean_lots"))
+    return next((output for output in outputs if output.versions()), None)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def conform(frame: DataFrame, name: str) -> DataFrame:
+def conform(frame: DataFrame, name: str, day: date | None = None) -> DataFrame:
     """Give a frame exactly the declared columns of a table, or fail naming the required ones.
 
     Absent columns and values that do not fit their type become unknown. An export without
-    bookkeeping columns counts as today's lot of one portal, in file order.
+    bookkeeping columns counts as one portal's lot of ``day``, by default today, in file order.
     """
     missing = sorted(set(REQUIRED_COLUMNS.get(name, SCHEMAS[name])) - set(frame.columns))
     if missing:
         raise ValueError(f"Required columns are missing from {name}: {', '.join(missing)}")
     found = dict(frame.dtypes)
+    day = day or datetime.now(ZoneInfo(LOCAL_TIME_ZONE)).date()
     return frame.select(
-        [
-            column if found.get(column) == kind else _converted(column, found.get(column), kind)
-            for column, kind in SCHEMAS[name].items()
-        ]
+        [_converted(column, found.get(column), kind, day) for column, kind in SCHEMAS[name].items()]
     )
 
 
-def _converted(column: str, found: str | None, kind: str) -> Column:
+def _converted(column: str, found: str | None, kind: str, day: date) -> Column:
+    if found == kind:
+        return F.col(column)
     if found == "string" and kind in ("int", "bigint"):
         # Spreadsheets write a count as 2.0 as soon as its column has a gap.
         value = F.col(column).try_cast("decimal(38,6)")
@@ -84,8 +90,7 @@ def _converted(column: str, found: str | None, kind: str) -> Column:
     elif column == "row_id":
         value = F.monotonically_increasing_id()
     else:
-        today = datetime.now(ZoneInfo(LOCAL_TIME_ZONE)).date()
-        value = F.lit({"run_date": today, "portal": 1}.get(column))
+        value = F.lit({"run_date": day, "portal": 1}.get(column))
     return value.try_cast(kind).alias(column)
 
 
@@ -109,3 +114,32 @@ def stream_table(
     if spread_by and leaves_cores_idle(spark.read.schema(schema).parquet(path)):
         return stream.repartition(spark.sparkContext.defaultParallelism, spread_by)
     return stream
+
+
+def stream_lots(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str,
+    files_per_batch: int | None = None,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """The listings as a stream: ``listings.parquet``, or else the lots that an earlier job built.
+
+    A built day arrives once, as it stands when the stream first finds it, even if it is built again
+    later. Which version that was is noted beside ``table_path``, the stream's output.
+    """
+    has_files = Location(spark, f"{data_dir}/listings.parquet").exists()
+    if has_files or not (built := _earlier_output(spark, data_dir, "listings")):
+        return stream_table(spark, data_dir, "listings", files_per_batch, spread_by)
+    notes = Location(spark, f"{table_path}_lots")
+    version_of = dict(name.split("@") for name in notes.names())
+    for folder in built.folders().values():
+        *_, version, day = folder.split("/")
+        if day not in version_of and Location(spark, folder).size():
+            notes.touch(f"{day}@{version}")
+            version_of[day] = version
+    lots = ",".join(f"{version}/{day}" for day, version in version_of.items())
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.format(built.form).schema(ddl(SCHEMAS["listings"]))
+    reader = reader.options(basePath=built.path, **FORMAT_OPTIONS[built.form], **options)
+    return reader.load(f"{built.path}/{{{lots or 'none'}}}").select(*SCHEMAS["listings"])

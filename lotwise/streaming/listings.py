@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.groups import first_per_key, last_per_key
+from lotwise.operators.groups import first_per_key, last_per_key, look_up
 from lotwise.plans import cleaning, digest, history, market
 from lotwise.plans.cleaning import EXPORT_ORDER, LOT_KEY
 from lotwise.plans.lots import WEEK_DAYS, Lots, day_sizes, link_timeline
 from lotwise.runtime import together
-from lotwise.sources.outputs import DailyTable, Log, Table, output_folder
+from lotwise.sources.outputs import DailyTable, Log, MergedTable, output_folder
 from lotwise.sources.schemas import ALERT, DIGEST, SCHEMAS, ddl
-from lotwise.sources.tables import read_table, stream_table
-from lotwise.streaming.runner import append_to_files, for_each_batch, keep_current
+from lotwise.sources.tables import read_table, stream_lots, stream_table
+from lotwise.streaming.runner import (
+    append_to_files,
+    arrivals_of,
+    for_each_batch,
+    for_whole_lots,
+    keep_current,
+)
 
 CLEAN_SCHEMA = f"{ddl(SCHEMAS['listings'])}, portal int, row_id bigint, n_seen bigint"
 ALERT_SCHEMA = "link string, run_date date, alert_no bigint, puntaje int, descuento_mercado double"
@@ -35,7 +41,8 @@ def clean_listings_stream(
     A batch rewrites only the days that it touches. Rows without a link go to ``linkless_log``.
     """
     out = output_folder(spark, out_dir)
-    lots, quarantine = DailyTable(spark, f"{out}/clean_lots"), Log(spark, f"{out}/linkless_log")
+    lots = DailyTable(spark, f"{out}/clean_lots").held()
+    quarantine = Log(spark, f"{out}/linkless_log").held()
 
     def upsert(raw: DataFrame, batch: int) -> None:
         linked = raw.where(cleaning.has_link())
@@ -59,28 +66,18 @@ def new_listings_stream(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    forget_after_days: int | None = None,
 ) -> DataFrame:
     """Append each listing that the digest has not sent to ``announcements``, once, on arrival.
 
-    Links are remembered for ever. ``forget_after_days`` bounds that state instead, at a price: an
-    ad that stays listed for longer is announced again, and a row that is later than that is lost.
+    Links are remembered for ever, so no row is too late and none is announced again.
     """
-    listings = stream_table(spark, data_dir, "listings", files_per_batch)
+    path = f"{output_folder(spark, out_dir)}/announcements"
+    listings = stream_lots(spark, data_dir, path, files_per_batch)
     new = digest.new_listings(
         listings.select("link", "run_date", "precio", "valor_m2"),
         read_table(spark, data_dir, "sent_links"),
     )
-    if forget_after_days is None:
-        once = new.dropDuplicates(["link"])
-    else:
-        once = (
-            new.withColumn("listed_at", F.col("run_date").cast("timestamp"))
-            .withWatermark("listed_at", f"{forget_after_days} days")
-            .dropDuplicatesWithinWatermark(["link"])
-            .drop("listed_at")
-        )
-    return append_to_files(once, f"{output_folder(spark, out_dir)}/announcements")
+    return append_to_files(new.dropDuplicates(["link"]), path)
 
 
 def opportunity_alerts_stream(
@@ -91,24 +88,24 @@ def opportunity_alerts_stream(
 ) -> DataFrame:
     """Analyse each lot as it lands, and append each opportunity to ``alert_log`` only once.
 
-    Lots must arrive whole and in date order, because a listing is valued against its whole lot.
+    A listing is valued against its whole lot, however many files and batches that takes. If rows
+    are added to a lot after its analysis, its alerts and those of later days are made again.
     """
-    log = Log(spark, f"{output_folder(spark, out_dir)}/alert_log")
+    log = DailyTable(spark, f"{output_folder(spark, out_dir)}/alert_log").held()
     sent_links = read_table(spark, data_dir, "sent_links")
 
-    def alert(listings: DataFrame, batch: int) -> None:
-        lots = Lots(listings)
+    def alert(lots: Lots, version: int) -> None:
         found = market.candidates(lots).select(
             *LOT_KEY, "puntaje", "descuento_mercado", "margen_bruto_preliminar"
         )
         unsent = history.not_sent_before(found, sent_links, ALERT)
-        fresh = first_per_key(unsent, ["link"], ["run_date"]).join(
-            log.read(ALERT_SCHEMA, before=batch), "link", "left_anti"
-        )
+        alerted = log.read(ALERT_SCHEMA, log.folders().keys() - lots.days)
+        fresh = first_per_key(unsent, ["link"], ["run_date"]).join(alerted, "link", "left_anti")
         alerts = market.with_rank(fresh, lots.by_day(), "alert_no")
-        log.append(alerts.drop("margen_bruto_preliminar"), batch)
+        log.write(alerts.drop("margen_bruto_preliminar"), lots.days, ["alert_no"], version)
 
-    for_each_batch(stream_table(spark, data_dir, "listings", files_per_batch), log.path, alert)
+    listings = market.plausible_rows(stream_lots(spark, data_dir, log.path, files_per_batch))
+    for_whole_lots(listings, log, alert)
     return log.read(ALERT_SCHEMA)
 
 
@@ -120,32 +117,43 @@ def price_cuts_stream(
 ) -> DataFrame:
     """Append every fall in an ad's price to ``price_cuts``, also for ads that the digest hides.
 
-    Lots must arrive in date order. Each link's latest price is kept in ``last_prices``.
+    Each link's latest price is kept in ``last_prices``, of which a lot reads and writes only its
+    own links. If rows are added to a lot afterwards, its cuts and those of later days are made
+    again.
     """
     out = output_folder(spark, out_dir)
-    log, last_prices = Log(spark, f"{out}/price_cuts"), Table(spark, f"{out}/last_prices")
+    log = DailyTable(spark, f"{out}/price_cuts").held()
+    last_prices = MergedTable(spark, f"{out}/last_prices", schema=PRICE_SCHEMA, merge=_latest).held()
     sent_links = read_table(spark, data_dir, "sent_links")
     price, previous = F.col("precio"), F.col("previous_precio")
 
-    def report(arrived: DataFrame, batch: int) -> None:
-        prices = last_prices.read(PRICE_SCHEMA, before=batch).union(arrived)
+    def report(lots: Lots, version: int) -> None:
+        reported = log.folders().keys()
+        if all(day < lots.days[0] for day in reported):
+            earlier = last_prices.unmerged(before=log.next_version())
+        else:
+            earlier = arrivals_of(log).read(PRICE_SCHEMA, reported - lots.days)
+        known = look_up(earlier, lots.rows.select("link").distinct(), ["link"], "left_semi")
         cuts = (
-            prices.withColumn("previous_date", F.lag("run_date").over(link_timeline()))
+            _latest(known)
+            .unionByName(lots.rows)
+            .withColumn("previous_date", F.lag("run_date").over(link_timeline()))
             .withColumn("previous_precio", F.lag(price).over(link_timeline()))
             .where(price < previous)
             .withColumn("cut_share", (previous - price) / previous)
         )
-        together(
-            spark,
-            lambda: log.append(history.with_already_sent(cuts, sent_links, DIGEST), batch),
-            lambda: last_prices.replace(last_per_key(prices, ["link"], ["run_date"]), batch),
-        )
+        last_prices.upsert(lots.rows, version)
+        log.write(history.with_already_sent(cuts, sent_links, DIGEST), lots.days, version=version)
 
-    listings = stream_table(spark, data_dir, "listings", files_per_batch)
-    for_each_batch(listings.where(price > 0).select("link", "run_date", price), log.path, report)
+    listings = stream_lots(spark, data_dir, log.path, files_per_batch)
+    for_whole_lots(listings.where(price > 0).select("link", "run_date", price), log, report)
     return log.read(CUT_SCHEMA)
 
 
+def _latest(prices: DataFrame) -> DataFrame:
+    return last_per_key(prices, ["link"], ["run_date"])
+
+
 def market_stats_stream(
     spark: SparkSession,
     data_dir: str,
@@ -157,7 +165,8 @@ def market_stats_stream(
     The stream's state has one row per day and locality. Windows are put together from these
     rows, so a listing is counted once rather than seven times.
     """
-    listings = stream_table(spark, data_dir, "listings", files_per_batch, spread_by="link")
+    path = f"{output_folder(spark, out_dir)}/market_figures"
+    listings = stream_lots(spark, data_dir, path, files_per_batch, spread_by="link")
     days = (
         market.market_rows(listings)
         .groupBy("run_date", "localidad")
@@ -185,4 +194,4 @@ def market_stats_stream(
             )
         )
 
-    return keep_current(days, f"{output_folder(spark, out_dir)}/market_figures", into_windows)
+    return keep_current(days, path, into_windows)

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotwise.runtime import materialize
-from lotwise.sources.outputs import Table
+from lotwise.plans.lots import Lots
+from lotwise.runtime import materialize, scratch_scope
+from lotwise.sources.outputs import DailyLog, DailyTable, Table
 
 
 def _catch_up(writer: DataStreamWriter, table_path: str) -> None:
@@ -26,16 +27,55 @@ def for_each_batch(
 
     A batch is handed over again after a stop. A handler makes that harmless by writing with the
     batch number as version, and by reading its tables as they were before that version. The
-    batch is written out first, so the handler can scan it cheaply as often as it needs.
+    batch is written out first, so the handler can scan it cheaply as often as it needs. That
+    copy, and any other that the handler makes, is removed when the handler returns.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        handle(materialize(batch, spark), number)
+        with scratch_scope():
+            handle(materialize(batch, spark), number)
 
     _catch_up(stream.writeStream.outputMode(mode).foreachBatch(on_batch), table_path)
 
 
+def arrivals_of(result: DailyTable) -> DailyLog:
+    """Where :func:`for_whole_lots` keeps the rows that have arrived for a result."""
+    return DailyLog(result.spark, f"{result.path}_arrivals")
+
+
+def for_whole_lots(
+    stream: DataFrame, result: DailyTable, handle: Callable[[Lots, int], object]
+) -> None:
+    """Hand whole lots to ``handle`` in date order, however the stream's batches cut them.
+
+    Arriving rows are stored by day. A lot is due once a later one has begun, or the stream has
+    caught up. If it gets more rows after that, it is due again, and so are all later lots. As its
+    last step, the handler writes the lots' days of ``result`` under the version that it is given.
+    """
+    arrivals, schema = arrivals_of(result).held(), stream.schema.toDDL()
+
+    def hand_over(batch: int, caught_up: bool) -> None:
+        arrived, handled = arrivals.history(), result.history()
+        due, latest_batch = [], -1
+        for day in sorted(arrived)[: None if caught_up else -1]:
+            latest_batch = max(latest_batch, *arrived[day])
+            if day not in handled or max(handled[day]) // 2 < latest_batch:
+                due.append(day)
+        if due:
+            # Batch n writes version 2n, and the end of a run after it 2n + 1.
+            handle(Lots(arrivals.read(schema, due), due), 2 * batch + caught_up)
+
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        arrivals.write(rows, version=batch)
+        with scratch_scope():
+            hand_over(batch, caught_up=False)
+
+    _catch_up(stream.writeStream.foreachBatch(on_batch), result.path)
+    with scratch_scope():
+        hand_over(arrivals.next_version() - 1, caught_up=True)
+
+
 def append_to_files(stream: DataFrame, table_path: str) -> DataFrame:
     """Append a stream's rows to a Parquet table exactly once, and return that table."""
     _catch_up(stream.writeStream.format("parquet").option("path", table_path), table_path)
@@ -46,7 +86,7 @@ def keep_current(
     aggregate: DataFrame, table_path: str, finish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Store ``finish`` of a small streaming aggregate after every batch, and return the table."""
-    table = Table(aggregate.sparkSession, table_path)
+    table = Table(aggregate.sparkSession, table_path).held()
 
     def store(state: DataFrame, number: int) -> None:
         table.replace(finish(state), number)
