@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Along with NaN and Infinity, the parser lets through these spellings, which no JSON writer uses.
+_ODD_INFINITY = r"[+-]INF|\+Infinity"
+# A variant holds 38 digits. A longer integer is carried as a string that starts with this mark.
+_LONG_INTEGER = r"-?[1-9]\d{38,}+(?![.eE]|\s*:)"
+_INTEGER_MARK = "\ufdd0integer\ufdd0"
 
 
-def parse_document(text: Column | str) -> Column:
+def parse_document(spark: SparkSession, text: Column) -> Column:
     """One complete JSON value as a variant, or null. NaN counts as a number.
 
+    Of the values of a repeated key the last one counts. Spark can only be told so for a whole
+    session, so this turns on ``spark.sql.variant.allowDuplicateKeys`` in the one given.
+
     Spark's parsers stop after the first value and ignore what follows. The text is therefore read
     as the first item of a list whose second item is the text's own hash: only a text that holds
     exactly one value leaves that seal in its place.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    sealed = F.concat(F.lit("["), _mark_long_integers(text), F.lit(","), seal, F.lit("]"))
     items = F.from_json(sealed, "array<variant>", _STRICT)
     intact = (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == seal)
-    return F.when(intact, F.get(items, 0))
+    is_odd = text.rlike(_ODD_INFINITY) & F.regexp_replace(text, _STRING, "").rlike(_ODD_INFINITY)
+    return F.when(intact & ~is_odd, F.get(items, 0))
+
+
+def _mark_long_integers(text: Column) -> Column:
+    other_tokens = rf'(?:[^"\d-]++|{_STRING}|(?!{_LONG_INTEGER})[-\d][-+.\deE]*+)*+'
+    pattern = rf"\G({other_tokens})({_LONG_INTEGER})"
+    marked = F.regexp_replace(text, pattern, f'$1"{_INTEGER_MARK}$2"')
+    return F.when(text.rlike(r"\d{39}"), marked).otherwise(text)
 
 
 def member(value: Column, path: str) -> Column:
@@ -39,7 +57,8 @@ def as_list(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    text = value.try_cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_INTEGER_MARK), text)
 
 
 def as_integer(value: Column) -> Column:
@@ -48,7 +67,7 @@ def as_integer(value: Column) -> Column:
 
 
 def as_identifier(value: Column) -> Column:
-    """A JSON string or integer, as text; null for any other value."""
+    """A JSON string or an integer of any length, as text; null for any other value."""
     # Integers too long for 64 bits are typed as decimals of 19 digits or more.
     wanted = F.schema_of_variant(value).rlike(r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))$")
-    return F.when(wanted, value.try_cast("string"))
+    return F.when(wanted, F.regexp_replace(value.try_cast("string"), f"^{_INTEGER_MARK}", ""))

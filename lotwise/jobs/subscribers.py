@@ -9,7 +9,7 @@ from lotwise.functions.messages import SENDER
 from lotwise.plans import bot, state_files
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import DailyTable, Table, output_folder
-from lotwise.sources.state import State
+from lotwise.sources.state import State, as_decisions
 from lotwise.sources.tables import read_table, read_tables
 
 
@@ -27,12 +27,17 @@ def bot_replies(spark: SparkSession, data_dir: str, sender: str = SENDER) -> Dat
 def merge_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What the whole log of commands changes for each chat of the subscriber list.
 
-    Replaces ``subscriber_list`` with the new list, sorted and without repeats.
+    Updates the subscriber table ``decisions``, which the bot's stream updates too, and replaces
+    ``subscriber_list`` with the subscribed chats, sorted and without repeats.
     """
     state = State(spark, data_dir, out_dir)
     deliveries = bot.first_deliveries(bot.classify(state.read("bot_updates")))
-    merged = materialize(bot.merge_commands(deliveries, state.subscribers()))
-    state.merged_subscribers.replace(merged.where("subscribed").select("chat_id").sort("chat_id"))
+    commands, table = together(
+        spark, lambda: materialize(bot.decisions(deliveries)), state.open_subscriber_table
+    )
+    merged = materialize(bot.merge_commands(commands, table.read()))
+    table.upsert(commands)
+    state.subscriber_list.replace(merged.where("subscribed").select("chat_id").sort("chat_id"))
     return merged
 
 
@@ -90,8 +95,10 @@ def current_state_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def adopt_state(spark: SparkSession, data_dir: str, out_dir: str, store_id: int) -> DataFrame:
     """Take over from an installation, so that its subscribers get nothing they have had already.
 
-    Starts ``subscriber_list``, ``digest_history`` and ``alert_history`` from its latest documents.
-    Any of these that ``out_dir`` already has is left as it is.
+    Starts ``subscriber_list``, ``digest_history``, ``alert_history`` and ``pending_alerts`` from its
+    latest documents. Any of these that ``out_dir`` already has is left as it is. Its chats join the
+    subscribers unless they have stopped here. If its pending alerts had gone out, confirm them with
+    ``mark_alerts_sent``.
     """
     state = State(spark, data_dir, out_dir)
     files = state.read("state_files").where(F.col("store_id") == store_id)
@@ -100,11 +107,11 @@ def adopt_state(spark: SparkSession, data_dir: str, out_dir: str, store_id: int)
         raise ValueError(f"Installation {store_id} has no readable entries")
     of_kind = {
         kind: entries.where(F.col("file_kind") == kind)
-        for kind in ("subscribers", "sent_history", "alert_history")
+        for kind in (*state_files.LIST_KEYS, *state_files.LIST_KINDS)
     }
     chats = of_kind["subscribers"].select(F.col("entry").try_cast("bigint").alias("chat_id"))
     adopted = {
-        state.merged_subscribers: chats.dropna().distinct().sort("chat_id"),
+        state.subscriber_list: chats.dropna().distinct().sort("chat_id"),
         state.digest_history: of_kind["sent_history"].selectExpr(
             "entry AS link", "entry_no AS pos", "false AS added", "date(saved_at) AS sent_on"
         ),
@@ -114,6 +121,11 @@ def adopt_state(spark: SparkSession, data_dir: str, out_dir: str, store_id: int)
     }
     for table, rows in adopted.items():
         table.replace(rows, version=0)
+    state.open_subscriber_table().upsert(as_decisions(chats.dropna()))
+    pending = of_kind["alert_pending"].selectExpr(
+        "date(saved_at) AS run_date", "entry AS link", "entry_no AS rank_no"
+    )
+    state.pending_alerts.write(pending, order=["rank_no"], version=0)
     return entries
 
 

@@ -11,6 +11,7 @@ from lotwise.functions.text import or_empty, strip
 from lotwise.operators.groups import first_per_key
 from lotwise.runtime import materialize, spread, with_computed_once
 from lotwise.sources.schemas import LOCAL_TIME_ZONE
+from lotwise.sources.state import as_decisions
 
 COMMANDS = tuple(REPLIES)
 DECISIONS = ("start", "stop")
@@ -51,8 +52,9 @@ def classify(updates: DataFrame) -> DataFrame:
         )
     )
     first_name = or_empty(F.try_variant_get(message, "$.from.first_name", "string"))
+    body = json.parse_document(updates.sparkSession, F.col("payload"))
     return (
-        with_computed_once(spread(updates, "receipt_id"), "body", json.parse_document("payload"))
+        with_computed_once(spread(updates, "receipt_id"), "body", body)
         .withColumn("update_id", json.as_integer(json.member(F.col("body"), "update_id")))
         .withColumn("message", F.coalesce(unless_blank("message"), unless_blank("edited_message")))
         .withColumn("chat_id", F.when(readable, json.as_integer(json.member(message, "chat.id"))))
@@ -87,34 +89,30 @@ def replies(deliveries: DataFrame, sender: str = SENDER) -> DataFrame:
     )
 
 
-def as_decisions(subscribers: DataFrame) -> DataFrame:
-    """The stored list as starts without an ``update_id``, which sort before every real command."""
-    return subscribers.select(
-        "chat_id",
-        F.lit(None).cast("bigint").alias("update_id"),
-        F.lit(None).cast("string").alias("first_name"),
-        F.lit("start").alias("kind"),
-    )
+def decisions(deliveries: DataFrame) -> DataFrame:
+    """The starts and stops among the deliveries, as rows of the subscriber table."""
+    commands = deliveries.where(is_kind(*DECISIONS))
+    return commands.select("chat_id", "update_id", "first_name", "kind")
 
 
-def _all_decisions(deliveries: DataFrame, subscribers: DataFrame) -> DataFrame:
-    decisions = deliveries.where(is_kind(*DECISIONS))
-    return decisions.unionByName(as_decisions(subscribers), allowMissingColumns=True)
+def merge_commands(commands: DataFrame, known: DataFrame) -> DataFrame:
+    """For each chat that is subscribed or has a command, whether it ends up subscribed and how.
 
-
-def merge_commands(deliveries: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """For each chat that is stored or has decided, whether it ends up subscribed and how."""
-    is_command = F.col("update_id").isNotNull()
+    ``known`` is the subscriber table. A decision there outranks any older command.
+    """
+    is_command = F.col("is_command")
     chats = (
-        _all_decisions(deliveries, subscribers)
+        commands.withColumn("is_command", F.lit(True))
+        .unionByName(known.withColumn("is_command", F.lit(False)))
         .groupBy("chat_id")
         .agg(
             F.max_by(is_kind("start"), F.struct("update_id")).alias("subscribed"),
-            F.max(~is_command).alias("stored"),
+            F.max(~is_command & is_kind("start")).alias("stored"),
             F.count_if(is_command & is_kind("start")).alias("n_starts"),
-            F.count_if(is_kind("stop")).alias("n_stops"),
-            F.max("update_id").alias("last_update_id"),
+            F.count_if(is_command & is_kind("stop")).alias("n_stops"),
+            F.max(F.when(is_command, F.col("update_id"))).alias("last_update_id"),
         )
+        .where(F.col("stored") | F.col("last_update_id").isNotNull())
     )
     stored, subscribed = F.col("stored"), F.col("subscribed")
     outcome = (
@@ -139,7 +137,9 @@ def audience(updates: DataFrame, subscribers: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("chat_id").orderBy("send_date")
     change = F.col("change")
     changes = (
-        _all_decisions(first_deliveries(classify(updates)), subscribers)
+        first_deliveries(classify(updates))
+        .where(is_kind(*DECISIONS))
+        .unionByName(as_decisions(subscribers), allowMissingColumns=True)
         .groupBy("chat_id", next_sending.cast("date").alias("send_date"))
         .agg(F.max(F.struct("update_id", "kind")).alias("latest"))
         .withColumn("is_in", (F.max("latest").over(timeline)["kind"] == "start").cast("int"))

@@ -40,7 +40,8 @@ def read_documents(state_files: DataFrame) -> DataFrame:
         .when(F.col("entries").isNull(), "malformed")
         .otherwise("ok")
     )
-    parsed = spread(state_files, "file_id").withColumn("document", json.parse_document("json_text"))
+    content = json.parse_document(state_files.sparkSession, F.col("json_text"))
+    parsed = spread(state_files, "file_id").withColumn("document", content)
     listed = with_computed_once(parsed, "entries", entries)
     return listed.withColumn("read_status", status).drop("document")
 

@@ -7,12 +7,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.sources.outputs import DailyTable, Table, output_folder
+from lotwise.operators.groups import last_per_key
+from lotwise.sources.outputs import DailyTable, MergedTable, Table, output_folder
 from lotwise.sources.schemas import DIGEST, SCHEMAS, ddl
 from lotwise.sources.tables import find_table, read_table
 
-DIGEST_HISTORY_SCHEMA = "link string, pos int, added boolean, sent_on date"
+DIGEST_HISTORY_SCHEMA = "link string, pos int, added boolean, sent_on date, last_sent_on date"
 ALERT_HISTORY_SCHEMA = "pos int, link string, appended boolean"
+DECISION_SCHEMA = "chat_id bigint, update_id bigint, first_name string, kind string"
+
+
+def as_decisions(subscribers: DataFrame) -> DataFrame:
+    """A list of chats as starts without an ``update_id``, which sort before every real command."""
+    return subscribers.select(
+        "chat_id",
+        F.lit(None).cast("bigint").alias("update_id"),
+        F.lit(None).cast("string").alias("first_name"),
+        F.lit("start").alias("kind"),
+    )
+
+
+def _latest_decisions(decisions: DataFrame) -> DataFrame:
+    return last_per_key(decisions, ["chat_id"], ["update_id"])
 
 
 class State:
@@ -27,16 +43,19 @@ class State:
         self.spark, self.data_dir, self.day = spark, data_dir, day
         self.out = output_folder(spark, out_dir)
         self.built_lots = DailyTable(spark, f"{self.out}/listings", "csv")
-        self.streamed_subscribers = Table(spark, f"{self.out}/subscriber_table")
-        self.merged_subscribers = Table(spark, f"{self.out}/subscriber_list")
+        self.subscriber_table = MergedTable(
+            spark, f"{self.out}/decisions", schema=DECISION_SCHEMA, merge=_latest_decisions
+        )
+        self.subscriber_list = Table(spark, f"{self.out}/subscriber_list")
         self.digest_history = Table(spark, f"{self.out}/digest_history")
         self.alert_history = Table(spark, f"{self.out}/alert_history")
         self.pending_alerts = DailyTable(spark, f"{self.out}/pending_alerts", "json")
         self.delivery_plan = DailyTable(spark, f"{self.out}/delivery_plan")
+        self.delivery_status = DailyTable(spark, f"{self.out}/delivery_status", "json")
         self.candidates = DailyTable(spark, f"{self.out}/candidates_json", "json")
 
     def read(self, table: str) -> DataFrame:
-        rows = read_table(self.spark, self.data_dir, table)
+        rows = read_table(self.spark, self.data_dir, table, self.day)
         if self.day and "run_date" in rows.columns:
             return rows.where(F.col("run_date") == self.day)
         return rows
@@ -49,11 +68,25 @@ class State:
         return self.built_lots.read(ddl(SCHEMAS["listings"]), days)
 
     def subscribers(self) -> DataFrame:
-        """The list that the bot's stream keeps, else the last merged one, else the input table."""
-        for kept in (self.streamed_subscribers, self.merged_subscribers):
-            if kept.versions():
-                return kept.read("chat_id bigint").withColumn("list_pos", F.col("chat_id"))
-        return self.read("subscribers")
+        """The chats whose latest decision is a start; before any is stored, the initial list."""
+        if self.subscriber_table.versions():
+            chats = self.subscriber_table.read().where(F.col("kind") == "start")
+        elif self.subscriber_list.versions():
+            chats = self.subscriber_list.read("chat_id bigint")
+        else:
+            return self.read("subscribers")
+        return chats.select(F.col("chat_id").alias("list_pos"), "chat_id")
+
+    def open_subscriber_table(self) -> MergedTable:
+        """Each chat's latest start or stop, for a job to update. It begins as the initial list.
+
+        All jobs share this one table and the greatest ``update_id`` wins in it, so the order in
+        which they run does not matter.
+        """
+        table = self.subscriber_table.held()
+        if not table.versions():
+            table.upsert(as_decisions(self.subscribers()))
+        return table
 
     def digest_sends(self, listings: DataFrame) -> DataFrame:
         """``sent_links``, with the links that runs on lots before these have committed here.

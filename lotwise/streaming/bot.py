@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.groups import last_per_key
 from lotwise.plans import bot
-from lotwise.runtime import together
-from lotwise.sources.outputs import Log, Table
+from lotwise.runtime import materialize, together
+from lotwise.sources.outputs import Log, MergedTable
 from lotwise.sources.state import State
 from lotwise.sources.tables import stream_table
 from lotwise.streaming.runner import for_each_batch
 
-SUBSCRIBER_SCHEMA = "chat_id bigint, update_id bigint, first_name string"
-DECISION_SCHEMA = f"{SUBSCRIBER_SCHEMA}, kind string"
-
 
 def bot_webhook_stream(
     spark: SparkSession,
@@ -23,48 +19,44 @@ def bot_webhook_stream(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run the bot over its updates: keep ``subscriber_table`` current and fill the ``outbox``.
+    """Run the bot over its updates: keep the subscriber table current and fill the ``outbox``.
 
-    ``decisions`` remembers each chat's latest start or stop, so that an older command arriving
-    late changes nothing. ``handled_updates`` keeps a repeated delivery from being answered twice,
-    and ``unusable_updates`` takes what cannot be read.
+    That table, ``decisions``, keeps each chat's latest start or stop, so that an older command
+    arriving late changes nothing. A batch writes only the chats that it has heard from.
+    ``handled_updates`` keeps a repeated delivery from being answered twice, and
+    ``unusable_updates`` takes what cannot be read.
     """
     state = State(spark, data_dir, out_dir)
-    subscribers, decisions = state.streamed_subscribers, Table(spark, f"{state.out}/decisions")
-    handled = Log(spark, f"{state.out}/handled_updates")
-    outbox = Log(spark, f"{state.out}/outbox")
-    quarantine = Log(spark, f"{state.out}/unusable_updates")
-    stored_list = bot.as_decisions(state.subscribers())
+    subscribers = state.open_subscriber_table()
+    handled = MergedTable(
+        spark, f"{state.out}/handled_updates", schema="update_id bigint", merge=_distinct
+    ).held()
+    outbox = Log(spark, f"{state.out}/outbox").held()
+    quarantine = Log(spark, f"{state.out}/unusable_updates").held()
 
     def unhandled(updates: DataFrame, batch: int) -> DataFrame:
         firsts = bot.first_deliveries(updates)
         if batch == 0:
             return firsts
-        # Update numbers rise with time, so this range skips nearly all files of the log.
+        # Update numbers rise with time, so this range skips nearly all files of the table.
         lowest, highest = updates.agg(F.min("update_id"), F.max("update_id")).first()
-        earlier = handled.read("update_id bigint", before=batch)
-        return firsts.join(
-            earlier.where(F.col("update_id").between(lowest, highest)), "update_id", "left_anti"
-        )
-
-    def decide(fresh: DataFrame, batch: int) -> None:
-        known = decisions.read(DECISION_SCHEMA, before=batch) if batch else stored_list
-        commands = fresh.where(bot.is_kind(*bot.DECISIONS)).select(known.columns)
-        latest = last_per_key(known.union(commands), ["chat_id"], ["update_id"])
-        started = decisions.replace(latest, batch).where(bot.is_kind("start"))
-        subscribers.replace(started.drop("kind"), batch)
+        earlier = handled.unmerged(before=batch).where(F.col("update_id").between(lowest, highest))
+        return firsts.join(earlier, "update_id", "left_anti")
 
     def handle(updates: DataFrame, batch: int) -> None:
-        fresh = handled.append(unhandled(updates, batch), batch)
+        fresh = materialize(unhandled(updates, batch))
         together(
             spark,
-            lambda: decide(fresh, batch),
+            lambda: subscribers.upsert(bot.decisions(fresh)),
+            lambda: handled.upsert(fresh.select("update_id"), batch),
             lambda: outbox.append(bot.replies(fresh), batch),
             lambda: quarantine.append(updates.where(bot.is_kind(*bot.UNUSABLE)), batch),
         )
 
     stream = stream_table(spark, data_dir, "bot_updates", files_per_batch, spread_by="receipt_id")
-    for_each_batch(bot.classify(stream), subscribers.path, handle)
-    if not subscribers.versions():
-        return stored_list.drop("kind").distinct()
-    return subscribers.read(SUBSCRIBER_SCHEMA)
+    for_each_batch(bot.classify(stream), f"{state.out}/subscriber_table", handle)
+    return subscribers.read().where(bot.is_kind("start")).drop("kind")
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

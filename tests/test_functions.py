@@ -151,15 +151,30 @@ def test_confidence_and_the_total_of_points(apply):
     assert sum(scoring.most_points().values()) == 100
 
 
-def test_only_one_complete_json_value_is_a_document(apply):
+def test_only_one_complete_json_value_is_a_document(spark, apply):
     # The broken documents are made up for this test.
     broken = ["", " ", "{", '{"a": 1} x', '{"a": 1}]', "1, 2", "1, 2]", "{'a': 1}", "[01]", None]
-    broken += ["[" * 5000, '"\\u12"', '"\n"', "\0"]
+    broken += ["[" * 5000, '"\\u12"', '"\n"', "\0", "[+INF]", "-INF", '["a", +Infinity]']
+    broken += ["0" + "9" * 50, f"{{{'9' * 50}: 1}}"]
     cases = {**dict.fromkeys(broken, False), ' {"a": [NaN]}\n': True, "null": True, "[]": True}
     cases |= dict.fromkeys(["1e999", "9" * 200, '"\\ud800"'], True)
-    assert apply(lambda x: json.parse_document(x).isNotNull(), cases) == cases
+    cases |= dict.fromkeys(['{"a": {"b": 1, "b": 2}}', '["\\"+INF"]', "[-Infinity]"], True)
+    assert apply(lambda x: json.parse_document(spark, x).isNotNull(), cases) == cases
 
 
-def test_json_integers_are_not_confused_with_look_alikes(apply):
+def test_json_integers_are_not_confused_with_look_alikes(spark, apply):
     cases = {"7": 7, "-7": -7, '"7"': None, "7.0": None, "7e0": None, "true": None, "[7]": None}
-    assert apply(lambda x: json.as_integer(json.parse_document(x)), cases) == cases
+    assert apply(lambda x: json.as_integer(json.parse_document(spark, x)), cases) == cases
+
+
+def test_json_integers_of_any_length_keep_their_text(spark, apply):
+    long = "1234567890" * 4
+    cases = {digits: digits for digits in (long[:38], long[:39], f"-{long}", long * 100)}
+    cases |= {f'"a\\"{long}"': f'a"{long}', f"{long}.5": None, f"0.{long}": None, f"{long}e1": None}
+
+    def last_item(x):
+        # Texts and numbers before it must not be taken for long integers, nor hide one.
+        listed = F.concat(F.lit(f'["{"x" * 100_000}", -1.5e3, {long}, '), x, F.lit("]"))
+        return json.as_identifier(json.as_list(json.parse_document(spark, listed))[3])
+
+    assert apply(last_item, cases) == cases

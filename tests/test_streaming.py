@@ -1,12 +1,15 @@
 """Each stream gives its batch result however its input is split, and after a stop mid-batch."""
 
+import json
 import os
 import random
 from datetime import datetime, timedelta
-from functools import partial
+from pathlib import Path
 
 import pytest
 
+from lotwise.jobs.ads import upsert_listing_master
+from lotwise.jobs.cleaning import clean_listings
 from lotwise.sources.outputs import Log
 from lotwise.statements import statement
 from lotwise.streaming import bot, listings, monitors
@@ -65,6 +68,7 @@ def run_in_parts(spark, tmp_path):
         (listings.clean_listings_stream, "raw_listings", None, "linkless_log"),
         (listings.opportunity_alerts_stream, "listings", "run_date", "alert_log"),
         (listings.price_cuts_stream, "listings", "run_date", "price_cuts"),
+        (listings.price_cuts_stream, "listings", None, "last_prices"),
         (listings.market_stats_stream, "listings", None, "market_figures"),
         (monitors.send_failures_stream, "send_log", None, "send_figures"),
     ],
@@ -85,7 +89,7 @@ def test_the_bot_answers_each_update_once(spark, sample, tmp_path, run_in_parts)
     redelivered = [row for row in parts[0] if kinds[row["receipt_id"]] == "start"]
     parts[-1] += [{**row, "receipt_id": row["receipt_id"] + 10**12} for row in redelivered]
 
-    result = run_in_parts(bot.bot_webhook_stream, "subscriber_table", bot_updates=parts)
+    result = run_in_parts(bot.bot_webhook_stream, "decisions", bot_updates=parts)
     assert_same_rows(result, query(statement("bot_webhook_stream")).fetchall())
     outbox = Log(spark, f"{tmp_path}/out/outbox").read(
         "update_id bigint, chat_id bigint, kind string, parse_mode string, reply_text string"
@@ -108,12 +112,74 @@ def test_each_new_listing_is_announced_once(sample, tmp_path, run_in_parts):
     assert all(row in rows[row[0]] for row in announced)
 
 
-def test_a_bounded_memory_announces_a_link_again_once_it_is_forgotten(run_in_parts):
-    arrivals = [[("a", 0), ("b", 20)], [("b", 21)], [("a", 21), ("b", 22)]]
-    parts = [[flat(link, run_date=day(n)) for link, n in part] for part in arrivals]
-    job = partial(listings.new_listings_stream, forget_after_days=7)
-    announced = run_in_parts(job, None, listings=parts).select("link", "run_date")
-    assert_same_rows(announced, [("a", day(0)), ("b", day(20)), ("a", day(21))])
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_a_lot_in_several_files_is_analysed_whole(spark, tmp_path, files_per_batch):
+    def land(number: int, rows: list[dict]) -> None:
+        path = tmp_path / "listings.parquet" / f"{number}.parquet"
+        write_rows(path, "listings", rows)
+        os.utime(path, (1e9 + number, 1e9 + number))
+
+    def lot(on: int, *bargains: str) -> list[dict]:
+        values = dict.fromkeys(bargains, 3e6) | dict.fromkeys("vwxyz", 6e6)
+        return [flat(link, value, run_date=day(on)) for link, value in values.items()]
+
+    def alerts() -> list[tuple]:
+        job = listings.opportunity_alerts_stream
+        return sorted(rows_of(job(spark, str(tmp_path), f"{tmp_path}/out", files_per_batch)))
+
+    first, second = lot(0, "a"), lot(1, "a", "b")
+    for number, rows in enumerate([first[:3], first[3:], second[:3]]):
+        land(number, rows)
+    with stop_before_commit("alert_log"):
+        alerts()
+    assert alerts() == [("a", day(0), 1, 78, 0.5)]
+    land(3, second[3:])
+    assert alerts() == [("a", day(0), 1, 78, 0.5), ("b", day(1), 1, 78, 0.5)]
+
+
+@pytest.mark.parametrize("build", [clean_listings, listings.clean_listings_stream])
+def test_a_stream_gets_each_lot_that_an_earlier_job_built_once(spark, tmp_path, build):
+    out = f"{tmp_path}/out"
+    for number in range(2):
+        row = dict(row_id=number, run_date=day(7 * number), portal=1, link="a", ubicacion="Suba")
+        row.update(precio="350000000", area="70 m2")
+        write_rows(tmp_path / "raw_listings.parquet" / f"{number}.parquet", "raw_listings", [row])
+        build(spark, str(tmp_path), out)
+        figures = listings.market_stats_stream(spark, out, out)
+        counts = [(day(start), 1) for start in range(-6, 7 * number + 1)]
+        assert_same_rows(figures.select("window_start", "n_listings"), counts)
+
+
+def start(number: int) -> dict:
+    """An update that is made up for these tests."""
+    update = {"update_id": number, "message": {"chat": {"id": number}, "text": "/start"}}
+    return dict(receipt_id=number, payload=json.dumps(update))
+
+
+def offer(number: int) -> dict:
+    return flat(str(number % 1000), run_date=day(number // 1000), precio=9000 - number)
+
+
+@pytest.mark.parametrize(
+    "job, table, row, state",
+    [
+        (bot.bot_webhook_stream, "bot_updates", start, "decisions"),
+        (listings.price_cuts_stream, "listings", offer, "last_prices"),
+        (upsert_listing_master, "listings", offer, "listing_master"),
+    ],
+)
+def test_one_arriving_row_writes_one_row_of_state_and_leaves_no_scratch(
+    spark, tmp_path, job, table, row, state
+):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("stage-*"))
+    for number, rows in enumerate([range(1000), [1000]]):
+        folder = tmp_path / str(number if job is upsert_listing_master else "in")
+        write_rows(folder / f"{table}.parquet" / f"{number}.parquet", table, map(row, rows))
+        job(spark, str(folder), f"{tmp_path}/out")
+    *_, latest = Log(spark, f"{tmp_path}/out/{state}").versions().values()
+    assert spark.read.parquet(latest).count() == 1
+    assert set(shared.glob("stage-*")) == scratch
 
 
 def test_links_meet_their_pages_whichever_comes_first(sample, run_in_parts):

@@ -7,10 +7,14 @@ import itertools
 import json
 from datetime import datetime
 
+import pytest
+
 from lotwise.jobs import subscribers
+from lotwise.jobs.alerts import mark_alerts_sent
 from lotwise.jobs.digest import broadcast_digest
 from lotwise.sources.outputs import DailyTable, Table
 from lotwise.statements import statement
+from lotwise.streaming.bot import bot_webhook_stream
 from tests.brute_force import grouped
 from tests.support import (
     assert_same_rows,
@@ -82,6 +86,41 @@ def test_polling_resumes_in_the_middle_of_a_day_and_after_a_stop(spark, sample,
     command_log = DailyTable(spark, f"{out}/command_log", "json", "poll_date")
     logged = rows_of(command_log.read("update_id bigint"))
     assert len(logged) == len(set(logged)) == sum(row[6] for row in expected)
+    kinds = {row[0]: row[4] for row in duck(sample).sql(statement("classify_updates")).fetchall()}
+    unusable = [row for row in updates if kinds[row["receipt_id"]] in ("unreadable", "failed")]
+    failing = DailyTable(spark, f"{out}/failing_updates", "json", "poll_date")
+    assert_same_rows(
+        failing.read("receipt_id bigint, payload string"),
+        [(row["receipt_id"], row["payload"]) for row in unusable],
+    )
+
+
+def test_a_repeated_key_does_not_hide_a_stop_on_a_session_without_tuning(spark, tmp_path):
+    stops = [
+        '{"update_id":1,"message":{"chat":{"id":5},"text":"/stop"},"x":{"a":1,"a":2}}',
+        '{"update_id":2,"message":{"chat":{"id":6},"text":"/start","text":"/stop"}}',
+    ]
+    stored = [dict(list_pos=chat, chat_id=chat) for chat in (5, 6, 7)]
+    folder = write_tables(tmp_path, bot_updates=received(stops), subscribers=stored)
+    merged = subscribers.merge_subscribers(spark.newSession(), folder).select("chat_id", "outcome")
+    assert_same_rows(merged, [(5, "removed"), (6, "removed"), (7, "kept")])
+    assert_same_rows(bot_webhook_stream(spark.newSession(), folder), [(7, None, None)])
+
+
+@pytest.mark.parametrize(
+    "jobs", list(itertools.permutations([bot_webhook_stream, subscribers.merge_subscribers]))
+)
+def test_the_stream_and_the_merge_keep_one_list_in_either_order(spark, tmp_path, jobs):
+    logs = [
+        [command(1, 1, "/start"), command(9, 2, "/stop"), command(2, 3, "/start")],
+        [command(5, 1, "/stop"), command(6, 2, "/start"), command(7, 4, "/stop")],
+    ]
+    stored, out = [dict(list_pos=chat, chat_id=chat) for chat in (2, 4, 5)], f"{tmp_path}/out"
+    for job, log in zip(jobs, logs):
+        tables = dict(bot_updates=received(log), subscribers=stored, listings=[flat("a")])
+        job(spark, folder := write_tables(tmp_path / job.__name__, **tables), out)
+    plan = broadcast_digest(spark, folder, out, fixed_chat=None)
+    assert_same_rows(plan.select("chat_id"), [(3,), (5,)])
 
 
 def entries_of(file: dict) -> list[str] | None:
@@ -115,6 +154,10 @@ def test_state_documents(spark, sample, tmp_path):
         ("subscribers", '{"chat_ids": null}'),
         ("subscribers", '{"chat_ids": "[1]"}'),
         ("bookmarks", "[]"),
+        ("subscribers", '{"chat_ids": [2], "v": 1, "v": 2, "chat_ids": [3]}'),
+        ("subscribers", '{"chat_ids": [3, +INF]}'),
+        ("subscribers", f'{{"chat_ids": [{10**38}, {-(10**60)}]}}'),
+        ("alert_pending", f'[{{"link": {10**38}}}]'),
     ]
     files = load(sample, "state_files") + [
         dict(file_id=n, store_id=0, file_kind=kind, saved_at=NOON, json_text=text)
@@ -178,3 +221,15 @@ def test_an_adopted_installation_goes_on_where_its_latest_readable_documents_end
     subscribers.adopt_state(spark, folder, out, store_id=1)
     plan = broadcast_digest(spark, folder, out, fixed_chat=None)
     assert_same_rows(plan.select("send_no", "chat_id", "n_listings"), [(1, -2, 1), (2, 7, 1)])
+
+
+def test_the_pending_alerts_of_an_adopted_installation_can_be_confirmed(spark, tmp_path):
+    documents = {"alert_history": '["a"]', "alert_pending": '[{"link": "c"}, {"link": "b"}]'}
+    files = [
+        dict(file_id=n, store_id=1, file_kind=kind, saved_at=NOON, json_text=text)
+        for n, (kind, text) in enumerate(documents.items())
+    ]
+    folder, out = write_tables(tmp_path, state_files=files), f"{tmp_path}/out"
+    subscribers.adopt_state(spark, folder, out, store_id=1)
+    expected = [(1, "a", False), (2, "c", True), (3, "b", True)]
+    assert_same_rows(mark_alerts_sent(spark, folder, out), expected)
