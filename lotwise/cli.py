@@ -8,28 +8,37 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import jobs, models, streaming
+from lotwise.jobs.digest import broadcast_digest
 from lotwise.runtime import build_session
 from lotwise.sources.files import FORMAT_OPTIONS
+from lotwise.sources.state import State
 
 _CONVERTERS = {"int": int, "float": float, "date": date.fromisoformat, "str": str}
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that start with ``(spark, data_dir)``."""
-    modules = (
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs of the job packages."""
+    return jobs_in(
         import_module(module.name)
         for package in (jobs, streaming, models)
         for module in iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The public functions of the modules that start with ``(spark, data_dir)``."""
     return {
         name: function
         for module in modules
@@ -40,7 +49,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def jobs_with_defaults() -> dict[str, Callable[..., DataFrame]]:
+def jobs_with_defaults() -> dict[str, Job]:
     """The jobs that need nothing but a session and a data folder."""
     return {
         name: job
@@ -70,14 +79,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="lotwise",
         description="Run a job on a folder of tables. @FILE reads arguments from a file.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(offered.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -89,20 +98,30 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a job and show or save its result.
+def _run(job: Job, spark: SparkSession, options: dict) -> tuple[DataFrame, DataFrame | None]:
+    """A job's result, and the ``exit_code`` of each day if the job judges broadcasts."""
+    if job is not broadcast_digest:
+        result = job(spark, **options)
+        return result, result if "exit_code" in result.columns else None
+    state = State(spark, options["data_dir"], options.get("out_dir"))
+    result, status = job(spark, **{**options, "out_dir": state.out}), state.delivery_status
+    return result, status.read("run_date date, exit_code int", status.latest_days())
+
+
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
+    """Run one of the offered jobs, by default of all, and show or save its result.
 
-    A result that judges daily broadcasts sets the exit status to that of its latest day.
+    A job that runs or judges daily broadcasts sets the exit status to that of its latest day.
     """
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or all_jobs()).parse_args(arguments))
     job, path, form = (options.pop(name) for name in ("job", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lotwise").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result, statuses = _run(job, build_session(), options)
     if path:
         result.write.format(form).options(**FORMAT_OPTIONS[form]).save(path)
     else:
         result.show(truncate=60)
-    if "exit_code" in result.columns:
-        return result.agg(F.max_by("exit_code", "run_date")).first()[0] or 0
-    return 0
+    if statuses is None:
+        return 0
+    return statuses.agg(F.max_by("exit_code", "run_date")).first()[0] or 0

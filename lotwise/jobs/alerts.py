@@ -69,10 +69,11 @@ def mark_alerts_sent(
 ) -> DataFrame:
     """Confirm the pending alerts, and return the ``alert_history`` that now ends with them.
 
-    If no alerts were ever prepared in ``out_dir``, that is done first.
+    An absent pending list counts as empty. Without an ``out_dir`` there is no earlier run to
+    confirm, so the alerts are first prepared in a new folder.
     """
     state = State(spark, data_dir, out_dir)
-    if not state.pending_alerts.versions():
+    if not out_dir:
         prepare_alerts(spark, data_dir, state.out)
     return _confirm_pending(state, history_size)
 

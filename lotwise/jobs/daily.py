@@ -38,24 +38,25 @@ def daily_run(
     to = delivery.recipients(state.subscribers(), fixed_chat)
     built = conform(build_listings(spark, data_dir, state.out, day), "listings")
     lots = Lots(materialize(built), state.built_lots.latest_days())
-    days, sent_links = lots.days, state.digest_sends(lots.rows)
 
-    def alert() -> tuple[DataFrame, DataFrame]:
-        ranked = materialize(market.ranked_candidates(lots))
+    def alert() -> tuple[DataFrame, DataFrame, DataFrame]:
+        on_market = materialize(market.market_rows(lots.rows))
+        ranked = materialize(market.ranked_candidates(lots.subset(on_market)))
         _, pending = together(
             spark,
-            lambda: publish_candidates(ranked, days, state),
+            lambda: publish_candidates(ranked, lots.days, state),
             lambda: write_pending(lots.subset(ranked), state),
         )
-        return ranked, pending
+        return on_market, ranked, pending
 
-    (ranked, pending), planned = together(
-        spark, alert, lambda: write_delivery_plan(lots, sent_links, to, state)
-    )
-    new = digest.new_listings(lots.rows, sent_links)
+    def plan_digest() -> tuple[DataFrame, DataFrame]:
+        flagged = digest.flag_sent_once(lots, state.digest_sends(lots.rows))
+        return digest.unsent(flagged), write_delivery_plan(flagged, to, state)
+
+    (on_market, ranked, pending), (new, planned) = together(spark, alert, plan_digest)
     stages = {
         "n_listings": lots.rows.select("run_date"),
-        "n_market": market.market_rows(lots.rows).select("run_date"),
+        "n_market": on_market.select("run_date"),
         "n_candidates": ranked.select("run_date", "link", "rank_no"),
         "n_pending": pending.select("run_date"),
         "n_new": new.select("run_date", "link", "valor_m2"),

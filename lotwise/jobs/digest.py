@@ -30,25 +30,25 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[Lots, DataFrame]:
 
 def unsent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's listings that the digest has not sent before, cheapest per square metre first."""
-    ranked = digest.ranked_listings(*_inputs(spark, data_dir))
+    ranked = digest.ranked_listings(digest.flag_sent(*_inputs(spark, data_dir)))
     return ranked.select("run_date", "link", "rank_no", "valor_m2")
 
 
 def digest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's listings are new or skipped, and the price level of the new."""
-    return digest.statistics(*_inputs(spark, data_dir))
+    return digest.statistics(digest.flag_sent(*_inputs(spark, data_dir)))
 
 
 def digest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new listing as the four lines that stand for it in the digest."""
-    return digest.blocks(*_inputs(spark, data_dir))
+    return digest.blocks(digest.flag_sent(*_inputs(spark, data_dir)))
 
 
 def digest_messages(
     spark: SparkSession, data_dir: str, limit: int = digest.MESSAGE_LIMIT, sender: str = SENDER
 ) -> DataFrame:
     """Each day's whole digest, in order, as messages that a chat service accepts."""
-    return digest.messages(*_inputs(spark, data_dir), limit, sender)
+    return digest.messages(digest.flag_sent_once(*_inputs(spark, data_dir)), limit, sender)
 
 
 def broadcast_digest(
@@ -67,26 +67,26 @@ def broadcast_digest(
     """
     state = State(spark, data_dir, out_dir, day)
     lots = Lots(state.listings())
-    to = delivery.recipients(state.subscribers(), fixed_chat)
-    sent_links, send_log = state.digest_sends(lots.rows), state.read("send_log")
-    new = digest.new_listings(lots.rows, sent_links)
-    status = DailyTable(spark, f"{state.out}/delivery_status", "json")
+    to, flagged = together(
+        spark,
+        lambda: delivery.recipients(state.subscribers(), fixed_chat),
+        lambda: digest.flag_sent_once(lots, state.digest_sends(lots.rows)),
+    )
+    new, send_log = digest.unsent(flagged), state.read("send_log")
     planned, _, _ = together(
         spark,
-        lambda: write_delivery_plan(lots, sent_links, to, state),
-        lambda: status.write(delivery.outcomes(send_log, new)),
+        lambda: write_delivery_plan(flagged, to, state),
+        lambda: state.delivery_status.write(delivery.outcomes(send_log, new)),
         lambda: _commit_links(new, state, history_size, keep),
     )
     return delivery.with_delivered(planned, send_log)
 
 
-def write_delivery_plan(
-    lots: Lots, sent_links: DataFrame, to: delivery.Recipients, state: State
-) -> DataFrame:
+def write_delivery_plan(flagged: Lots, to: delivery.Recipients, state: State) -> DataFrame:
     """Write each text once to ``digest_messages``, and who gets which to ``delivery_plan``."""
-    texts = DailyTable(lots.spark, f"{state.out}/digest_messages")
-    messages = texts.replace(digest.messages(lots, sent_links), lots.days, ["message_no"])
-    return state.delivery_plan.replace(delivery.plan(messages, to), lots.days, ["send_no"])
+    texts = DailyTable(state.spark, f"{state.out}/digest_messages")
+    messages = texts.replace(digest.messages(flagged), flagged.days, ["message_no"])
+    return state.delivery_plan.replace(delivery.plan(messages, to), flagged.days, ["send_no"])
 
 
 def resume_delivery(
@@ -128,9 +128,10 @@ def _plan_in_force(lots: Lots, state: State, fixed_chat: int | None) -> DataFram
     stored_days = state.delivery_plan.folders().keys()
     if stored_days and stored_days >= set(lots.days):
         return state.delivery_plan.read(delivery.PLAN_SCHEMA, lots.days)
+    flagged = digest.flag_sent_once(lots, state.digest_sends(lots.rows))
     messages, to = together(
         state.spark,
-        lambda: materialize(digest.messages(lots, state.digest_sends(lots.rows))),
+        lambda: materialize(digest.messages(flagged)),
         lambda: delivery.recipients(state.subscribers(), fixed_chat),
     )
     return delivery.plan(messages, to)
@@ -158,7 +159,8 @@ def merge_digest_history(
     existing installations do, or the 'latest' sent, which resends fewer listings.
     """
     state = State(spark, data_dir, out_dir, day)
-    return _commit_links(_new_listings(state), state, history_size, keep).drop("sent_on")
+    kept = _commit_links(_new_listings(state), state, history_size, keep)
+    return kept.select("link", "pos", "added")
 
 
 def _new_listings(state: State) -> DataFrame:

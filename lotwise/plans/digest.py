@@ -12,6 +12,7 @@ from lotwise.operators.packing import pack_blocks
 from lotwise.operators.quantiles import Quantile, median, summarize
 from lotwise.plans.history import not_sent_before, with_already_sent
 from lotwise.plans.lots import Lots
+from lotwise.runtime import materialize
 from lotwise.sources.schemas import DIGEST
 
 # Chat services take 4096 characters in a message; this leaves a margin.
@@ -24,29 +25,44 @@ def new_listings(listings: DataFrame, sent_links: DataFrame) -> DataFrame:
     return not_sent_before(listings.where(is_finite("valor_m2")), sent_links, DIGEST)
 
 
-def ranked_listings(lots: Lots, sent_links: DataFrame) -> DataFrame:
+def flag_sent(lots: Lots, sent_links: DataFrame) -> Lots:
+    """What the digest shows of each listing, and whether it was ``already_sent`` before its day."""
+    shown = lots.rows.select("run_date", *BLOCK_INPUTS)
+    return lots.subset(with_already_sent(shown, sent_links, DIGEST))
+
+
+def flag_sent_once(lots: Lots, sent_links: DataFrame) -> Lots:
+    """:func:`flag_sent` as a stored table, for jobs that would otherwise repeat its large join."""
+    return lots.subset(materialize(flag_sent(lots, sent_links).rows))
+
+
+def unsent(flagged: Lots) -> DataFrame:
+    """The :func:`new_listings` of flagged lots."""
+    return flagged.rows.where(is_finite("valor_m2") & ~F.col("already_sent"))
+
+
+def ranked_listings(flagged: Lots) -> DataFrame:
     """Each day's new listings with their ``rank_no`` in the digest."""
-    new = new_listings(lots.rows.select("run_date", *BLOCK_INPUTS), sent_links)
-    return number_rows(*lots.by_day().settle(new), ["valor_m2", "link"], "rank_no")
+    return number_rows(*flagged.by_day().settle(unsent(flagged)), ["valor_m2", "link"], "rank_no")
 
 
-def blocks(lots: Lots, sent_links: DataFrame) -> DataFrame:
+def blocks(flagged: Lots) -> DataFrame:
     """The ``block_text`` of each new listing."""
-    ranked = ranked_listings(lots, sent_links)
+    ranked = ranked_listings(flagged)
     return ranked.select("run_date", "link", "rank_no", digest_block().alias("block_text"))
 
 
-def statistics(lots: Lots, sent_links: DataFrame) -> DataFrame:
+def statistics(flagged: Lots) -> DataFrame:
     """Each day's counts of new, skipped and unpriced listings, and two quantiles of the new."""
     priced, sent = is_finite("valor_m2").eqNullSafe(True), F.col("already_sent")
-    rows = with_already_sent(lots.rows, sent_links, DIGEST).select(
+    rows = flagged.rows.select(
         "run_date",
         F.when(priced & ~sent, F.col("valor_m2")).alias("new_m2"),
         (priced & sent).alias("skipped"),
         (~priced).alias("unpriced"),
     )
     return summarize(
-        *lots.by_day().settle(rows),
+        *flagged.by_day().settle(rows),
         n_new=F.count("new_m2"),
         n_skipped=F.count_if("skipped"),
         n_unpriced=F.count_if("unpriced"),
@@ -55,14 +71,12 @@ def statistics(lots: Lots, sent_links: DataFrame) -> DataFrame:
     )
 
 
-def messages(
-    lots: Lots, sent_links: DataFrame, limit: int = MESSAGE_LIMIT, sender: str = SENDER
-) -> DataFrame:
+def messages(flagged: Lots, limit: int = MESSAGE_LIMIT, sender: str = SENDER) -> DataFrame:
     """Each day's whole digest as numbered messages. The opening is packed as block 0."""
-    openings = statistics(lots, sent_links).select(
+    openings = statistics(flagged).select(
         "run_date", F.lit(0).alias("position"), digest_opening(sender).alias("block_text")
     )
-    listed = blocks(lots, sent_links).select("run_date", "rank_no", "block_text")
-    packed = pack_blocks(*lots.by_day().settle(openings.union(listed)), limit, BLOCK_SEPARATOR)
+    listed = blocks(flagged).select("run_date", "rank_no", "block_text")
+    packed = pack_blocks(*flagged.by_day().settle(openings.union(listed)), limit, BLOCK_SEPARATOR)
     n_listings = F.col("n_blocks") - (F.col("message_no") == 1).cast("int")
     return packed.select("run_date", "message_no", n_listings.alias("n_listings"), "message_text")

@@ -12,7 +12,7 @@ from lotwise.plans.cleaning import has_link
 
 HISTORY_SIZE = 2000
 # Which links a full digest history keeps: the last ones in this order.
-RETENTION = {"greatest": ("link",), "latest": ("sent_on", "link")}
+RETENTION = {"greatest": ("link",), "latest": ("last_sent_on", "link")}
 
 
 def sent_on_channel(sent_links: DataFrame, channel: str) -> DataFrame:
@@ -51,14 +51,24 @@ def _last_entries(entries: DataFrame, order: Sequence[str], size: int) -> DataFr
 
 
 def merge_digest_links(stored: DataFrame, committed: DataFrame, size: int, keep: str) -> DataFrame:
-    """The digest history after the links of some days' listings are committed to it."""
+    """The digest history after the links of some days' listings are committed to it.
+
+    ``sent_on`` is a link's first send, which tells whether it went out before some day, and
+    ``last_sent_on`` its latest, which tells how recent it is.
+    """
     if keep not in RETENTION:
         raise ValueError(f"A history keeps the {' or the '.join(RETENTION)} links, not {keep!r}")
-    sends = stored.select("link", F.lit(False).alias("added"), "sent_on").union(
-        committed.select("link", F.lit(True), "run_date")
+    sends = stored.withColumn("added", F.lit(False)).unionByName(
+        committed.select("link", F.lit(True).alias("added"), F.col("run_date").alias("sent_on")),
+        allowMissingColumns=True,
+    )
+    links = sends.groupBy("link").agg(
+        F.min("added").alias("added"),
+        F.min("sent_on").alias("sent_on"),
+        F.max(F.greatest("sent_on", "last_sent_on")).alias("last_sent_on"),
     )
-    links = sends.groupBy("link").agg(*(F.min(name).alias(name) for name in ("added", "sent_on")))
-    return _last_entries(links, RETENTION[keep], size).select("link", "pos", "added", "sent_on")
+    kept = _last_entries(links, RETENTION[keep], size)
+    return kept.select("link", "pos", "added", "sent_on", "last_sent_on")
 
 
 def append_alert_links(stored: DataFrame, pending: DataFrame, size: int) -> DataFrame:

@@ -63,6 +63,12 @@ def test_alert_steps_treat_absent_inputs_as_empty(spark, tmp_path):
         deliver_alerts(spark, str(tmp_path), f"{tmp_path}/out", "send")
 
 
+def test_alerts_that_were_never_prepared_are_not_confirmed(spark, tmp_path):
+    listings = [flat("bargain", 3e6), *(flat(f"peer-{n}", 6e6) for n in range(9))]
+    folder = write_tables(tmp_path, listings=listings)
+    assert rows_of(mark_alerts_sent(spark, folder, f"{tmp_path}/out")) == []
+
+
 def test_a_first_broadcast_writes_texts_plan_status_and_history(spark, tmp_path):
     attempt = dict(run_date=DAY, message_no=1, attempted_at=datetime(2026, 3, 2, 14))
     folder = write_tables(
@@ -120,6 +126,15 @@ def test_what_a_full_digest_history_keeps(spark, tmp_path, keep, kept):
     assert_same_rows(history.select("pos", "link"), enumerate(kept, 1))
 
 
+def test_the_latest_links_are_those_sent_last_not_first(spark, tmp_path):
+    sends = [dict(channel="digest", link=link, sent_on=day(n)) for n, link in enumerate("abca", -4)]
+    folder = write_tables(tmp_path, listings=[], sent_links=sends)
+    history = merge_digest_history(spark, folder, folder, history_size=2, keep="latest")
+    assert_same_rows(history.select("pos", "link"), [(1, "c"), (2, "a")])
+    first_sends = Table(spark, f"{folder}/digest_history").read("link string, sent_on date")
+    assert_same_rows(first_sends, [("c", day(-2)), ("a", day(-4))])
+
+
 def test_a_broadcast_without_recipients_fails_before_writing(spark, tmp_path):
     folder = write_tables(tmp_path, listings=[flat("a")])
     with pytest.raises(ValueError, match="nobody"):

@@ -9,9 +9,11 @@ import pytest
 
 from lotwise.cli import main
 from lotwise.jobs.cleaning import clean_listings, merge_portal_exports
+from lotwise.jobs.opportunities import find_opportunities
 from lotwise.jobs.valuation import market_listings
-from lotwise.runtime import materialize, shared_folder, small_frame, spread
-from lotwise.sources.outputs import DailyTable, Log, Table
+from lotwise.runtime import materialize, materialize_phase, shared_folder, small_frame, spread
+from lotwise.sources.files import Location
+from lotwise.sources.outputs import DailyTable, Log, MergedTable, Table
 from lotwise.sources.schemas import RAW_FIELDS
 from lotwise.sources.tables import read_table
 from tests.support import (
@@ -48,6 +50,25 @@ def test_a_numbered_batch_is_appended_only_once(spark, tmp_path):
     assert sorted(rows_of(log.read("id bigint"))) == [(0,), (1,)]
 
 
+def test_a_merged_table_compacts_its_small_parts_and_leaves_the_large_one(spark, tmp_path):
+    def opened() -> MergedTable:
+        return MergedTable(
+            spark,
+            str(tmp_path),
+            schema="id bigint, n int",
+            merge=lambda rows: rows.groupBy("id").max("n").toDF("id", "n"),
+        )
+
+    table = opened().held()
+    table.upsert(spark.range(50_000).selectExpr("id", "0 AS n"), 0)
+    for number in [*range(1, 12), 11]:
+        table.upsert(small_frame(spark, [(number % 3, number)], "id bigint, n int"), number)
+    assert sorted(rows_of(opened().read().where("id < 4"))) == [(0, 9), (1, 10), (2, 11), (3, 0)]
+    assert opened().unmerged(before=3).count() == 50_002
+    assert opened().superseded() == [table.versions()[number] for number in range(1, 8)]
+    assert spark.read.parquet(table.versions()[8]).count() == 3
+
+
 @pytest.mark.parametrize("form", ["parquet", "csv", "json"])
 def test_a_run_replaces_only_its_own_days(spark, tmp_path, form):
     table = DailyTable(spark, f"{tmp_path}/daily", form)
@@ -96,6 +117,14 @@ def test_a_bare_raw_csv_is_cleaned_in_file_order_and_feeds_the_analysis(spark, t
     assert rows_of(market) == [("a", "suba", 35e7, 70, 5e6)]
 
 
+def test_an_export_without_dates_is_the_lot_of_the_given_day(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    rows = (f"{n},Usaquén,{70 * value},70,{value}\n" for n, value in enumerate([3e6] + [6e6] * 5))
+    path.write_text("link,title,precio,area_m2,valor_m2\n" + "".join(rows), encoding="utf-8")
+    found = find_opportunities(spark, str(path), day=DAY)
+    assert rows_of(found.select("run_date", "link")) == [(DAY, "0")]
+
+
 def test_absent_state_is_empty_but_absent_lots_and_broken_state_fail(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "sent_links").count() == 0
     with pytest.raises(FileNotFoundError, match="listings"):
@@ -111,6 +140,20 @@ def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_phase_removes_the_tables_it_made_and_nothing_else(spark, tmp_path):
+    before, files = materialize(spark.range(3)), []
+
+    def phase():
+        inner = materialize(before.where("id > 0"))
+        files.extend(inner.inputFiles())
+        return inner
+
+    assert materialize_phase(phase).count() == 2 and before.count() == 3
+    assert files and not any(Location(spark, file).exists() for file in files)
+    Location(spark, str(tmp_path)).release()
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("row_groups", [1, 8])
 def test_a_file_is_spread_over_the_cores_only_if_its_row_groups_are_too_few(
     spark, tmp_path, row_groups
@@ -132,7 +175,7 @@ def test_the_command_line_passes_options_and_reports_a_failed_broadcast(spark, t
     attempt = dict(attempt_id=1, run_date=DAY, chat_id=1, message_no=1, http_status=None)
     crawl = dict(crawl_id=1, run_date=DAY, start_url="https://x.example/a//?b=1?c/")
     folder = write_tables(tmp_path, listings=[flat("a")], send_log=[attempt], crawls=[crawl])
-    assert main(["delivery_outcomes", folder]) == 2
+    assert main(["delivery_outcomes", folder]) == main(["broadcast_digest", folder]) == 2
     assert main(["page_urls", folder, "--max-pages", "1", "--save", f"{folder}/urls"]) == 0
     [row] = records_of(spark.read.parquet(f"{folder}/urls"))
     assert row["url"] == "https://x.example/a/pagina1?b=1?c/"
