@@ -61,6 +61,11 @@ def running_min(frame: DataFrame, by: Groups, order: Order, value: str, name: st
     return _running(frame, by, order, value, name, F.min, F.least)
 
 
+def running_max(frame: DataFrame, by: Groups, order: Order, value: str, name: str) -> DataFrame:
+    """The greatest non-null value over each row and those before it in its group."""
+    return _running(frame, by, order, value, name, F.max, F.greatest)
+
+
 def with_previous(frame: DataFrame, by: Groups, order: Order, *columns: str) -> DataFrame:
     """Add ``previous_<column>`` from the row before in the same group; null on its first row."""
     if by.fit_one_task:

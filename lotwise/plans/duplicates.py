@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import is_finite
 from lotwise.operators.components import connected_components
 from lotwise.operators.groups import Groups, last_per_key, look_up
-from lotwise.operators.ordering import running_min, with_previous
+from lotwise.operators.ordering import running_max, running_min, with_previous
 from lotwise.plans.market import neighbourhood
 from lotwise.runtime import materialize
 
@@ -177,7 +177,7 @@ def clusters(listings: DataFrame) -> DataFrame:
 
 
 def relistings(listings: DataFrame) -> DataFrame:
-    """The ads that appeared after the previous ad of the same flat had ended."""
+    """The ads that appeared after all earlier ads of their flat had ended, with the last to end."""
     lives = listings.groupBy("link").agg(
         F.min("run_date").alias("first_seen"),
         F.max("run_date").alias("last_seen"),
@@ -186,14 +186,18 @@ def relistings(listings: DataFrame) -> DataFrame:
     )
     shared = clusters(listings).where(F.col("n_links") > 1).select("link", "flat_link")
     ads = materialize(shared.join(lives, "link"))
-    by_flat = Groups.measure(ads, "flat_link")
-    paired = with_previous(ads, by_flat, ["first_seen", "link"], "link", "last_seen", "precio")
-    return paired.where(F.col("previous_last_seen") < F.col("first_seen")).select(
-        "link",
-        "flat_link",
-        "first_seen",
-        "first_precio",
-        "previous_link",
-        "previous_last_seen",
-        "previous_precio",
+    by_flat, order = Groups.measure(ads, "flat_link"), ["first_seen", "link"]
+    ends = ads.withColumn("end", F.struct("last_seen", *order, "precio"))
+    ends = running_max(ends, by_flat, order, "end", "last_end")
+    previous = F.col("previous_last_end")
+    return (
+        with_previous(ends, by_flat, order, "last_end")
+        .where(previous["last_seen"] < F.col("first_seen"))
+        .select(
+            "link",
+            "flat_link",
+            "first_seen",
+            "first_precio",
+            *(previous[name].alias(f"previous_{name}") for name in ("link", "last_seen", "precio")),
+        )
     )

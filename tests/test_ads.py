@@ -96,3 +96,12 @@ def test_a_flat_with_several_ads_is_one_opportunity(spark, tmp_path):
     found = distinct_opportunities(spark, write_tables(tmp_path, listings=listings))
     expected = [(1, "1-00001", "1-00000", 2), (2, "other", "other", 1)]
     assert_same_rows(found.select("rank_no", "link", "flat_link", "n_ads"), expected)
+
+
+def test_a_flat_that_stayed_on_offer_under_another_link_is_not_relisted(spark, tmp_path):
+    ads = twins(1, [(70.0, 300_000_000)] * 4)
+    spans = [(0, 10), (1, 2), (5, 6), (11, 12)]
+    listings = [{**ad, "run_date": day(n)} for ad, span in zip(ads, spans) for n in span]
+    relisted = relisted_flats(spark, write_tables(tmp_path, listings=listings))
+    found = relisted.select("link", "previous_link", "previous_last_seen")
+    assert_same_rows(found, [("1-00003", "1-00000", day(10))])
