@@ -105,7 +105,7 @@ class Page:
                 found = [
                     element
                     for element in found
-                    if classes[-1] in element.markup
+                    if (classes[-1] in element.markup or "&" in element.markup)
                     and set(element.attribute("class").split()).issuperset(classes)
                 ]
         return found

@@ -43,8 +43,7 @@ def detail_label_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_amenity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ad page mentions a lift, a street-facing flat or a panoramic view."""
-    read = pages.read_ad_pages(read_table(spark, data_dir, "detail_pages"))
-    return read.select("fetch_id", *pages.AMENITIES)
+    return pages.amenity_flags(read_table(spark, data_dir, "detail_pages"))
 
 
 def parse_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:

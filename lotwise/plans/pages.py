@@ -216,16 +216,27 @@ def read_ad_pages(detail_pages: DataFrame) -> DataFrame:
         F.filter("rows", lambda row: row["value"] != ""),
         lambda row: row.withField("label", F.lower(strip(row["label"]))),
     )
-    mentions = {flag: contains_any(F.col("text"), words) for flag, (_, words) in AMENITIES.items()}
     return (
         spread(detail_pages.where(was_fetched()), "fetch_id")
         .withColumn("page", from_html("html", schema, _ad_elements))
         .select("fetch_id", "crawl_id", "url", "page.*")
         .withColumns({"rows": rows, "text": F.lower("text")})
-        .withColumns(mentions)
+        .withColumns(_mentions())
     )
 
 
+def amenity_flags(detail_pages: DataFrame) -> DataFrame:
+    """Just the amenity flags of :func:`read_ad_pages`, for which no element has to be selected."""
+    text = from_html("html", "string", lambda page: page.text(glue=" "))
+    fetched = spread(detail_pages.where(was_fetched()), "fetch_id")
+    lowered = fetched.select("fetch_id", F.lower(text).alias("text"))
+    return lowered.withColumns(_mentions()).drop("text")
+
+
+def _mentions() -> dict[str, Column]:
+    return {flag: contains_any(F.col("text"), words) for flag, (_, words) in AMENITIES.items()}
+
+
 def _labelled(field: str) -> Column:
     matching = F.filter("rows", lambda row: row["label"].isin(*FIELD_LABELS[field]))
     return F.get(matching, 0)["value"]

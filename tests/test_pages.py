@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from lotwise.functions.html import Page
 from lotwise.jobs import cleaning, scraping
 from lotwise.plans.pages import PRICE_SOURCES
+from lotwise.sources.outputs import Table
 from lotwise.sources.schemas import RAW_FIELDS
 from lotwise.statements import statement
 from tests.brute_force import AdPage, Tree, ad_links, grouped, is_fetched, squeezed, walk
@@ -20,6 +21,7 @@ FRAGMENTS = [
     "<DIV CLASS=a>",
     '<div class="ab" title="x > y">',
     "<span class='b'>",
+    "<span class='&#98;'>",
     "<span>",
     "<span/>",
     '<div class="a"/>',
@@ -185,3 +187,12 @@ def test_embedded_records_never_borrow_from_their_neighbours(spark, tmp_path):
     ]
     skipped = spark.read.csv(f"{folder}/skipped_zone_pages", header=True)
     assert dict(rows_of(skipped.select("fetch_id", "reason"))) == {"2": "no_marker", "3": "failed"}
+
+
+def test_requests_that_failed_are_written_with_their_status(spark, sample, tmp_path):
+    scraping.scrape_paged_portal(spark, sample, str(tmp_path))
+    requests = load(sample, "result_pages") + load(sample, "detail_pages")
+    failed = [(row["fetch_id"], row["http_status"]) for row in requests if not is_fetched(row)]
+    written = Table(spark, f"{tmp_path}/failed_fetches").read("fetch_id bigint, http_status int")
+    assert failed
+    assert_same_rows(written, failed)
