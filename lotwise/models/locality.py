@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.text import normalize, or_null
 from lotwise.models.evaluation import has_role, report, role_by_last_week
-from lotwise.operators.groups import first_per_key, last_per_key
+from lotwise.operators.groups import first_per_key, join_evenly, last_per_key
 from lotwise.plans.lots import Lots
 from lotwise.plans.market import neighbourhood
 from lotwise.runtime import materialize
@@ -43,9 +43,18 @@ def learn_rules(examples: DataFrame) -> DataFrame:
 
 
 def apply_rules(ads: DataFrame, rules: DataFrame) -> DataFrame:
-    """Replace the ``clues`` of ads, one row per link, by the verdict of their best saved rule."""
-    votes = ads.withColumn("clue", F.explode("clues")).drop("clues").join(rules, "clue", "left")
-    return last_per_key(votes.drop("clue"), ["link"], ["confidence", "predicted_locality"])
+    """Replace the ``clues`` of ads, one row per link, by the verdict of their best saved rule.
+
+    The rule for any ad is a constant rather than a partner in the join, and frequent words are
+    shared among tasks.
+    """
+    verdict, is_general = ["confidence", "predicted_locality"], F.col("clue") == ANY_AD
+    general = rules.where(is_general).agg(F.max(F.struct(*verdict))).scalar()
+    own = ads.withColumn("clue", F.explode("clues")).drop("clues").where(~is_general)
+    votes = join_evenly(own, rules, ["clue"], ["link"], "left")
+    best = last_per_key(votes.drop("clue"), ["link"], verdict)
+    best = best.withColumn("best", F.greatest(F.struct(*verdict), general))
+    return best.withColumns({name: F.col("best")[name] for name in verdict}).drop("best")
 
 
 def predict_locality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotwise.operators.groups import Groups, look_up
+from lotwise.operators.groups import Groups, look_up, part_by_size
 from lotwise.operators.ordering import number_rows
 from lotwise.runtime import materialize
 
@@ -53,13 +53,14 @@ def with_peer_median(
 
     Sizes must be positive and finite, and values not null. ``few_values`` promises that the values
     come from a short scale. Each is then its own slab, and large groups need only the first step.
-    Pass a costly frame through ``by.settle`` first.
+    Pass a costly frame through ``by.settle`` first, and leave out free text: the rows of a group
+    that fits a task are held in memory together.
     """
-    if by.fit_one_task:
-        rows = _middles_in_whole_groups(frame, by, band)
-    else:
-        middles = _middles_in_split_groups(frame, by, band, few_values)
-        rows = look_up(frame, middles, [*by.keys, band.size])
+    fitting, *oversized = part_by_size(frame, by)
+    rows = _middles_in_whole_groups(*fitting, band)
+    for large, _ in oversized:
+        middles = _middles_in_split_groups(large, by, band, few_values)
+        rows = rows.unionByName(look_up(large, middles, [*by.keys, band.size]))
 
     def without_self(place: int) -> Column:
         here, following = F.col(_MIDDLE[place]), F.col(_MIDDLE[place + 1])

@@ -3,7 +3,7 @@
 Ranks, exact medians and message packing are naturally done one group per task, but a day's lot
 can be any size. Operators therefore take :class:`Groups`, which carries a proven bound on the
 rows of a group. Only groups within the bound of one task are handled whole; otherwise the
-operator splits every group among tasks. Both ways give the same rows.
+operator splits them among tasks. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -119,9 +119,28 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     a shuffle. Otherwise adaptive execution shares each hot key among several tasks, which it could
     not do for a join that read straight from an aggregate.
     """
+    return rows.join(_as_look_up(table), list(keys), how)
+
+
+def _as_look_up(table: DataFrame) -> DataFrame:
     table = materialize(table)
-    is_small = table.count() <= min(BROADCAST_ROWS, task_rows(rows.sparkSession))
-    return rows.join(F.broadcast(table) if is_small else table, list(keys), how)
+    is_small = table.count() <= min(BROADCAST_ROWS, task_rows(table.sparkSession))
+    return F.broadcast(table) if is_small else table
+
+
+def part_by_size(frame: DataFrame, by: Groups) -> list[tuple[DataFrame, Groups]]:
+    """The rows of the groups that fit a task and those of the others, each with their groups.
+
+    An operator that is dear for split groups can so spare all but the few that are too large.
+    """
+    if by.fit_one_task:
+        return [(frame, by)]
+    sizes = frame.groupBy(*by.keys).count()
+    oversized = _as_look_up(sizes.where(F.col("count") > by.task_rows).drop("count"))
+    return [
+        (frame.join(oversized, list(by.keys), "left_anti"), replace(by, largest=by.task_rows)),
+        (frame.join(oversized, list(by.keys), "left_semi"), by),
+    ]
 
 
 def join_evenly(
@@ -131,21 +150,24 @@ def join_evenly(
     spread_by: Sequence[str],
     how: str = "inner",
     sizes: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join rows to a table of any size so that no key, however frequent, fills one task.
 
     A hot key's rows are salted with the hash of ``spread_by``, and its rows of the table are copied
-    to every salt. A key is hot if it alone fills a quarter of an even shuffle partition, so the
-    broadcast list of hot keys has at most four entries per partition.
+    to every salt. A key is hot if it alone fills a sixteenth of an even shuffle partition, so the
+    broadcast list of hot keys has at most sixteen entries per partition.
 
     ``rows`` is read again to count its keys, unless ``sizes`` already has a ``count`` for each.
+    ``fans_out`` says that a row may meet very many of the table. Spark judges a task by its input,
+    and must then be kept from giving all rows to one task just because they are few.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if sizes is None:
         sizes, total = rows.groupBy(*keys).count(), rows.count()
     else:
         total = sizes.agg(F.sum("count")).first()[0] or 0
-    share = max(LEAST_ROWS_PER_SALT, total // (4 * partitions))
+    share = max(LEAST_ROWS_PER_SALT, total // (16 * partitions))
     hot = F.broadcast(
         sizes.where(F.col("count") > share).select(
             *keys, F.ceil(F.col("count") / share).alias("_salts")
@@ -158,4 +180,6 @@ def join_evenly(
     copied = table.join(hot, list(keys), "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
+    if fans_out:
+        salted = salted.repartition(partitions, *keys, "_salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

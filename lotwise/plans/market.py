@@ -242,13 +242,19 @@ def candidates(lots: Lots, search: Search = Search()) -> DataFrame:
     """The opportunities of each day with all their metrics, unranked.
 
     Comparables never cross a locality, so those that cannot hold a candidate are dropped before
-    the shuffle. Ads are read for criteria and keywords only once their price has qualified them.
+    the shuffle, and only keys and numbers take part in the appraisal. The few ads whose price
+    qualifies them are then fetched whole, to be read for criteria and keywords.
     """
     market = market_rows(lots.rows, search.localities).where(in_target())
     appraised = with_appraisal(
-        market.select(*SCHEMAS["listings"], "localidad"), lots.by_day("localidad")
+        market.select(*CORE_COLUMNS, "administracion"), lots.by_day("localidad")
+    )
+    key = ["run_date", "link"]
+    unread = [name for name in SCHEMAS["listings"] if name not in appraised.columns]
+    affordable = lots.rows.where(passes(plausibility_tests()) & (F.col("precio") <= search.max_price))
+    cheap = appraised.where(passes(value_tests(search.max_price, search.min_discount))).join(
+        affordable.select(*key, *unread), key
     )
-    cheap = appraised.where(passes(value_tests(search.max_price, search.min_discount)))
     scored = with_score(with_criteria(with_keywords(cheap)), search.missing_parking_points)
     return scored.where(passes(quality_tests(search.min_score))).select(
         [name for name in CANDIDATE_SCHEMA if name != "rank_no"]

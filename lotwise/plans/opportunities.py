@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.scoring import TARGET_LOCALITIES
 from lotwise.functions.text import normalize
-from lotwise.operators.groups import first_per_key, look_up
+from lotwise.operators.groups import first_per_key, join_evenly, look_up
 from lotwise.operators.ordering import number_rows, top_per_key
 from lotwise.operators.quantiles import median, summarize
 from lotwise.plans import duplicates, market
+from lotwise.plans.cleaning import LOT_KEY
 from lotwise.plans.lots import WEEK_DAYS, Lots, link_timeline
 from lotwise.runtime import materialize, small_frame, spread
 
@@ -58,37 +59,53 @@ def _target_markets(settings: DataFrame) -> DataFrame:
     )
 
 
-def by_setting(lots: Lots, settings: DataFrame) -> DataFrame:
-    """The ranked opportunities under each setting.
+def unranked_by_setting(lots: Lots, settings: DataFrame) -> DataFrame:
+    """The opportunities under each setting.
 
     The ads are read once, and each distinct market is appraised once however many settings share
-    it. Only the final thresholds are applied per setting.
+    it. Only the rows that pass a market's loosest thresholds meet its settings. Both joins have
+    very few keys and many partners for each, so their rows are dealt evenly over the tasks.
     """
     wishes = materialize(_target_markets(settings))
-    markets = wishes.select("market_id", "localidad", "rivals").distinct()
+    loosest = {"max_price": F.max, "min_discount": F.min, "min_score": F.min}
+    markets = wishes.groupBy("market_id", "localidad", "rivals").agg(
+        *(extreme(name).alias(name) for name, extreme in loosest.items())
+    )
     text = F.col("text")
-    mentions = (
+    mentions = materialize(
         market.with_criteria(market.plausible_rows(lots.rows))
         .withColumn("text", market.wording("ubicacion", "title"))
         .withColumn("localidad", F.explode(F.lit(list(TARGET_LOCALITIES))))
         .where(text.contains(F.col("localidad")))
+        .select(*market.SCORE_INPUTS, text)
     )
     members = (
-        look_up(mentions, markets, ["localidad"], "inner")
+        join_evenly(mentions, markets, ["localidad"], LOT_KEY, fans_out=True)
         .where(~F.exists("rivals", lambda rival: text.contains(rival)))
-        .select("market_id", *market.SCORE_INPUTS)
+        .select("market_id", *loosest, *market.SCORE_INPUTS)
     )
     scored = market.with_score(market.with_appraisal(members, lots.by_day("market_id")))
     wanted = market.passes(
         market.value_tests(F.col("max_price"), F.col("min_discount")),
         market.quality_tests(F.col("min_score")),
     )
-    shown = ["run_date", "link", "localidad", "numero_comparables", "descuento_mercado", "puntaje"]
-    found = (
-        scored.join(wishes.drop("localidad"), "market_id")
+    shown = [*LOT_KEY, "localidad", "numero_comparables", "descuento_mercado", "puntaje"]
+    promising = materialize(
+        scored.where(wanted).select(
+            "market_id", *shown, "margen_bruto_preliminar", "precio", "ascensor_confirmado"
+        )
+    )
+    thresholds = wishes.select("market_id", "setting_id", *loosest)
+    return (
+        join_evenly(promising, thresholds, ["market_id"], LOT_KEY, fans_out=True)
         .where(wanted)
         .select("setting_id", *shown, "margen_bruto_preliminar")
     )
+
+
+def by_setting(lots: Lots, settings: DataFrame) -> DataFrame:
+    """The opportunities under each setting, ranked within setting and day."""
+    found = unranked_by_setting(lots, settings)
     return market.with_rank(found, lots.by_day("setting_id")).drop("margen_bruto_preliminar")
 
 

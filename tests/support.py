@@ -30,6 +30,19 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# The jobs whose plan depends on whether their groups fit a task.
+JOBS_ON_GROUPS = """
+    alert_blocks alert_criteria_lines alert_history_replay approx_comparable_medians
+    broadcast_digest calibrate_score_weights comparable_evidence comparable_medians daily_run
+    delisting_risk digest_blocks digest_messages digest_statistics distinct_opportunities
+    fee_benchmark find_opportunities impute_fees listing_valuation locality_value_trend
+    lost_state_entries mark_alerts_sent market_funnel market_summary merge_portal_exports
+    missed_listings neighbourhood_ranking opportunities_by_setting opportunity_alerts_stream
+    opportunity_report prepare_alerts relisted_flats resume_delivery same_flat_clusters
+    score_backtest score_listings state_revision_changes threshold_sweep
+    top_opportunities_by_locality trailing_comparables trimmed_value_bounds unsent_listings
+""".split()
+
 
 def day(offset: int) -> date:
     return DAY + timedelta(days=offset)
@@ -93,7 +106,7 @@ def records_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, tolerance: float = 1e-12) -> None:
     """Equal as bags of rows. Doubles may differ by the error of summing in another order."""
 
     def order(row: Sequence) -> tuple:
@@ -102,7 +115,7 @@ def assert_same_rows(actual, expected) -> None:
 
     def same(a, b) -> bool:
         if isinstance(a, float) and isinstance(b, float):
-            return repr(a) == repr(b) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-14)
+            return repr(a) == repr(b) or math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-14)
         return a == b and type(a) is type(b)
 
     got, wanted = (sorted(rows_of(rows), key=order) for rows in (actual, expected))

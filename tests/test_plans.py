@@ -1,13 +1,22 @@
 """Properties of the physical plans that small inputs would not reveal by being slow."""
 
 import re
+from contextvars import ContextVar
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from lotwise.cli import jobs_with_defaults
-from lotwise.operators.groups import TASK_ROWS_SETTING, look_up
+from lotwise.models.locality import apply_rules
+from lotwise.operators.groups import TASK_ROWS_SETTING, Groups, join_evenly, look_up
+from lotwise.plans.lots import Lots
+from lotwise.plans.opportunities import unranked_by_setting
+from lotwise.runtime import small_frame
 from lotwise.sources.schemas import SCHEMAS
-from tests.support import write_tables
+from lotwise.sources.tables import read_table
+from tests.support import JOBS_ON_GROUPS, flat, write_tables
 
 JOBS = jobs_with_defaults()
 
@@ -33,11 +42,76 @@ def test_market_limits_reach_the_scan_and_text_work_stays_in_the_jvm(plan_of):
     assert not any("Python" in node for node in nodes(plan))
 
 
-def test_the_analysis_scans_once_and_joins_nothing(plan_of):
-    found = nodes(plan_of("alert_blocks"))
-    assert found.count("Scan") == 1 and not any("Join" in node for node in found)
-    # One to spread a small input, one for both medians, and one for the ranks.
-    assert found.count("Exchange") == 3
+def test_the_analysis_sends_no_free_text_through_python_and_never_pairs_listings(plan_of):
+    plan = plan_of("alert_blocks")
+    [sent] = re.findall(r"^\(\d+\) FlatMapGroupsInArrow\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    texts = {name for name, kind in SCHEMAS["listings"].items() if kind == "string"}
+    assert texts & set(re.findall(r"(\w+)#", sent)) == {"link"}
+    assert all("link" in keys for keys in re.findall("Left keys.*", plan))
+
+
+@pytest.mark.parametrize("job", ["digest_messages", "broadcast_digest", "daily_run"])
+def test_the_digest_joins_its_history_once(spark, sample, job):
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(optimized_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    writes = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
+    with patch.multiple(DataFrameWriter, **writes):
+        plans.append(optimized_plan(JOBS[job](spark, sample)))
+    first_sends = r"Aggregate \[link#\d+\], \[link#\d+, min\(sent_on.*\n.*\n.*= digest"
+    assert len(re.findall(first_sends, "".join(plans))) == 1
+
+
+def optimized_plan(frame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session that neither broadcasts nor splits a skewed join by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    return session
+
+
+def largest_share(frame) -> float:
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_thousands_of_settings_of_one_market_are_shared_among_tasks(without_broadcasts, tmp_path):
+    listings = [flat(str(n), 3e6 if n % 3 == 0 else 6e6) for n in range(1500)]
+    settings = [dict(setting_id=n, min_score=n % 100) for n in range(2000)]
+    folder = write_tables(tmp_path, listings=listings, analysis_settings=settings)
+    found = unranked_by_setting(
+        Lots.read(without_broadcasts, folder),
+        read_table(without_broadcasts, folder, "analysis_settings"),
+    )
+    assert found.count() == 500 * 79 * 20 and largest_share(found) < 0.4
+
+
+def test_a_clue_that_all_ads_share_is_not_joined_in_one_task(without_broadcasts):
+    without_broadcasts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    clues = "array('*', 'venta', concat('place:', id)) AS clues"
+    ads = without_broadcasts.range(3000).selectExpr("string(id) AS link", clues)
+    rules = small_frame(
+        without_broadcasts,
+        [("*", "suba", 0.5), ("venta", "bosa", 0.4), ("place:7", "usme", 0.9)],
+        "clue string, predicted_locality string, confidence double",
+    )
+    placed = apply_rules(ads, rules)
+    assert dict(placed.groupBy("predicted_locality").count().collect()) == dict(suba=2999, usme=1)
+    assert "_salt" in optimized_plan(placed)
+    votes = ads.select("link", F.explode("clues").alias("clue"))
+    assert largest_share(join_evenly(votes, rules, ["clue"], ["link"])) < 0.3
 
 
 @pytest.mark.parametrize("job", ["crawl_frontier", "detail_label_fields", "selector_drift"])
@@ -81,7 +155,18 @@ def test_a_look_up_is_broadcast_if_small_and_otherwise_splits_its_hot_key(
 @pytest.fixture(scope="module")
 def rows_from_empty_tables(spark, tmp_path_factory, side_by_side):
     folder = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
-    return side_by_side(test_empty_tables, lambda job: JOBS[job](spark, folder).collect())
+    running, bounded = ContextVar("running"), Groups.bounded
+
+    def run(job: str) -> list:
+        running.set(job)
+        return JOBS[job](spark, folder).collect()
+
+    def only_in_listed_jobs(*arguments) -> Groups:
+        assert running.get() in JOBS_ON_GROUPS
+        return bounded(*arguments)
+
+    with patch.object(Groups, "bounded", only_in_listed_jobs):
+        return side_by_side(test_empty_tables, run)
 
 
 @pytest.mark.parametrize("job", sorted(JOBS))
