@@ -9,46 +9,42 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions import scoring
 from lotwise.functions.criteria import KEYWORD_WEIGHTS, MAX_KEYWORD_SCORE
 from lotwise.models.evaluation import has_role, report
+from lotwise.operators.groups import join_evenly
 from lotwise.operators.least_squares import linear_prediction
 from lotwise.plans import market, timeline
 from lotwise.plans.lots import Lots
-from lotwise.runtime import materialize, small_frame, together
+from lotwise.runtime import empty_frame, materialize, small_frame, together
 from lotwise.sources.outputs import Table, output_folder
 
 # The days for which an ad must have been watched to serve in training, or else in testing.
 TRAIN_DAYS, TEST_DAYS = 20, 11
-# Portals keep ads for different times. The commonest hosts get a term each, and all others share
-# the intercept.
-HOST_TERMS = 16
 # How large an effect, in log odds, is believed before any data is seen: for a signal, and for a
 # correction to one term of the score. Corrections need real evidence; rare phrases have little.
 SIGNAL_PRIOR, CORRECTION_PRIOR = 2.0, 0.1
-MODEL_SCHEMA = (
-    "intercept double, signals array<string>, weights array<double>, "
-    "hosts array<string>, host_weights array<double>"
-)
+MODEL_SCHEMA = "intercept double, signals array<string>, weights array<double>"
+HOST_SCHEMA = "host string, host_effect double"
 WEIGHT_SCHEMA = "term_kind string, term string, current_weight double, learned_weight double"
 
 
 class RiskModel(NamedTuple):
-    """A logistic regression on named signals and on the host of an ad's link."""
+    """A logistic regression on named signals, with a table of every host's effect in log odds."""
 
     intercept: float
     signals: list[str]
     weights: list[float]
-    hosts: list[str]
-    host_weights: list[float]
+    hosts: DataFrame
 
-    def risk(self) -> Column:
-        """The probability that a row with ``signals`` and ``link`` is gone within a week."""
-        portal = linear_prediction(_on_hosts(self.hosts), F.lit(self.host_weights))
-        return 1 / (1 + F.exp(-(self.intercept + _weighted_signals(self.weights) + portal)))
+    def with_risk(self, rows: DataFrame) -> DataFrame:
+        """Add the ``risk`` that a row with ``signals`` and ``link`` is gone within a week."""
+        log_odds = self.intercept + _weighted_signals(self.weights) + F.col("host_effect")
+        return _with_host_effect(rows, self.hosts).withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def _weighted_signals(weights: list[float]) -> Column:
@@ -56,11 +52,25 @@ def _weighted_signals(weights: list[float]) -> Column:
 
 
 def _host() -> Column:
-    return F.regexp_extract("link", r"//([^/?#]*)", 1)
+    return F.regexp_extract("link", r"//([^/?#]*)", 1).alias("host")
 
 
-def _on_hosts(hosts: list[str]) -> list[Column]:
-    return [(_host() == host).cast("double") for host in hosts]
+def _host_effects(train: DataFrame, n_train: int, n_gone: int) -> DataFrame:
+    """Portals keep ads for different times: each host's log odds of ``gone`` beside those of all.
+
+    Imagined average ads, as many as the prior is worth, keep a rare host from looking certain.
+    """
+    rate = (n_gone + 0.5) / (n_train + 1)
+    imagined = 1 / (SIGNAL_PRIOR**2 * rate * (1 - rate))
+    gone = F.count_if("gone") / rate + imagined
+    stayed = F.count_if(~F.col("gone")) / (1 - rate) + imagined
+    return materialize(train.groupBy(_host()).agg(F.log(gone / stayed).alias("host_effect")))
+
+
+def _with_host_effect(rows: DataFrame, hosts: DataFrame) -> DataFrame:
+    """A host that was not seen in training has no effect."""
+    joined = join_evenly(rows.select("*", _host()), hosts, ["host"], ["link"], "left")
+    return joined.fillna({"host_effect": 0.0})
 
 
 def risk_signals() -> dict[str, Column]:
@@ -94,25 +104,33 @@ def fit(rows: DataFrame, priors: dict[str, float]) -> RiskModel | None:
     """Learn ``gone`` from the train rows among the examples; None if there are none.
 
     Each signal's weight has a normal prior with the given deviation. Scaling a signal by that
-    deviation turns Spark's single ridge penalty into one for each.
+    deviation turns Spark's single ridge penalty into one for each. The hosts' effects enter as one
+    more signal. They were measured on these very rows, so the fit may weaken but not amplify them.
     """
     train = rows.where(has_role("train"))
-    n_train = train.count()
+    n_train, n_gone = train.agg(F.count("*"), F.count_if("gone")).first()
     if not n_train:
         return None
-    common = train.groupBy(_host().alias("host")).count().orderBy(F.desc("count"), "host")
-    hosts = [row.host for row in common.take(HOST_TERMS)]
-    scales = [*priors.values(), *[SIGNAL_PRIOR] * len(hosts)]
+    hosts, scales = _host_effects(train, n_train, n_gone), [*priors.values(), SIGNAL_PRIOR]
     features = F.zip_with(
-        F.concat("signals", F.array(*_on_hosts(hosts))), F.lit(scales), lambda x, scale: x * scale
+        F.array_append("signals", F.col("host_effect")), F.lit(scales), lambda x, scale: x * scale
     )
+    # Spark scales a bound by its feature's deviation, which may be 0, so "none" must be finite.
+    bounds = [1e9] * len(priors) + [1 / SIGNAL_PRIOR]
     regression = LogisticRegression(
-        family="binomial", regParam=1 / n_train, standardization=False, tol=1e-5
+        family="binomial",
+        regParam=1 / n_train,
+        standardization=False,
+        tol=1e-5,
+        upperBoundsOnCoefficients=Matrices.dense(1, len(scales), bounds),
+    )
+    labelled = _with_host_effect(train, hosts).select(
+        array_to_vector(features).alias("features"), F.col("gone").cast("int").alias("label")
     )
-    labelled = train.select(array_to_vector(features), F.col("gone").cast("int"))
-    fitted = regression.fit(labelled.toDF("features", "label"))
-    weights, split = (fitted.coefficients.toArray() * scales).tolist(), len(priors)
-    return RiskModel(fitted.intercept, list(priors), weights[:split], hosts, weights[split:])
+    fitted = regression.fit(labelled)
+    *weights, trust = (fitted.coefficients.toArray() * scales).tolist()
+    hosts = hosts.withColumn("host_effect", F.col("host_effect") * trust)
+    return RiskModel(fitted.intercept, list(priors), weights, hosts)
 
 
 def held_out_auc(rows: DataFrame, score: Column) -> float | None:
@@ -128,19 +146,25 @@ def held_out_auc(rows: DataFrame, score: Column) -> float | None:
 def delisting_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The chance that each ad is gone within a week, so that a buyer visits those first.
 
-    Saves the model to ``risk_model`` and its test area under the ROC curve to ``risk_quality``.
+    Saves the model to ``risk_model``, every host's effect to ``risk_hosts`` and the test area under
+    the ROC curve to ``risk_quality``.
     """
     out, signals = output_folder(spark, out_dir), risk_signals()
     rows = examples(Lots.read(spark, data_dir), signals)
-    model = fit(rows, dict.fromkeys(signals, SIGNAL_PRIOR))
-    risk = model.risk() if model else F.lit(None).cast("double")
-    saved = small_frame(spark, [model] if model else [], MODEL_SCHEMA)
+    if model := fit(rows, dict.fromkeys(signals, SIGNAL_PRIOR)):
+        *terms, hosts = model
+        rows, saved = materialize(model.with_risk(rows)), [terms]
+    else:
+        hosts = empty_frame(spark, HOST_SCHEMA)
+        rows, saved = rows.withColumn("risk", F.lit(None).cast("double")), []
+    risk = F.col("risk")
     together(
         spark,
-        lambda: Table(spark, f"{out}/risk_model").replace(saved),
+        lambda: Table(spark, f"{out}/risk_model").replace(small_frame(spark, saved, MODEL_SCHEMA)),
+        lambda: Table(spark, f"{out}/risk_hosts").replace(hosts),
         lambda: report(spark, f"{out}/risk_quality", test_auc=held_out_auc(rows, risk)),
     )
-    return rows.select("link", "row_role", "gone", risk.alias("risk"))
+    return rows.select("link", "row_role", "gone", risk)
 
 
 def _learned_points(rows: DataFrame, parts: dict[str, Mapping[str, float]]) -> list[float] | None:

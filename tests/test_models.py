@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lotwise.models import delisting
 from lotwise.models.delisting import calibrate_score_weights, delisting_risk
 from lotwise.models.locality import predict_locality
 from lotwise.models.prices import ATTRIBUTES, hedonic_valuation, impute_fees
@@ -137,6 +138,24 @@ def test_risk_ranks_held_out_ads(spark, sample, market, tmp_path):
     assert reported(spark, tmp_path, "risk_quality")["test_auc"] == pytest.approx(auc)
 
 
+def test_every_host_gets_an_effect_and_the_saved_model_gives_the_risks(spark, tmp_path):
+    """Of forty made-up portals, only the one with the fewest ads loses them all within a week."""
+    ads = [flat(f"https://{n % 39}.example/{n}") for n in range(39 * 20)]
+    ads += [{**ad, "run_date": day(25)} for ad in ads[: 39 * 16]]
+    ads += [flat(f"https://rare.example/{n}") for n in range(12)]
+    ads += [flat(f"https://{host}.example/new", run_date=day(25)) for host in ("rare", "unseen")]
+    folder = write_tables(tmp_path, listings=ads)
+    risks = by_link(delisting_risk(spark, folder, folder)).risk
+    hosts = dict(rows_of(Table(spark, f"{folder}/risk_hosts").read(delisting.HOST_SCHEMA)))
+    model = Table(spark, f"{folder}/risk_model").read(delisting.MODEL_SCHEMA).first()
+    assert len(hosts) == 40 and risks["https://rare.example/new"] > 0.8
+    base = model.intercept + model.weights[model.signals.index("log_area")] * math.log(70)
+    for host in ("rare.example", "unseen.example"):
+        expected = 1 / (1 + math.exp(-base - hosts.get(host, 0)))
+        assert risks[f"https://{host}/new"] == pytest.approx(expected)
+    assert risks["https://unseen.example/new"] == pytest.approx(0.21, abs=0.03)
+
+
 def test_calibration_finds_what_really_sells(spark, tmp_path):
     """In these made-up lots, only a good view and the word 'remate' make an ad go quickly."""
     rng, ads = random.Random(10), [flat("last", run_date=day(25))]
