@@ -125,7 +125,9 @@ def materialize_phase(
         result = materialize(phase(), options=options)
         kept = tables.pop()
     _scope_tables.get([]).append(kept)
-    # Spark removes the files of a shuffle only once its plan has been garbage-collected.
+    # Spark removes the files of a shuffle only once its plan has been garbage-collected, and it
+    # holds on to the last plan until another has run.
+    result.sparkSession.range(0).collect()
     gc.collect()
     result.sparkSession._jvm.System.gc()
     return result
