@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,37 @@ import pyarrow.compute as pc
 import xxhash
 
 # The arrays made from a text take some twenty times its size, so texts are taken in portions.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
+
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# The few words with more bytes than this are hashed one by one.
+_LONG_WORD = 32
+
+
+class Spans(NamedTuple):
+    """Stretches of some bytes, all of which end at least eight bytes before those do."""
+
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def take(self, numbers: np.ndarray) -> list[bytes]:
+        bounds = zip(self.starts[numbers].tolist(), self.ends[numbers].tolist())
+        return [self.data[start:end] for start, end in bounds]
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every stretch."""
+        eight_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        lengths = self.ends - self.starts
+        hashes = scramble(eight_at[self.starts] & _LOW_BYTES.take(lengths, mode="clip"))
+        unfinished = np.flatnonzero(lengths > 8)
+        for done in range(8, _LONG_WORD, 8):
+            left = lengths[unfinished] - done
+            piece = eight_at[self.starts[unfinished] + done] & _LOW_BYTES.take(left, mode="clip")
+            hashes[unfinished] = scramble(hashes[unfinished] ^ piece)
+            unfinished = unfinished[left > 8]
+        hashes[unfinished] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.take(unfinished)), "u8")
+        return hashes + lengths.view(np.uint64)
 
 
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
@@ -49,20 +80,29 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words between ASCII white space of all texts, and how many each text has."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    words = pieces.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
-    return words.filter(filled), np.diff(offsets(filled)[pieces.offsets.to_numpy()])
+def find_words(texts: pa.Array, stops: bytes = b"") -> tuple[Spans, np.ndarray]:
+    """The words between ASCII white space of all texts, and how many each text has.
+
+    A word is also cut where one of ``stops`` follows an ASCII letter. A null text has no words.
+    """
+    encoded = texts.fill_null("").cast(pa.large_binary())
+    # A space before every text and eight after the last let each word be read eight bytes at a time.
+    data = b" ".join([b"", *encoded.to_numpy(zero_copy_only=False), b" " * 7])
+    codes = np.frombuffer(data, np.uint8)
+    in_word = (codes != 32) & (codes - 9 > 4)
+    goes_on = in_word[:-1] & in_word[1:]
+    if stops:
+        is_stop = np.frombuffer(data.translate(bytes(code in stops for code in range(256))), bool)
+        goes_on &= ~(is_stop[1:] & ((codes[:-1] | 32) - 97 < 26))
+    starts, ends = (np.flatnonzero(side & ~goes_on) + 1 for side in (in_word[1:], in_word[:-1]))
+    text_starts = offsets(pc.binary_length(encoded).to_numpy() + 1)
+    return Spans(data, starts, ends), np.diff(starts.searchsorted(text_starts))
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`split_words`, with A-Z lower-cased and each word replaced by a 64-bit hash."""
-    words, n_words = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.large_binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    return hashes[coded.indices.to_numpy()], n_words
+    """Like :func:`find_words`, with A-Z lower-cased and each word replaced by its hash."""
+    words, n_words = find_words(pc.ascii_lower(texts))
+    return words.hashes(), n_words
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:

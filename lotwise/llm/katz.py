@@ -29,9 +29,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.batches import hash_words, in_portions, offsets, owners, places
+from lotwise.llm.batches import hash_words, in_portions, offsets, owners, places, portions
 from lotwise.llm.corpus import doc_id
-from lotwise.llm.sharded import MESSAGE, Fields, answered, deal, pack, rows_of, store, sum_by_key
+from lotwise.llm.sharded import (
+    MESSAGE,
+    Fields,
+    answered,
+    deal,
+    keep_freed_memory,
+    pack,
+    rows_of,
+    store,
+    sum_by_key,
+)
 from lotwise.runtime import materialize_phase
 
 # Counts above this are trusted as they are.
@@ -150,7 +160,9 @@ def fit_katz_model(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYT
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts, and how many each has."""
-    hashes, n_words = hash_words(texts)
+    keep_freed_memory()
+    hashed = [hash_words(texts[rows]) for rows in portions(texts)]
+    hashes, n_words = map(np.concatenate, zip(*hashed))
     return np.insert(hashes, offsets(n_words)[1:], _END), n_words + 1
 
 

@@ -11,6 +11,8 @@ of a task are taken to be the same if their 64-bit hashes are.
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -43,6 +45,18 @@ def store(phase: Callable[[], DataFrame]) -> DataFrame:
     return materialize_phase(phase, _LARGE_ROWS)
 
 
+def keep_freed_memory() -> None:
+    """Have this worker reuse the memory of one block's arrays for those of the next.
+
+    By default the C library hands arrays of several megabytes back to the system at once, and
+    mapping them again can take longer than the work on them.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        trim_threshold, mmap_threshold = -1, -3
+        ctypes.CDLL(None).mallopt(trim_threshold, 256 << 20)
+        ctypes.CDLL(None).mallopt(mmap_threshold, 32 << 20)
+
+
 def sum_by_key(
     messages: DataFrame, width: int, finish: Callable[[np.ndarray], np.ndarray] = lambda sums: sums
 ) -> DataFrame:
@@ -52,7 +66,7 @@ def sum_by_key(
         fields = np.array(unpack(received["fields"].to_pylist()))
         keys, sums = _sum_equal_keys(fields[:width], fields[width:])
         order = _by_leading_code(keys)
-        packed = pack([*keys[:, order], *finish(sums[:, order])])
+        packed = pack([field[order] for field in (*keys, *finish(sums))])
         return pa.table({"part": received["part"][:1], "fields": packed})
 
     return messages.groupBy("part").applyInArrow(add_up, TABLE)
@@ -62,7 +76,7 @@ def deal(keys: np.ndarray, values: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """The messages that bring the sums of the values of each distinct key to its shard."""
     keys, sums = _sum_equal_keys(keys, values)
     shards, order = _route(keys, n_shards)
-    return _messages(np.vstack([keys, sums])[:, order], shards[order], origin=0)
+    return _messages(np.vstack([keys, sums]).take(order, axis=1), shards[order], origin=0)
 
 
 def look_up(
@@ -77,7 +91,7 @@ def look_up(
         for part, fields in rows_of(batches):
             keys, _ = _distinct(keys_of(fields))
             shards, order = _route(keys, n_shards)
-            yield _messages(keys[:, order], shards[order], origin=part)
+            yield _messages(keys.take(order, axis=1), shards[order], origin=part)
 
     n_tables = len(tables)
 
@@ -124,7 +138,9 @@ def answered(
             values = np.zeros((n_tables, keys.shape[1]), np.uint64)
             if len(codes):
                 replied = unpack(row["fields"] for row in rows if row["tag"] == tag)
-                values[:, _route(keys, n_shards)[1]] = replied
+                _, order = _route(keys, n_shards)
+                for found, reply in zip(values, replied):
+                    found[order] = reply
             answers.append(values.take(codes, axis=1))
         return pa.Table.from_batches([use(fields, answers)])
 
@@ -154,6 +170,7 @@ def pack(fields: Sequence[np.ndarray], bounds: np.ndarray | None = None) -> pa.L
 
 def unpack(cells: Iterable[Sequence[bytes]]) -> Fields:
     """The fields of packed cells, laid end to end."""
+    keep_freed_memory()
     return [_decode(np.frombuffer(b"".join(field), np.uint8)) for field in zip(*cells)]
 
 
@@ -196,7 +213,7 @@ def _sum_equal_keys(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
     keys, codes = _distinct(keys)
     sums = np.zeros((len(values), keys.shape[1]), np.uint64)
     for total, field in zip(sums, values):
-        np.add.at(total, codes, field)
+        np.add.at(total.view(np.int64), codes, field.view(np.int64))
     return keys, sums
 
 
