@@ -4,76 +4,114 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from lotwise.llm.batches import as_lists, offsets, split_words
+from lotwise.llm.batches import find_words, offsets, places
 
-# About 100 bytes are kept for each. Beyond this many, only the older half stays.
-REMEMBERED_WORDS = 1_500_000
+# Each slot takes 16 bytes, and has room for four ids on average.
+CACHE_SLOTS = 1 << 22
 
-# Split patterns that match no white space, so a tokenizer that keeps only their matches drops it.
+# Split patterns whose matches hold no white space, and end where a stop follows a letter.
 _WORD_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
-_WORDS_PER_CALL = 256
+_STOPS = ".,;:!?)\"#$%&*"
 
 
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. The ids of each
-    word are then remembered, which is several times faster because most words recur.
+    If the tokenizer splits texts into words and drops white space, a text's ids are those of its
+    words in turn. They are then cached by word, which is several times faster as most words recur.
     """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, definition: str, cache_slots: int = CACHE_SLOTS):
         self._definition = definition
-        self._limit = remembered_words
-        self.by_word = _drops_white_space(json.loads(definition))
+        self._cache_slots = cache_slots
+        self.by_word = _works_by_word(json.loads(definition))
         self.n_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has. A null text is empty."""
         if not self.by_word:
-            return self._encode_whole(texts.fill_null("").to_pylist())
-        words, n_words = split_words(texts)
-        if len(self._words) > self._limit:
-            self._words = self._words[: self._limit // 2]
-            self._word_ids = self._word_ids[: self._limit // 2]
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.large_string())]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[n_known:].to_pylist())
-        self._words, self._word_ids = coded.dictionary, pa.concat_arrays([self._word_ids, new_ids])
-        ids = self._word_ids.take(coded.indices[n_known:])
-        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[offsets(n_words)])
+            return _flatten(self._encode_texts(texts.fill_null("").to_pylist()))
+        words, n_words = find_words(texts, _STOPS.encode())
+        hashes = words.hashes()
+        entries = self._cache.find(hashes)
+        missing = np.flatnonzero(entries["word"] != hashes)
+        new, holder, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        new_ids = self._encode_words(words.take(missing[holder]))
+        entries[missing] = self._cache.add(new, *_flatten(new_ids))[which]
+        lengths = entries["length"].astype(np.int64)
+        ids = self._cache.ids.take(np.repeat(entries["start"], lengths) + places(lengths))
+        return ids, np.diff(offsets(lengths)[offsets(n_words)])
+
+    @cached_property
+    def _cache(self) -> _WordCache:
+        return _WordCache(self._cache_slots)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self.by_word:
-            # No word holds a line feed, so as a token it marks where each of a list of words ends.
-            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         return tokenizer
 
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), int)
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
+        encode = self._tokenizer.encode
+        return [encode(text, add_special_tokens=False).ids for text in texts]
+
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """A word of ASCII letters only needs its case set, and so can go straight to the model."""
+        normalizer, model = self._tokenizer.normalizer, self._tokenizer.model
+        case = str.lower if normalizer and normalizer.normalize_str("A") == "a" else str
+        others = iter(self._encode_texts([word.decode() for word in words if not word.isalpha()]))
+        return [
+            [token.id for token in model.tokenize(case(word.decode()))]
+            if word.isalpha()
+            else next(others)
+            for word in words
+        ]
+
+
+class _WordCache:
+    """A table of fixed size from a word's hash to its place in ``ids``. A slot keeps its latest."""
+
+    def __init__(self, n_slots: int):
+        self._slots = np.zeros(n_slots, [("word", "u8"), ("start", "u4"), ("length", "u4")])
+        self._n_ids = 0
+        self.ids = np.empty(4 * n_slots, np.uint32)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        lists = ["\n".join(some) + "\n" for some in batched(words, _WORDS_PER_CALL)]
-        ids, _ = self._encode_whole(lists)
-        is_mark = ids == self._tokenizer.token_to_id("\n")
-        return as_lists(ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1)
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The entries in these words' slots, valid until the next call. They may be other words'."""
+        if self._n_ids > 3 * len(self._slots):
+            self._slots[:], self._n_ids = 0, 0
+        return self._slots.take(self._slot_of(hashes))
 
+    def add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Store the ids of some words, and return their entries."""
+        start, self._n_ids = self._n_ids, self._n_ids + len(ids)
+        if self._n_ids > len(self.ids):
+            self.ids = np.resize(self.ids, self._n_ids)
+        self.ids[start : self._n_ids] = ids
+        entries = np.empty(len(hashes), self._slots.dtype)
+        entries["word"], entries["length"] = hashes, lengths
+        entries["start"] = start + offsets(lengths)[:-1]
+        self._slots[self._slot_of(hashes)] = entries
+        return entries
 
-def _drops_white_space(definition: dict) -> bool:
-    """Whether no step of a tokenizer looks across white space or keeps any."""
+    def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * len(self._slots) >> 32).view(np.int64)
+
+
+def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), int)
+
+
+def _works_by_word(definition: dict) -> bool:
+    """Whether no step of a tokenizer keeps white space, or looks across it or across a stop."""
 
     def steps(kind: str, members: str) -> list[dict]:
         step = definition.get(kind)
@@ -83,20 +121,24 @@ def _drops_white_space(definition: dict) -> bool:
         squeezes = step.get("pattern") == {"Regex": r"\s+"} and step.get("content") == " "
         return squeezes or step["type"] in {"NFC", "NFD", "NFKC", "NFKD", "Lowercase"}
 
-    def splits(step: dict) -> bool:
+    def splits_words(step: dict) -> bool:
         keeps_matches = step.get("behavior") == "Removed" and step.get("invert")
-        return step["type"] in {"Whitespace", "WhitespaceSplit"} or bool(
+        return step["type"] == "Whitespace" or bool(
             keeps_matches and step["pattern"].get("Regex") in _WORD_PATTERNS
         )
 
-    def is_plain(token: dict) -> bool:
-        strips = token["lstrip"] or token["rstrip"]
-        return not strips and token["content"].split() == [token["content"]]
+    def maps_bytes(step: dict) -> bool:
+        return step["type"] == "ByteLevel" and not step["add_prefix_space"]
+
+    def is_one_word(token: dict) -> bool:
+        text, looks_around = token["content"], token["lstrip"] or token["rstrip"]
+        is_cut = text.split() != [text] or set(text) & set(_STOPS)
+        return not (looks_around or is_cut or token["single_word"] or text.isalpha())
 
     pre_tokenizers = steps("pre_tokenizer", "pretokenizers")
     return (
-        any(map(splits, pre_tokenizers[:1]))
-        and all(step["type"] == "ByteLevel" for step in pre_tokenizers[1:])
+        any(map(splits_words, pre_tokenizers[:1]))
+        and all(map(maps_bytes, pre_tokenizers[1:]))
         and all(map(is_local, steps("normalizer", "normalizers")))
-        and all(map(is_plain, definition["added_tokens"]))
+        and all(map(is_one_word, definition["added_tokens"]))
     )

@@ -42,7 +42,6 @@ TEXT_BYTES_PER_FILE = 64 << 20
 
 _MANIFEST = "file_no int, file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "offset": pa.int32(), "n_tokens": pa.int64()})
-_PORTION_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ def write_token_files(
     encoder = broadcast_model(spark, own_encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = in_portions(batches, _PORTION_BYTES)
+        batches = in_portions(batches)
         if (first := next(batches, None)) is None:
             return
         file_no = TaskContext.get().partitionId()

@@ -38,7 +38,7 @@ def plain_encoder(file: str):
 @pytest.fixture(scope="module", params=[WORDS, BYTES])
 def encoders(request):
     definition = tokenizer_path(request.param).read_text(encoding="utf-8")
-    encoder = TokenEncoder(definition, remembered_words=50)
+    encoder = TokenEncoder(definition, cache_slots=16)
     assert encoder.by_word == (request.param == WORDS)
     return encoder, plain_encoder(request.param)
 
