@@ -22,7 +22,7 @@ from lotwise.runtime import materialize
 
 WORD_BITS, SHAPE_BITS, REPETITION_TERMS = 11, 10, 7
 N_TERMS = 2**WORD_BITS + 2**SHAPE_BITS + REPETITION_TERMS
-BLOCK_ROWS = 256
+BLOCK_ROWS = 64
 
 _TERM = np.dtype([("slot", np.uint16), ("weight", np.float32)])
 # Cosines closer than this are a tie; single precision cannot tell them apart reliably.
