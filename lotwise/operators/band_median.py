@@ -18,6 +18,8 @@ No task sees more than a few strips' worth of rows, whatever the data looks like
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -56,11 +58,14 @@ def with_peer_median(
     Pass a costly frame through ``by.settle`` first, and leave out free text: the rows of a group
     that fits a task are held in memory together.
     """
-    fitting, *oversized = part_by_size(frame, by)
-    rows = _middles_in_whole_groups(*fitting, band)
-    for large, _ in oversized:
-        middles = _middles_in_split_groups(large, by, band, few_values)
-        rows = rows.unionByName(look_up(large, middles, [*by.keys, band.size]))
+
+    def with_middles(part: DataFrame, groups: Groups) -> DataFrame:
+        if groups.fit_one_task:
+            return _middles_in_whole_groups(part, groups, band)
+        middles = _middles_in_split_groups(part, groups, band, few_values)
+        return look_up(part, middles, [*groups.keys, band.size])
+
+    rows = reduce(DataFrame.unionByName, starmap(with_middles, part_by_size(frame, by)))
 
     def without_self(place: int) -> Column:
         here, following = F.col(_MIDDLE[place]), F.col(_MIDDLE[place + 1])

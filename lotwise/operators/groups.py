@@ -112,31 +112,41 @@ def _pick_per_key(
     return picked.select(*keys, "_row.*", *totals)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Join rows whose keys may be very uneven to a table of short rows derived from them.
 
     The table is written and counted first. If it is small it is broadcast, which spares the rows
-    a shuffle. Otherwise adaptive execution shares each hot key among several tasks, which it could
-    not do for a join that read straight from an aggregate.
+    a shuffle. Otherwise hot keys are salted with ``spread_by``, which suits rows that are cheap to
+    read twice. Without it, adaptive execution shares each hot key among tasks, which it could not
+    do for a join that read straight from an aggregate.
     """
-    return rows.join(_as_look_up(table), list(keys), how)
-
-
-def _as_look_up(table: DataFrame) -> DataFrame:
     table = materialize(table)
-    is_small = table.count() <= min(BROADCAST_ROWS, task_rows(table.sparkSession))
-    return F.broadcast(table) if is_small else table
+    if table.count() <= min(BROADCAST_ROWS, task_rows(rows.sparkSession)):
+        return rows.join(F.broadcast(table), list(keys), how)
+    if spread_by:
+        return join_evenly(rows, table, keys, spread_by, how)
+    return rows.join(table, list(keys), how)
 
 
 def part_by_size(frame: DataFrame, by: Groups) -> list[tuple[DataFrame, Groups]]:
     """The rows of the groups that fit a task and those of the others, each with their groups.
 
-    An operator that is dear for split groups can so spare all but the few that are too large.
+    An operator that is dear for split groups can so spare all but the few that are too large. If
+    none is, or too many to broadcast their keys, the rows stay together.
     """
     if by.fit_one_task:
         return [(frame, by)]
     sizes = frame.groupBy(*by.keys).count()
-    oversized = _as_look_up(sizes.where(F.col("count") > by.task_rows).drop("count"))
+    oversized = materialize(sizes.where(F.col("count") > by.task_rows).drop("count"))
+    if oversized.count() > BROADCAST_ROWS:
+        return [(frame, by)]
+    oversized = F.broadcast(oversized)
     return [
         (frame.join(oversized, list(by.keys), "left_anti"), replace(by, largest=by.task_rows)),
         (frame.join(oversized, list(by.keys), "left_semi"), by),
@@ -149,7 +159,6 @@ def join_evenly(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    sizes: DataFrame | None = None,
     fans_out: bool = False,
 ) -> DataFrame:
     """Join rows to a table of any size so that no key, however frequent, fills one task.
@@ -158,21 +167,17 @@ def join_evenly(
     to every salt. A key is hot if it alone fills a sixteenth of an even shuffle partition, so the
     broadcast list of hot keys has at most sixteen entries per partition.
 
-    ``rows`` is read again to count its keys, unless ``sizes`` already has a ``count`` for each.
+    ``rows`` is read again to count its keys, unless the table has that number as ``key_rows``.
     ``fans_out`` says that a row may meet very many of the table. Spark judges a task by its input,
     and must then be kept from giving all rows to one task just because they are few.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if sizes is None:
-        sizes, total = rows.groupBy(*keys).count(), rows.count()
+    if "key_rows" in table.columns:
+        sizes, total = table, table.agg(F.sum("key_rows")).first()[0] or 0
     else:
-        total = sizes.agg(F.sum("count")).first()[0] or 0
-    share = max(LEAST_ROWS_PER_SALT, total // (16 * partitions))
-    hot = F.broadcast(
-        sizes.where(F.col("count") > share).select(
-            *keys, F.ceil(F.col("count") / share).alias("_salts")
-        )
-    )
+        sizes, total = rows.groupBy(*keys).agg(F.count("*").alias("key_rows")), rows.count()
+    share, size = max(LEAST_ROWS_PER_SALT, total // (16 * partitions)), F.col("key_rows")
+    hot = F.broadcast(sizes.where(size > share).select(*keys, F.ceil(size / share).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, list(keys), "left").select(
         *rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")

@@ -251,10 +251,9 @@ def candidates(lots: Lots, search: Search = Search()) -> DataFrame:
     )
     key = ["run_date", "link"]
     unread = [name for name in SCHEMAS["listings"] if name not in appraised.columns]
-    affordable = lots.rows.where(passes(plausibility_tests()) & (F.col("precio") <= search.max_price))
-    cheap = appraised.where(passes(value_tests(search.max_price, search.min_discount))).join(
-        affordable.select(*key, *unread), key
-    )
+    tests = value_tests(search.max_price, search.min_discount)
+    affordable = lots.rows.where(passes(plausibility_tests()) & tests["over_budget"])
+    cheap = appraised.where(passes(tests)).join(affordable.select(*key, *unread), key)
     scored = with_score(with_criteria(with_keywords(cheap)), search.missing_parking_points)
     return scored.where(passes(quality_tests(search.min_score))).select(
         [name for name in CANDIDATE_SCHEMA if name != "rank_no"]
