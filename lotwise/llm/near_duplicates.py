@@ -34,8 +34,11 @@ from lotwise.operators.groups import first_per_key, join_evenly, look_up
 from lotwise.operators.ordering import top_per_key
 from lotwise.runtime import materialize, materialize_phase
 
-# How many nodes of a cell are compared with the rest at first, and by what factor that grows.
-FIRST_PIVOTS, PIVOT_GROWTH = 4, 16
+# A round takes as many pivots per cell as keep its size comparisons within this many per row of
+# the corpus, and at least this many times those of the round before.
+COMPARISONS_PER_ROW, PIVOT_GROWTH = 128, 8
+# Intermediate tables get at most a file per this many shingles of the corpus, or one per core.
+SHINGLES_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class Similarity:
     def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes with this overlap are linked, in exact arithmetic."""
         part, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        return overlap.cast("bigint") * whole >= (size + other_size - overlap) * part
+        return overlap.cast("bigint") * (whole + part) >= (size + other_size) * part
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -94,23 +97,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per input row: its ``key``, ``n_shingles`` and the key of its group's ``leader``."""
     texts = docs.select(document_key(), "text")
-    least_key = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
-
-    def group() -> DataFrame:
-        sketched = materialize(_sketch(texts, similarity))
-        nodes = materialize_phase(
-            lambda: sketched.where(F.col("n_shingles") > 0)
-            .groupBy("digest")
-            .agg(least_key.alias("key"), F.first("buckets").alias("buckets"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        rooted = _with_component(nodes.drop("buckets"), _components(texts, nodes, similarity))
-        leaders = rooted.groupBy("component").agg(least_key.alias("leader"))
-        led = join_evenly(rooted, leaders, ["component"], ["node"]).select("digest", "leader")
-        rows = join_evenly(sketched.drop("buckets"), led, ["digest"], ["key"], "left")
-        return rows.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
-
-    return materialize_phase(group)
+    return materialize_phase(lambda: _Grouping(texts, similarity).leaders())
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,124 +124,143 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``root`` of every ``node`` that has a link."""
-    members = materialize_phase(lambda: _bucket_members(nodes))
-    in_buckets = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    sets = materialize_phase(lambda: _full_sets(texts, nodes.join(in_buckets, "node"), similarity))
-    roots = materialize_phase(lambda: contract_to_stars(_verify(members, sets, similarity)))
-
-    def unsettled_sets() -> DataFrame:
-        labelled = _with_component(members, roots)
-        unsettled = _in_mixed_groups(labelled, "bucket").select("node").distinct()
-        return sets.join(unsettled, "node", "left_semi")
-
-    cells = materialize_phase(lambda: _prefix_cells(materialize(unsettled_sets()), similarity))
-    n_pivots = FIRST_PIVOTS
-    while not (cells := materialize_phase(lambda: _open_cells(cells, roots, similarity))).isEmpty():
-        pivots = materialize(top_per_key(cells, ["cell"], ["size", "node"], n_pivots, "place"))
-        links = materialize_phase(
-            lambda: _verify(_pairs(cells, pivots, similarity), sets, similarity)
+class _Grouping:
+    """The steps of one search, and what they share: the sketched rows and their distinct nodes."""
+
+    def __init__(self, texts: DataFrame, similarity: Similarity):
+        self.texts, self.similarity = texts, similarity
+        self.sketched = materialize(_sketch(texts, similarity))
+        self.n_rows, n_shingles = self.sketched.agg(F.count("*"), F.sum("n_shingles")).first()
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = max(cores, (n_shingles or 0) // SHINGLES_PER_TASK)
+        distinct = self._reduce(
+            self.sketched.where(F.col("n_shingles") > 0),
+            ["digest"],
+            key=_least_key(),
+            buckets=F.first("buckets"),
         )
-        if not links.isEmpty():
-            roots = materialize_phase(lambda: contract_to_stars(links.union(roots)))
-        cells = cells.join(pivots, ["cell", "node"], "left_anti").drop("component")
-        n_pivots *= PIVOT_GROWTH
-    return roots
-
-
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of a ``bucket`` but the first, with that first one as its ``pivot``."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize_phase(
-        lambda: members.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-    )
-    paired = join_evenly(members, shared.drop("count"), ["bucket"], ["node"], sizes=shared)
-    return paired.where(F.col("node") != F.col("pivot"))
+        self.nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    def leaders(self) -> DataFrame:
+        rooted = _with_component(self.nodes.drop("buckets"), self._components())
+        groups = self._reduce(rooted, ["component"], leader=_least_key(), size=F.sum("key_rows"))
+        several = groups.where(F.col("size") > 1)
+        led = look_up(rooted.drop("key_rows"), several, ["component"], "inner", ["node"])
+        rows = self.sketched.drop("buckets")
+        rows = look_up(rows, led.select("digest", "leader"), ["digest"], "left", ["key"])
+        return rows.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
 
+    def _components(self) -> DataFrame:
+        """The ``root`` of every ``node`` that has a link."""
+        members = materialize_phase(self._bucket_members)
+        if members.isEmpty():
+            return members.select("node", F.col("pivot").alias("root"))
+        in_buckets = members.select(F.explode(F.array("node", "pivot")).alias("node"))
+        sets = materialize_phase(lambda: self._full_sets(self._only(self.nodes, in_buckets)))
+        roots = materialize_phase(lambda: contract_to_stars(self._verify(members, sets)))
+        unsettled = materialize(self._in_mixed_groups(_with_component(members, roots), "bucket"))
+        if unsettled.isEmpty():
+            return roots
+        cells = materialize_phase(lambda: self._prefix_cells(self._only(sets, unsettled)))
+        n_pivots = 0
+        while n_open := (cells := materialize(self._open_cells(cells, roots))).count():
+            affordable = COMPARISONS_PER_ROW * self.n_rows // n_open
+            n_pivots = max(n_pivots * PIVOT_GROWTH, affordable, 1)
+            pivots = materialize(top_per_key(cells, ["cell"], ["size", "node"], n_pivots, "place"))
+            links = self._verify(self._pairs(cells, pivots), sets)
+            if not links.isEmpty():
+                roots = materialize_phase(lambda: contract_to_stars(links.union(roots)))
+            cells = cells.join(pivots, ["cell", "node"], "left_anti").drop("component")
+        return roots
+
+    def _bucket_members(self) -> DataFrame:
+        """Each ``node`` of a ``bucket`` but the first, with that first one as its ``pivot``."""
+        members = self.nodes.select("node", F.explode("buckets").alias("bucket"))
+        shared = self._reduce(members, ["bucket"], pivot=F.min("node")).where(F.col("key_rows") > 1)
+        paired = look_up(members, shared, ["bucket"], "inner", ["node"])
+        return paired.where(F.col("node") != F.col("pivot")).drop("key_rows")
+
+    def _full_sets(self, nodes: DataFrame) -> DataFrame:
+        """The ``shingles`` of the given nodes, from a second reading of their texts."""
+        width = self.similarity.shingle_words
+
+        def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_portions(batches):
+                shingles, sizes = shingle_sets(batch["text"], width)
+                sets = as_lists(shingles.view(np.int64), sizes)
+                yield pa.record_batch({"node": batch["node"], "shingles": sets})
+
+        wanted = look_up(self.texts, nodes.select("key", "node"), ["key"], "inner")
+        once = self._reduce(wanted, ["node"], text=F.first("text")).select("node", "text")
+        return once.mapInArrow(shingle, "node bigint, shingles array<bigint>")
+
+    def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The linked pairs of ``node`` and ``pivot``, as a stored table of ``a`` and ``b``."""
+        pairs = materialize(self._reduce(pairs.select("node", "pivot").toDF("a", "b"), ["a", "b"]))
+        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+        fetched = join_evenly(ends, sets, ["node"], ["a", "b"])
+        both = self._reduce(fetched, ["a", "b"], sets=F.collect_list("shingles"))
+        first, second = F.col("sets")[0], F.col("sets")[1]
+        overlap = F.size(F.array_intersect(first, second))
+        linked = self.similarity.suffices(overlap, F.size(first).cast("bigint"), F.size(second))
+        return materialize(both.where(linked).select("a", "b"))
+
+    def _prefix_cells(self, sets: DataFrame) -> DataFrame:
+        """A row per set and shingle (``cell``) that may be the rarest it shares with a link.
+
+        ``rest`` counts the shingles of the set that are no rarer than the cell, and so bounds the
+        overlap of a pair that has no rarer one in common. A shingle of just one set makes no cell.
+        """
+        sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
+        held = sized.select("node", "size", F.explode("shingles").alias("cell"))
+        shared = self._reduce(held, ["cell"]).where(F.col("key_rows") > 1)
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("key_rows"), "cell")
+        return (
+            look_up(held, shared, ["cell"], "inner", ["node"])
+            .select("cell", "node", "size", F.row_number().over(commonest_first).alias("rest"))
+            .where(self.similarity.suffices(F.col("rest"), F.col("size"), F.col("rest")))
+        )
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` of the given nodes, from a second reading of their texts."""
-    width = similarity.shingle_words
+    def _open_cells(self, cells: DataFrame, roots: DataFrame) -> DataFrame:
+        """The rows of cells with several components that could link with their smallest set."""
+        mixed = self._in_mixed_groups(_with_component(cells, roots), "cell", smallest=F.min("size"))
+        could_link = self.similarity.suffices(F.col("rest"), F.col("size"), F.col("smallest"))
+        return mixed.where(could_link).drop("smallest")
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            shingles, sizes = shingle_sets(batch["text"], width)
-            sets = as_lists(shingles.view(np.int64), sizes)
-            yield pa.record_batch({"node": batch["node"], "shingles": sets})
+    def _pairs(self, cells: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Each cell's nodes with its pivots of other components, if the overlap could suffice."""
+        pivots = pivots.select("cell", "node", "size", "rest", "component").toDF(
+            "cell", "pivot", "pivot_size", "pivot_rest", "pivot_component"
+        )
+        most_overlap = F.least("rest", "pivot_rest")
+        return look_up(cells, pivots, ["cell"], "inner", ["node"]).where(
+            (F.col("component") != F.col("pivot_component"))
+            & (F.array("pivot_size", "pivot") < F.array("size", "node"))
+            & self.similarity.suffices(most_overlap, F.col("size"), F.col("pivot_size"))
+        )
+
+    def _in_mixed_groups(self, rows: DataFrame, group: str, **totals: Column) -> DataFrame:
+        """The rows of the groups that hold several components, with any totals of their group."""
+        is_mixed = F.min("component") < F.max("component")
+        mixed = self._reduce(rows, [group], is_mixed=is_mixed, **totals).where("is_mixed")
+        return look_up(rows, mixed, [group], "inner", ["node"]).drop("is_mixed", "key_rows")
 
-    wanted = look_up(texts, nodes.select("key", "node"), ["key"], "inner").select("node", "text")
-    once = wanted.dropDuplicates(["node"])
-    return once.mapInArrow(shingle, "node bigint, shingles array<bigint>")
+    def _only(self, per_node: DataFrame, mentions: DataFrame) -> DataFrame:
+        """The rows of the nodes that are mentioned at least once."""
+        return look_up(per_node, self._reduce(mentions, ["node"]), ["node"], "left_semi")
 
+    def _reduce(self, rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+        """A row per key with its ``key_rows`` and totals, in as many tasks as the corpus needs."""
+        named = (total.alias(name) for name, total in totals.items())
+        reduced = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"), *named)
+        return reduced.coalesce(self.n_tasks)
 
-def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``pivot`` that are linked, as a stored table of ``a`` and ``b``."""
-    pairs = materialize(pairs.select("node", "pivot").distinct())
-    for end, other in (("node", "pivot"), ("pivot", "node")):
-        pairs = join_evenly(pairs, sets.toDF(end, f"{end}_set"), [end], [other])
-    own, theirs = F.col("node_set"), F.col("pivot_set")
-    overlap = F.size(F.array_intersect(own, theirs))
-    linked = similarity.suffices(overlap, F.size(own).cast("bigint"), F.size(theirs))
-    return materialize(pairs.where(linked).select("node", "pivot").toDF("a", "b"))
+
+def _least_key() -> Column:
+    return F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Store the rows with the ``component`` that their node is so far known to be in."""
     rooted = rows.join(roots, "node", "left")
     return materialize(rooted.select(*rows.columns, F.coalesce("root", "node").alias("component")))
-
-
-def _in_mixed_groups(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
-    """The rows of the groups that hold several components, with optional totals of their group."""
-    mixed = materialize(
-        rows.groupBy(group)
-        .agg(
-            (F.min("component") < F.max("component")).alias("is_mixed"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
-        .where("is_mixed")
-        .drop("is_mixed")
-    )
-    return join_evenly(rows, mixed, [group], ["node"])
-
-
-def _prefix_cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per set and shingle (``cell``) that may be the rarest it has in common with a link.
-
-    ``rest`` counts the shingles of the set that are no rarer than the cell, and so bounds the
-    overlap of a pair that has no rarer one in common. A shingle of just one set makes no cell.
-    """
-    size = F.size("shingles").cast("bigint").alias("size")
-    held = sets.select("node", size, "shingles").select(
-        "node", "size", F.explode("shingles").alias("cell")
-    )
-    shared = materialize_phase(lambda: held.groupBy("cell").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "cell")
-    rest = F.col("rest")
-    return (
-        join_evenly(held, shared, ["cell"], ["node"], sizes=shared)
-        .select("cell", "node", "size", F.row_number().over(commonest_first).alias("rest"))
-        .where(similarity.suffices(rest, F.col("size"), rest))
-    )
-
-
-def _open_cells(cells: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of cells with several components that could link even with their smallest set."""
-    mixed = _in_mixed_groups(_with_component(cells, roots), "cell", smallest=F.min("size"))
-    could_link = similarity.suffices(F.col("rest"), F.col("size"), F.col("smallest"))
-    return mixed.where(could_link).drop("smallest")
-
-
-def _pairs(cells: DataFrame, pivots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each cell's nodes with its pivots of other components, where the overlap could suffice."""
-    pivots = pivots.select("cell", "node", "size", "rest", "component").toDF(
-        "cell", "pivot", "pivot_size", "pivot_rest", "pivot_component"
-    )
-    most_overlap = F.least("rest", "pivot_rest")
-    return join_evenly(cells, pivots, ["cell"], ["node"]).where(
-        (F.col("component") != F.col("pivot_component"))
-        & similarity.suffices(most_overlap, F.col("size"), F.col("pivot_size"))
-    )
