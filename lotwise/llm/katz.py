@@ -9,7 +9,7 @@ which is also the context of a document's first word. With ``c`` for counts in t
 
 ``backoff(h)`` is the mass that discounting freed after ``h``, divided by the mass that ``h'`` gives
 to the words never seen after ``h``, so every context's probabilities add up to one. The mass freed
-among single words is the probability of an unknown word.
+among single words is shared evenly by the unknown words, whose number is estimated (Chao, 1984).
 
 No n-gram is pruned. Counts and backoff weights are tables partitioned by key in the shared folder,
 and blocks of documents look up what they need, so the model never has to fit one machine.
@@ -132,7 +132,7 @@ def fit_katz_model(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYT
     """Count all n-grams of up to ``order`` tokens in every ``text``; a repeated row counts again.
 
     A null text is empty and adds one end token. A model of no documents knows no word, and gives
-    every text the probability 1. Each further order adds about three times the corpus in disk.
+    every text the probability 1.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -153,8 +153,11 @@ def fit_katz_model(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYT
         backoffs.append(store(lambda: _backoff_weights(counts, discounts, n_tokens, n_shards)))
 
     seen, n_seen = np.array(sorted(n_with_count.items()), np.int64).reshape(-1, 2).T
-    unknown = float(discounts[0].loss(seen) @ n_seen) / n_tokens if n_tokens else 1.0
-    totals = Totals(n_tokens, int(n_seen.sum()), unknown, tuple(discounts))
+    freed = float(discounts[0].loss(seen) @ n_seen) / n_tokens if n_tokens else 1.0
+    # As a single token, "unknown" would be the likeliest of all, and gibberish would score best.
+    once, twice = n_with_count.get(1, 0), n_with_count.get(2, 0)
+    n_unknown = max(1, once * (once - 1) // (2 * twice + 2))
+    totals = Totals(n_tokens, int(n_seen.sum()), freed / n_unknown, tuple(discounts))
     return KatzModel(totals, numbered, tuple(counts), tuple(backoffs), n_shards)
 
 

@@ -31,6 +31,7 @@ class PlainKatz:
                 for start in range(len(context) + 1):
                     self.after[context[start:]][word] += 1
         self.n = Counter((len(h), c) for h, words in self.after.items() for c in words.values())
+        self.n_unknown = max(1, self.n[0, 1] * (self.n[0, 1] - 1) // (2 * self.n[0, 2] + 2))
         self.backoff = cache(self.backoff)
         self.total = cache(lambda context: self.after[context].total())
 
@@ -51,7 +52,7 @@ class PlainKatz:
         seen = self.after.get(context, ())
         left = 1 - math.fsum(self.probability(context, word) for word in seen)
         if not context:
-            return left
+            return left / self.n_unknown
         return left / (1 - math.fsum(self.probability(context[1:], word) for word in seen))
 
     def probability(self, context: tuple, word: str) -> float:
@@ -95,11 +96,19 @@ def test_scores_equal_the_definition(spark, monkeypatch, order):
 def test_the_definition_gives_every_context_a_total_of_one():
     plain = PlainKatz(zipf_texts(1, 150) + ["only this"] * 9, order=3)
     for context in [*list(plain.after)[:60], ("only",), (END, "only"), ("w1", "never")]:
-        total = sum(plain.probability(context, word) for word in [*plain.after[()], "never"])
-        assert total == pytest.approx(1, abs=1e-9)
+        known = sum(plain.probability(context, word) for word in plain.after[()])
+        unknown = plain.n_unknown * plain.probability(context, "never")
+        assert known + unknown == pytest.approx(1, abs=1e-9)
     assert plain.discounted(("w1",), 1) < 0.9
 
 
+def test_gibberish_scores_below_new_text_of_the_training_kind(spark):
+    model = fit_katz_model(corpus(spark, enumerate(zipf_texts(1, 150))))
+    texts = [" ".join(zipf_texts(2, 5)), " ".join(f"x{number}" for number in range(100))]
+    ordinary, gibberish = model.score(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert gibberish.score / gibberish.n_tokens < ordinary.score / ordinary.n_tokens - 1
+
+
 def test_a_model_of_nothing_and_a_table_of_nothing(spark):
     model = fit_katz_model(corpus(spark, []))
     assert model.score(corpus(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
