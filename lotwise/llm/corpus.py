@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwise.operators.groups import look_up
 
@@ -55,6 +57,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A job's parameters as a table, made by SQL functions alone from one constant in the plan."""
+    names = StructType.fromDDL(schema).names
+    records = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>"))
+
+
 def tokenizer_path(file: str) -> Path:
     """A vocabulary file. A bare file name is looked up in the folder ``$TOKENIZER_DIR``."""
     return Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder with the tables ``documents``, ``labels``, ``benchmark``.
+"""The corpus operators as jobs on the tables ``documents``, ``labels`` and ``benchmark``.
 
 Jobs that learn hold out a fifth of the documents, chosen by id, and mark them in ``held_out`` so
 that the result can be evaluated on them.
@@ -20,7 +20,8 @@ from lotwise.llm.near_duplicates import Similarity, find_near_duplicates
 from lotwise.llm.quality import fit_quality_classifier
 from lotwise.llm.token_counts import DEFAULT_RANKS, count_by_line
 from lotwise.llm.token_files import Layout, read_documents, write_token_files
-from lotwise.runtime import new_folder, spread
+from lotwise.runtime import new_folder
+from lotwise.sources.files import Location
 
 # The least quality score of a document that is predicted to be good.
 GOOD_QUALITY = 0.3
@@ -34,11 +35,14 @@ WITH RECURSIVE words AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS w
     FROM documents
+), places AS (
+    SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM words
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        generate_series(1, greatest(len(w) - 4, 1)), lambda i: array_to_string(w[i:i + 4], ' ')
-    )) AS shingle
-    FROM words WHERE len(w) > 0
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER t, lead(word, 2) OVER t, lead(word, 3) OVER t,
+        lead(word, 4) OVER t
+    ) AS shingle
+    FROM places WINDOW t AS (PARTITION BY doc_id ORDER BY i) QUALIFY i <= greatest(n - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
@@ -64,12 +68,11 @@ def document_languages(
     spark: SparkSession, data_dir: str, examples_per_language: int = 1000
 ) -> DataFrame:
     """The predicted language of every document, learned from the ``lang`` of the others."""
-    docs = corpus_table(spark, data_dir)
+    docs = _documents(spark, data_dir)
     identifier = fit_language_identifier(docs.where(~_held_out(0)), examples_per_language)
     found = identifier.predict(spark, F.col("text"))
     return (
-        spread(docs, "doc_id")
-        .select(doc_id(), _held_out(0), found.alias("found"))
+        docs.select(doc_id(), _held_out(0), found.alias("found"))
         .select("doc_id", "held_out", "found.*")
         .withColumnRenamed("lang", "lang_pred")
     )
@@ -77,19 +80,19 @@ def document_languages(
 
 def document_licenses(spark: SparkSession, data_dir: str, min_dice: float = 0.8) -> DataFrame:
     """The licences whose text or notice each document holds."""
-    return scan_licenses(spread(corpus_table(spark, data_dir), "doc_id"), min_dice=min_dice)
+    return scan_licenses(_documents(spark, data_dir), min_dice=min_dice)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of every document that does not depend on the order of its paragraphs."""
-    return fingerprint_documents(spread(corpus_table(spark, data_dir), "doc_id"))
+    return fingerprint_documents(_documents(spark, data_dir))
 
 
 def document_quality(spark: SparkSession, data_dir: str, max_examples: int = 10_000) -> DataFrame:
     """A quality score of every document, from the ``labels`` of the documents most like it."""
-    docs = corpus_table(spark, data_dir)
+    docs = _documents(spark, data_dir)
     score = quality_score(docs, corpus_table(spark, data_dir, "labels"), max_examples)
-    scored = spread(docs, "doc_id").select(doc_id(), _held_out(0), score.alias("score"))
+    scored = docs.select(doc_id(), _held_out(0), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
@@ -97,19 +100,19 @@ def line_token_counts(
     spark: SparkSession, data_dir: str, ranks_file: str = DEFAULT_RANKS, rule: str = "last"
 ) -> DataFrame:
     """How many of each document's tokens fall on each of its lines."""
-    docs = spread(corpus_table(spark, data_dir), "doc_id")
+    docs = _documents(spark, data_dir)
     counts = count_by_line(docs, ranks_file, rule)
     return counts.drop("name").withColumnRenamed("section_no", "line_no")
 
 
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How many words of every document the training mix takes, beside its source's target."""
-    return training_mix(spread(corpus_table(spark, data_dir), "doc_id"), seed).usage()
+    return training_mix(_documents(spark, data_dir), seed).usage()
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
     """The log10 probability of every document under a Katz backoff model of the corpus."""
-    docs = spread(corpus_table(spark, data_dir), "doc_id")
+    docs = _documents(spark, data_dir)
     model = fit_katz_model(docs.where(~_held_out(1)), order)
     train_tokens = F.lit(model.totals.n_tokens).cast("bigint").alias("train_tokens")
     return model.score(docs).select(
@@ -119,13 +122,13 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) ->
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a passage of a benchmark item, exactly or with words replaced."""
-    docs = spread(corpus_table(spark, data_dir), "doc_id")
+    docs = _documents(spark, data_dir)
     return find_overlaps(docs, corpus_table(spark, data_dir, "benchmark"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
-    docs = spread(corpus_table(spark, data_dir), "doc_id")
+    docs = _documents(spark, data_dir)
     return find_near_duplicates(docs, Similarity(threshold))
 
 
@@ -146,7 +149,7 @@ def training_mix(docs: DataFrame, seed: int = 0) -> Mix:
 
 
 def exported_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write token files, by default to a new shared folder, and list the documents found in them."""
+    """Write token files, by default to a new shared folder, and list the documents in them."""
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "tokens")
     write_token_files(docs, folder, TRAINING_TOKENIZER, TRAINING_LAYOUT)
@@ -155,6 +158,15 @@ def exported_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, dealt over all cores if they lie in one file that few tasks could share."""
+    docs, cores = corpus_table(spark, folder), spark.sparkContext.defaultParallelism
+    file = Location(spark, f"{folder}/documents.parquet")
+    if file.is_file() and file.row_groups() <= cores / 2:
+        return docs.repartition(cores, "doc_id")
+    return docs
+
+
 def _held_out(number: int) -> Column:
     """Whether a document is in this fold. One without an id is in none."""
     return fold().eqNullSafe(number).alias("held_out")

@@ -15,9 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.corpus import document_key, let, plain_words, text_or_empty
+from lotwise.llm.corpus import document_key, let, literal_table, plain_words, text_or_empty
 from lotwise.llm.license_templates import TEMPLATES, Template
-from lotwise.runtime import small_frame
 
 # Spellings that count as the same.
 EQUIVALENT_SPELLINGS = {"licenc": "licens", "https": "http", "&": " and "}
@@ -47,12 +46,12 @@ def scan_licenses(
     # Sets of sizes a <= b have a Dice of at most 2a / (a + b), so a / b must reach this ratio.
     ratio = Fraction(str(min_dice)) / (2 - Fraction(str(min_dice)))
     spark = docs.sparkSession
-    wordings = small_frame(spark, templates, "license string, text string")
+    wordings = literal_table(spark, templates, "license string, text string")
     patterns = wordings.select("license", F.array_distinct(_bigrams(F.col("text")))).collect()
     patterns = [(name, bigrams) for name, bigrams in patterns if bigrams]
     if not 0 < sum(len(bigrams) for _, bigrams in patterns) <= MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"The templates must hold 1 to {MAX_TEMPLATE_BIGRAMS} bigrams")
-    by_size = small_frame(
+    by_size = literal_table(
         spark,
         (
             (size_class, least, most, name, bigrams)
@@ -139,9 +138,11 @@ def _best_matches(passages: DataFrame, by_size: DataFrame, min_dice: float) -> D
     match = F.struct("license", "dice", "shared_bigrams", "first_word", "n_words")
     fit = F.struct(-dice, -shared, "license")
     rank = F.struct(-shared, -dice, "license", "first_word", "n_words")
-    per_passage = scored.groupBy("key", "first_word", "n_words").agg(F.min_by(match, fit).alias("m"))
+    per_passage = scored.groupBy("key", "first_word", "n_words").agg(
+        F.min_by(match, fit).alias("match")
+    )
     per_license = (
-        per_passage.select("key", "m.*")
+        per_passage.select("key", "match.*")
         .groupBy("key", "license")
         .agg(F.min(F.struct(rank.alias("rank"), match.alias("match"))).alias("best"))
     )

@@ -19,10 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.corpus import SPACE, WORD, document_key, text_or_empty
+from lotwise.llm.corpus import SPACE, WORD, document_key, literal_table, text_or_empty
 from lotwise.operators.groups import Groups, first_per_key, look_up
 from lotwise.operators.ordering import number_rows, running_sum
-from lotwise.runtime import materialize, small_frame
+from lotwise.runtime import materialize
 
 # By default the smallest target is cut into this many blocks, which bounds its rounding error,
 BLOCKS_PER_SMALLEST_TARGET = 256
@@ -150,7 +150,7 @@ def _weighted_sources(sized: DataFrame, weights: Weights) -> tuple[DataFrame, Gr
     together = Groups.bounded(spark, [], sources.count())
     sources = number_rows(sources, together, [F.asc_nulls_last("origin.source")], "source_no")
     if isinstance(weights, Mapping):
-        listed = small_frame(spark, weights.items(), "source string, weight double")
+        listed = literal_table(spark, weights.items(), "source string, weight double")
         weighted = sources.join(listed.select(_origin(), "weight"), "origin", "left")
         return weighted.fillna({"weight": 0.0}), together
     turn = ((F.col("source_no") - 1) % len(weights)).cast("int")
