@@ -86,7 +86,7 @@ def find_words(texts: pa.Array, stops: bytes = b"") -> tuple[Spans, np.ndarray]:
     A word is also cut where one of ``stops`` follows an ASCII letter. A null text has no words.
     """
     encoded = texts.fill_null("").cast(pa.large_binary())
-    # A space before every text and eight after the last let each word be read eight bytes at a time.
+    # A space before every text and eight after the last let words be read eight bytes at a time.
     data = b" ".join([b"", *encoded.to_numpy(zero_copy_only=False), b" " * 7])
     codes = np.frombuffer(data, np.uint8)
     in_word = (codes != 32) & (codes - 9 > 4)

@@ -1,4 +1,4 @@
-"""Homomorphic fingerprints: a text as the multiset of its paragraphs (Bellare and Micciancio, 1997).
+"""Homomorphic fingerprints of a text as a multiset of paragraphs (Bellare and Micciancio, 1997).
 
 A paragraph is a non-empty line. Its SHA-256 digest is expanded to a vector of 128 lanes, and a
 text's fingerprint is the sum of its paragraphs' vectors modulo 2**32. Hence:
@@ -59,7 +59,7 @@ def subtract(whole: Column, part: Column) -> Column:
 
 
 def update(lanes: Column, deleted: Column, inserted: Column) -> Column:
-    """A fingerprint after an edit, given as the texts of the whole paragraphs that went and came."""
+    """A fingerprint after an edit, given as texts of the whole paragraphs that went and came."""
     return combine(subtract(lanes, fingerprint(deleted)), fingerprint(inserted))
 
 

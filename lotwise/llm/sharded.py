@@ -3,7 +3,7 @@
 A corpus has about as many n-grams as words, and a Spark row for each would take ten times the size
 of the text in every shuffle. So a task first reduces its keys to the distinct ones, and then sends
 one row to each shard, holding all its keys for that shard as variable-length integers. Keys are
-dealt by the hash of the whole key, so frequent words and contexts make no shard larger than another.
+dealt by the hash of the whole key, so frequent words and contexts do not make any shard larger.
 
 Keys and values are matrices of unsigned 64-bit integers, with one matrix row per field. Two keys
 of a task are taken to be the same if their 64-bit hashes are.

@@ -1,4 +1,4 @@
-"""Shingle sets of texts and their fast similarity sketches (Dahlgaard, Knudsen and Thorup, 2017)."""
+"""Shingle sets and their fast similarity sketches (Dahlgaard, Knudsen and Thorup, 2017)."""
 
 from __future__ import annotations
 

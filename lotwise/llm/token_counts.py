@@ -52,7 +52,9 @@ _SCHEMA = "doc_id bigint, section_no bigint, name string, " + ", ".join(
 Sections = tuple[list[str | None], np.ndarray, np.ndarray]
 
 
-def count_by_line(docs: DataFrame, ranks_file: str = DEFAULT_RANKS, rule: str = "last") -> DataFrame:
+def count_by_line(
+    docs: DataFrame, ranks_file: str = DEFAULT_RANKS, rule: str = "last"
+) -> DataFrame:
     """Count per line, each with its line feed and no name. An empty text is one empty line."""
     return _attribute(docs.select(doc_id(), text_or_empty()), _lines, ranks_file, rule)
 
@@ -86,7 +88,7 @@ def count_by_field(
     sections, start = [], F.lit(0)
     for field, value in zip(fields, values):
         end = start + F.length(value) + len(separator)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        sections.append(F.struct(F.lit(field), start, end))
         start = end
     joined = records.select(
         "doc_id", F.concat_ws(separator, *values).alias("text"), F.array(*sections).alias("parts")

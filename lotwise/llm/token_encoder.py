@@ -85,7 +85,7 @@ class _WordCache:
         self.ids = np.empty(4 * n_slots, np.uint32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The entries in these words' slots, valid until the next call. They may be other words'."""
+        """The entries in these words' slots, which may be other words'. Valid until next called."""
         if self._n_ids > 3 * len(self._slots):
             self._slots[:], self._n_ids = 0, 0
         return self._slots.take(self._slot_of(hashes))

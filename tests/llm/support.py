@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from lotwise.runtime import small_frame
 
 # Names that the operators use for columns of their own.
-CLASHING = (
-    "key", "row", "rest", "size", "score", "count", "node", "seed", "place", "draw", "origin",
-    "kept", "label", "start", "words", "part", "fields", "sections", "group", "pos", "col", "_salt",
-)
+CLASHING = """
+    key row rest size score count node seed place draw origin kept label start words part fields
+    sections group pos col _salt
+""".split()
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -84,6 +84,7 @@ def test_null_repeated_and_very_long_rows(spark):
 
 def test_a_group_has_the_fingerprint_of_all_its_texts_together(spark):
     rows = [(1, "a\nb", "x"), (2, "c", "x"), (2, "c", "x"), (3, None, "y"), (4, "d", None)]
-    groups = dict(fingerprint_groups(corpus(spark, rows, "source string"), F.col("source")).collect())
+    docs = corpus(spark, rows, "source string")
+    groups = dict(fingerprint_groups(docs, F.col("source")).collect())
     joined = dict(fingerprint_documents(corpus(spark, [(1, "c\nb\nc\na"), (2, "d")])).collect())
     assert groups == {"x": joined[1], "y": ZERO, None: joined[2]}
