@@ -95,10 +95,10 @@ def current_state_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def adopt_state(spark: SparkSession, data_dir: str, out_dir: str, store_id: int) -> DataFrame:
     """Take over from an installation, so that its subscribers get nothing they have had already.
 
-    Starts ``subscriber_list``, ``digest_history``, ``alert_history`` and ``pending_alerts`` from its
-    latest documents. Any of these that ``out_dir`` already has is left as it is. Its chats join the
-    subscribers unless they have stopped here. If its pending alerts had gone out, confirm them with
-    ``mark_alerts_sent``.
+    Starts ``subscriber_list``, ``digest_history``, ``alert_history`` and ``pending_alerts`` from
+    its latest documents. Any of these that ``out_dir`` already has is left as it is. Its chats join
+    the subscribers unless they have stopped here. If its pending alerts had gone out, confirm them
+    with ``mark_alerts_sent``.
     """
     state = State(spark, data_dir, out_dir)
     files = state.read("state_files").where(F.col("store_id") == store_id)

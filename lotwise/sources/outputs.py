@@ -49,7 +49,7 @@ class _Versions:
     _remembered: dict[int, str] | None = field(default=None, kw_only=True, compare=False)
 
     def held(self) -> Self:
-        """This output for its only writer, such as a stream: it is listed once, not on every use."""
+        """This output for its only writer, such as a stream: listed once, not on every use."""
         return replace(self, _remembered=self._list())
 
     def versions(self, before: int | None = None) -> dict[int, str]:

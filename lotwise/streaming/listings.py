@@ -123,7 +123,9 @@ def price_cuts_stream(
     """
     out = output_folder(spark, out_dir)
     log = DailyTable(spark, f"{out}/price_cuts").held()
-    last_prices = MergedTable(spark, f"{out}/last_prices", schema=PRICE_SCHEMA, merge=_latest).held()
+    last_prices = MergedTable(
+        spark, f"{out}/last_prices", schema=PRICE_SCHEMA, merge=_latest
+    ).held()
     sent_links = read_table(spark, data_dir, "sent_links")
     price, previous = F.col("precio"), F.col("previous_precio")
 

@@ -1,4 +1,4 @@
-"""Every job that works on groups gives the same rows whether they are whole or split among tasks."""
+"""Every job that works on groups gives the same rows with them whole and split among tasks."""
 
 from functools import partial
 

@@ -38,7 +38,9 @@ def lot(tmp_path_factory) -> str:
     settings = [
         dict(setting_id=1),
         dict(setting_id=2, localities=" CHAPINERO ,, chapinero"),
-        dict(setting_id=3, localities="Usaquén", max_price=300 * M, min_discount=0.25, min_score=73),
+        dict(
+            setting_id=3, localities="Usaquén", max_price=300 * M, min_discount=0.25, min_score=73
+        ),
         dict(setting_id=4, localities=""),
         dict(setting_id=5, localities="suba", min_score=0),
         dict(setting_id=6, localities="cedritos, usaquen, chapinero"),
@@ -136,7 +138,8 @@ def test_a_trailing_week_counts_each_link_once_with_its_latest_row(spark, tmp_pa
 
 
 def test_price_periods_bridge_gaps_and_restart_when_a_price_returns(spark, tmp_path):
-    listings = days_of("a", {0: 100, 1: None, 2: 0, 5: 100, 6: 90, 7: 100}) + days_of("b", {0: None})
+    listings = days_of("a", {0: 100, 1: None, 2: 0, 5: 100, 6: 90, 7: 100})
+    listings += days_of("b", {0: None})
     assert_same_rows(
         ads.price_history(spark, write_tables(tmp_path, listings=listings)),
         [
@@ -247,7 +250,7 @@ def test_field_quality_tells_missing_from_unreadable(spark, tmp_path):
 
 def test_conflicts_show_the_prices_that_the_kept_row_lacks(spark, tmp_path):
     rows = [(2, "a", "300000"), (1, "a", "consultar"), (1, "a", "$ 200.000"), (2, "a", "200000")]
-    rows += [(1, "b", None), (1, "b", ""), (1, "b ", "100000"), (1, "", "100000"), (1, "", "100000")]
+    rows += [(1, "b", None), (1, "b", ""), (1, "b ", "100000")] + [(1, "", "100000")] * 2
     folder = write_tables(tmp_path, raw_listings=raw_rows(*rows))
     assert_same_rows(
         cleaning.repeated_link_conflicts(spark, folder),
