@@ -177,7 +177,7 @@ class _Grouping:
         """Each ``node`` of a ``bucket`` but the first, with that first one as its ``pivot``."""
         members = self.nodes.select("node", F.explode("buckets").alias("bucket"))
         shared = self._reduce(members, ["bucket"], pivot=F.min("node")).where(F.col("key_rows") > 1)
-        paired = look_up(members, shared, ["bucket"], "inner", ["node"])
+        paired = join_evenly(members, materialize(shared), ["bucket"], ["node"])
         return paired.where(F.col("node") != F.col("pivot")).drop("key_rows")
 
     def _full_sets(self, nodes: DataFrame) -> DataFrame:
@@ -216,7 +216,7 @@ class _Grouping:
         shared = self._reduce(held, ["cell"]).where(F.col("key_rows") > 1)
         commonest_first = Window.partitionBy("node").orderBy(F.desc("key_rows"), "cell")
         return (
-            look_up(held, shared, ["cell"], "inner", ["node"])
+            join_evenly(held, materialize(shared), ["cell"], ["node"])
             .select("cell", "node", "size", F.row_number().over(commonest_first).alias("rest"))
             .where(self.similarity.suffices(F.col("rest"), F.col("size"), F.col("rest")))
         )
