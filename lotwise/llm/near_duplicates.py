@@ -10,7 +10,7 @@ threshold, and a group is a connected component of those links.
    further by their rarest shingles. That loses no link (Xiao and others, 2008). The few cells that
    still mix components are compared against ever more of their nodes until none is left.
 
-No bucket is capped or gathered in one task, and nodes known to be connected are never compared.
+No bucket is capped, and nodes that are known to be connected are never verified again.
 """
 
 from __future__ import annotations
@@ -164,13 +164,15 @@ class _Grouping:
         cells = materialize_phase(lambda: self._prefix_cells(self._only(sets, unsettled)))
         n_pivots = 0
         while n_open := (cells := materialize(self._open_cells(cells, roots))).count():
-            affordable = COMPARISONS_PER_ROW * self.n_rows // n_open
-            n_pivots = max(n_pivots * PIVOT_GROWTH, affordable, 1)
-            pivots = materialize(top_per_key(cells, ["cell"], ["size", "node"], n_pivots, "place"))
+            # Small sets link most easily, so they go first. After that, any pair still open has an
+            # end outside the cell's main component, which so is never compared with itself.
+            choice = cells.where(F.col("component") != F.col("main")) if n_pivots else cells
+            n_pivots = max(n_pivots * PIVOT_GROWTH, COMPARISONS_PER_ROW * self.n_rows // n_open, 1)
+            pivots = materialize(top_per_key(choice, ["cell"], ["size", "node"], n_pivots, "place"))
             links = self._verify(self._pairs(cells, pivots), sets)
             if not links.isEmpty():
                 roots = materialize_phase(lambda: contract_to_stars(links.union(roots)))
-            cells = cells.join(pivots, ["cell", "node"], "left_anti").drop("component")
+            cells = cells.join(pivots, ["cell", "node"], "left_anti").drop("component", "main")
         return roots
 
     def _bucket_members(self) -> DataFrame:
@@ -196,7 +198,8 @@ class _Grouping:
 
     def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The linked pairs of ``node`` and ``pivot``, as a stored table of ``a`` and ``b``."""
-        pairs = materialize(self._reduce(pairs.select("node", "pivot").toDF("a", "b"), ["a", "b"]))
+        pairs = pairs.select(F.greatest("node", "pivot"), F.least("node", "pivot")).toDF("a", "b")
+        pairs = materialize(self._reduce(pairs, ["a", "b"]))
         ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
         fetched = join_evenly(ends, sets, ["node"], ["a", "b"])
         both = self._reduce(fetched, ["a", "b"], sets=F.collect_list("shingles"))
@@ -222,8 +225,12 @@ class _Grouping:
         )
 
     def _open_cells(self, cells: DataFrame, roots: DataFrame) -> DataFrame:
-        """The rows of cells with several components that could link with their smallest set."""
-        mixed = self._in_mixed_groups(_with_component(cells, roots), "cell", smallest=F.min("size"))
+        """The rows of cells with several components that could link with their smallest set.
+
+        ``main`` is the component of a row drawn at random, and so most likely the cell's largest.
+        """
+        totals = {"smallest": F.min("size"), "main": F.min_by("component", F.xxhash64("node"))}
+        mixed = self._in_mixed_groups(_with_component(cells, roots), "cell", **totals)
         could_link = self.similarity.suffices(F.col("rest"), F.col("size"), F.col("smallest"))
         return mixed.where(could_link).drop("smallest")
 
@@ -235,7 +242,6 @@ class _Grouping:
         most_overlap = F.least("rest", "pivot_rest")
         return look_up(cells, pivots, ["cell"], "inner", ["node"]).where(
             (F.col("component") != F.col("pivot_component"))
-            & (F.array("pivot_size", "pivot") < F.array("size", "node"))
             & self.similarity.suffices(most_overlap, F.col("size"), F.col("pivot_size"))
         )
 
