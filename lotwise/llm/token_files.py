@@ -2,7 +2,7 @@
 
 Documents are laid end to end in ascending order of ``doc_id``, each followed by an end id, and cut
 into sequences of equal length. A file is an Arrow IPC stream with the footer of the file format,
-which lists where its batches lie. All its batches but the last have equally many rows, and a row is:
+which lists where its batches lie. All batches but the last have equally many rows, and a row is:
 
 - ``input_ids``: a fixed-size list of uint16, or of uint32 if the vocabulary needs it;
 - ``attention_mask``: a fixed-size list of booleans, false on the padding that ends a file;
@@ -38,8 +38,6 @@ from lotwise.operators.groups import Groups
 from lotwise.operators.ordering import running_sum
 from lotwise.sources.files import Location
 
-TEXT_BYTES_PER_FILE = 64 << 20
-
 _MANIFEST = "file_no int, file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "offset": pa.int32(), "n_tokens": pa.int64()})
 
@@ -57,10 +55,12 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     layout: Layout,
-    text_bytes_per_file: int = TEXT_BYTES_PER_FILE,
+    n_files: int | None = None,
 ) -> None:
     """Encode every whole text and write the ids to ``folder``, which all executors must reach.
 
+    There are at most ``n_files`` files, and by default one for each shuffle partition.
+
     A null or empty text is just the end id. A repeated row is written again. Rows that share an id
     follow each other in the order of their texts' hashes, and those without an id come last. An
     empty table gives an empty manifest, and a folder that already has a manifest is an error.
@@ -93,10 +93,9 @@ def write_token_files(
         )
 
     texts = docs.select(doc_id(), text_or_empty())
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_files = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / text_bytes_per_file))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    ranges = [n_files, *order] if n_files else order
+    ordered = texts.repartitionByRange(*ranges).sortWithinPartitions(*order)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 

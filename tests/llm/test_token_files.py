@@ -26,8 +26,8 @@ from tests.llm.support import corpus, prose
 from tests.support import sample_folder
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [" ", "\n", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u0301", "e", "Σ", "İ", "'s", "'", "1"]
-AWKWARD += ["<|endoftext|>", "<|", "🙂", "\x00", "word", "."]
+AWKWARD = [" ", "\n", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u0301", "e", "Σ", "İ", "'s"]
+AWKWARD += ["'", "1", "!,", "Word", "<|endoftext|>", "<|", "🙂", "\x00", "word", "."]
 
 
 def plain_encoder(file: str):
@@ -59,7 +59,7 @@ def test_documents_and_sequences_come_back_from_the_files(spark, tmp_path, file,
     rows += [(60, None), (61, ""), (62, '"""'), (63, "long " * 9000), (64, "a"), (64, "a")]
     rows += [(None, "without an id")]
     layout = Layout(end_id, pad_id=9, sequence_length=13, sequences_per_batch=3)
-    write_token_files(corpus(spark, rng.sample(rows, len(rows))), folder, file, layout, 9000)
+    write_token_files(corpus(spark, rng.sample(rows, len(rows))), folder, file, layout, n_files=6)
 
     stream, expected = [], []
     for doc_id, text in rows:
