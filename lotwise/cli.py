@@ -18,12 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import jobs, models, streaming
+from lotwise.jobs import service
 from lotwise.jobs.digest import broadcast_digest
 from lotwise.runtime import build_session
 from lotwise.sources.files import FORMAT_OPTIONS
 from lotwise.sources.state import State
 
-_CONVERTERS = {"int": int, "float": float, "date": date.fromisoformat, "str": str}
+
+def _truth(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise argparse.ArgumentTypeError(f"expected true or false, not {text!r}")
+    return text == "true"
+
+
+_CONVERTERS = {"int": int, "float": float, "date": date.fromisoformat, "str": str, "bool": _truth}
 
 Job = Callable[..., DataFrame]
 
@@ -98,30 +106,43 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def _run(job: Job, spark: SparkSession, options: dict) -> tuple[DataFrame, DataFrame | None]:
-    """A job's result, and the ``exit_code`` of each day if the job judges broadcasts."""
-    if job is not broadcast_digest:
+def _latest_exit_code(days: DataFrame) -> int:
+    return days.agg(F.max_by("exit_code", "run_date")).first()[0] or 0
+
+
+def _broadcast_status(state: State) -> int:
+    status = state.delivery_status
+    return _latest_exit_code(status.read("run_date date, exit_code int", status.latest_days()))
+
+
+# The jobs whose exit status follows from what they stored.
+_STORED_STATUS = {
+    broadcast_digest: _broadcast_status,
+    service.subscription_service: service.exit_status,
+}
+
+
+def _run(job: Job, spark: SparkSession, options: dict) -> tuple[DataFrame, int]:
+    """A job's result and its exit status."""
+    if job not in _STORED_STATUS:
         result = job(spark, **options)
-        return result, result if "exit_code" in result.columns else None
+        return result, _latest_exit_code(result) if "exit_code" in result.columns else 0
     state = State(spark, options["data_dir"], options.get("out_dir"))
-    result, status = job(spark, **{**options, "out_dir": state.out}), state.delivery_status
-    return result, status.read("run_date date, exit_code int", status.latest_days())
+    return job(spark, **{**options, "out_dir": state.out}), _STORED_STATUS[job](state)
 
 
 def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run one of the offered jobs, by default of all, and show or save its result.
 
-    A job that runs or judges daily broadcasts sets the exit status to that of its latest day.
+    A job that runs or judges daily broadcasts reports failed sends through the exit status.
     """
     options = vars(_parser(offered or all_jobs()).parse_args(arguments))
     job, path, form = (options.pop(name) for name in ("job", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lotwise").setLevel(logging.INFO)
-    result, statuses = _run(job, build_session(), options)
+    result, status = _run(job, build_session(), options)
     if path:
         result.write.format(form).options(**FORMAT_OPTIONS[form]).save(path)
     else:
         result.show(truncate=60)
-    if statuses is None:
-        return 0
-    return statuses.agg(F.max_by("exit_code", "run_date")).first()[0] or 0
+    return status

@@ -16,6 +16,7 @@ from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import output_folder
 from lotwise.sources.schemas import ALERT, ddl
 from lotwise.sources.state import ALERT_HISTORY_SCHEMA, State
+from lotwise.sources.tables import read_table
 
 
 def alert_criteria_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +102,15 @@ def deliver_alerts(
     raise ValueError(f"The action must be 'prepare' or 'mark-sent', not {action!r}")
 
 
+def alert_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ad ever alerted, whether it is still on offer and still an opportunity.
+
+    ``status`` is 'candidate' if so. Otherwise it is 'never_listed', 'gone', or the first rule that
+    the ad's latest listing fails within its own lot, as in ``market_funnel``.
+    """
+    return alerts.follow_up(Lots.read(spark, data_dir), read_table(spark, data_dir, "sent_links"))
+
+
 def write_pending(candidates: Lots, state: State) -> DataFrame:
     """Write the candidates that are neither recorded as sent nor confirmed here, with reports."""
     confirmed = state.alert_history.read(ALERT_HISTORY_SCHEMA)

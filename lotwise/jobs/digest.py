@@ -84,8 +84,7 @@ def broadcast_digest(
 
 def write_delivery_plan(flagged: Lots, to: delivery.Recipients, state: State) -> DataFrame:
     """Write each text once to ``digest_messages``, and who gets which to ``delivery_plan``."""
-    texts = DailyTable(state.spark, f"{state.out}/digest_messages")
-    messages = texts.replace(digest.messages(flagged), flagged.days, ["message_no"])
+    messages = state.digest_messages.replace(digest.messages(flagged), flagged.days, ["message_no"])
     return state.delivery_plan.replace(delivery.plan(messages, to), flagged.days, ["send_no"])
 
 

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.messages import SENDER
 from lotwise.plans import bot, state_files
+from lotwise.plans.history import HISTORY_SIZE
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import DailyTable, Table, output_folder
-from lotwise.sources.state import State, as_decisions
+from lotwise.sources.state import (
+    TAKEN_OVER_SCHEMA,
+    State,
+    as_decisions,
+    latest_decisions,
+    taken_over_lists,
+)
 from lotwise.sources.tables import read_table, read_tables
 
 
@@ -35,7 +42,7 @@ def merge_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None =
     commands, table = together(
         spark, lambda: materialize(bot.decisions(deliveries)), state.open_subscriber_table
     )
-    merged = materialize(bot.merge_commands(commands, table.read()))
+    merged = materialize(bot.merge_commands(commands, latest_decisions(table.read())))
     table.upsert(commands)
     state.subscriber_list.replace(merged.where("subscribed").select("chat_id").sort("chat_id"))
     return merged
@@ -129,6 +136,38 @@ def adopt_state(spark: SparkSession, data_dir: str, out_dir: str, store_id: int)
     return entries
 
 
+def take_over_installations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, history_size: int = HISTORY_SIZE
+) -> DataFrame:
+    """Take over all installations at once, counting their pending alerts as sent.
+
+    Writes and returns ``installation_lists``: the subscribers and both histories of each, from its
+    latest readable documents. Installations taken over earlier stay unless they have a readable
+    document again. ``installation_pending`` holds the pending links until the histories are
+    written, and documents that cannot be read go to ``malformed_state``.
+
+    To carry on for an installation, give any job ``<out_dir>/installations/<store_id>`` as its
+    ``out_dir``. It then starts from these lists in place of ``subscribers`` and ``sent_links``.
+    """
+    out = output_folder(spark, out_dir)
+    lists, pending = taken_over_lists(spark, out), Table(spark, f"{out}/installation_pending")
+    files = read_table(spark, data_dir, "state_files")
+    documents = state_files.read_documents(files)
+    malformed = documents.where(F.col("read_status") == "malformed").select(files.columns)
+    stores, _ = together(
+        spark,
+        lambda: materialize(state_files.installations(documents)),
+        lambda: Table(spark, f"{out}/malformed_state").replace(malformed),
+    )
+    links = pending.replace(stores.select("store_id", F.explode("alert_pending").alias("link")))
+    others = lists.read(TAKEN_OVER_SCHEMA).join(stores, "store_id", "left_anti")
+    # In this order, a job that reads one installation skips nearly all of the table.
+    taken = state_files.confirmed_lists(stores.sort("store_id"), history_size)
+    written = lists.replace(taken.unionByName(others))
+    pending.replace(links.limit(0))
+    return written
+
+
 def state_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each revision of a state document added and removed, to find lists that were wiped."""
     return state_files.revision_changes(read_table(spark, data_dir, "state_files"))

@@ -1,4 +1,4 @@
-"""Alerts: the opportunities not sent before, and the daily report on the best of them."""
+"""Alerts: the opportunities not sent before, the daily report on them, and what became of them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from lotwise.functions.messages import SENDER, alert_block, alert_report
 from lotwise.operators.groups import Groups
 from lotwise.operators.ordering import number_rows
-from lotwise.plans.history import not_sent_before
+from lotwise.plans.history import history_entries, not_sent_before
+from lotwise.plans.lots import Lots, day_sizes
 from lotwise.plans.market import CANDIDATE_SCHEMA
+from lotwise.plans.opportunities import stages
+from lotwise.plans.timeline import is_gone
+from lotwise.runtime import materialize
 from lotwise.sources.schemas import ALERT
 
 REPORT_SIZE = 5
@@ -30,3 +34,37 @@ def reports(ranked: DataFrame, top: int = REPORT_SIZE, sender: str = SENDER) ->
     counted = days.agg(F.count("*").alias("n_candidates"), F.collect_list("shown").alias("shown"))
     report = alert_report(F.sort_array("shown")["block"], sender)
     return counted.select("run_date", "n_candidates", report.alias("report"))
+
+
+def follow_up(lots: Lots, sent_links: DataFrame) -> DataFrame:
+    """Each alerted link with its price then and now, and the ``status`` of its latest listing.
+
+    A link has at most a row per day, so none is a hot key. Only the lots in which some alerted ad
+    was last seen are analysed, each of them whole.
+    """
+    day, price = F.col("run_date"), F.col("precio")
+    alerts = history_entries(sent_links, ALERT)
+    priced_by_then = F.when((day <= F.col("alerted_on")) & (price > 0), day)
+    ads = materialize(
+        alerts.groupBy("link")
+        .agg(F.min("sent_on").alias("alerted_on"))
+        .join(lots.rows.select("link", day, price), "link", "left")
+        .groupBy("link", "alerted_on")
+        .agg(
+            F.max_by(price, priced_by_then).alias("alert_precio"),
+            F.max(day).alias("last_seen"),
+            F.max_by(price, day).alias("precio"),
+        )
+    )
+    listed = F.col("last_seen").isNotNull()
+    last_days = list(day_sizes(ads.where(listed), "last_seen"))
+    judged = stages(lots.subset(lots.rows.where(day.isin(last_days))), "run_date", "link")
+    status = (
+        F.when(~listed, "never_listed")
+        .when(is_gone("last_seen", lots), "gone")
+        .otherwise(F.col("stage"))
+    )
+    latest = judged.withColumnRenamed("run_date", "last_seen")
+    return ads.join(latest, ["link", "last_seen"], "left").select(
+        *ads.columns, status.alias("status"), "descuento_mercado", "puntaje"
+    )

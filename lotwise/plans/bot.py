@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions import json
@@ -91,8 +94,7 @@ def replies(deliveries: DataFrame, sender: str = SENDER) -> DataFrame:
 
 def decisions(deliveries: DataFrame) -> DataFrame:
     """The starts and stops among the deliveries, as rows of the subscriber table."""
-    commands = deliveries.where(is_kind(*DECISIONS))
-    return commands.select("chat_id", "update_id", "first_name", "kind")
+    return deliveries.where(is_kind(*DECISIONS)).select(*UPDATE_COLUMNS, "received_at")
 
 
 def merge_commands(commands: DataFrame, known: DataFrame) -> DataFrame:
@@ -126,25 +128,53 @@ def merge_commands(commands: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _chat_timeline() -> WindowSpec:
+    return Window.partitionBy("chat_id").orderBy("send_date")
+
+
+def _in_force(known: DataFrame) -> DataFrame:
+    """The ``update_id`` and ``kind`` that decide for a chat from each ``send_date`` on.
+
+    A command counts from the first sending time after its receipt. The stored list has no date and
+    so comes before all days. A chat is reduced to a row per day before its rows meet in a window.
+    """
+    next_sending = F.col("received_at") + F.make_dt_interval(hours=F.lit(24 - SENDING_HOUR_UTC))
+    return (
+        known.groupBy("chat_id", next_sending.cast("date").alias("send_date"))
+        .agg(F.max(F.struct("update_id", "kind")).alias("latest"))
+        .withColumn("latest", F.max("latest").over(_chat_timeline()))
+        .select("chat_id", "send_date", "latest.*")
+    )
+
+
+def subscribed_on(known: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The chats subscribed at the sending time of each ``run_date``, with their deciding start.
+
+    ``known`` is the subscriber table. Each subscription yields just the days that it spans.
+    """
+    since, until = F.col("send_date"), F.col("until")
+    spanned = F.filter(
+        F.lit(list(days)).cast("array<date>"),
+        lambda day: (since.isNull() | (since <= day)) & (until.isNull() | (day < until)),
+    )
+    return (
+        _in_force(known)
+        .withColumn("until", F.lead(since).over(_chat_timeline()))
+        .where(is_kind("start"))
+        .select(F.explode(spanned).alias("run_date"), "chat_id", "update_id")
+    )
+
+
 def audience(updates: DataFrame, subscribers: DataFrame) -> DataFrame:
     """The subscribers at each day's sending time, and who joined or left since the day before.
 
     Rather than pairing every chat with every day, each chat yields only the days on which its
-    state changes, and running sums of these changes give the totals. The stored list has no date
-    and so comes before all days.
+    state changes, and running sums of these changes give the totals.
     """
-    next_sending = F.col("received_at") + F.make_dt_interval(hours=F.lit(24 - SENDING_HOUR_UTC))
-    timeline = Window.partitionBy("chat_id").orderBy("send_date")
-    change = F.col("change")
-    changes = (
-        first_deliveries(classify(updates))
-        .where(is_kind(*DECISIONS))
-        .unionByName(as_decisions(subscribers), allowMissingColumns=True)
-        .groupBy("chat_id", next_sending.cast("date").alias("send_date"))
-        .agg(F.max(F.struct("update_id", "kind")).alias("latest"))
-        .withColumn("is_in", (F.max("latest").over(timeline)["kind"] == "start").cast("int"))
-        .withColumn("change", F.col("is_in") - F.lag("is_in", 1, 0).over(timeline))
-        .select("send_date", "chat_id", "change")
+    known = decisions(first_deliveries(classify(updates))).unionByName(as_decisions(subscribers))
+    is_in, change = is_kind("start").cast("int"), F.col("change")
+    changes = _in_force(known).select(
+        "send_date", "chat_id", (is_in - F.lag(is_in, 1, 0).over(_chat_timeline())).alias("change")
     )
     received = F.col("received_at").cast("date")
     span = updates.agg(F.sequence(F.min(received), F.max(received)).alias("days"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.text import count_occurrences, redact
 from lotwise.operators.groups import Groups
 from lotwise.operators.ordering import number_rows
-from lotwise.runtime import small_frame
+from lotwise.runtime import materialize, small_frame
 
 SEND_KEY = ["run_date", "chat_id", "message_no"]
 PLAN_SCHEMA = (
@@ -20,7 +20,7 @@ PLAN_SCHEMA = (
 # A message is addressed to this many recipients at a time, so that a long list spreads over tasks.
 RECIPIENTS_PER_BATCH = 1000
 UNREACHABLE_AFTER_DAYS = 3
-EXIT_OK, EXIT_FAILED_SENDS = 0, 2
+EXIT_OK, EXIT_NOTHING_PLANNED, EXIT_FAILED_SENDS = 0, 1, 2
 
 
 class Recipients(NamedTuple):
@@ -50,6 +50,53 @@ def recipients(subscribers: DataFrame, fixed_chat: int | None = None) -> Recipie
     return Recipients(rows, everyone.largest)
 
 
+def daily_recipients(subscribed: DataFrame, days: DataFrame, fixed_chat: int | None) -> DataFrame:
+    """Number each day's subscribed chats by id, and then the fixed chat unless it is among them."""
+    chats = subscribed.withColumn("is_added", F.lit(False))
+    if fixed_chat is not None:
+        fixed = days.withColumns({"chat_id": F.lit(fixed_chat), "is_added": F.lit(True)})
+        chats = (
+            chats.unionByName(fixed, allowMissingColumns=True)
+            .groupBy("run_date", "chat_id")
+            .agg(F.max("update_id").alias("update_id"), F.min("is_added").alias("is_added"))
+        )
+    chats = materialize(chats)
+    by_day = Groups.measure(chats, "run_date")
+    numbered = number_rows(chats, by_day, ["is_added", "chat_id"], "recipient_no")
+    return numbered.select("run_date", "chat_id", "recipient_no", "update_id")
+
+
+def with_send_counts(to: DataFrame, messages: DataFrame, send_log: DataFrame) -> DataFrame:
+    """Add to each day's recipients its ``n_messages``, and how many were delivered or failed.
+
+    Messages are numbered without gaps, so the log is matched to them by their count and no row is
+    made per recipient and message. A message that was never attempted has not failed.
+    """
+    # One row per day, so the calendar bounds this broadcast.
+    per_day = F.broadcast(messages.groupBy("run_date").agg(F.count("*").alias("n_messages")))
+    key, delivered = ["run_date", "chat_id"], F.col("delivered")
+    counts = (
+        send_log.join(per_day, "run_date")
+        .where(F.col("message_no").between(1, F.col("n_messages")))
+        .groupBy(*SEND_KEY)
+        .agg(F.max(worked()).alias("delivered"))
+        .groupBy(*key)
+        .agg(F.count_if(delivered).alias("n_delivered"), F.count_if(~delivered).alias("n_failed"))
+    )
+    counted = to.join(per_day, "run_date").join(counts, key, "left")
+    return counted.fillna(0, ["n_delivered", "n_failed"])
+
+
+def exit_status(counted: DataFrame, messages: DataFrame) -> int:
+    """How a run ends, given :func:`with_send_counts`. A failed notice of no news does not count."""
+    if counted.isEmpty():
+        return EXIT_NOTHING_PLANNED
+    # One row per day, so the calendar bounds this broadcast.
+    news = F.broadcast(messages.where(F.col("n_listings") > 0).select("run_date").distinct())
+    failures = counted.where(F.col("n_failed") > 0).join(news, "run_date", "left_semi")
+    return EXIT_OK if failures.isEmpty() else EXIT_FAILED_SENDS
+
+
 def plan(messages: DataFrame, to: Recipients) -> DataFrame:
     """One row per message and recipient, with its ``send_no`` in the day.
 

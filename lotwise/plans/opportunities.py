@@ -132,21 +132,33 @@ def one_per_flat(lots: Lots) -> DataFrame:
     )
 
 
-def funnel(lots: Lots) -> DataFrame:
-    """Each day's listings counted by the first test that they fail."""
+def stages(lots: Lots, *keys: str) -> DataFrame:
+    """Each listing's ``stage``: the first test that it fails, or 'candidate'.
+
+    Market rows also get their discount and score. Of a listing itself only ``keys`` are returned.
+    """
 
     def first_failure(tests: dict[str, Column]) -> Column:
         return F.coalesce(*(F.when(~test.eqNullSafe(True), name) for name, test in tests.items()))
 
     entry_tests = {"no_locality": F.col("localidad").isNotNull(), **market.plausibility_tests()}
     described = market.with_criteria(market.with_locality(spread(lots.rows, "link")))
-    staged = described.select(*market.SCORE_INPUTS, first_failure(entry_tests).alias("stage"))
-    judged, admitted = materialize(staged.drop("link")), F.col("stage").isNull()
+    needed = [name for name in market.SCORE_INPUTS if name != "link" or name in keys]
+    judged = materialize(described.select(*needed, first_failure(entry_tests).alias("stage")))
+    admitted = F.col("stage").isNull()
     appraised = market.with_appraisal(judged.where(admitted), lots.by_day("localidad"))
     outcome = F.coalesce(first_failure(_default_tests()), F.lit("candidate"))
-    rejected = judged.where(~admitted).select("run_date", "stage")
-    stages = rejected.union(market.with_score(appraised).select("run_date", outcome))
-    counts = stages.groupBy("run_date", "stage").agg(F.count("*").alias("n_listings"))
+    return (
+        market.with_score(appraised)
+        .select(*keys, outcome.alias("stage"), "descuento_mercado", "puntaje")
+        .unionByName(judged.where(~admitted).select(*keys, "stage"), allowMissingColumns=True)
+    )
+
+
+def funnel(lots: Lots) -> DataFrame:
+    """Each day's listings counted by the first test that they fail."""
+    by_stage = stages(lots, "run_date").groupBy("run_date", "stage")
+    counts = by_stage.agg(F.count("*").alias("n_listings"))
     lot_size = F.sum("n_listings").over(Window.partitionBy("run_date"))
     return counts.withColumn("lot_share", F.col("n_listings") / lot_size)
 

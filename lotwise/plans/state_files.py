@@ -62,6 +62,49 @@ def current_entries(state_files: DataFrame) -> DataFrame:
     return entries.withColumn("entry_no", F.col("entry_no") + 1).drop("entries")
 
 
+def installations(documents: DataFrame) -> DataFrame:
+    """One row per ``store_id``, with a column per kind: its latest readable document's entries.
+
+    A list is no longer than one input row's, and every task keeps only the latest revisions before
+    the shuffle, so an installation may have any number of them.
+    """
+
+    def latest(kind: str) -> Column:
+        revision = F.when(F.col("file_kind") == kind, F.struct(*REVISION_ORDER))
+        return F.coalesce(F.max_by("entries", revision), F.array()).alias(kind)
+
+    readable = documents.where(F.col("read_status") == "ok")
+    return readable.groupBy("store_id").agg(*map(latest, (*LIST_KEYS, *LIST_KINDS)))
+
+
+def confirmed_lists(stores: DataFrame, history_size: int) -> DataFrame:
+    """The entries of the :func:`installations` once their pending alerts count as sent.
+
+    Subscribers and digest links are kept once each. The alert history keeps its repeats, gains the
+    pending links that it lacks, which are ``confirmed``, and is then cut to its last entries.
+    """
+    lists = {kind: F.array_distinct(kind) for kind in LIST_KEYS}
+    lists["alert_history"] = F.concat("alert_history", F.array_except(RECORD_KIND, "alert_history"))
+    per_kind = (
+        F.struct(F.lit(kind).alias("file_kind"), F.size(kind).alias("n_saved"), kept.alias("kept"))
+        for kind, kept in lists.items()
+    )
+    excess = F.when(F.col("file_kind") == "alert_history", F.size("kept") - history_size)
+    index, n_dropped = F.col("index"), F.col("n_dropped")
+    return (
+        stores.select("store_id", F.inline(F.array(*per_kind)))
+        .withColumn("n_dropped", F.greatest(excess, F.lit(0)))
+        .select("*", F.posexplode("kept").alias("index", "entry"))
+        .where(index >= n_dropped)
+        .select(
+            *DOCUMENT_KEY,
+            (index - n_dropped + 1).alias("pos"),
+            "entry",
+            (index >= F.col("n_saved")).alias("confirmed"),
+        )
+    )
+
+
 def _revisions(state_files: DataFrame) -> DataFrame:
     """Each readable revision of a lasting list with the readable one before it, if there is one."""
     lasting = state_files.where(F.col("file_kind") != RECORD_KIND)

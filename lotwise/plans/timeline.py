@@ -28,6 +28,11 @@ def asking_price() -> Column:
     return F.when(F.col("precio") > 0, F.col("precio"))
 
 
+def is_gone(last_seen: str, lots: Lots) -> Column:
+    """Whether an ad last seen on that day has been absent for too long to be still on offer."""
+    return F.datediff(lots.last_day, last_seen) > GRACE_DAYS
+
+
 def as_master_rows(listings: DataFrame) -> DataFrame:
     """Each listing as the row that the master table would have for it alone."""
     day = F.col("run_date")
@@ -124,7 +129,7 @@ def survival(lots: Lots) -> DataFrame:
         ["run_date"],
         first_seen=F.min("run_date"),
     )
-    gone = F.datediff(lots.last_day, "run_date") > GRACE_DAYS
+    gone = is_gone("run_date", lots)
     counts = (
         market.with_locality(latest)
         .fillna({"localidad": "other"})

@@ -2,39 +2,78 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.groups import last_per_key
+from lotwise.operators.groups import first_per_key, last_per_key
 from lotwise.sources.outputs import DailyTable, MergedTable, Table, output_folder
-from lotwise.sources.schemas import DIGEST, SCHEMAS, ddl
+from lotwise.sources.schemas import ALERT, DIGEST, SCHEMAS, ddl
 from lotwise.sources.tables import find_table, read_table
 
 DIGEST_HISTORY_SCHEMA = "link string, pos int, added boolean, sent_on date, last_sent_on date"
 ALERT_HISTORY_SCHEMA = "pos int, link string, appended boolean"
-DECISION_SCHEMA = "chat_id bigint, update_id bigint, first_name string, kind string"
+DECISION_SCHEMA = (
+    "chat_id bigint, update_id bigint, first_name string, kind string, receipt_id bigint, "
+    "received_at timestamp_ntz"
+)
+TAKEN_OVER_SCHEMA = "store_id bigint, file_kind string, pos int, entry string, confirmed boolean"
+# A saved history does not say when its links went out, only that they must not go out again.
+BEFORE_ALL_LOTS = date(1970, 1, 1)
+_INSTALLATION_FOLDER = re.compile(r"(?P<out>.*)/installations/(?P<store_id>-?\d+)")
 
 
 def as_decisions(subscribers: DataFrame) -> DataFrame:
-    """A list of chats as starts without an ``update_id``, which sort before every real command."""
+    """A list of chats as starts without number or time, which come before every real command."""
     return subscribers.select(
         "chat_id",
         F.lit(None).cast("bigint").alias("update_id"),
         F.lit(None).cast("string").alias("first_name"),
         F.lit("start").alias("kind"),
+        F.lit(None).cast("bigint").alias("receipt_id"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
 
 
-def _latest_decisions(decisions: DataFrame) -> DataFrame:
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """The start or stop that is in force for each chat."""
     return last_per_key(decisions, ["chat_id"], ["update_id"])
 
 
+def _first_receipts(decisions: DataFrame) -> DataFrame:
+    """Each command as it was first received, and each listed chat once."""
+    keyed = decisions.withColumn("listed", F.when(F.col("update_id").isNull(), F.col("chat_id")))
+    return first_per_key(keyed, ["update_id", "listed"], ["receipt_id"]).select(decisions.columns)
+
+
+def taken_over_lists(spark: SparkSession, out: str) -> Table:
+    """The subscribers and histories of the installations that were taken over in a folder."""
+    return Table(spark, f"{out}/installation_lists")
+
+
+def _inherited_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """If the folder is that of a taken-over installation, its lists in the shape of input tables."""
+    found = _INSTALLATION_FOLDER.fullmatch(folder)
+    if not found or not (lists := taken_over_lists(spark, found["out"])).versions():
+        return {}
+    own = lists.read(TAKEN_OVER_SCHEMA).where(F.col("store_id") == int(found["store_id"]))
+    kind, entry, place = F.col("file_kind"), F.col("entry"), F.col("pos").cast("bigint")
+    chats = own.where(kind == "subscribers").select(place, entry.try_cast("bigint"))
+    channel = F.when(kind == "alert_history", ALERT).otherwise(DIGEST)
+    sends = own.where(kind != "subscribers").select(place, channel, entry, F.lit(BEFORE_ALL_LOTS))
+    return {
+        "subscribers": chats.toDF(*SCHEMAS["subscribers"]).dropna(),
+        "sent_links": sends.toDF(*SCHEMAS["sent_links"]),
+    }
+
+
 class State:
     """The input tables in ``data_dir`` as the starting point, and what jobs added in ``out``.
 
-    With a ``day``, tables that have a ``run_date`` are read for that day only.
+    With a ``day``, tables that have a ``run_date`` are read for that day only. The folder of an
+    installation that was taken over starts from that installation's subscribers and histories.
     """
 
     def __init__(
@@ -44,17 +83,22 @@ class State:
         self.out = output_folder(spark, out_dir)
         self.built_lots = DailyTable(spark, f"{self.out}/listings", "csv")
         self.subscriber_table = MergedTable(
-            spark, f"{self.out}/decisions", schema=DECISION_SCHEMA, merge=_latest_decisions
+            spark, f"{self.out}/decisions", schema=DECISION_SCHEMA, merge=_first_receipts
         )
         self.subscriber_list = Table(spark, f"{self.out}/subscriber_list")
         self.digest_history = Table(spark, f"{self.out}/digest_history")
         self.alert_history = Table(spark, f"{self.out}/alert_history")
         self.pending_alerts = DailyTable(spark, f"{self.out}/pending_alerts", "json")
         self.delivery_plan = DailyTable(spark, f"{self.out}/delivery_plan")
+        self.digest_messages = DailyTable(spark, f"{self.out}/digest_messages")
+        self.recipients = DailyTable(spark, f"{self.out}/recipients")
         self.delivery_status = DailyTable(spark, f"{self.out}/delivery_status", "json")
         self.candidates = DailyTable(spark, f"{self.out}/candidates_json", "json")
+        self._inherited = _inherited_tables(spark, self.out)
 
     def read(self, table: str) -> DataFrame:
+        if table in self._inherited:
+            return self._inherited[table]
         rows = read_table(self.spark, self.data_dir, table, self.day)
         if self.day and "run_date" in rows.columns:
             return rows.where(F.col("run_date") == self.day)
@@ -70,7 +114,7 @@ class State:
     def subscribers(self) -> DataFrame:
         """The chats whose latest decision is a start; before any is stored, the initial list."""
         if self.subscriber_table.versions():
-            chats = self.subscriber_table.read().where(F.col("kind") == "start")
+            chats = latest_decisions(self.subscriber_table.read()).where(F.col("kind") == "start")
         elif self.subscriber_list.versions():
             chats = self.subscriber_list.read("chat_id bigint")
         else:
@@ -78,7 +122,7 @@ class State:
         return chats.select(F.col("chat_id").alias("list_pos"), "chat_id")
 
     def open_subscriber_table(self) -> MergedTable:
-        """Each chat's latest start or stop, for a job to update. It begins as the initial list.
+        """Every start and stop with its time, for a job to add to. It begins as the initial list.
 
         All jobs share this one table and the greatest ``update_id`` wins in it, so the order in
         which they run does not matter.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
@@ -19,6 +20,9 @@ from lotwise.sources.schemas import (
     ddl,
 )
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, day: date | None = None) -> DataFrame:
     """Read an input table with its declared columns.
@@ -37,7 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, day: date | None =
         return conform(spark.read.parquet(path), name, day)
     if path:
         return spark.read.schema(schema).parquet(path)
-    if built := _earlier_output(spark, data_dir, name):
+    if built := earlier_output(spark, data_dir, name):
         return built.read(schema)
     if name in OPTIONAL_TABLES:
         return empty_frame(spark, schema)
@@ -52,7 +56,8 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((path for path in paths if Location(spark, path).exists()), None)
 
 
-def _earlier_output(spark: SparkSession, data_dir: str, name: str) -> DailyTable | None:
+def earlier_output(spark: SparkSession, data_dir: str, name: str) -> DailyTable | None:
+    """The daily output in which an earlier job built this table, if there is one."""
     outputs = [DailyTable(spark, f"{data_dir}/{name}", "csv")]
     if name == "listings":
         outputs.append(DailyTable(spark, f"{data_dir}/clean_lots"))
@@ -110,7 +115,7 @@ def stream_table(
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    stream = spark.readStream.schema(schema).options(**options).parquet(path)
+    stream = spark.readStream.schema(schema).options(**ANY_AGE, **options).parquet(path)
     if spread_by and leaves_cores_idle(spark.read.schema(schema).parquet(path)):
         return stream.repartition(spark.sparkContext.defaultParallelism, spread_by)
     return stream
@@ -129,7 +134,7 @@ def stream_lots(
     later. Which version that was is noted beside ``table_path``, the stream's output.
     """
     has_files = Location(spark, f"{data_dir}/listings.parquet").exists()
-    if has_files or not (built := _earlier_output(spark, data_dir, "listings")):
+    if has_files or not (built := earlier_output(spark, data_dir, "listings")):
         return stream_table(spark, data_dir, "listings", files_per_batch, spread_by)
     notes = Location(spark, f"{table_path}_lots")
     version_of = dict(name.split("@") for name in notes.names())
@@ -138,8 +143,16 @@ def stream_lots(
         if day not in version_of and Location(spark, folder).size():
             notes.touch(f"{day}@{version}")
             version_of[day] = version
-    lots = ",".join(f"{version}/{day}" for day, version in version_of.items())
+    folders = (f"{built.path}/{version}/{day}" for day, version in version_of.items())
+    return stream_built_lots(built, folders, files_per_batch)
+
+
+def stream_built_lots(
+    built: DailyTable, folders: Iterable[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """Some day folders of built lots as a stream. Without ``files_per_batch`` each comes whole."""
+    lots = ",".join(folder.removeprefix(f"{built.path}/") for folder in folders)
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.format(built.form).schema(ddl(SCHEMAS["listings"]))
-    reader = reader.options(basePath=built.path, **FORMAT_OPTIONS[built.form], **options)
+    reader = built.spark.readStream.format(built.form).schema(ddl(SCHEMAS["listings"]))
+    reader = reader.options(basePath=built.path, **FORMAT_OPTIONS[built.form], **ANY_AGE, **options)
     return reader.load(f"{built.path}/{{{lots or 'none'}}}").select(*SCHEMAS["listings"])

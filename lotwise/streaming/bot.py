@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from lotwise.plans import bot
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import Log, MergedTable
-from lotwise.sources.state import State
+from lotwise.sources.state import State, latest_decisions
 from lotwise.sources.tables import stream_table
 from lotwise.streaming.runner import for_each_batch
 
+HANDLED_SCHEMA = "update_id bigint, receipt_id bigint"
+
 
 def bot_webhook_stream(
     spark: SparkSession,
@@ -21,42 +23,49 @@ def bot_webhook_stream(
 ) -> DataFrame:
     """Run the bot over its updates: keep the subscriber table current and fill the ``outbox``.
 
-    That table, ``decisions``, keeps each chat's latest start or stop, so that an older command
-    arriving late changes nothing. A batch writes only the chats that it has heard from.
+    That table, ``decisions``, keeps every start and stop. A chat's greatest ``update_id`` decides,
+    so an older command arriving late changes nothing. A batch writes only its own commands.
     ``handled_updates`` keeps a repeated delivery from being answered twice, and
     ``unusable_updates`` takes what cannot be read.
     """
     state = State(spark, data_dir, out_dir)
     subscribers = state.open_subscriber_table()
     handled = MergedTable(
-        spark, f"{state.out}/handled_updates", schema="update_id bigint", merge=_distinct
+        spark, f"{state.out}/handled_updates", schema=HANDLED_SCHEMA, merge=_first_receipts
     ).held()
     outbox = Log(spark, f"{state.out}/outbox").held()
     quarantine = Log(spark, f"{state.out}/unusable_updates").held()
 
-    def unhandled(updates: DataFrame, batch: int) -> DataFrame:
+    def earliest_so_far(updates: DataFrame, batch: int) -> DataFrame:
+        """The new updates, and first receipts whose repeat overtook them and was ``answered``."""
         firsts = bot.first_deliveries(updates)
         if batch == 0:
-            return firsts
+            return firsts.withColumn("answered", F.lit(False))
         # Update numbers rise with time, so this range skips nearly all files of the table.
         lowest, highest = updates.agg(F.min("update_id"), F.max("update_id")).first()
         earlier = handled.unmerged(before=batch).where(F.col("update_id").between(lowest, highest))
-        return firsts.join(earlier, "update_id", "left_anti")
+        known = _first_receipts(earlier).select("update_id", F.struct("receipt_id").alias("known"))
+        return (
+            firsts.join(known, "update_id", "left")
+            .where(F.col("known").isNull() | (F.col("receipt_id") < F.col("known.receipt_id")))
+            .select(*firsts.columns, F.col("known").isNotNull().alias("answered"))
+        )
 
     def handle(updates: DataFrame, batch: int) -> None:
-        fresh = materialize(unhandled(updates, batch))
+        fresh = materialize(earliest_so_far(updates, batch))
         together(
             spark,
             lambda: subscribers.upsert(bot.decisions(fresh)),
-            lambda: handled.upsert(fresh.select("update_id"), batch),
-            lambda: outbox.append(bot.replies(fresh), batch),
+            lambda: handled.upsert(fresh.select("update_id", "receipt_id"), batch),
+            lambda: outbox.append(bot.replies(fresh.where(~F.col("answered"))), batch),
             lambda: quarantine.append(updates.where(bot.is_kind(*bot.UNUSABLE)), batch),
         )
 
     stream = stream_table(spark, data_dir, "bot_updates", files_per_batch, spread_by="receipt_id")
     for_each_batch(bot.classify(stream), f"{state.out}/subscriber_table", handle)
-    return subscribers.read().where(bot.is_kind("start")).drop("kind")
+    subscribed = latest_decisions(subscribers.read()).where(bot.is_kind("start"))
+    return subscribed.select("chat_id", "update_id", "first_name")
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+def _first_receipts(handled: DataFrame) -> DataFrame:
+    return handled.groupBy("update_id").agg(F.min("receipt_id").alias("receipt_id"))

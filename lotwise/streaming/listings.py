@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import first_per_key, last_per_key, look_up
-from lotwise.plans import cleaning, digest, history, market
+from lotwise.plans import cleaning, digest, history, market, notices
 from lotwise.plans.cleaning import EXPORT_ORDER, LOT_KEY
 from lotwise.plans.lots import WEEK_DAYS, Lots, day_sizes, link_timeline
 from lotwise.runtime import together
 from lotwise.sources.outputs import DailyTable, Log, MergedTable, output_folder
-from lotwise.sources.schemas import ALERT, DIGEST, SCHEMAS, ddl
+from lotwise.sources.schemas import DIGEST, SCHEMAS, ddl
 from lotwise.sources.tables import read_table, stream_lots, stream_table
 from lotwise.streaming.runner import (
     append_to_files,
@@ -45,14 +45,14 @@ def clean_listings_stream(
     quarantine = Log(spark, f"{out}/linkless_log").held()
 
     def upsert(raw: DataFrame, batch: int) -> None:
-        linked = raw.where(cleaning.has_link())
+        linked, days = raw.where(cleaning.has_link()), day_sizes(raw)
         winners = first_per_key(linked, LOT_KEY, EXPORT_ORDER, n_seen=F.count("*"))
-        stored = lots.read(CLEAN_SCHEMA, day_sizes(linked), before=batch)
+        stored = lots.read(CLEAN_SCHEMA, days, before=batch)
         rivals = stored.union(cleaning.typed(winners, *EXPORT_ORDER, "n_seen"))
         merged = first_per_key(rivals, LOT_KEY, EXPORT_ORDER, n_seen=F.sum("n_seen"))
         together(
             spark,
-            lambda: lots.write(merged, version=batch),
+            lambda: lots.write(merged, days, version=batch),
             lambda: quarantine.append(cleaning.without_link(raw), batch),
         )
 
@@ -95,14 +95,9 @@ def opportunity_alerts_stream(
     sent_links = read_table(spark, data_dir, "sent_links")
 
     def alert(lots: Lots, version: int) -> None:
-        found = market.candidates(lots).select(
-            *LOT_KEY, "puntaje", "descuento_mercado", "margen_bruto_preliminar"
-        )
-        unsent = history.not_sent_before(found, sent_links, ALERT)
         alerted = log.read(ALERT_SCHEMA, log.folders().keys() - lots.days)
-        fresh = first_per_key(unsent, ["link"], ["run_date"]).join(alerted, "link", "left_anti")
-        alerts = market.with_rank(fresh, lots.by_day(), "alert_no")
-        log.write(alerts.drop("margen_bruto_preliminar"), lots.days, ["alert_no"], version)
+        alerts = notices.first_alerts(lots, sent_links, alerted)
+        log.write(alerts.drop("precio", "valor_m2"), lots.days, ["alert_no"], version)
 
     listings = market.plausible_rows(stream_lots(spark, data_dir, log.path, files_per_batch))
     for_whole_lots(listings, log, alert)
