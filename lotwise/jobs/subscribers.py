@@ -146,8 +146,9 @@ def take_over_installations(
     document again. ``installation_pending`` holds the pending links until the histories are
     written, and documents that cannot be read go to ``malformed_state``.
 
-    To carry on for an installation, give any job ``<out_dir>/installations/<store_id>`` as its
-    ``out_dir``. It then starts from these lists in place of ``subscribers`` and ``sent_links``.
+    To carry on for an installation, run the bot, digest and alert jobs in the folder
+    ``<out_dir>/installations/<store_id>``. There they start from its lists in place of
+    ``subscribers`` and ``sent_links``.
     """
     out = output_folder(spark, out_dir)
     lists, pending = taken_over_lists(spark, out), Table(spark, f"{out}/installation_pending")

@@ -12,7 +12,8 @@ from lotwise.plans.lots import WEEK_DAYS, Lots, day_sizes, link_timeline
 from lotwise.runtime import together
 from lotwise.sources.outputs import DailyTable, Log, MergedTable, output_folder
 from lotwise.sources.schemas import DIGEST, SCHEMAS, ddl
-from lotwise.sources.tables import read_table, stream_lots, stream_table
+from lotwise.sources.state import State
+from lotwise.sources.tables import stream_lots, stream_table
 from lotwise.streaming.runner import (
     append_to_files,
     arrivals_of,
@@ -71,11 +72,11 @@ def new_listings_stream(
 
     Links are remembered for ever, so no row is too late and none is announced again.
     """
-    path = f"{output_folder(spark, out_dir)}/announcements"
+    state = State(spark, data_dir, out_dir)
+    path = f"{state.out}/announcements"
     listings = stream_lots(spark, data_dir, path, files_per_batch)
     new = digest.new_listings(
-        listings.select("link", "run_date", "precio", "valor_m2"),
-        read_table(spark, data_dir, "sent_links"),
+        listings.select("link", "run_date", "precio", "valor_m2"), state.read("sent_links")
     )
     return append_to_files(new.dropDuplicates(["link"]), path)
 
@@ -91,8 +92,9 @@ def opportunity_alerts_stream(
     A listing is valued against its whole lot, however many files and batches that takes. If rows
     are added to a lot after its analysis, its alerts and those of later days are made again.
     """
-    log = DailyTable(spark, f"{output_folder(spark, out_dir)}/alert_log").held()
-    sent_links = read_table(spark, data_dir, "sent_links")
+    state = State(spark, data_dir, out_dir)
+    log = DailyTable(spark, f"{state.out}/alert_log").held()
+    sent_links = state.read("sent_links")
 
     def alert(lots: Lots, version: int) -> None:
         alerted = log.read(ALERT_SCHEMA, log.folders().keys() - lots.days)
@@ -116,12 +118,12 @@ def price_cuts_stream(
     own links. If rows are added to a lot afterwards, its cuts and those of later days are made
     again.
     """
-    out = output_folder(spark, out_dir)
-    log = DailyTable(spark, f"{out}/price_cuts").held()
+    state = State(spark, data_dir, out_dir)
+    log = DailyTable(spark, f"{state.out}/price_cuts").held()
     last_prices = MergedTable(
-        spark, f"{out}/last_prices", schema=PRICE_SCHEMA, merge=_latest
+        spark, f"{state.out}/last_prices", schema=PRICE_SCHEMA, merge=_latest
     ).held()
-    sent_links = read_table(spark, data_dir, "sent_links")
+    sent_links = state.read("sent_links")
     price, previous = F.col("precio"), F.col("previous_precio")
 
     def report(lots: Lots, version: int) -> None:
