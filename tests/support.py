@@ -32,15 +32,16 @@ ARROW_TYPES = {
 
 # The jobs whose plan depends on whether their groups fit a task.
 JOBS_ON_GROUPS = """
-    alert_blocks alert_criteria_lines alert_history_replay approx_comparable_medians
-    broadcast_digest calibrate_score_weights comparable_evidence comparable_medians daily_run
-    delisting_risk digest_blocks digest_messages digest_statistics distinct_opportunities
-    fee_benchmark find_opportunities impute_fees listing_valuation locality_value_trend
-    lost_state_entries mark_alerts_sent market_funnel market_summary merge_portal_exports
-    missed_listings neighbourhood_ranking opportunities_by_setting opportunity_alerts_stream
-    opportunity_report prepare_alerts relisted_flats resume_delivery same_flat_clusters
-    score_backtest score_listings state_revision_changes threshold_sweep
-    top_opportunities_by_locality trailing_comparables trimmed_value_bounds unsent_listings
+    alert_blocks alert_criteria_lines alert_follow_up alert_history_replay
+    approx_comparable_medians broadcast_digest calibrate_score_weights comparable_evidence
+    comparable_medians daily_run delisting_risk digest_blocks digest_messages digest_statistics
+    distinct_opportunities exports_to_alerts_stream fee_benchmark find_opportunities impute_fees
+    listing_valuation locality_value_trend lost_state_entries mark_alerts_sent market_funnel
+    market_summary merge_portal_exports missed_listings neighbourhood_ranking
+    opportunities_by_setting opportunity_alerts_stream opportunity_report prepare_alerts
+    relisted_flats resume_delivery same_flat_clusters score_backtest score_listings
+    state_revision_changes subscription_service threshold_sweep top_opportunities_by_locality
+    trailing_comparables trimmed_value_bounds unsent_listings
 """.split()
 
 
