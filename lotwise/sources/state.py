@@ -54,7 +54,7 @@ def taken_over_lists(spark: SparkSession, out: str) -> Table:
 
 
 def _inherited_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """If the folder is that of a taken-over installation, its lists in the shape of input tables."""
+    """If the folder is a taken-over installation's, its lists in the shape of input tables."""
     found = _INSTALLATION_FOLDER.fullmatch(folder)
     if not found or not (lists := taken_over_lists(spark, found["out"])).versions():
         return {}

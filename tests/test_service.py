@@ -1,4 +1,4 @@
-"""The bot and the digest on one subscriber state. All chats and messages are made up for the tests."""
+"""Bot and digest on one subscriber state. All chats and messages are made up for the tests."""
 
 import json
 from datetime import datetime, time

@@ -87,8 +87,8 @@ def test_the_sample_is_taken_over_as_by_a_loop_over_its_documents(spark, sample)
         for kind in ("subscribers", "sent_history"):
             distinct = enumerate(dict.fromkeys(lists.get(kind, [])), 1)
             expected += [(store, kind, place, entry, False) for place, entry in distinct]
-        known = lists.get("alert_history", [])
-        added = [link for link in dict.fromkeys(lists.get("alert_pending", [])) if link not in known]
+        known, pending = lists.get("alert_history", []), lists.get("alert_pending", [])
+        added = [link for link in dict.fromkeys(pending) if link not in known]
         kept = enumerate((known + added)[-2000:], 1)
         expected += [(store, "alert_history", place, link, link in added) for place, link in kept]
     assert any(row[-1] for row in expected)
