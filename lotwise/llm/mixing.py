@@ -2,9 +2,10 @@
 
 1. Every source gets a *target*: its share of the mix by weight, but at most ``max_epochs`` times
    its size. What a small source cannot supply is shared among the others.
-2. The blocks of the mix go to the sources one by one, each to the source with the highest
-   Sainte-Laguë quotient ``target / (2 * blocks so far + 1)``. Any stretch of that sequence is close
-   to the targets' proportions, so cutting it into shards gives every shard its integer quotas.
+2. The words of the mix are apportioned as if they went one by one to the source with the highest
+   Sainte-Laguë quotient ``target / (2 * seats so far + 1)``. That *quota* is cut into blocks, of
+   which the last may be shorter, and the same rule puts all blocks in a sequence. Any stretch of it
+   is close to the quotas' proportions, so cutting it into shards gives every shard its blocks.
 3. A source's documents form a ring, in an order drawn from the seed, which is cut into blocks. The
    seed also selects the first block; the quota then takes the blocks that follow it. No word is
    repeated before all have been used, and only the two documents at the ends are taken in part.
@@ -24,10 +25,9 @@ from lotwise.operators.groups import Groups, first_per_key, look_up
 from lotwise.operators.ordering import number_rows, running_sum
 from lotwise.runtime import materialize
 
-# By default the smallest target is cut into this many blocks, which bounds its rounding error,
+# By default the smallest target is cut into this many blocks, which spreads it over the shards,
 BLOCKS_PER_SMALLEST_TARGET = 256
-# as long as that makes no more blocks than this in all, and no block longer than this.
-USUAL_MOST_BLOCKS = 1 << 20
+# as long as that makes no block longer than this.
 LONGEST_BLOCK = 1 << 16
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -38,8 +38,8 @@ class Mix:
     """A planned mix. In its tables, ``origin`` is a source in a struct, which also joins on null.
 
     ``documents`` has a row per input row, with the ``runs`` of its words that the mix takes.
-    ``seats`` has a row per block of the mix: its ``origin``, its ``block`` number there and its
-    ``shard``.
+    ``seats`` has a row per ``shard`` and ``origin`` in it: the shard holds so many ``blocks`` of
+    that source, from its ``first_block`` on.
     """
 
     block_words: int
@@ -55,19 +55,22 @@ class Mix:
 
     def quotas(self) -> DataFrame:
         """How many ``blocks`` each ``shard`` takes from each ``source``."""
-        return self.seats.groupBy("shard", "origin.source").agg(F.count("*").alias("blocks"))
+        return self.seats.select("shard", "origin.source", "blocks")
 
     def pieces(self) -> DataFrame:
         """What fills the blocks: ``words`` words of a document, from its ``first_word`` on."""
         begin, block = F.col("position"), F.col("block")
         end = begin + F.col("words")
-        spanned = F.sequence(_whole(begin, self.block_words), _whole(end - 1, self.block_words))
+        first = F.greatest(_whole(begin, self.block_words), "first_block")
+        last_in_shard = F.col("first_block") + F.col("blocks") - 1
+        last = F.least(_whole(end - 1, self.block_words), last_in_shard)
         low = F.greatest(begin, block * self.block_words)
         high = F.least(end, (block + 1) * self.block_words)
+        runs = self.documents.select("key", "origin", F.inline("runs"))
         return (
-            self.documents.select("key", "origin", F.inline("runs"))
-            .withColumn("block", F.explode(spanned))
-            .join(self.seats, ["origin", "block"])
+            look_up(runs, self.seats, ["origin"], "inner")
+            .where(first <= last)
+            .withColumn("block", F.explode(F.sequence(first, last)))
             .select(
                 "shard",
                 "origin.source",
@@ -118,8 +121,8 @@ def plan_mix(
 
     A document's size is its number of words between ASCII white space; that of a null text is 0.
     A repeated row is a document of its own. Equal quotients go to the source that comes first, so
-    the plan depends only on the rows and the seed. A source whose target is under half a block
-    gets nothing.
+    the plan depends only on the rows and the seed. How many words a source gets does not depend
+    on ``block_words``: one with less than a block gets a single short block.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or min(values) < 0 or volume < 0 or max_epochs <= 0:
@@ -128,12 +131,11 @@ def plan_mix(
     sized = materialize(docs.select(document_key(), _origin(), size.alias("size")))
     sources = materialize(_with_targets(*_weighted_sources(sized, weights), volume, max_epochs))
     block_words = block_words or _default_block(sources)
-    seats = materialize(_apportion(sources, block_words, n_shards))
-    quotas = seats.groupBy("origin").agg(F.count("*").alias("quota"))
-    placed = _in_ring(sized, sources.join(quotas, "origin", "left"), seed)
+    sources = materialize(_with_quotas(sources))
+    placed = _in_ring(sized, sources, seed)
     runs = _selected_runs(block_words, max_epochs, seed).alias("runs")
     documents = placed.select("key", "origin", "size", "source_size", "target", runs)
-    return Mix(block_words, documents, seats)
+    return Mix(block_words, documents, _in_shards(sources, block_words, n_shards))
 
 
 def _origin() -> Column:
@@ -177,35 +179,64 @@ def _with_targets(
 
 
 def _default_block(sources: DataFrame) -> int:
-    used = sources.where(F.col("target") > 0)
-    smallest, capacity = used.agg(F.min("target"), F.sum("capacity")).first()
-    if smallest is None:
-        return 1
-    fine = max(int(smallest / BLOCKS_PER_SMALLEST_TARGET), math.ceil(capacity / USUAL_MOST_BLOCKS))
-    return min(fine, LONGEST_BLOCK)
-
-
-def _apportion(sources: DataFrame, block_words: int, n_shards: int) -> DataFrame:
-    """Rank the quotients of all blocks that the sources can supply, and seat the highest."""
-    target, block, supply = F.col("target"), F.col("block"), F.col("supply")
-    sources = sources.withColumn("supply", F.floor(F.col("capacity") / block_words))
-    sources = sources.where((target > 0) & (supply > 0))
-    n_offered, wanted = sources.agg(
-        F.sum(supply), F.sum(F.least(supply, target / block_words).cast("decimal(28, 6)"))
-    ).first()
-    n_seats = round(wanted or 0)
-    # Counting in two steps lets many tasks list the blocks of one large source.
-    page, first = 1024, F.col("first")
+    smallest = sources.where(F.col("target") > 0).agg(F.min("target")).first()[0] or 0
+    return min(max(int(smallest / BLOCKS_PER_SMALLEST_TARGET), 1), LONGEST_BLOCK)
+
+
+def _with_quotas(sources: DataFrame) -> DataFrame:
+    """Add ``quota``: the whole words that a source gives to the mix."""
+    claim = F.least("target", F.floor("capacity"))
+    claims = sources.where(claim > 0).withColumns({"claim": claim, "supply": F.ceil(claim)})
+    wanted = claims.agg(F.sum(claim.cast("decimal(28, 6)"))).first()[0]
+    won = _apportion(claims, [round(wanted or 0)])
+    return sources.join(won, "origin", "left").select(
+        *sources.columns, F.zeroifnull("seats").alias("quota")
+    )
+
+
+def _in_shards(sources: DataFrame, block_words: int, n_shards: int) -> DataFrame:
+    """A shard holds the blocks that are seated by its end, but not by that of the shard before."""
+    quota = F.col("quota")
+    supply = _whole(quota + block_words - 1, block_words)
+    claims = sources.where(quota > 0).withColumns({"claim": quota, "supply": supply})
+    n_blocks = claims.agg(F.sum("supply")).first()[0] or 0
+    ends = [((shard + 1) * n_blocks + n_shards - 1) // n_shards for shard in range(n_shards)]
+    before = F.lag("seats", 1, 0).over(Window.partitionBy("origin").orderBy("house_no"))
+    shares = _apportion(claims, ends).select(
+        "origin",
+        F.col("house_no").alias("shard"),
+        before.alias("first_block"),
+        (F.col("seats") - before).alias("blocks"),
+    )
+    return shares.where(F.col("blocks") > 0)
+
+
+def _apportion(claims: DataFrame, houses: list[int]) -> DataFrame:
+    """Each source's Sainte-Laguë ``seats`` in houses of these sizes, numbered by ``house_no``.
+
+    A source wins at most its ``supply``, which is its ``claim`` in seats, rounded up. Dividing the
+    claims by a common divisor and rounding errs by half a seat per source at most. With n sources,
+    each therefore wins at least its share of n seats fewer than the house has, and at most its
+    share of n more. Only the seats in between are ranked: a few per source, in a house of any size.
+    """
+    n_sources, total = claims.agg(F.count("*"), F.sum("claim")).first()
+    claim, house, seat, sure = map(F.col, ["claim", "house", "seat", "sure"])
+    share = claim / (total or 1)
+    fewest = F.greatest(F.floor(share * (house - n_sources)), F.lit(0))
+    most = F.least(F.ceil(share * (house + n_sources)), "supply")
+    sizes = F.posexplode(F.lit(houses).cast("array<bigint>")).alias("house_no", "house")
+    # A source's first row stands for all its sure seats, and each further row for one more.
     offers = (
-        sources.withColumn("first", F.explode(F.sequence(F.lit(0), supply - 1, F.lit(page))))
-        .repartition("source_no", "first")
-        .withColumn("block", F.explode(F.sequence(first, F.least(first + page, supply) - 1)))
-        .select("origin", "source_no", "block", (target / (2 * block + 1)).alias("quotient"))
+        claims.select("origin", "source_no", "claim", "supply", sizes)
+        .withColumn("sure", fewest)
+        .withColumn("seat", F.explode(F.sequence(sure, most)))
+        .withColumns({"contested": seat > sure, "quotient": claim / (2 * seat - 1)})
+        .withColumn("seats", F.when(F.col("contested"), 1).otherwise(sure))
     )
-    everyone = Groups.bounded(sources.sparkSession, [], n_offered or 0)
-    ranked = number_rows(offers, everyone, [F.desc("quotient"), "source_no", "block"], "seat")
-    shard = _whole((F.col("seat") - 1) * n_shards, max(n_seats, 1)).cast("int")
-    return ranked.where(F.col("seat") <= n_seats).select("origin", "block", shard.alias("shard"))
+    by_house = Groups.bounded(claims.sparkSession, ["house_no"], 5 * n_sources)
+    order = ["contested", F.desc("quotient"), "source_no", "seat"]
+    seated = running_sum(offers, by_house, order, "seats", "filled").where(F.col("filled") <= house)
+    return seated.groupBy("house_no", "origin").agg(F.sum("seats").alias("seats"))
 
 
 def _in_ring(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -238,11 +269,10 @@ def _selected_runs(block_words: int, max_epochs: float, seed: int) -> Column:
     ring, size = F.greatest("source_size", F.lit(1)), F.col("size")
     first_block = F.pmod(F.xxhash64(F.lit(seed), "origin"), _whole(ring, block_words) + 1)
     start = F.pmod(F.col("start") - first_block * block_words, ring)
-    selected = F.zeroifnull("quota") * block_words
 
     def run(turn: Column) -> Column:
         begin = start + turn * ring
-        low, high = F.greatest(begin, F.lit(0)), F.least(begin + size, selected)
+        low, high = F.greatest(begin, F.lit(0)), F.least(begin + size, "quota")
         return F.struct(
             low.alias("position"), (low - begin).alias("first_word"), (high - low).alias("words")
         )

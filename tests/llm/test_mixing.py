@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -40,22 +41,55 @@ def sizes_and_weights(rows) -> tuple[Counter, dict]:
     return sizes, {name: (3, 1, 2)[number % 3] for number, name in enumerate(names)}
 
 
+def seated_one_by_one(claims: dict, supply: dict, n_seats: int) -> list:
+    won, winners = Counter(), []
+    for _ in range(n_seats):
+        able = [name for name in supply if won[name] < supply[name]]
+        winners.append(max(able, key=lambda name: round(claims[name] / (2 * won[name] + 1), 12)))
+        won[winners[-1]] += 1
+    return winners
+
+
+def taken_by_source(mix) -> dict:
+    return dict(mix.usage().groupBy("source").sum("taken").collect())
+
+
 def test_quotas_equal_seats_handed_out_one_by_one(spark, either_way):
     rows = documents(1)
     sizes, weights = sizes_and_weights(rows)
     targets = targets_by_resharing(sizes, weights, 0.6, 2)
-    supply = {name: 2 * sizes[name] // 25 for name in weights}
-    n_seats = round(sum(min(supply[name], targets[name] / 25) for name in weights))
-    won, quotas = Counter(), Counter()
-    for seat in range(n_seats):
-        able = [name for name in weights if won[name] < supply[name]]
-        winner = max(able, key=lambda name: round(targets[name] / (2 * won[name] + 1), 6))
+    most = {name: math.ceil(targets[name]) for name in weights}
+    words = Counter(seated_one_by_one(targets, most, round(sum(targets.values()))))
+    supply = {name: math.ceil(words[name] / 25) for name in weights}
+    n_seats = sum(supply.values())
+    won, quotas, blocks = Counter(), Counter(), []
+    for seat, winner in enumerate(seated_one_by_one(words, supply, n_seats)):
+        shard = seat * 4 // n_seats
+        blocks.append((shard, winner, won[winner], min(25, words[winner] - 25 * won[winner])))
         won[winner] += 1
-        quotas[seat * 4 // n_seats, winner] += 1
+        quotas[shard, winner] += 1
     mix = plan_mix(corpus(spark, rows, COLUMNS), (3, 1, 2), 0.6, 2, n_shards=4, block_words=25)
     assert {(row.shard, row.source): row.blocks for row in mix.quotas().collect()} == quotas
-    filled = mix.pieces().groupBy("source", "block").sum("words").collect()
-    assert [words for *_, words in filled] == [25] * n_seats
+    filled = mix.pieces().groupBy("shard", "source", "block").sum("words").collect()
+    assert bag(filled) == bag(blocks)
+
+
+def test_a_tiny_source_beside_a_very_large_one_gets_its_target(spark):
+    # Many epochs make five billion words of half a million.
+    rows = [(n, "word " * 50_000, "large") for n in range(10)] + [(10, "a b c", "tiny")]
+    targets = {"large": 5_000_029_993, "tiny": 7}
+    docs = corpus(spark, rows, "source string")
+    mix = plan_mix(docs, targets, volume=10_000, max_epochs=10_001)
+    assert taken_by_source(mix) == targets and mix.block_words == 1
+    assert dict(mix.quotas().groupBy("source").sum("blocks").collect()) == targets
+
+
+def test_a_source_s_last_block_may_be_short(spark):
+    docs = corpus(spark, [(1, "word " * 1025, "large"), (2, "a b c", "tiny")], "source string")
+    mix = plan_mix(docs, [1], volume=2, max_epochs=2, block_words=1000)
+    assert taken_by_source(mix) == {"large": 2050, "tiny": 6}
+    words = Counter(word for row in mix.apply(docs).collect() for word in row.text.split())
+    assert words == {"word": 2050, "a": 2, "b": 2, "c": 2}
 
 
 def test_usage_pieces_and_mixed_rows_hold_the_same_words(spark):
