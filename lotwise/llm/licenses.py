@@ -2,12 +2,15 @@
 
 Texts are normalised to lower-cased runs of letters and digits, so comment markers, line wrapping
 and punctuation play no part. A licence is usually a small part of its document, so what is compared
-is a *passage*: a stretch that begins and ends with a bigram of some template and has no long run of
-other bigrams inside. A passage meets only the templates whose size allows a match.
+with a template is a *passage*: a stretch whose first and last bigram are the template's and occur
+in it only once, and which would share no more by taking in the word before or after it. Any other
+stretch can be trimmed or extended to a passage that fits at least as well, so no match is missed.
+Only the templates and passages whose sizes allow a match are compared.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from fractions import Fraction
@@ -20,10 +23,7 @@ from lotwise.llm.license_templates import TEMPLATES, Template
 
 # Spellings that count as the same.
 EQUIVALENT_SPELLINGS = {"licenc": "licens", "https": "http", "&": " and "}
-# How many foreign bigrams a passage may bridge. None keeps a short notice apart from its
-# neighbours, two bridge a replaced word, and twelve an inserted name or clause.
-GAPS = (0, 2, 12)
-# The templates are broadcast, so their bigrams are limited in number.
+# The templates go to every task, so their bigrams are limited in number.
 MAX_TEMPLATE_BIGRAMS = 1_000_000
 
 
@@ -33,10 +33,13 @@ def scan_licenses(
     """One row per input row: ``doc_id``, its main ``license`` and ``dice``, and all ``matches``.
 
     A passage counts for the template that it fits best, if the Dice coefficient of their sets of
-    bigrams reaches ``min_dice``. ``matches`` has the best passage of each licence found: its
-    ``license``, ``dice``, ``shared_bigrams``, ``first_word`` (from 0) and ``n_words``. They are
-    ordered by shared bigrams, then Dice, and the first is the main one. Ties go to the first
-    licence by name and then to the earliest passage.
+    bigrams reaches ``min_dice``, unless more than half of it lies in better fitting passages that
+    count. So a notice is not also reported as each licence with a similar wording.
+
+    ``matches`` has the best passage of each licence found: its ``license``, ``dice``,
+    ``shared_bigrams``, ``first_word`` (from 0) and ``n_words``. They are ordered by shared bigrams,
+    then Dice, and the first is the main one. Ties go to the first licence by name and then to the
+    earliest passage.
 
     A document without a match, such as a null or empty one, has no licence, a Dice of 0 and an
     empty list. A repeated row is reported again.
@@ -51,18 +54,7 @@ def scan_licenses(
     patterns = [(name, bigrams) for name, bigrams in patterns if bigrams]
     if not 0 < sum(len(bigrams) for _, bigrams in patterns) <= MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"The templates must hold 1 to {MAX_TEMPLATE_BIGRAMS} bigrams")
-    by_size = literal_table(
-        spark,
-        (
-            (size_class, least, most, name, bigrams)
-            for name, bigrams in patterns
-            for least, most in [(math.ceil(len(bigrams) * ratio), len(bigrams) // ratio)]
-            for size_class in range(least.bit_length(), most.bit_length() + 1)
-        ),
-        "size_class int, least bigint, most bigint, license string, template array<bigint>",
-    )
-    known = {bigram for _, bigrams in patterns for bigram in bigrams}
-    found = _best_matches(_passages(docs, known, ratio), by_size, min_dice)
+    found = _best_matches(_passages(_candidates(docs, patterns, ratio), min_dice))
     main = F.get("matches", 0)
     return (
         docs.select(document_key())
@@ -90,62 +82,137 @@ def _bigrams(text: Column) -> Column:
     return let(plain_words(text), pair_up)
 
 
-def _passages(docs: DataFrame, known: set[int], ratio: Fraction) -> DataFrame:
-    """A row per passage that has enough ``known`` bigrams to match at all. No shuffle."""
-    # As SQL text the list is one constant set, made in one call whatever its length.
-    in_templates = f"IN ({', '.join(f'{bigram}L' for bigram in sorted(known))})"
-    located = F.expr(f"array_compact(transform(bigrams, (b, i) -> IF(b {in_templates}, i, NULL)))")
-
-    def stretches(hits: Column) -> Column:
-        def bridging(gap: int) -> Column:
-            def is_break(distance: Column) -> Column:
-                return F.coalesce(distance > gap + 1, F.lit(True))
-
-            firsts = F.filter(hits, lambda hit, i: is_break(hit - F.get(hits, i - 1)))
-            lasts = F.filter(hits, lambda hit, i: is_break(F.get(hits, i + 1) - hit))
-            return F.zip_with(firsts, lasts, passage)
+def _candidates(
+    docs: DataFrame, patterns: list[tuple[str, list[int]]], ratio: Fraction
+) -> DataFrame:
+    """A row per document and ``template`` of which it has enough bigrams to match. No shuffle.
 
-        return F.filter(F.concat(*map(bridging, GAPS)), lambda found: found["n_words"] >= 2)
+    A matching passage shares at ``least`` so many bigrams, and has at ``most`` so many in all.
+    """
+    records = [
+        dict(license=name, template=own, least=math.ceil(len(own) * ratio), most=len(own) // ratio)
+        for name, own in patterns
+    ]
+    templates = F.from_json(
+        F.lit(json.dumps(records)),
+        "array<struct<license string, template array<bigint>, least bigint, most bigint>>",
+    )
 
-    def passage(first: Column, last: Column) -> Column:
-        return F.struct(
-            first.cast("bigint").alias("first_word"),
-            (last - first + 2).cast("bigint").alias("n_words"),
-            F.array_distinct(F.slice("bigrams", first + 1, last - first + 1)).alias("passage"),
+    def within_reach(held: Column) -> Column:
+        small_enough = F.filter(templates, lambda one: one["least"] <= F.size(held))
+        return F.filter(
+            small_enough,
+            lambda one: one["least"] <= F.size(F.array_intersect(one["template"], held)),
         )
 
-    n_known = F.expr(f"size(filter(passage, b -> b {in_templates}))").cast("bigint")
+    known = {bigram for _, own in patterns for bigram in own}
     return (
         # The generator keeps the optimizer from copying the tokenizer into every use.
         docs.select(document_key(), F.explode(F.array(_bigrams(text_or_empty()))).alias("bigrams"))
-        .select("key", F.inline(let(located, stretches)))
-        .withColumn("size", F.size("passage").cast("bigint"))
-        .where(n_known * ratio.denominator >= F.col("size") * ratio.numerator)
+        .withColumn("hits", _hits(known))
+        .select("*", F.inline(let(F.array_distinct("hits.bigram"), within_reach)))
     )
 
 
-def _best_matches(passages: DataFrame, by_size: DataFrame, min_dice: float) -> DataFrame:
-    """``key`` and ``matches`` of the documents that have any; at most one entry per licence."""
-    size, shared, dice = F.col("size"), F.col("shared_bigrams"), F.col("dice")
-    scored = (
-        passages.withColumn("size_class", F.length(F.bin(size)))
-        .join(F.broadcast(by_size), "size_class")
-        .where(size.between(F.col("least"), F.col("most")))
-        .withColumn("shared_bigrams", F.size(F.array_intersect("template", "passage")))
-        .withColumn("dice", 2 * shared / (size + F.size("template")))
-        .where(dice >= min_dice)
+def _hits(known: set[int]) -> Column:
+    """Each ``known`` bigram of a text, where it is ``at``, and its ``reach`` until it recurs."""
+    # As SQL text the list is one constant set, made in one call whatever its length.
+    in_templates = f"IN ({', '.join(f'{bigram}L' for bigram in sorted(known))})"
+    if_known = f"IF(b {in_templates}, named_struct('bigram', b, 'at', i), NULL)"
+    located = F.expr(f"array_compact(transform(bigrams, (b, i) -> {if_known}))")
+
+    def with_reach(hits: Column) -> Column:
+        def reaching(hit: Column, i: Column) -> Column:
+            following = F.get(hits, i + 1)
+            recurs = F.when(following["bigram"] == hit["bigram"], following["at"])
+            return hit.withField("reach", F.coalesce(recurs, F.size("bigrams")) - hit["at"])
+
+        return F.transform(hits, reaching)
+
+    return let(F.sort_array(located), with_reach)
+
+
+def _passages(candidates: DataFrame, min_dice: float) -> DataFrame:
+    """A row per passage and template whose Dice reaches ``min_dice``. No shuffle."""
+    most = F.col("most")
+
+    def starting_at(hit: Column) -> Column:
+        def ahead(length: Column) -> Column:
+            return F.slice("bigrams", hit["at"] + 1, length.cast("int"))
+
+        # Only a text that repeats itself has to be read far to find the most bigrams allowed.
+        near = F.least(hit["reach"], 2 * most)
+        enough = F.when(F.size(F.array_distinct(ahead(near))) >= most, near).otherwise(hit["reach"])
+        return let(ahead(enough), lambda stretch: _leading_passages(stretch, hit["at"], min_dice))
+
+    own = F.filter("hits", lambda hit: F.array_contains("template", hit["bigram"]))
+    return candidates.select("key", "license", F.inline(F.flatten(F.transform(own, starting_at))))
+
+
+def _leading_passages(stretch: Column, first: Column, min_dice: float) -> Column:
+    """The matching passages that begin with a ``stretch`` of bigrams, at the word ``first``.
+
+    Distinct bigrams stay in the order of their first use. So the passage that ends with the n-th
+    shared one shares n, and the size of its set is that bigram's place among all distinct ones.
+    """
+    before = F.get("bigrams", first - 1)
+
+    def passages(seen: Column, common: Column) -> Column:
+        def ending_with(last: Column, i: Column) -> Column:
+            shared, length = i + 1, F.array_position(stretch, last)
+            dice = 2 * shared / (F.array_position(seen, last) + F.size("template"))
+            has_before = F.array_position(common, before).between(1, shared)
+            grows_left = F.array_contains("template", before) & ~has_before
+            grows_right = F.get("bigrams", first + length) == F.get(common, shared)
+            grows = F.coalesce(grows_right | grows_left, F.lit(False))
+            passage = F.struct(
+                dice.alias("dice"),
+                shared.alias("shared_bigrams"),
+                first.cast("bigint").alias("first_word"),
+                (length + 1).alias("n_words"),
+            )
+            return F.when((shared >= F.col("least")) & ~grows & (dice >= min_dice), passage)
+
+        return F.filter(F.transform(common, ending_with), lambda found: found.isNotNull())
+
+    return let(
+        F.array_distinct(stretch),
+        lambda seen: let(F.array_intersect(seen, "template"), lambda both: passages(seen, both)),
     )
+
+
+def _best_matches(passages: DataFrame) -> DataFrame:
+    """``key`` and ``matches`` of the documents that have any; at most one entry per licence."""
+    shared, dice = F.col("shared_bigrams"), F.col("dice")
     match = F.struct("license", "dice", "shared_bigrams", "first_word", "n_words")
-    fit = F.struct(-dice, -shared, "license")
+    fit = F.struct(-dice, -shared, "license", "first_word", "n_words")
     rank = F.struct(-shared, -dice, "license", "first_word", "n_words")
-    per_passage = scored.groupBy("key", "first_word", "n_words").agg(
-        F.min_by(match, fit).alias("match")
-    )
-    per_license = (
-        per_passage.select("key", "match.*")
-        .groupBy("key", "license")
-        .agg(F.min(F.struct(rank.alias("rank"), match.alias("match"))).alias("best"))
-    )
-    return per_license.groupBy("key").agg(
-        F.array_sort(F.collect_list("best"))["match"].alias("matches")
-    )
+
+    def best_per(rows: DataFrame, order: Column, *group: str) -> DataFrame:
+        best = F.min(F.struct(order.alias("order"), match.alias("match"))).alias("best")
+        listed = F.sort_array(F.collect_list("best"))["match"].alias("matches")
+        return rows.groupBy("key", *group).agg(best).groupBy("key").agg(listed)
+
+    by_fit = best_per(passages, fit, "first_word", "n_words")
+    return best_per(by_fit.select("key", F.inline(_uncovered(F.col("matches")))), rank, "license")
+
+
+def _uncovered(matches: Column) -> Column:
+    """Keep each match in turn, unless those kept so far cover more than half of its bigrams."""
+
+    def end(match: Column) -> Column:
+        return match["first_word"] + match["n_words"] - 1
+
+    def consider(kept: Column, match: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first_word"] < end(match)) & (match["first_word"] < end(other))
+
+        def overlap(other: Column) -> Column:
+            low = F.greatest(other["first_word"], match["first_word"])
+            return F.sequence(low, F.least(end(other), end(match)) - 1)
+
+        covered = F.array_distinct(F.flatten(F.transform(F.filter(kept, overlaps), overlap)))
+        is_new = 2 * F.size(covered) < match["n_words"]
+        return F.when(is_new, F.concat(kept, F.array(match))).otherwise(kept)
+
+    return F.aggregate(matches, F.slice(matches, 1, 0), consider)
