@@ -92,13 +92,36 @@ def find_words(texts: pa.Array, stops: bytes = b"") -> tuple[Spans, np.ndarray]:
     in_word = (codes != 32) & (codes - 9 > 4)
     goes_on = in_word[:-1] & in_word[1:]
     if stops:
-        is_stop = np.frombuffer(data.translate(bytes(code in stops for code in range(256))), bool)
-        goes_on &= ~(is_stop[1:] & ((codes[:-1] | 32) - 97 < 26))
+        goes_on &= ~_letter_before_stop(data, stops)
     starts, ends = (np.flatnonzero(side & ~goes_on) + 1 for side in (in_word[1:], in_word[:-1]))
     text_starts = offsets(pc.binary_length(encoded).to_numpy() + 1)
     return Spans(data, starts, ends), np.diff(starts.searchsorted(text_starts))
 
 
+def find_spaced_words(texts: pa.Array, stops: bytes) -> tuple[Spans, np.ndarray]:
+    """Like :func:`find_words`, but each word has the white space before it and no byte is lost.
+
+    No cut follows a character that might be white space outside ASCII, so as not to part a run.
+    """
+    encoded = texts.fill_null("").cast(pa.large_binary())
+    data = b"".join([*encoded.to_numpy(zero_copy_only=False), b" " * 8])
+    codes = np.frombuffer(data, np.uint8)
+    spaces = np.flatnonzero(((codes[1:] == 32) | (codes[1:] - 9 <= 4)) & (codes[:-1] > 32)) + 1
+    # In UTF-8, such white space has two bytes led by C2, or three led by E1 to E3.
+    after_word = (codes[spaces - 2] != 0xC2) & (codes[spaces - 3] - 0xE1 > 2)
+    text_starts = offsets(pc.binary_length(encoded).to_numpy())
+    is_cut = np.concatenate([[True], _letter_before_stop(data, stops)])
+    is_cut[spaces[after_word]] = is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return Spans(data, cuts[:-1], cuts[1:]), np.diff(cuts.searchsorted(text_starts))
+
+
+def _letter_before_stop(data: bytes, stops: bytes) -> np.ndarray:
+    """For every byte but the last, whether it is an ASCII letter that one of ``stops`` follows."""
+    is_stop = np.frombuffer(data.translate(bytes(code in stops for code in range(256))), bool)
+    return is_stop[1:] & ((np.frombuffer(data, np.uint8)[:-1] | 32) - 97 < 26)
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like :func:`find_words`, with A-Z lower-cased and each word replaced by its hash."""
     words, n_words = find_words(pc.ascii_lower(texts))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lotwise.llm.batches import find_words, offsets, places
+from lotwise.llm.batches import find_spaced_words, find_words, offsets, places
 
 # Each slot takes 16 bytes, and has room for four ids on average.
 CACHE_SLOTS = 1 << 22
@@ -18,6 +18,8 @@ CACHE_SLOTS = 1 << 22
 # Split patterns whose matches hold no white space, and end where a stop follows a letter.
 _WORD_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 _STOPS = ".,;:!?)\"#$%&*"
+# How byte-level vocabularies write a space.
+_BYTE_LEVEL_SPACE = "Ġ"
 
 
 class TokenEncoder:
@@ -25,24 +27,31 @@ class TokenEncoder:
 
     If the tokenizer splits texts into words and drops white space, a text's ids are those of its
     words in turn. They are then cached by word, which is several times faster as most words recur.
+    The same goes for a plain byte-level tokenizer, whose words include the space before them.
     """
 
     def __init__(self, definition: str, cache_slots: int = CACHE_SLOTS):
         self._definition = definition
         self._cache_slots = cache_slots
-        self.by_word = _works_by_word(json.loads(definition))
+        parsed = json.loads(definition)
+        self.by_word = _works_by_word(parsed)
+        self.by_spaced_word = _works_by_spaced_word(parsed)
         self.n_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has. A null text is empty."""
-        if not self.by_word:
+        if self.by_word:
+            find, encode_new = find_words, self._encode_words
+        elif self.by_spaced_word:
+            find, encode_new = find_spaced_words, self._encode_spaced_words
+        else:
             return _flatten(self._encode_texts(texts.fill_null("").to_pylist()))
-        words, n_words = find_words(texts, _STOPS.encode())
+        words, n_words = find(texts, _STOPS.encode())
         hashes = words.hashes()
         entries = self._cache.find(hashes)
         missing = np.flatnonzero(entries["word"] != hashes)
         new, holder, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        new_ids = self._encode_words(words.take(missing[holder]))
+        new_ids = encode_new(words.take(missing[holder]))
         entries[missing] = self._cache.add(new, *_flatten(new_ids))[which]
         lengths = entries["length"].astype(np.int64)
         ids = self._cache.ids.take(np.repeat(entries["start"], lengths) + places(lengths))
@@ -75,6 +84,16 @@ class TokenEncoder:
             for word in words
         ]
 
+    def _encode_spaced_words(self, words: list[bytes]) -> list[list[int]]:
+        """A space and ASCII letters are one unit of a byte-level model, and go straight to it."""
+        model, encode = self._tokenizer.model, self._tokenizer.encode
+        return [
+            [token.id for token in model.tokenize(_BYTE_LEVEL_SPACE + word[1:].decode())]
+            if word.startswith(b" ") and word[1:].isalpha()
+            else encode(word.decode(), add_special_tokens=False).ids
+            for word in words
+        ]
+
 
 class _WordCache:
     """A table of fixed size from a word's hash to its place in ``ids``. A slot keeps its latest."""
@@ -130,15 +149,27 @@ def _works_by_word(definition: dict) -> bool:
     def maps_bytes(step: dict) -> bool:
         return step["type"] == "ByteLevel" and not step["add_prefix_space"]
 
-    def is_one_word(token: dict) -> bool:
-        text, looks_around = token["content"], token["lstrip"] or token["rstrip"]
-        is_cut = text.split() != [text] or set(text) & set(_STOPS)
-        return not (looks_around or is_cut or token["single_word"] or text.isalpha())
-
     pre_tokenizers = steps("pre_tokenizer", "pretokenizers")
     return (
         any(map(splits_words, pre_tokenizers[:1]))
         and all(map(maps_bytes, pre_tokenizers[1:]))
         and all(map(is_local, steps("normalizer", "normalizers")))
-        and all(map(is_one_word, definition["added_tokens"]))
+        and all(map(_is_one_word, definition["added_tokens"]))
     )
+
+
+def _works_by_spaced_word(definition: dict) -> bool:
+    """Whether a tokenizer only applies the byte-level split, which cuts ahead of white space."""
+    split = definition.get("pre_tokenizer") or {}
+    return (
+        split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not (split["add_prefix_space"] or definition.get("normalizer"))
+        and all(map(_is_one_word, definition["added_tokens"]))
+    )
+
+
+def _is_one_word(token: dict) -> bool:
+    text, looks_around = token["content"], token["lstrip"] or token["rstrip"]
+    is_cut = text.split() != [text] or set(text) & set(_STOPS)
+    return not (looks_around or is_cut or token["single_word"] or text.isalpha())
