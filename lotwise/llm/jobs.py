@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on the tables ``documents``, ``labels`` and ``benchmark``.
+"""The corpus operators as jobs on ``documents``, ``labels``, ``benchmark`` and ``conversations``.
 
 Jobs that learn hold out a fifth of the documents, chosen by id, and mark them in ``held_out`` so
 that the result can be evaluated on them.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm.conversations import repair_conversations
 from lotwise.llm.corpus import doc_id, fold
 from lotwise.llm.decontamination import find_overlaps
 from lotwise.llm.fingerprints import fingerprint_documents
@@ -17,9 +18,12 @@ from lotwise.llm.language import fit_language_identifier
 from lotwise.llm.licenses import scan_licenses
 from lotwise.llm.mixing import Mix, plan_mix
 from lotwise.llm.near_duplicates import Similarity, find_near_duplicates
+from lotwise.llm.packing import pack_documents
+from lotwise.llm.periodic_runs import collapse_runs
 from lotwise.llm.quality import fit_quality_classifier
 from lotwise.llm.token_counts import DEFAULT_RANKS, count_by_line
 from lotwise.llm.token_files import Layout, read_documents, write_token_files
+from lotwise.llm.window_cuts import Windows
 from lotwise.runtime import new_folder
 from lotwise.sources.files import Location
 
@@ -27,6 +31,7 @@ from lotwise.sources.files import Location
 GOOD_QUALITY = 0.3
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_LAYOUT = Layout(end_id=1)
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 # What near_duplicate_groups returns for unique ids, in DuckDB's dialect, by comparing all pairs.
 NEAR_DUPLICATE_GROUPS_SQL = r"""
@@ -137,6 +142,23 @@ def export_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return exported_documents(corpus_table(spark, data_dir), out_dir)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, length: int = 2048) -> DataFrame:
+    """Pack all documents into training sequences, and list each piece with its checksum."""
+    windows = Windows(end_id=TRAINING_LAYOUT.end_id, length=length)
+    pieces = pack_documents(corpus_table(spark, data_dir), PACKING_TOKENIZER, windows)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's runs of repeated words, and its text with each run said only once."""
+    return collapse_runs(_documents(spark, data_dir))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make its roles alternate."""
+    return repair_conversations(corpus_table(spark, data_dir, "conversations")).turns()
+
+
 def quality_score(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> Column:
     """The quality of ``text``, learned from the labels that are not held out."""
     classifier = fit_quality_classifier(docs, labels.where(~_held_out(0)), max_examples)
