@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.formats import significant, whole_number
 from lotwise.functions.text import or_empty, or_null, strip
 from lotwise.plans.pages import has_failed, was_fetched
-from lotwise.runtime import spread, with_computed_once
+from lotwise.runtime import share_out, with_computed_once
 from lotwise.sources.schemas import RAW_FIELDS
 
 PORTAL_URL = "https://portal-b.example"
@@ -64,7 +64,8 @@ def records(zone_pages: DataFrame) -> DataFrame:
     """One row per embedded record with its fields as the portal names them, undecoded."""
     results = F.split(F.substr("html", F.instr("html", RESULTS_MARKER)), re.escape(RECORD_OPENING))
     pieces = (
-        spread(zone_pages.where(was_fetched() & F.col("html").contains(RESULTS_MARKER)), "fetch_id")
+        share_out(zone_pages, "fetch_id")
+        .where(was_fetched() & F.col("html").contains(RESULTS_MARKER))
         .withColumn("zone", F.coalesce(or_null(F.regexp_extract("url", ZONE, 1)), F.lit(NO_ZONE)))
         .select("*", F.posexplode(results).alias("record_no", "record"))
         .where(F.col("record_no") > 0)

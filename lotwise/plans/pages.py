@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.html import Page, from_html
 from lotwise.functions.text import contains_any, or_empty, or_null, strip
+from lotwise.operators.bitmap import likely_among
 from lotwise.operators.groups import first_per_key
 from lotwise.plans.lots import WEEK_DAYS, recent_days
-from lotwise.runtime import materialize, spread
+from lotwise.runtime import materialize, share_out
 from lotwise.sources.schemas import RAW_FIELDS
 
 PORTAL_URL = "https://portal-a.example"
@@ -95,7 +96,7 @@ def with_links(result_pages: DataFrame) -> DataFrame:
         paths = (anchor.attribute("href") for anchor in page.select(AD_LINK))
         return [PORTAL_URL + path for path in paths if path]
 
-    pages = spread(result_pages.where(was_fetched()), "fetch_id")
+    pages = share_out(result_pages.where(was_fetched()), "fetch_id")
     return pages.withColumn("links", from_html("html", "array<string>", ad_links)).drop("html")
 
 
@@ -201,11 +202,12 @@ def _ad_elements(page: Page) -> dict:
     }
 
 
-def read_ad_pages(detail_pages: DataFrame) -> DataFrame:
+def read_ad_pages(detail_pages: DataFrame, needed: DataFrame | None = None) -> DataFrame:
     """The fetched ad pages, with the page elements that fields are taken from.
 
     These are ``heading``, ``prices``, ``typology``, the filled label and value ``rows``, and a
-    flag for each amenity that the page mentions.
+    flag for each amenity that the page mentions. Given the ``needed`` values of ``fetch_id``,
+    nearly all other pages are skipped unparsed.
     """
     prices = ", ".join(f"{place}: string" for place in PRICE_PLACES)
     schema = (
@@ -216,9 +218,11 @@ def read_ad_pages(detail_pages: DataFrame) -> DataFrame:
         F.filter("rows", lambda row: row["value"] != ""),
         lambda row: row.withField("label", F.lower(strip(row["label"]))),
     )
+    fetched = share_out(detail_pages.where(was_fetched()), "fetch_id")
+    if needed is not None:
+        fetched = likely_among(fetched, needed, "fetch_id")
     return (
-        spread(detail_pages.where(was_fetched()), "fetch_id")
-        .withColumn("page", from_html("html", schema, _ad_elements))
+        fetched.withColumn("page", from_html("html", schema, _ad_elements))
         .select("fetch_id", "crawl_id", "url", "page.*")
         .withColumns({"rows": rows, "text": F.lower("text")})
         .withColumns(_mentions())
@@ -228,7 +232,7 @@ def read_ad_pages(detail_pages: DataFrame) -> DataFrame:
 def amenity_flags(detail_pages: DataFrame) -> DataFrame:
     """Just the amenity flags of :func:`read_ad_pages`, for which no element has to be selected."""
     text = from_html("html", "string", lambda page: page.text(glue=" "))
-    fetched = spread(detail_pages.where(was_fetched()), "fetch_id")
+    fetched = share_out(detail_pages.where(was_fetched()), "fetch_id")
     lowered = fetched.select("fetch_id", F.lower(text).alias("text"))
     return lowered.withColumns(_mentions()).drop("text")
 
@@ -275,9 +279,16 @@ def ad_records(detail_pages: DataFrame) -> DataFrame:
 def scrape(
     crawls: DataFrame, result_pages: DataFrame, detail_pages: DataFrame, max_pages: int = MAX_PAGES
 ) -> DataFrame:
-    """The raw listing of each link that a crawl visits, from the first ad page it got for it."""
-    records = first_per_key(ad_records(detail_pages), ["crawl_id", "link"], ["fetch_id"])
-    visited = frontier(crawls, result_pages, max_pages).join(records, ["crawl_id", "link"])
+    """The raw listing of each link that a crawl visits, from the first ad page it got for it.
+
+    These pages are chosen by their ids and addresses, before any of them is parsed.
+    """
+    answers = detail_pages.where(was_fetched()).groupBy("crawl_id", F.col("url").alias("link"))
+    firsts = answers.agg(F.min("fetch_id").alias("fetch_id"))
+    walked = frontier(crawls, result_pages, max_pages).join(firsts, ["crawl_id", "link"])
+    chosen = materialize(walked.select("fetch_id", "crawl_id", "run_date", "visit_no"))
+    records = read_ad_pages(detail_pages, chosen).select("fetch_id", *_raw_fields())
+    visited = records.join(chosen, "fetch_id")
     return visited.select("crawl_id", "run_date", "visit_no", "fetch_id", *RAW_FIELDS)
 
 

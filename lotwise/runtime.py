@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -46,8 +47,13 @@ TUNING = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch then uploads the keys that it changed instead of the store's files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many tasks may read the same piece of an input, each to keep a share of its rows.
+MAX_READERS = 8
+
 _scope_tables: ContextVar[list[Location]] = ContextVar("scope_tables")
 
 
@@ -135,6 +141,10 @@ def materialize_phase(
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has too few pieces to keep even half of the cores busy."""
+    return _cores_per_piece(scan) >= 2
+
+
+def _cores_per_piece(scan: DataFrame) -> int:
     spark = scan.sparkSession
     cores, pieces = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     if cores / 2 < pieces <= 2 * cores:
@@ -142,7 +152,7 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
         files = scan.inputFiles()
         if 0 < len(files) <= cores / 2:
             pieces = sum(Location(spark, file).row_groups() for file in files)
-    return pieces <= cores / 2
+    return cores // max(pieces, 1)
 
 
 def spread(scan: DataFrame, *row_key: str) -> DataFrame:
@@ -152,6 +162,17 @@ def spread(scan: DataFrame, *row_key: str) -> DataFrame:
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *row_key)
 
 
+def share_out(scan: DataFrame, row_key: str) -> DataFrame:
+    """:func:`spread` for bulky rows. Instead of a shuffle, idle cores read a piece once more."""
+    readers = 1 if scan.isStreaming else min(_cores_per_piece(scan), MAX_READERS)
+    if readers < 2:
+        return scan
+    shares = (scan.where(F.pmod(F.hash(row_key), F.lit(readers)) == n) for n in range(readers))
+    whole = reduce(lambda some, more: some.union(more), shares)
+    # Otherwise the optimizer would copy all later steps into every share.
+    return with_computed_once(whole, row_key, F.col(row_key))
+
+
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters must not compute again.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -14,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lotwise.sources.files import Location
 from lotwise.sources.outputs import COMMIT_MARKER, DailyTable
@@ -35,13 +37,14 @@ JOBS_ON_GROUPS = """
     alert_blocks alert_criteria_lines alert_follow_up alert_history_replay
     approx_comparable_medians broadcast_digest calibrate_score_weights comparable_evidence
     comparable_medians daily_run delisting_risk digest_blocks digest_messages digest_statistics
-    distinct_opportunities exports_to_alerts_stream fee_benchmark find_opportunities impute_fees
-    listing_valuation locality_value_trend lost_state_entries mark_alerts_sent market_funnel
-    market_summary merge_portal_exports missed_listings neighbourhood_ranking
-    opportunities_by_setting opportunity_alerts_stream opportunity_report prepare_alerts
-    relisted_flats resume_delivery same_flat_clusters score_backtest score_listings
-    state_revision_changes subscription_service threshold_sweep top_opportunities_by_locality
-    trailing_comparables trimmed_value_bounds unsent_listings
+    distinct_opportunities exports_to_alerts_stream extended_keyword_signals fee_benchmark
+    find_opportunities impute_fees listing_valuation locality_value_trend lost_state_entries
+    mark_alerts_sent market_funnel market_summary merge_portal_exports mine_discount_phrases
+    missed_listings neighbourhood_ranking opportunities_by_setting opportunity_alerts_stream
+    opportunity_report prepare_alerts relisted_flats restate_lots resume_delivery
+    same_flat_clusters score_backtest score_listings state_revision_changes subscription_service
+    threshold_sweep top_opportunities_by_locality trailing_comparables trimmed_value_bounds
+    unsent_listings
 """.split()
 
 
@@ -84,6 +87,16 @@ def flat(link: str, value: float = 5_000_000, area: float = 70, **fields) -> dic
     }
 
 
+def scraped(on: int, millions: dict, portal: int = 2, **fields) -> list[dict]:
+    """Raw rows of flats of 70 m² in Usaquén, by link with their price in millions."""
+    same = dict(run_date=day(on), portal=portal, ubicacion="Cedritos, Usaquén", area="70 m2")
+    return [
+        dict(same, row_id=zlib.crc32(f"{on} {portal} {link}".encode()), link=link, **fields)
+        | {"precio": f"{price}000000"}
+        for link, price in millions.items()
+    ]
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each input table of the folder."""
     connection = duckdb.connect()
@@ -143,3 +156,32 @@ def stop_before_commit(table: str) -> Iterator[None]:
 
     with patch.object(Location, "touch", failing), pytest.raises(Exception, match="by the test"):
         yield
+
+
+def physical_plan(frame: DataFrame) -> str:
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
+def columns_entering(node: str, plan: str) -> list[set[str]]:
+    """The names of the columns that each node of a kind takes in."""
+    inputs = re.findall(rf"^\(\d+\) {node}\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Collect the frames that are written inside the ``with`` block."""
+    frames = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            frames.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return record
+
+    names = ("parquet", "save", "insertInto")
+    writes = {name: recording(getattr(DataFrameWriter, name)) for name in names}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield frames

@@ -1,6 +1,7 @@
 """Scraping both portals, against hand-made pages and a page-by-page walk over real trees."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -8,12 +9,24 @@ from hypothesis import strategies as st
 
 from lotwise.functions.html import Page
 from lotwise.jobs import cleaning, scraping
-from lotwise.plans.pages import PRICE_SOURCES
+from lotwise.operators.bitmap import likely_among
+from lotwise.plans.pages import PRICE_SOURCES, _ad_elements
 from lotwise.sources.outputs import Table
 from lotwise.sources.schemas import RAW_FIELDS
 from lotwise.statements import statement
 from tests.brute_force import AdPage, Tree, ad_links, grouped, is_fetched, squeezed, walk
-from tests.support import DAY, assert_same_rows, duck, load, records_of, rows_of, write_tables
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    columns_entering,
+    duck,
+    load,
+    physical_plan,
+    recorded_writes,
+    records_of,
+    rows_of,
+    write_tables,
+)
 
 # Pieces from which deliberately broken pages are made up for these tests.
 FRAGMENTS = [
@@ -196,3 +209,27 @@ def test_requests_that_failed_are_written_with_their_status(spark, sample, tmp_p
     written = Table(spark, f"{tmp_path}/failed_fetches").read("fetch_id bigint, http_status int")
     assert failed
     assert_same_rows(written, failed)
+
+
+def test_building_lots_parses_only_the_pages_it_uses_and_shuffles_no_html(spark, sample):
+    parsed, read = spark.sparkContext.accumulator(0), _ad_elements
+
+    def counting(page):
+        parsed.add(1)
+        return read(page)
+
+    with patch("lotwise.plans.pages._ad_elements", counting), recorded_writes() as frames:
+        cleaning.build_listings(spark, sample)
+    n_fetched = sum(map(is_fetched, load(sample, "detail_pages")))
+    assert parsed.value == scraping.scrape_paged_portal(spark, sample).count() < n_fetched
+    shuffled = columns_entering("Exchange", "".join(map(physical_plan, frames)))
+    assert shuffled and not any("html" in columns for columns in shuffled)
+
+
+def test_a_bitmap_loses_no_id_and_adds_only_those_that_share_its_bits(spark):
+    rows = spark.range(-3000, 3000)
+    wanted = rows.where("id % 7 = 0 AND id BETWEEN -200 AND 200")
+    assert_same_rows(likely_among(rows, wanted, "id"), wanted)
+    places = {number % 1009 for (number,) in rows_of(wanted)}
+    expected = [(number,) for number in range(-3000, 3000) if number % 1009 in places]
+    assert_same_rows(likely_among(rows, wanted, "id", bits=1009), expected)

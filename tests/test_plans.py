@@ -5,7 +5,6 @@ from contextvars import ContextVar
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lotwise.cli import jobs_with_defaults
@@ -16,7 +15,7 @@ from lotwise.plans.opportunities import unranked_by_setting
 from lotwise.runtime import small_frame
 from lotwise.sources.schemas import SCHEMAS
 from lotwise.sources.tables import read_table
-from tests.support import JOBS_ON_GROUPS, flat, write_tables
+from tests.support import JOBS_ON_GROUPS, flat, recorded_writes, write_tables
 
 JOBS = jobs_with_defaults()
 
@@ -52,18 +51,9 @@ def test_the_analysis_sends_no_free_text_through_python_and_never_pairs_listings
 
 @pytest.mark.parametrize("job", ["digest_messages", "broadcast_digest", "daily_run"])
 def test_the_digest_joins_its_history_once(spark, sample, job):
-    plans = []
-
-    def recording(write):
-        def record(writer, *arguments, **options):
-            plans.append(optimized_plan(writer._df))
-            return write(writer, *arguments, **options)
-
-        return record
-
-    writes = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
-    with patch.multiple(DataFrameWriter, **writes):
-        plans.append(optimized_plan(JOBS[job](spark, sample)))
+    with recorded_writes() as frames:
+        frames.append(JOBS[job](spark, sample))
+    plans = map(optimized_plan, frames)
     first_sends = r"Aggregate \[link#\d+\], \[link#\d+, min\(sent_on.*\n.*\n.*= digest"
     assert len(re.findall(first_sends, "".join(plans))) == 1
 
