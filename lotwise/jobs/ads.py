@@ -10,28 +10,39 @@ from pyspark.sql import functions as F
 
 from lotwise.plans import duplicates, timeline
 from lotwise.plans.lots import Lots
-from lotwise.sources.outputs import MergedTable, Table, output_folder
+from lotwise.sources.outputs import Log, Table, output_folder
 from lotwise.sources.tables import read_table
 
 
 def upsert_listing_master(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    increments: int = 2,
+    rewrite_after: int = 30,
 ) -> DataFrame:
     """One current row per ad, after merging the lots into the stored ``listing_master``.
 
-    The lots are merged in so many increments of whole days, each committed as a whole and
-    writing only its own links. A stop loses at most one increment, and merging a lot again changes
-    nothing.
+    The lots are appended in so many increments of whole days, each committed as a whole with a row
+    for each of its links. A stop loses at most one increment, and merging a lot again changes
+    nothing. After every ``rewrite_after`` increments, all so far are grouped into
+    ``listing_master_merged`` and need not be read again.
     """
-    lots = Lots.read(spark, data_dir)
-    path = f"{output_folder(spark, out_dir)}/listing_master"
-    stored = MergedTable(spark, path, schema=timeline.MASTER_SCHEMA, merge=timeline.merge_master)
+    lots, path = Lots.read(spark, data_dir), f"{output_folder(spark, out_dir)}/listing_master"
+    log, merged = Log(spark, path).held(), Table(spark, f"{path}_merged").held()
+
+    def stored() -> DataFrame:
+        recent = log.read(timeline.MASTER_SCHEMA, since=merged.next_version())
+        return merged.read(timeline.MASTER_SCHEMA).union(recent)
+
     for days in batched(lots.days, max(math.ceil(len(lots.days) / increments), 1)):
         arriving = lots.rows.where(F.col("run_date").between(days[0], days[-1]))
-        stored.upsert(timeline.as_master_rows(arriving))
-    last_day = stored.unmerged().agg(F.max("last_seen")).first()[0]
+        log.append(timeline.merge_master(timeline.as_master_rows(arriving)))
+    if log.next_version() - merged.next_version() >= max(rewrite_after, 1):
+        merged.replace(timeline.merge_master(stored()), log.next_version() - 1)
+    last_day = stored().agg(F.max("last_seen")).first()[0]
     derived = {"days": F.size("days"), "active": F.col("last_seen") == last_day}
-    return stored.read().withColumns(derived).withColumnRenamed("days", "n_days")
+    return timeline.merge_master(stored()).withColumns(derived).withColumnRenamed("days", "n_days")
 
 
 def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

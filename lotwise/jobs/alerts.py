@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from lotwise.functions.messages import SENDER, alert_block, checklist
 from lotwise.jobs.opportunities import write_reports
 from lotwise.plans import alerts, history, market
-from lotwise.plans.cleaning import LOT_KEY
 from lotwise.plans.lots import Lots, day_sizes
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import output_folder
-from lotwise.sources.schemas import ALERT, ddl
+from lotwise.sources.schemas import ALERT, LOT_KEY, ddl
 from lotwise.sources.state import ALERT_HISTORY_SCHEMA, State
 from lotwise.sources.tables import read_table
 
@@ -115,9 +114,7 @@ def write_pending(candidates: Lots, state: State) -> DataFrame:
     """Write the candidates that are neither recorded as sent nor confirmed here, with reports."""
     confirmed = state.alert_history.read(ALERT_HISTORY_SCHEMA)
     unconfirmed, days = candidates.rows.join(confirmed, "link", "left_anti"), candidates.days
-    pending = materialize(
-        alerts.pending(unconfirmed, candidates.by_day(), state.read("sent_links"))
-    )
+    pending = materialize(alerts.pending(unconfirmed, candidates.by_day(), state.sends))
     together(
         state.spark,
         lambda: state.pending_alerts.write(pending, days, ["rank_no"]),

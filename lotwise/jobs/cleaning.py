@@ -73,7 +73,7 @@ def clean_listings(
     """The raw exports as typed daily lots, with one row per link and a price per square metre.
 
     Writes them as CSV to ``listings``, which makes ``out_dir`` a valid ``data_dir`` for the
-    analysis, and the rows without a link to ``linkless_rows``.
+    analysis, their changes to ``lot_feed``, and the rows without a link to ``linkless_rows``.
     """
     state = State(spark, data_dir, out_dir, day)
     raw = state.read("raw_listings")
@@ -81,7 +81,7 @@ def clean_listings(
     quarantine = DailyTable(spark, f"{state.out}/linkless_rows", "csv")
     written, _ = together(
         spark,
-        lambda: state.built_lots.replace(cleaning.clean(raw), days),
+        lambda: state.store_lots(cleaning.clean(raw), days),
         lambda: quarantine.write(cleaning.without_link(raw), days),
     )
     return written.fillna("")
@@ -92,8 +92,8 @@ def build_listings(
 ) -> DataFrame:
     """The clean daily lots from the stored pages of both portals, for one day or all.
 
-    Writes CSV to ``embedded_portal_raw``, ``merged_raw`` and ``listings``. Each page is parsed
-    once; later steps read what the earlier ones wrote.
+    Writes CSV to ``embedded_portal_raw``, ``merged_raw`` and ``listings``, and the lots' changes
+    to ``lot_feed``. A page is parsed at most once; later steps read what the earlier ones wrote.
     """
     state = State(spark, data_dir, out_dir, day)
     crawls, results, details, zones = map(state.read, (*PAGED_PORTAL_TABLES, "zone_pages"))
@@ -113,7 +113,7 @@ def build_listings(
     merged_export = DailyTable(spark, f"{state.out}/merged_raw", "csv")
     written, _ = together(
         spark,
-        lambda: state.built_lots.replace(cleaning.clean(merged, SCRAPE_ORDER), days),
+        lambda: state.store_lots(cleaning.clean(merged, SCRAPE_ORDER), days),
         lambda: merged_export.write(merged, days, SCRAPE_ORDER),
     )
     return written.fillna("")

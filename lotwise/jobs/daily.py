@@ -38,6 +38,7 @@ def daily_run(
     to = delivery.recipients(state.subscribers(), fixed_chat)
     built = conform(build_listings(spark, data_dir, state.out, day), "listings")
     lots = Lots(materialize(built), state.built_lots.latest_days())
+    digest_sends = state.digest_sends(lots.rows)
 
     def alert() -> tuple[DataFrame, DataFrame, DataFrame]:
         on_market = materialize(market.market_rows(lots.rows))
@@ -50,7 +51,7 @@ def daily_run(
         return on_market, ranked, pending
 
     def plan_digest() -> tuple[DataFrame, DataFrame]:
-        flagged = digest.flag_sent_once(lots, state.digest_sends(lots.rows))
+        flagged = digest.flag_sent_once(lots, digest_sends)
         return digest.unsent(flagged), write_delivery_plan(flagged, to, state)
 
     (on_market, ranked, pending), (new, planned) = together(spark, alert, plan_digest)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.functions.messages import SENDER
 from lotwise.operators.groups import Groups
@@ -34,6 +35,16 @@ def unsent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("run_date", "link", "rank_no", "valor_m2")
 
 
+def index_sent_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each channel first sent each link, after updating the bucketed ``send_history``.
+
+    From then on the digest and alert jobs in ``out_dir`` keep that history current and join it in
+    place of ``sent_links``, which they would shuffle whole every day. The streams always do.
+    """
+    sends = State(spark, data_dir, out_dir).bucketed_sends().where(F.col("link").isNotNull())
+    return sends.groupBy("channel", "link").agg(F.min("sent_on").alias("first_sent_on"))
+
+
 def digest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's listings are new or skipped, and the price level of the new."""
     return digest.statistics(digest.flag_sent(*_inputs(spark, data_dir)))

@@ -28,9 +28,9 @@ def subscription_service(
 ) -> DataFrame:
     """Address each day's digest to whoever is subscribed when it leaves, for one day or all.
 
-    The subscriber table first takes in ``bot_updates`` as a 'stream', as a merged 'log' or 'both'
-    ways, or is left as 'stored'. It knows when each command came, so a past day gets the recipients
-    that it had then. Each has the number of messages planned, delivered and failed.
+    The ``decisions`` first take in ``bot_updates`` as a 'stream', as a merged 'log' or in 'both'
+    ways, or are left as 'stored'. They say when each command came, so a past day gets the
+    recipients that it had then. Each has the number of messages planned, delivered and failed.
 
     Replaces the days' ``digest_messages`` and ``recipients``; a stopped run is simply started
     again. The exit status is 1 without lots or without any recipient, and 2 if a send failed on
@@ -47,7 +47,8 @@ def subscription_service(
             bot_webhook_stream(spark, data_dir, state.out, files_per_batch)
         if commands in ("log", "both"):
             merge_subscribers(spark, data_dir, state.out)
-        subscribed = bot.subscribed_on(state.open_subscriber_table().read(), days)
+        state.open_decisions()
+        subscribed = bot.subscribed_on(state.decisions(), days)
         return delivery.daily_recipients(subscribed, lots.calendar(), fixed_chat)
 
     def compose() -> DataFrame:

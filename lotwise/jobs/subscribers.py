@@ -34,16 +34,17 @@ def bot_replies(spark: SparkSession, data_dir: str, sender: str = SENDER) -> Dat
 def merge_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What the whole log of commands changes for each chat of the subscriber list.
 
-    Updates the subscriber table ``decisions``, which the bot's stream updates too, and replaces
+    Appends the new commands to ``decisions``, which the bot's stream adds to as well, and replaces
     ``subscriber_list`` with the subscribed chats, sorted and without repeats.
     """
     state = State(spark, data_dir, out_dir)
     deliveries = bot.first_deliveries(bot.classify(state.read("bot_updates")))
-    commands, table = together(
-        spark, lambda: materialize(bot.decisions(deliveries)), state.open_subscriber_table
+    commands, log = together(
+        spark, lambda: materialize(bot.decisions(deliveries)), state.open_decisions
     )
-    merged = materialize(bot.merge_commands(commands, latest_decisions(table.read())))
-    table.upsert(commands)
+    known = state.decisions()
+    merged = materialize(bot.merge_commands(commands, latest_decisions(known)))
+    log.append(commands.join(known, ["update_id", "receipt_id"], "left_anti"))
     state.subscriber_list.replace(merged.where("subscribed").select("chat_id").sort("chat_id"))
     return merged
 
@@ -128,7 +129,7 @@ def adopt_state(spark: SparkSession, data_dir: str, out_dir: str, store_id: int)
     }
     for table, rows in adopted.items():
         table.replace(rows, version=0)
-    state.open_subscriber_table().upsert(as_decisions(chats.dropna()))
+    state.open_decisions().append(as_decisions(chats.dropna()))
     pending = of_kind["alert_pending"].selectExpr(
         "date(saved_at) AS run_date", "entry AS link", "entry_no AS rank_no"
     )

@@ -12,7 +12,7 @@ from lotwise.functions.numbers import parse_amount, parse_area, parse_count, pri
 from lotwise.functions.text import or_empty
 from lotwise.operators.groups import first_per_key
 from lotwise.runtime import spread, with_computed_once
-from lotwise.sources.schemas import RAW_FIELDS, SCHEMAS
+from lotwise.sources.schemas import LOT_KEY, RAW_FIELDS, SCHEMAS
 
 PARSERS = {
     "precio": parse_amount,
@@ -24,7 +24,6 @@ PARSERS = {
     "parqueaderos": parse_count,
     "piso": parse_count,
 }
-LOT_KEY = ("run_date", "link")
 EXPORT_ORDER = ("portal", "row_id")
 
 

@@ -10,7 +10,7 @@ from lotwise.functions.numbers import is_finite
 from lotwise.operators.ordering import number_rows
 from lotwise.operators.packing import pack_blocks
 from lotwise.operators.quantiles import Quantile, median, summarize
-from lotwise.plans.history import not_sent_before, with_already_sent
+from lotwise.plans.history import Sends, not_sent_before, with_already_sent
 from lotwise.plans.lots import Lots
 from lotwise.runtime import materialize
 from lotwise.sources.schemas import DIGEST
@@ -20,18 +20,18 @@ MESSAGE_LIMIT = 4000
 BLOCK_INPUTS = ("link", "title", "precio", "area_m2", "habitaciones", "banos", "valor_m2")
 
 
-def new_listings(listings: DataFrame, sent_links: DataFrame) -> DataFrame:
+def new_listings(listings: DataFrame, sent_links: Sends) -> DataFrame:
     """The listings with a price per square metre that the digest had not sent before their day."""
     return not_sent_before(listings.where(is_finite("valor_m2")), sent_links, DIGEST)
 
 
-def flag_sent(lots: Lots, sent_links: DataFrame) -> Lots:
+def flag_sent(lots: Lots, sent_links: Sends) -> Lots:
     """What the digest shows of each listing, and whether it was ``already_sent`` before its day."""
     shown = lots.rows.select("run_date", *BLOCK_INPUTS)
     return lots.subset(with_already_sent(shown, sent_links, DIGEST))
 
 
-def flag_sent_once(lots: Lots, sent_links: DataFrame) -> Lots:
+def flag_sent_once(lots: Lots, sent_links: Sends) -> Lots:
     """:func:`flag_sent` as a stored table, for jobs that would otherwise repeat its large join."""
     return lots.subset(materialize(flag_sent(lots, sent_links).rows))
 

@@ -14,6 +14,9 @@ HISTORY_SIZE = 2000
 # Which links a full digest history keeps: the last ones in this order.
 RETENTION = {"greatest": ("link",), "latest": ("last_sent_on", "link")}
 
+# One table of recorded sends, or several. A union of them would lose the buckets that one may have.
+Sends = DataFrame | list[DataFrame]
+
 
 def sent_on_channel(sent_links: DataFrame, channel: str) -> DataFrame:
     """The recorded sends of one channel."""
@@ -25,20 +28,21 @@ def history_entries(sent_links: DataFrame, channel: str) -> DataFrame:
     return sent_on_channel(sent_links, channel).where(has_link())
 
 
-def with_already_sent(rows: DataFrame, sent_links: DataFrame, channel: str) -> DataFrame:
+def with_already_sent(rows: DataFrame, sent_links: Sends, channel: str) -> DataFrame:
     """Add ``already_sent``: whether the channel sent the link before the row's ``run_date``.
 
     The history is first reduced to each link's earliest send, so its repeats cost nothing.
     """
-    first_sends = (
-        sent_on_channel(sent_links, channel).groupBy("link").agg(F.min("sent_on").alias("sent_on"))
-    )
-    already_sent = (F.col("sent_on") < F.col("run_date")).eqNullSafe(True)
-    joined = rows.join(first_sends, "link", "left")
-    return joined.select(*rows.columns, already_sent.alias("already_sent"))
+    flagged = rows.withColumn("already_sent", F.lit(False))
+    was_sent = F.col("already_sent") | (F.col("sent_on") < F.col("run_date")).eqNullSafe(True)
+    for sends in sent_links if isinstance(sent_links, list) else [sent_links]:
+        links = sent_on_channel(sends, channel).groupBy("link")
+        joined = flagged.join(links.agg(F.min("sent_on").alias("sent_on")), "link", "left")
+        flagged = joined.select(*rows.columns, was_sent.alias("already_sent"))
+    return flagged
 
 
-def not_sent_before(rows: DataFrame, sent_links: DataFrame, channel: str) -> DataFrame:
+def not_sent_before(rows: DataFrame, sent_links: Sends, channel: str) -> DataFrame:
     """The rows whose link the channel had not sent before their ``run_date``."""
     flagged = with_already_sent(rows, sent_links, channel)
     return flagged.where(~F.col("already_sent")).drop("already_sent")

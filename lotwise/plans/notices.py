@@ -1,13 +1,21 @@
-"""What is worth announcing about whole lots, given what earlier lots have announced."""
+"""What is worth announcing: a listing that is new, a fall in its price, or an opportunity.
+
+The first two follow from one link's *sightings* alone: an array with a struct for each of its rows,
+led by ``run_date`` and ``revision``. Opportunities depend on whole lots.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.groups import first_per_key, look_up
-from lotwise.plans import digest, history, market
-from lotwise.plans.lots import Lots, link_timeline
+from lotwise.functions.numbers import is_finite
+from lotwise.operators.changes import difference
+from lotwise.operators.groups import first_per_key
+from lotwise.plans import history, market
+from lotwise.plans.lots import Lots
 from lotwise.sources.schemas import ALERT
 
 NEW, OPPORTUNITY, PRICE_CUT = "new", "opportunity", "price_cut"
@@ -21,56 +29,54 @@ NOTICE_SCHEMA = {
     "puntaje": "int",
     "previous_precio": "bigint",
 }
-_SHOWN = ("run_date", "link", "precio", "valor_m2")
+_MERITS = ("puntaje", "descuento_mercado", "margen_bruto_preliminar")
+UNSENT_SCHEMA = {
+    name: market.CANDIDATE_SCHEMA[name]
+    for name in ("run_date", "link", "precio", "valor_m2", *_MERITS)
+}
 
 
-def _first_mentions(rows: DataFrame, told: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["link"], ["run_date"]).join(told, "link", "left_anti")
+def in_force(sightings: Column) -> Column:
+    """Of sorted sightings, the latest revision of each day."""
+    return F.filter(
+        sightings, lambda one, i: ~one["run_date"].eqNullSafe(F.get(sightings, i + 1)["run_date"])
+    )
 
 
-def first_alerts(lots: Lots, sent_links: DataFrame, alerted: DataFrame) -> DataFrame:
-    """Each opportunity never sent or ``alerted``, on its first day, with its ``alert_no`` there."""
-    found = market.candidates(lots).select(
-        *_SHOWN, "puntaje", "descuento_mercado", "margen_bruto_preliminar"
-    )
-    fresh = _first_mentions(history.not_sent_before(found, sent_links, ALERT), alerted)
-    return market.with_rank(fresh, lots.by_day(), "alert_no").drop("margen_bruto_preliminar")
+def first_unsent(sightings: Column) -> Column:
+    """The earliest sighting that belongs in a digest, as an array of one or none."""
+    unsent = F.filter(sightings, lambda one: is_finite(one["valor_m2"]) & ~one["already_sent"])
+    return F.slice(unsent, 1, 1)
 
 
-def price_changes(lots: Lots, earlier: DataFrame) -> DataFrame:
-    """The rows with a positive price that is their link's first or not its ``previous_precio``.
+def price_cuts(sightings: Column) -> Column:
+    """The sightings with a positive price below the ``previous_precio`` of ``previous_date``."""
 
-    ``earlier`` are these rows of all lots before. They tell each link's last price, although they
-    leave out the many days on which it stayed the same.
-    """
-    price = F.col("precio")
-    priced = lots.rows.where(price > 0).select(*_SHOWN)
-    known = look_up(earlier, priced.select("link").distinct(), ["link"], "left_semi")
-    return (
-        priced.unionByName(known, allowMissingColumns=True)
-        .withColumn("previous_precio", F.lag(price).over(link_timeline()))
-        .where((F.col("run_date") >= lots.first_day) & ~price.eqNullSafe(F.col("previous_precio")))
-    )
+    def falls(priced: Column) -> Column:
+        def with_previous(one: Column, i: Column) -> Column:
+            previous = F.get(priced, i - 1)
+            dated = one.withField("previous_date", previous["run_date"])
+            return dated.withField("previous_precio", previous["precio"])
 
+        compared = F.transform(priced, with_previous)
+        return F.filter(compared, lambda one: one["precio"] < one["previous_precio"])
 
-def of_lots(lots: Lots, changes: DataFrame, sent_links: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The notices of lots that have these :func:`price_changes` and follow the ``earlier`` notices.
+    return F.transform(F.array(F.filter(sightings, lambda one: one["precio"] > 0)), falls)[0]
 
-    A link is new once and an opportunity once, but every fall in its price is a notice.
-    """
 
-    def told(kind: str) -> DataFrame:
-        return earlier.where(F.col("kind") == kind).select("link")
+def unsent_candidates(lots: Lots, sent_links: DataFrame) -> DataFrame:
+    """The opportunities of each day that had not been sent as alerts before it."""
+    found = market.candidates(lots).select(*UNSENT_SCHEMA)
+    return history.not_sent_before(found, sent_links, ALERT)
 
-    def as_notices(kind: str, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("kind", F.lit(kind))
-        absent = (name for name in NOTICE_SCHEMA if name not in rows.columns)
-        nulls = {name: F.lit(None).cast(NOTICE_SCHEMA[name]) for name in absent}
-        return rows.withColumns(nulls).select(*NOTICE_SCHEMA)
 
-    unsent = digest.new_listings(lots.rows.select(*_SHOWN), sent_links)
-    return (
-        as_notices(NEW, _first_mentions(unsent, told(NEW)))
-        .union(as_notices(OPPORTUNITY, first_alerts(lots, sent_links, told(OPPORTUNITY))))
-        .union(as_notices(PRICE_CUT, changes.where(F.col("precio") < F.col("previous_precio"))))
-    )
+def alert_changes(candidates: Lots, alerts: DataFrame, since: date) -> DataFrame:
+    """The changes that bring ``alerts`` in line with the candidates of all days from ``since`` on.
+
+    A link is alerted on the first day on which it is a candidate, with its ``alert_no`` there.
+    """
+    is_settled = F.col("run_date") < since
+    firsts = first_per_key(candidates.rows, ["link"], ["run_date"])
+    due = firsts.join(alerts.where(is_settled), "link", "left_anti")
+    numbered = market.with_rank(due, candidates.by_day(), "alert_no")
+    return difference(numbered.select(alerts.columns), alerts.where(~is_settled))

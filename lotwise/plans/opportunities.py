@@ -13,9 +13,9 @@ from lotwise.operators.groups import first_per_key, join_evenly, look_up
 from lotwise.operators.ordering import number_rows, top_per_key
 from lotwise.operators.quantiles import median, summarize
 from lotwise.plans import duplicates, market
-from lotwise.plans.cleaning import LOT_KEY
 from lotwise.plans.lots import WEEK_DAYS, Lots, link_timeline
 from lotwise.runtime import materialize, small_frame, spread
+from lotwise.sources.schemas import LOT_KEY
 
 # The thresholds that a sweep tries.
 SWEEP = {

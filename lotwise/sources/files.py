@@ -29,6 +29,12 @@ FORMAT_OPTIONS = {
 }
 
 
+def stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """By default a file stream silently skips files a week older than the newest it has seen."""
+    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    return {"maxFileAge": "36500d", **limit}
+
+
 class Location:
     """A file or folder."""
 

@@ -5,15 +5,16 @@ its data. Readers take the newest marked version, so a job that stops leaves the
 force, and a job may read a table while it writes the next version. Nothing is deleted: expiring
 the folders listed by ``superseded`` is left to whoever owns the storage.
 
-A write may name its version number. Repeating it then does nothing, which is what lets a stream
-replay a batch, or a stopped job run again, without doubling rows.
+A write may name its version number, or a label where several jobs take turns at one output.
+Repeating it then does nothing, which is what lets a stream replay a batch, or a stopped job run
+again, without doubling rows.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Self
@@ -22,13 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwise.runtime import empty_frame, new_folder
-from lotwise.sources.files import FORMAT_OPTIONS, Location
+from lotwise.sources.files import FORMAT_OPTIONS, Location, stream_options
 
 log = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_COMMITTED"
-# A merged table with this many parts has its newest ones compacted by the next write.
-PARTS_BEFORE_COMPACTION = 8
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -68,20 +67,34 @@ class _Versions:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def stream(
+        self, schema: str, files_per_batch: int | None = None, subfolders: list[str] | None = None
+    ) -> DataFrame:
+        """The rows of all committed versions, or of some of their subfolders, as a stream."""
+        versions = [folder.rpartition("/")[2] for folder in self.versions().values()]
+        levels = [versions] if subfolders is None else [versions, subfolders]
+        patterns = ("{" + ",".join(names or ["none"]) + "}" for names in levels)
+        options = {**FORMAT_OPTIONS[self.form], **stream_options(files_per_batch)}
+        reader = self.spark.readStream.format(self.form).schema(schema).options(**options)
+        rows = reader.load("/".join([self.path, *patterns]), basePath=self.path)
+        return rows.select(StructType.fromDDL(schema).names)
+
     def _write(
         self,
         frame: DataFrame,
         version: int | None,
         partition_by: Iterable[str] = (),
         subfolders: Iterable[str] = (),
-        suffix: str = "",
+        label: str = "",
     ) -> str:
         versions = self._list() if self._remembered is None else self._remembered
-        version = max(versions, default=-1) + 1 if version is None else version
+        suffix = label and f"-{label}"
+        if version is None:
+            repeated = (n for n, folder in versions.items() if label and folder.endswith(suffix))
+            version = next(repeated, max(versions, default=-1) + 1)
         if version not in versions:
             folder = f"{self.path}/version={version:08d}-{uuid.uuid4().hex[:12]}{suffix}"
-            writer = frame.write.format(self.form).options(**FORMAT_OPTIONS[self.form])
-            writer.partitionBy(*partition_by).save(folder)
+            self._save(frame, folder, partition_by)
             written = Location(self.spark, folder)
             placeholder = "empty.txt" if self.form == "text" else "_EMPTY"
             for name in subfolders:
@@ -91,6 +104,10 @@ class _Versions:
             versions[version] = folder
         return versions[version]
 
+    def _save(self, frame: DataFrame, folder: str, partition_by: Iterable[str]) -> None:
+        writer = frame.write.format(self.form).options(**FORMAT_OPTIONS[self.form])
+        writer.partitionBy(*partition_by).save(folder)
+
     def _load(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
@@ -120,65 +137,13 @@ class Table(_Versions):
 class Log(_Versions):
     """An output that only grows, one numbered batch at a time."""
 
-    def append(self, frame: DataFrame, version: int | None = None) -> DataFrame:
-        """Add a batch of rows, and return them as written."""
-        return self._load([self._write(frame, version)], frame.schema.toDDL())
-
-    def read(self, schema: str, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a version. An absent log is empty."""
-        return self._load(list(self.versions(before).values()), schema)
-
-
-@dataclass(frozen=True, kw_only=True)
-class MergedTable(_Versions):
-    """An output with a row per key, to which a write adds only the rows that changed.
+    def append(self, frame: DataFrame, version: int | None = None, label: str = "") -> None:
+        """Add a batch of rows."""
+        self._write(frame, version, label=label)
 
-    ``merge`` reduces rows of ``schema`` to one per key. Its result must not depend on their order
-    or on repeats. Now and then a version also takes in those since some earlier one, which its name
-    records, so the table is read from a few parts however old it is.
-    """
-
-    schema: str
-    merge: Callable[[DataFrame], DataFrame]
-
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        absorbed = self._due_for_compaction(self._parts(version))
-        rows = self._load(list(absorbed.values()), self.schema).unionByName(changes)
-        self._write(self.merge(rows), version, suffix=f"-since{min(absorbed)}" if absorbed else "")
-
-    def read(self) -> DataFrame:
-        """The current rows. An absent table is empty."""
-        return self.merge(self.unmerged())
-
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows, a few per key at most, for picking out some keys ahead of the merge."""
-        return self._load(list(self._parts(before).values()), self.schema)
-
-    def superseded(self) -> list[str]:
-        """Folders that neither the current rows nor a replay of the last write would need."""
-        versions = self.versions()
-        needed = {*self._parts(None).values(), *self._parts(max(versions, default=0)).values()}
-        return [folder for folder in versions.values() if folder not in needed]
-
-    def _parts(self, before: int | None) -> dict[int, str]:
-        """The folders in force, newest first, by the first version that each stands for."""
-        parts: dict[int, str] = {}
-        for number, folder in reversed(self.versions(before).items()):
-            if number < min(parts, default=number + 1):
-                since = folder.rpartition("/")[2].partition("-since")[2]
-                parts[int(since or number)] = folder
-        return parts
-
-    def _due_for_compaction(self, parts: dict[int, str]) -> dict[int, str]:
-        """The newest parts, up to the first that is larger than all newer ones together."""
-        due, due_bytes = {}, 0
-        if len(parts) >= PARTS_BEFORE_COMPACTION:
-            for since, folder in parts.items():
-                size = Location(self.spark, folder).size()
-                if len(due) >= 2 and size > due_bytes:
-                    break
-                due[since], due_bytes = folder, due_bytes + size
-        return due
+    def read(self, schema: str, since: int = 0) -> DataFrame:
+        """The rows of all batches, or of those from a version on. An absent log is empty."""
+        return self._load([folder for n, folder in self.versions().items() if n >= since], schema)
 
 
 @dataclass(frozen=True)
@@ -195,6 +160,7 @@ class DailyTable(_Versions):
         days: Iterable[date] = (),
         order: Iterable[str] = (),
         version: int | None = None,
+        label: str = "",
     ) -> str:
         """Replace the days that occur in these rows, and return the new version's folder.
 
@@ -205,7 +171,7 @@ class DailyTable(_Versions):
         by_day = frame.hint("rebalance", self.day_column)
         in_order = by_day.sortWithinPartitions(self.day_column, *order)
         covered = [f"{self.day_column}={day}" for day in days]
-        return self._write(in_order, version, [self.day_column], covered)
+        return self._write(in_order, version, [self.day_column], covered, label)
 
     def replace(
         self, frame: DataFrame, days: Iterable[date] = (), order: Iterable[str] = ()
@@ -213,14 +179,14 @@ class DailyTable(_Versions):
         """Like :meth:`write`, but return the rows as written."""
         return self._load([self.write(frame, days, order)], frame.schema.toDDL())
 
-    def folders(self, before: int | None = None) -> dict[date, str]:
+    def folders(self) -> dict[date, str]:
         """The folder in force for each day."""
-        return {day: folders[max(folders)] for day, folders in self.history(before).items()}
+        return {day: folders[max(folders)] for day, folders in self.history().items()}
 
-    def history(self, before: int | None = None) -> dict[date, dict[int, str]]:
+    def history(self) -> dict[date, dict[int, str]]:
         """For each day, its folder in every version that covers it."""
         days: dict[date, dict[int, str]] = {}
-        for number, version in self.versions(before).items():
+        for number, version in self.versions().items():
             for day in self._days_in(version):
                 days.setdefault(day, {})[number] = f"{version}/{self.day_column}={day}"
         return days
@@ -236,11 +202,9 @@ class DailyTable(_Versions):
             self._days[version] = list(map(date.fromisoformat, days))
         return self._days[version]
 
-    def read(
-        self, schema: str, days: Iterable[date] | None = None, before: int | None = None
-    ) -> DataFrame:
+    def read(self, schema: str, days: Iterable[date] | None = None) -> DataFrame:
         """The rows in force, for all days or only some. An absent table is empty."""
-        folders = self.folders(before)
+        folders = self.folders()
         wanted = folders.keys() if days is None else folders.keys() & set(days)
         return self._load([folders[day] for day in sorted(wanted)], schema)
 
@@ -253,11 +217,9 @@ class DailyTable(_Versions):
 class DailyLog(DailyTable):
     """An output with a folder per day, in which a write adds to its days instead."""
 
-    def read(
-        self, schema: str, days: Iterable[date] | None = None, before: int | None = None
-    ) -> DataFrame:
+    def read(self, schema: str, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of all writes, for all days or only some. An absent log is empty."""
-        history = self.history(before)
+        history = self.history()
         wanted = history.keys() if days is None else history.keys() & set(days)
         return self._load([folder for day in wanted for folder in history[day].values()], schema)
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 LOCAL_TIME_ZONE = "America/Bogota"
 # The channels through which links are sent.
 DIGEST, ALERT = "digest", "alert"
+LOT_KEY = ("run_date", "link")
 
 # The fields of a scraped ad. They are all text, whatever they look like.
 RAW_FIELDS = (
@@ -96,6 +97,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# A table of seller signals, which a job is given by its path. They are listed by ``place``.
+PHRASE_COLUMNS = {"place": "bigint", "phrase": "string", "weight": "int"}
+
 # Listings also arrive as exports made elsewhere, which may lack all columns but these.
 REQUIRED_COLUMNS = {
     "raw_listings": ("link", "precio", "habitaciones", "banos", "area"),

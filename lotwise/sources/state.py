@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import first_per_key, last_per_key
-from lotwise.sources.outputs import DailyTable, MergedTable, Table, output_folder
+from lotwise.sources.buckets import SendHistory
+from lotwise.sources.feed import LotFeed
+from lotwise.sources.outputs import DailyTable, Log, Table, output_folder
 from lotwise.sources.schemas import ALERT, DIGEST, SCHEMAS, ddl
 from lotwise.sources.tables import find_table, read_table
 
@@ -82,9 +86,8 @@ class State:
         self.spark, self.data_dir, self.day = spark, data_dir, day
         self.out = output_folder(spark, out_dir)
         self.built_lots = DailyTable(spark, f"{self.out}/listings", "csv")
-        self.subscriber_table = MergedTable(
-            spark, f"{self.out}/decisions", schema=DECISION_SCHEMA, merge=_first_receipts
-        )
+        self.send_history = SendHistory(spark, self.out)
+        self.decision_log = Log(spark, f"{self.out}/decisions")
         self.subscriber_list = Table(spark, f"{self.out}/subscriber_list")
         self.digest_history = Table(spark, f"{self.out}/digest_history")
         self.alert_history = Table(spark, f"{self.out}/alert_history")
@@ -111,36 +114,56 @@ class State:
         days = [self.day] if self.day else self.built_lots.latest_days()
         return self.built_lots.read(ddl(SCHEMAS["listings"]), days)
 
+    def store_lots(self, lots: DataFrame, days: Collection[date]) -> DataFrame:
+        """Pass the changes to some days' lots to ``lot_feed``, and replace them in ``listings``."""
+        feed = LotFeed(self.spark, self.out)
+        feed.publish(lots, days)
+        return self.built_lots.replace(feed.current(days), days)
+
     def subscribers(self) -> DataFrame:
         """The chats whose latest decision is a start; before any is stored, the initial list."""
-        if self.subscriber_table.versions():
-            chats = latest_decisions(self.subscriber_table.read()).where(F.col("kind") == "start")
+        if self.decision_log.versions():
+            chats = latest_decisions(self.decisions()).where(F.col("kind") == "start")
         elif self.subscriber_list.versions():
             chats = self.subscriber_list.read("chat_id bigint")
         else:
             return self.read("subscribers")
         return chats.select(F.col("chat_id").alias("list_pos"), "chat_id")
 
-    def open_subscriber_table(self) -> MergedTable:
-        """Every start and stop with its time, for a job to add to. It begins as the initial list.
+    def decisions(self) -> DataFrame:
+        """Every start and stop that has been logged, once and as it was first received."""
+        return _first_receipts(self.decision_log.read(DECISION_SCHEMA))
+
+    def open_decisions(self) -> Log:
+        """The log of starts and stops, for a job to add to. It begins as the initial list.
 
-        All jobs share this one table and the greatest ``update_id`` wins in it, so the order in
+        All jobs share this one log and the greatest ``update_id`` wins in it, so the order in
         which they run does not matter.
         """
-        table = self.subscriber_table.held()
-        if not table.versions():
-            table.upsert(as_decisions(self.subscribers()))
-        return table
+        log = self.decision_log.held()
+        if not log.versions():
+            log.append(as_decisions(self.subscribers()))
+        return log
+
+    def bucketed_sends(self) -> DataFrame:
+        """``sent_links`` as the bucketed ``send_history``, which is brought up to date first."""
+        return self.send_history.catch_up(self.read("sent_links"))
+
+    @cached_property
+    def sends(self) -> DataFrame:
+        """The recorded sends: from the bucketed history, once a job has begun one here."""
+        if self.send_history.log.versions():
+            return self.bucketed_sends()
+        return self.read("sent_links").select("channel", "link", "sent_on")
 
-    def digest_sends(self, listings: DataFrame) -> DataFrame:
-        """``sent_links``, with the links that runs on lots before these have committed here.
+    def digest_sends(self, listings: DataFrame) -> list[DataFrame]:
+        """The :attr:`sends`, and the links that runs on lots before these have committed here.
 
         What a run on these very lots committed is left out, so that they can be run again.
         """
-        recorded = self.read("sent_links").select("channel", "link", "sent_on")
         if not self.digest_history.versions():
-            return recorded
+            return [self.sends]
         first_day = listings.agg(F.min("run_date")).first()[0]
         committed = self.digest_history.read(DIGEST_HISTORY_SCHEMA)
         earlier = committed.where(F.col("sent_on") < first_day)
-        return recorded.union(earlier.select(F.lit(DIGEST), "link", "sent_on"))
+        return [self.sends, earlier.withColumn("channel", F.lit(DIGEST))]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
@@ -10,19 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.runtime import empty_frame, leaves_cores_idle
-from lotwise.sources.files import FOREIGN_CSV, FORMAT_OPTIONS, Location
+from lotwise.sources.feed import INSERTED, LotFeed
+from lotwise.sources.files import FOREIGN_CSV, Location, stream_options
 from lotwise.sources.outputs import DailyTable
 from lotwise.sources.schemas import (
     LOCAL_TIME_ZONE,
     OPTIONAL_TABLES,
+    PHRASE_COLUMNS,
     REQUIRED_COLUMNS,
     SCHEMAS,
     ddl,
 )
 
-# By default a file stream silently skips files that are a week older than the newest it has seen.
-ANY_AGE = {"maxFileAge": "36500d"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, day: date | None = None) -> DataFrame:
     """Read an input table with its declared columns.
@@ -41,8 +39,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, day: date | None =
         return conform(spark.read.parquet(path), name, day)
     if path:
         return spark.read.schema(schema).parquet(path)
-    if built := earlier_output(spark, data_dir, name):
+    if (built := DailyTable(spark, f"{data_dir}/{name}", "csv")).versions():
         return built.read(schema)
+    if name == "listings" and (feed := feed_of(spark, data_dir)):
+        return feed.current()
     if name in OPTIONAL_TABLES:
         return empty_frame(spark, schema)
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
@@ -56,18 +56,27 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((path for path in paths if Location(spark, path).exists()), None)
 
 
-def earlier_output(spark: SparkSession, data_dir: str, name: str) -> DailyTable | None:
-    """The daily output in which an earlier job built this table, if there is one."""
-    outputs = [DailyTable(spark, f"{data_dir}/{name}", "csv")]
-    if name == "listings":
-        outputs.append(DailyTable(spark, f"{data_dir}/clean_lots"))
-    return next((output for output in outputs if output.versions()), None)
+def feed_of(spark: SparkSession, data_dir: str) -> LotFeed | None:
+    """The feed of the lots that earlier jobs built in a folder without a ``listings.parquet``."""
+    feed, files = LotFeed(spark, data_dir), Location(spark, f"{data_dir}/listings.parquet")
+    return feed if feed.exists() and not files.exists() else None
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_phrases(spark: SparkSession, path: str) -> DataFrame:
+    """Phrases and weights from CSV or a ``.parquet``. Without a ``place``, file order counts."""
+    if path.endswith(".parquet"):
+        rows = spark.read.parquet(path)
+    else:
+        rows = spark.read.options(**FOREIGN_CSV).csv(path)
+    if "place" not in rows.columns:
+        rows = rows.withColumn("place", F.monotonically_increasing_id())
+    return rows.select([F.col(name).cast(kind) for name, kind in PHRASE_COLUMNS.items()])
+
+
 def conform(frame: DataFrame, name: str, day: date | None = None) -> DataFrame:
     """Give a frame exactly the declared columns of a table, or fail naming the required ones.
 
@@ -114,45 +123,17 @@ def stream_table(
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    stream = spark.readStream.schema(schema).options(**ANY_AGE, **options).parquet(path)
+    stream = spark.readStream.load(path, "parquet", schema, **stream_options(files_per_batch))
     if spread_by and leaves_cores_idle(spark.read.schema(schema).parquet(path)):
         return stream.repartition(spark.sparkContext.defaultParallelism, spread_by)
     return stream
 
 
-def stream_lots(
-    spark: SparkSession,
-    data_dir: str,
-    table_path: str,
-    files_per_batch: int | None = None,
-    spread_by: str | None = None,
-) -> DataFrame:
-    """The listings as a stream: ``listings.parquet``, or else the lots that an earlier job built.
-
-    A built day arrives once, as it stands when the stream first finds it, even if it is built again
-    later. Which version that was is noted beside ``table_path``, the stream's output.
-    """
-    has_files = Location(spark, f"{data_dir}/listings.parquet").exists()
-    if has_files or not (built := earlier_output(spark, data_dir, "listings")):
-        return stream_table(spark, data_dir, "listings", files_per_batch, spread_by)
-    notes = Location(spark, f"{table_path}_lots")
-    version_of = dict(name.split("@") for name in notes.names())
-    for folder in built.folders().values():
-        *_, version, day = folder.split("/")
-        if day not in version_of and Location(spark, folder).size():
-            notes.touch(f"{day}@{version}")
-            version_of[day] = version
-    folders = (f"{built.path}/{version}/{day}" for day, version in version_of.items())
-    return stream_built_lots(built, folders, files_per_batch)
-
-
-def stream_built_lots(
-    built: DailyTable, folders: Iterable[str], files_per_batch: int | None = None
+def stream_changes(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Some day folders of built lots as a stream. Without ``files_per_batch`` each comes whole."""
-    lots = ",".join(folder.removeprefix(f"{built.path}/") for folder in folders)
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = built.spark.readStream.format(built.form).schema(ddl(SCHEMAS["listings"]))
-    reader = reader.options(basePath=built.path, **FORMAT_OPTIONS[built.form], **ANY_AGE, **options)
-    return reader.load(f"{built.path}/{{{lots or 'none'}}}").select(*SCHEMAS["listings"])
+    """The changes to the lots as a stream. The rows of a ``listings.parquet`` are all inserts."""
+    if feed := feed_of(spark, data_dir):
+        return feed.stream(files_per_batch)
+    listings = stream_table(spark, data_dir, "listings", files_per_batch)
+    return listings.withColumns({"change": F.lit(INSERTED), "revision": F.lit(0)})

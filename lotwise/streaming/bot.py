@@ -1,4 +1,8 @@
-"""The bot as a stream of incoming updates."""
+"""The bot as two streams, each with its state in Spark's state store.
+
+The first is keyed by update: it answers each once and logs the starts and stops in ``decisions``.
+The second reads that log, to which batch jobs add as well, and is keyed by chat.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.plans import bot
-from lotwise.runtime import materialize, together
-from lotwise.sources.outputs import Log, MergedTable
-from lotwise.sources.state import State, latest_decisions
+from lotwise.runtime import together
+from lotwise.sources.outputs import Log
+from lotwise.sources.state import DECISION_SCHEMA, State
 from lotwise.sources.tables import stream_table
-from lotwise.streaming.runner import for_each_batch
-
-HANDLED_SCHEMA = "update_id bigint, receipt_id bigint"
+from lotwise.streaming.runner import append_to_log, for_each_batch
+from lotwise.streaming.state import (
+    changed_firsts,
+    first_so_far,
+    just_arrived,
+    stamped,
+    stored_state,
+)
 
 
 def bot_webhook_stream(
@@ -23,49 +32,65 @@ def bot_webhook_stream(
 ) -> DataFrame:
     """Run the bot over its updates: keep the subscriber table current and fill the ``outbox``.
 
-    That table, ``decisions``, keeps every start and stop. A chat's greatest ``update_id`` decides,
-    so an older command arriving late changes nothing. A batch writes only its own commands.
-    ``handled_updates`` keeps a repeated delivery from being answered twice, and
-    ``unusable_updates`` takes what cannot be read.
+    A chat's greatest ``update_id`` decides, so an older command arriving late changes nothing. A
+    batch touches only its own chats, and logs their upserts and deletes in ``subscriber_changes``.
+    A repeated delivery is not answered again, and ``unusable_updates`` takes what cannot be read.
     """
     state = State(spark, data_dir, out_dir)
-    subscribers = state.open_subscriber_table()
-    handled = MergedTable(
-        spark, f"{state.out}/handled_updates", schema=HANDLED_SCHEMA, merge=_first_receipts
-    ).held()
+    _answer_updates(state, files_per_batch)
+    chats = _fold_decisions(state)
+    return chats.where("subscribed").select("chat_id", "update_id", "first_name")
+
+
+def handled_updates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Answer the updates that have arrived, and list all that the bot's stream remembers.
+
+    Each has its first receipt and the number of its deliveries. Many repeats mean that the webhook
+    confirms too slowly.
+    """
+    updates = _answer_updates(State(spark, data_dir, out_dir), files_per_batch)
+    first = (f"first.{name}" for name in ("receipt_id", "chat_id", "kind"))
+    return updates.select("update_id", *first, F.col("n_seen").alias("n_deliveries"))
+
+
+def _answer_updates(state: State, files_per_batch: int | None) -> DataFrame:
+    spark, decisions = state.spark, state.open_decisions()
     outbox = Log(spark, f"{state.out}/outbox").held()
     quarantine = Log(spark, f"{state.out}/unusable_updates").held()
 
-    def earliest_so_far(updates: DataFrame, batch: int) -> DataFrame:
-        """The new updates, and first receipts whose repeat overtook them and was ``answered``."""
-        firsts = bot.first_deliveries(updates)
-        if batch == 0:
-            return firsts.withColumn("answered", F.lit(False))
-        # Update numbers rise with time, so this range skips nearly all files of the table.
-        lowest, highest = updates.agg(F.min("update_id"), F.max("update_id")).first()
-        earlier = handled.unmerged(before=batch).where(F.col("update_id").between(lowest, highest))
-        known = _first_receipts(earlier).select("update_id", F.struct("receipt_id").alias("known"))
-        return (
-            firsts.join(known, "update_id", "left")
-            .where(F.col("known").isNull() | (F.col("receipt_id") < F.col("known.receipt_id")))
-            .select(*firsts.columns, F.col("known").isNotNull().alias("answered"))
-        )
-
-    def handle(updates: DataFrame, batch: int) -> None:
-        fresh = materialize(earliest_so_far(updates, batch))
+    def handle(rows: DataFrame, batch: int) -> None:
+        unusable = rows.where(F.col("unusable").isNotNull()).select("unusable.*")
+        # A first receipt that its repeat overtook is not new, but tells when the command came.
         together(
             spark,
-            lambda: subscribers.upsert(bot.decisions(fresh)),
-            lambda: handled.upsert(fresh.select("update_id", "receipt_id"), batch),
-            lambda: outbox.append(bot.replies(fresh.where(~F.col("answered"))), batch),
-            lambda: quarantine.append(updates.where(bot.is_kind(*bot.UNUSABLE)), batch),
+            lambda: decisions.append(bot.decisions(rows), label=f"batch{batch}"),
+            lambda: outbox.append(bot.replies(rows.where("is_new")), batch),
+            lambda: quarantine.append(unusable, batch),
         )
 
-    stream = stream_table(spark, data_dir, "bot_updates", files_per_batch, spread_by="receipt_id")
-    for_each_batch(bot.classify(stream), f"{state.out}/subscriber_table", handle)
-    subscribed = latest_decisions(subscribers.read()).where(bot.is_kind("start"))
-    return subscribed.select("chat_id", "update_id", "first_name")
+    received = stream_table(spark, state.data_dir, "bot_updates", files_per_batch, "receipt_id")
+    updates = bot.classify(received)
+    readable = updates.where(F.col("update_id").isNotNull()).drop("payload")
+    deliveries = first_so_far(readable, ["update_id"], ["receipt_id"])
+    set_aside = updates.where(bot.is_kind(*bot.UNUSABLE)).select(F.struct("*").alias("unusable"))
+    both = changed_firsts(deliveries).unionByName(set_aside, allowMissingColumns=True)
+    for_each_batch(both, outbox.path, handle, "update")
+    return stored_state(deliveries, outbox.path)
 
 
-def _first_receipts(handled: DataFrame) -> DataFrame:
-    return handled.groupBy("update_id").agg(F.min("receipt_id").alias("receipt_id"))
+def _fold_decisions(state: State) -> DataFrame:
+    changes = Log(state.spark, f"{state.out}/subscriber_changes")
+    # Of two receipts of one command, the earlier counts.
+    order = ("update_id", F.bitwise_not("receipt_id").alias("earliness"))
+    decision = F.struct(*order, bot.is_kind("start").alias("subscribed"), "first_name", "arrived")
+    logged = stamped(state.decision_log.stream(DECISION_SCHEMA))
+    chats = logged.groupBy("chat_id").agg(F.max(decision).alias("latest"))
+    shown = ["chat_id", "latest.subscribed", "latest.update_id", "latest.first_name"]
+    changed = chats.where(just_arrived(F.col("latest.arrived")))
+    append_to_log(changed.select(shown), changes, "update")
+    return stored_state(chats, changes.path).select(shown)

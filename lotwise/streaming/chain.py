@@ -1,18 +1,25 @@
-"""The whole way from scraped rows to notices, as two streams with the stored lots between them."""
+"""The whole way from scraped rows to notices, as two streams with the lots' feed between them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotwise.operators.changes import signed, standing
 from lotwise.plans import notices
-from lotwise.plans.lots import Lots
-from lotwise.sources.outputs import DailyTable
-from lotwise.sources.schemas import SCHEMAS, ddl
+from lotwise.plans.lots import Lots, day_sizes
+from lotwise.sources.buckets import LinkLog
+from lotwise.sources.feed import LotFeed
+from lotwise.sources.schemas import ddl
 from lotwise.sources.state import State
-from lotwise.sources.tables import earlier_output, stream_built_lots
-from lotwise.streaming.listings import PRICE_SCHEMA, clean_listings_stream
+from lotwise.streaming.listings import clean_listings_stream
+from lotwise.streaming.notices import Candidates, follow_links
 from lotwise.streaming.runner import for_each_batch
 
+_LINK_RULES = {notices.NEW: notices.first_unsent, notices.PRICE_CUT: notices.price_cuts}
+
 
 def exports_to_alerts_stream(
     spark: SparkSession,
@@ -30,7 +37,7 @@ def exports_to_alerts_stream(
     """
     state = State(spark, data_dir, out_dir)
     clean_listings_stream(spark, data_dir, state.out, files_per_batch)
-    return _announce(DailyTable(spark, f"{state.out}/clean_lots"), state, lots_per_batch, finished)
+    return _announce(LotFeed(spark, state.out), state, lots_per_batch, finished)
 
 
 def announce_lots_stream(
@@ -42,44 +49,42 @@ def announce_lots_stream(
 ) -> DataFrame:
     """Append the new listings, opportunities and price cuts of stored lots to ``notices``, once.
 
-    Streams the lots that ``daily_run`` or a cleaning job built in ``out_dir``, whole and in date
-    order. Unless they are ``finished``, the last is held back. If a lot is built again after it was
-    announced, or comes after later ones, its notices and those of later days are made again.
+    Streams the feed of the lots that ``daily_run`` or a cleaning job built in ``out_dir``. Unless
+    they are ``finished``, the last is held back. If a lot is built again after it was announced, or
+    comes after later ones, the notices that this changes are taken back and made again.
     """
     state = State(spark, data_dir, out_dir)
-    built = earlier_output(spark, state.out, "listings")
-    if not built:
+    feed = LotFeed(spark, state.out)
+    if not feed.exists():
         raise FileNotFoundError(f"No job has built lots in {out_dir}")
-    return _announce(built, state, lots_per_batch, finished)
+    return _announce(feed, state, lots_per_batch, finished)
 
 
-def _announce(
-    built: DailyTable, state: State, lots_per_batch: int | None, finished: bool
-) -> DataFrame:
-    built, schema = built.held(), ddl(notices.NOTICE_SCHEMA)
-    log = DailyTable(state.spark, f"{state.out}/notices").held()
-    prices = DailyTable(state.spark, f"{state.out}/price_changes").held()
-    sent_links = state.read("sent_links")
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        lots, announced = Lots(rows), log.folders(before=batch).keys()
-        if not lots.days:
-            return
-        earlier = {day for day in announced if day < lots.days[0]}
-        if outdated := announced - earlier - set(lots.days):
-            lots = Lots(rows.union(built.read(ddl(SCHEMAS["listings"]), outdated)), outdated)
-        changes = notices.price_changes(lots, prices.read(PRICE_SCHEMA, earlier, batch))
-        prices.write(changes, lots.days, version=batch)
-        stored_changes = prices.read(changes.schema.toDDL(), lots.days)
-        due = notices.of_lots(lots, stored_changes, sent_links, log.read(schema, earlier, batch))
-        log.write(due, lots.days, ["kind", "alert_no"], batch)
-
-    folders = built.folders()
-    complete = sorted(folders)[: None if finished else -1]
-    waiting = sorted(set(complete) - log.folders().keys())
+def _announce(feed: LotFeed, state: State, lots_per_batch: int | None, finished: bool) -> DataFrame:
+    schema, sends = signed(ddl(notices.NOTICE_SCHEMA)), state.bucketed_sends()
+    log = LinkLog(state.spark, f"{state.out}/notices", schema=schema).held()
+    candidates = Candidates(log, sends)
+
+    def handle(links: DataFrame, batch: int) -> None:
+        days = day_sizes(links.select(F.explode("days").alias("run_date")))
+        candidates.analyse(Lots(feed.current(days), days), batch)
+        changes = {kind: links.select("link", F.inline(kind)) for kind in _LINK_RULES}
+        alerts = log.read(schema).where(F.col("kind") == notices.OPPORTUNITY)
+        if moved := candidates.changes_to(standing(alerts.drop("kind", "previous_precio"))):
+            changes[notices.OPPORTUNITY] = moved
+        kinds = (rows.withColumn("kind", F.lit(kind)) for kind, rows in changes.items())
+        log.append(reduce(_union, kinds, alerts.limit(0)), batch)
+
+    complete = feed.days[: None if finished else -1]
+    waiting = sorted(set(complete) - candidates.table.folders().keys())
     # A limit on files would cut lots apart, so a batch is bounded by the lots the stream is shown.
     pauses = waiting[lots_per_batch - 1 :: lots_per_batch] if lots_per_batch else []
     for last in sorted({*pauses, *complete[-1:]}):
-        shown = (folders[day] for day in complete if day <= last)
-        for_each_batch(stream_built_lots(built, shown), log.path, handle)
-    return log.read(schema)
+        shown = feed.stream(days=(day for day in complete if day <= last))
+        links = follow_links(shown, sends, "precio", "valor_m2", **_LINK_RULES)
+        for_each_batch(links, log.path, handle, "update")
+    return standing(log.read(schema))
+
+
+def _union(some: DataFrame, more: DataFrame) -> DataFrame:
+    return some.unionByName(more, allowMissingColumns=True)

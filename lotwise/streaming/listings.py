@@ -1,30 +1,37 @@
-"""Streams of scraped rows and daily lots."""
+"""Streams of scraped rows and daily lots.
+
+The streams of lots read ``listings.parquet``. In a folder without one they read ``lot_feed``, and
+so follow the lots that other jobs build there, also when a day is built again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.groups import first_per_key, last_per_key, look_up
-from lotwise.plans import cleaning, digest, history, market, notices
-from lotwise.plans.cleaning import EXPORT_ORDER, LOT_KEY
-from lotwise.plans.lots import WEEK_DAYS, Lots, day_sizes, link_timeline
-from lotwise.runtime import together
-from lotwise.sources.outputs import DailyTable, Log, MergedTable, output_folder
-from lotwise.sources.schemas import DIGEST, SCHEMAS, ddl
+from lotwise.operators.changes import signed, standing
+from lotwise.plans import cleaning, digest, market, notices
+from lotwise.plans.cleaning import EXPORT_ORDER
+from lotwise.plans.lots import WEEK_DAYS, Lots, day_sizes
+from lotwise.runtime import scratch_scope, together
+from lotwise.sources.buckets import LinkLog
+from lotwise.sources.feed import INSERTED, LISTING_VALUES, REPLACED, LotFeed
+from lotwise.sources.outputs import DailyTable, Log, Table, output_folder
+from lotwise.sources.schemas import LOT_KEY
 from lotwise.sources.state import State
-from lotwise.sources.tables import stream_lots, stream_table
+from lotwise.sources.tables import feed_of, stream_changes, stream_table
+from lotwise.streaming.notices import Candidates, follow_links
 from lotwise.streaming.runner import (
     append_to_files,
-    arrivals_of,
+    append_to_log,
+    for_changed_lots,
     for_each_batch,
     for_whole_lots,
     keep_current,
 )
+from lotwise.streaming.state import changed_firsts, first_so_far, stored_state
 
-CLEAN_SCHEMA = f"{ddl(SCHEMAS['listings'])}, portal int, row_id bigint, n_seen bigint"
 ALERT_SCHEMA = "link string, run_date date, alert_no bigint, puntaje int, descuento_mercado double"
-PRICE_SCHEMA = "link string, run_date date, precio bigint"
 CUT_SCHEMA = (
     "run_date date, link string, precio bigint, previous_date date, previous_precio bigint, "
     "cut_share double, already_sent boolean"
@@ -37,29 +44,34 @@ def clean_listings_stream(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Clean scraped rows as they arrive, in any order, and keep ``clean_lots`` current.
+    """Clean scraped rows as they arrive, in any order, and keep the clean lots current.
 
-    A batch rewrites only the days that it touches. Rows without a link go to ``linkless_log``.
+    The state store holds the winning row of every day and link. A batch upserts its own keys there,
+    and appends to ``lot_feed`` only the winners that it changed. Rows without a link go to
+    ``linkless_log``.
     """
     out = output_folder(spark, out_dir)
-    lots = DailyTable(spark, f"{out}/clean_lots").held()
+    feed, path = LotFeed(spark, out), f"{out}/clean_lots"
     quarantine = Log(spark, f"{out}/linkless_log").held()
+    change = F.when(F.col("is_new"), INSERTED).otherwise(REPLACED)
+    is_linkless = F.col("linkless").isNotNull()
 
-    def upsert(raw: DataFrame, batch: int) -> None:
-        linked, days = raw.where(cleaning.has_link()), day_sizes(raw)
-        winners = first_per_key(linked, LOT_KEY, EXPORT_ORDER, n_seen=F.count("*"))
-        stored = lots.read(CLEAN_SCHEMA, days, before=batch)
-        rivals = stored.union(cleaning.typed(winners, *EXPORT_ORDER, "n_seen"))
-        merged = first_per_key(rivals, LOT_KEY, EXPORT_ORDER, n_seen=F.sum("n_seen"))
+    def hand_on(rows: DataFrame, batch: int) -> None:
+        changes = rows.where(~is_linkless).withColumn("change", change)
         together(
             spark,
-            lambda: lots.write(merged, days, version=batch),
-            lambda: quarantine.append(cleaning.without_link(raw), batch),
+            lambda: feed.append(changes, day_sizes(rows), f"batch{batch}"),
+            lambda: quarantine.append(rows.where(is_linkless).select("linkless.*"), batch),
         )
 
-    stream = stream_table(spark, data_dir, "raw_listings", files_per_batch)
-    for_each_batch(stream, lots.path, upsert)
-    return lots.read(CLEAN_SCHEMA).drop("portal")
+    raw = stream_table(spark, data_dir, "raw_listings", files_per_batch)
+    typed = cleaning.typed(raw.where(cleaning.has_link()), *EXPORT_ORDER)
+    winners = first_so_far(typed, LOT_KEY, EXPORT_ORDER)
+    linkless = cleaning.without_link(raw).select("run_date", F.struct("*").alias("linkless"))
+    both = changed_firsts(winners).unionByName(linkless, allowMissingColumns=True)
+    for_each_batch(both, path, hand_on, "update")
+    values = (f"first.{name}" for name in (*LISTING_VALUES, "row_id"))
+    return stored_state(winners, path).select(*LOT_KEY, *values, "n_seen")
 
 
 def new_listings_stream(
@@ -73,12 +85,10 @@ def new_listings_stream(
     Links are remembered for ever, so no row is too late and none is announced again.
     """
     state = State(spark, data_dir, out_dir)
-    path = f"{state.out}/announcements"
-    listings = stream_lots(spark, data_dir, path, files_per_batch)
-    new = digest.new_listings(
-        listings.select("link", "run_date", "precio", "valor_m2"), state.read("sent_links")
-    )
-    return append_to_files(new.dropDuplicates(["link"]), path)
+    changes = stream_changes(spark, data_dir, files_per_batch)
+    shown = changes.select("link", "run_date", "precio", "valor_m2")
+    new = digest.new_listings(shown, state.bucketed_sends())
+    return append_to_files(new.dropDuplicates(["link"]), f"{state.out}/announcements")
 
 
 def opportunity_alerts_stream(
@@ -89,21 +99,30 @@ def opportunity_alerts_stream(
 ) -> DataFrame:
     """Analyse each lot as it lands, and append each opportunity to ``alert_log`` only once.
 
-    A listing is valued against its whole lot, however many files and batches that takes. If rows
-    are added to a lot after its analysis, its alerts and those of later days are made again.
+    A listing is valued against its whole lot, however many files and batches that takes. A lot that
+    changes after its analysis is analysed again, and alerts that no longer hold are taken back.
     """
     state = State(spark, data_dir, out_dir)
-    log = DailyTable(spark, f"{state.out}/alert_log").held()
-    sent_links = state.read("sent_links")
+    log = LinkLog(spark, f"{state.out}/alert_log", schema=signed(ALERT_SCHEMA)).held()
+    candidates = Candidates(log, state.bucketed_sends())
+
+    def update_log() -> None:
+        if changes := candidates.changes_to(standing(log.read(log.schema))):
+            log.append(changes, candidates.table.next_version() - 1)
 
     def alert(lots: Lots, version: int) -> None:
-        alerted = log.read(ALERT_SCHEMA, log.folders().keys() - lots.days)
-        alerts = notices.first_alerts(lots, sent_links, alerted)
-        log.write(alerts.drop("precio", "valor_m2"), lots.days, ["alert_no"], version)
+        candidates.analyse(lots, version)
+        update_log()
 
-    listings = market.plausible_rows(stream_lots(spark, data_dir, log.path, files_per_batch))
-    for_whole_lots(listings, log, alert)
-    return log.read(ALERT_SCHEMA)
+    # An earlier run may have stopped between these two steps.
+    with scratch_scope():
+        update_log()
+    if feed := feed_of(spark, data_dir):
+        for_changed_lots(feed, log.path, alert, files_per_batch)
+    else:
+        listings = stream_table(spark, data_dir, "listings", files_per_batch)
+        for_whole_lots(market.plausible_rows(listings), candidates.table, alert)
+    return standing(log.read(log.schema))
 
 
 def price_cuts_stream(
@@ -114,43 +133,17 @@ def price_cuts_stream(
 ) -> DataFrame:
     """Append every fall in an ad's price to ``price_cuts``, also for ads that the digest hides.
 
-    Each link's latest price is kept in ``last_prices``, of which a lot reads and writes only its
-    own links. If rows are added to a lot afterwards, its cuts and those of later days are made
-    again.
+    The state store holds each link's prices, and a batch reads and writes only its own links. If a
+    row comes late or is replaced, the cuts that it overturns are taken back.
     """
     state = State(spark, data_dir, out_dir)
-    log = DailyTable(spark, f"{state.out}/price_cuts").held()
-    last_prices = MergedTable(
-        spark, f"{state.out}/last_prices", schema=PRICE_SCHEMA, merge=_latest
-    ).held()
-    sent_links = state.read("sent_links")
-    price, previous = F.col("precio"), F.col("previous_precio")
-
-    def report(lots: Lots, version: int) -> None:
-        reported = log.folders().keys()
-        if all(day < lots.days[0] for day in reported):
-            earlier = last_prices.unmerged(before=log.next_version())
-        else:
-            earlier = arrivals_of(log).read(PRICE_SCHEMA, reported - lots.days)
-        known = look_up(earlier, lots.rows.select("link").distinct(), ["link"], "left_semi")
-        cuts = (
-            _latest(known)
-            .unionByName(lots.rows)
-            .withColumn("previous_date", F.lag("run_date").over(link_timeline()))
-            .withColumn("previous_precio", F.lag(price).over(link_timeline()))
-            .where(price < previous)
-            .withColumn("cut_share", (previous - price) / previous)
-        )
-        last_prices.upsert(lots.rows, version)
-        log.write(history.with_already_sent(cuts, sent_links, DIGEST), lots.days, version=version)
-
-    listings = stream_lots(spark, data_dir, log.path, files_per_batch)
-    for_whole_lots(listings.where(price > 0).select("link", "run_date", price), log, report)
-    return log.read(CUT_SCHEMA)
-
-
-def _latest(prices: DataFrame) -> DataFrame:
-    return last_per_key(prices, ["link"], ["run_date"])
+    log = Log(spark, f"{state.out}/price_cuts")
+    changes = stream_changes(spark, data_dir, files_per_batch)
+    links = follow_links(changes, state.bucketed_sends(), "precio", cuts=notices.price_cuts)
+    cuts, previous = links.select("link", F.inline("cuts")), F.col("previous_precio")
+    share = (previous - F.col("precio")) / previous
+    append_to_log(cuts.withColumn("cut_share", share), log, "update")
+    return standing(log.read(signed(CUT_SCHEMA)))
 
 
 def market_stats_stream(
@@ -162,11 +155,27 @@ def market_stats_stream(
     """Keep sliding seven-day figures per locality in ``market_figures`` while listings arrive.
 
     The stream's state has one row per day and locality. Windows are put together from these
-    rows, so a listing is counted once rather than seven times.
+    rows, so a listing is counted once rather than seven times. A built lot that changes is counted
+    anew, since a replaced row may have been its cheapest or dearest.
     """
     path = f"{output_folder(spark, out_dir)}/market_figures"
-    listings = stream_lots(spark, data_dir, path, files_per_batch, spread_by="link")
-    days = (
+    if not (feed := feed_of(spark, data_dir)):
+        listings = stream_table(spark, data_dir, "listings", files_per_batch, spread_by="link")
+        return keep_current(_day_figures(listings), path, _into_windows)
+
+    figures, days = Table(spark, path).held(), DailyTable(spark, f"{path}_days").held()
+    of_no_day = _day_figures(feed.current([]))
+
+    def count_anew(lots: Lots, batch: int) -> None:
+        days.write(_day_figures(lots.rows), lots.days, version=batch)
+        figures.replace(_into_windows(days.read(of_no_day.schema.toDDL())), batch)
+
+    for_changed_lots(feed, path, count_anew, files_per_batch)
+    return figures.read(_into_windows(of_no_day).schema.toNullable().toDDL())
+
+
+def _day_figures(listings: DataFrame) -> DataFrame:
+    return (
         market.market_rows(listings)
         .groupBy("run_date", "localidad")
         .agg(
@@ -179,18 +188,17 @@ def market_stats_stream(
         )
     )
 
-    def into_windows(state: DataFrame) -> DataFrame:
-        starts = F.sequence(F.date_sub("run_date", WEEK_DAYS - 1), "run_date")
-        return (
-            state.withColumn("window_start", F.explode(starts))
-            .groupBy("window_start", "localidad")
-            .agg(
-                F.sum("n_listings").alias("n_listings"),
-                F.sum("n_in_budget").alias("n_in_budget"),
-                (F.sum("total_m2").cast("double") / F.sum("n_listings")).alias("mean_m2"),
-                F.min("min_m2").alias("min_m2"),
-                F.max("max_m2").alias("max_m2"),
-            )
-        )
 
-    return keep_current(days, path, into_windows)
+def _into_windows(days: DataFrame) -> DataFrame:
+    starts = F.sequence(F.date_sub("run_date", WEEK_DAYS - 1), "run_date")
+    return (
+        days.withColumn("window_start", F.explode(starts))
+        .groupBy("window_start", "localidad")
+        .agg(
+            F.sum("n_listings").alias("n_listings"),
+            F.sum("n_in_budget").alias("n_in_budget"),
+            (F.sum("total_m2").cast("double") / F.sum("n_listings")).alias("mean_m2"),
+            F.min("min_m2").alias("min_m2"),
+            F.max("max_m2").alias("max_m2"),
+        )
+    )

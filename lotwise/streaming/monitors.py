@@ -3,34 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.plans import delivery, pages
-from lotwise.plans.lots import day_sizes
-from lotwise.sources.outputs import DailyLog, DailyTable, output_folder
+from lotwise.sources.outputs import Log, output_folder
 from lotwise.sources.tables import stream_table
-from lotwise.streaming.runner import for_each_batch, keep_current
+from lotwise.streaming.runner import append_to_log, keep_current
 
 # How long after its link was seen an ad page may be fetched.
 PATIENCE_SECONDS = 30 * 60
 THROTTLED = 429
-# A sighting is a link at some ``pos`` of a result page, or, without ``pos``, its own ad page.
-SIGHTING_SCHEMA = "crawl_id bigint, link string, fetch_id bigint, pos int, fetched_at timestamp_ntz"
-MATCH_SCHEMA = (
-    "fetch_id bigint, pos int, link string, detail_fetch_id bigint, delay_seconds bigint, day date"
-)
-
-
-def _patience() -> Column:
-    return F.make_dt_interval(secs=F.lit(PATIENCE_SECONDS))
+LINK_SCHEMA = "crawl_id bigint, link string, fetch_id bigint, pos int, fetched_at timestamp_ntz"
+MATCH_SCHEMA = "fetch_id bigint, pos int, link string, detail_fetch_id bigint, delay_seconds bigint"
 
 
 def match_fetches(links: DataFrame, ad_pages: DataFrame) -> DataFrame:
-    """Each link with the ad pages that its crawl fetched for it in time, or with nulls.
+    """Each link with the ad pages that its crawl fetched for it in time.
 
     The join includes the half hour, so a link that is seen all day meets only nearby fetches.
     """
@@ -40,18 +31,17 @@ def match_fetches(links: DataFrame, ad_pages: DataFrame) -> DataFrame:
     answers = ad_pages.select("*", F.explode(F.array(period - 1, period)).alias("period"))
     delay = F.col("page.fetched_at") - F.col("seen.fetched_at")
     matching = [F.col(f"seen.{k}") == F.col(f"page.{k}") for k in ("crawl_id", "link", "period")]
-    in_time = delay.between(F.make_dt_interval(), _patience())
+    in_time = delay.between(F.make_dt_interval(), F.make_dt_interval(secs=F.lit(PATIENCE_SECONDS)))
     return (
         links.withColumn("period", period)
         .alias("seen")
-        .join(answers.alias("page"), [*matching, in_time], "left")
+        .join(answers.alias("page"), [*matching, in_time])
         .select(
             "seen.fetch_id",
             "seen.pos",
             "seen.link",
             F.col("page.fetch_id").alias("detail_fetch_id"),
             delay.cast("bigint").alias("delay_seconds"),
-            F.col("seen.fetched_at").cast("date").alias("day"),
         )
     )
 
@@ -64,31 +54,25 @@ def detail_fetch_match_stream(
 ) -> DataFrame:
     """Keep ``link_matches`` current: each discovered link with its ad page, or still without.
 
-    Spark's own outer join of two streams needs a watermark, and so would drop late pages and hold
-    back unmatched links. Both sides are logged in ``sightings`` instead, and each batch matches
-    again the days on which it can change anything.
+    An outer join of two streams needs a watermark, and so would drop late pages and hold back
+    unmatched links. Instead each link is logged once without a page, and an inner join, which keeps
+    both sides in the state store, logs each match when its second side arrives. Result pages are
+    parsed once, into ``seen_links``.
     """
     out = output_folder(spark, out_dir)
-    log = DailyLog(spark, f"{out}/sightings", day_column="day").held()
-    matches = DailyTable(spark, f"{out}/link_matches", day_column="day").held()
-    at, is_link = F.col("fetched_at"), F.col("pos").isNotNull()
-
-    def rematch(arrived: DataFrame, batch: int) -> None:
-        log.write(arrived.withColumn("day", at.cast("date")), version=batch)
-        affected = F.array(at - _patience(), at).cast("array<date>")
-        days = list(day_sizes(arrived.select(F.explode(affected).alias("day")), "day"))
-        if days:
-            nearby = log.read(SIGHTING_SCHEMA, [*days, *(day + timedelta(1) for day in days)])
-            due = nearby.where(is_link & at.cast("date").isin(days))
-            matches.write(match_fetches(due, nearby.where(~is_link)), version=batch)
-
+    seen, log = Log(spark, f"{out}/seen_links"), Log(spark, f"{out}/link_matches")
     results = stream_table(spark, data_dir, "result_pages", files_per_batch, spread_by="fetch_id")
+    append_to_log(pages.one_row_per_link(pages.with_links(results)), seen)
+
+    links = seen.stream(LINK_SCHEMA)
     details = stream_table(spark, data_dir, "detail_pages", files_per_batch)
-    links = pages.one_row_per_link(pages.with_links(results))
     ad_pages = details.where(pages.was_fetched()).withColumnRenamed("url", "link")
-    sightings = links.unionByName(ad_pages, allowMissingColumns=True)
-    for_each_batch(sightings.drop("page_no", "http_status", "html"), matches.path, rematch)
-    return matches.read(MATCH_SCHEMA).drop("day")
+    waiting = links.select("fetch_id", "pos", "link")
+    append_to_log(match_fetches(links, ad_pages).unionByName(waiting, True), log)
+
+    rows, has_page = log.read(MATCH_SCHEMA), F.col("detail_fetch_id").isNotNull()
+    unmatched = rows.where(~has_page).join(rows.where(has_page), waiting.columns, "left_anti")
+    return rows.where(has_page).unionByName(unmatched)
 
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,13 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotwise.plans.lots import Lots
+from lotwise.plans.lots import Lots, day_sizes
 from lotwise.runtime import materialize, scratch_scope
-from lotwise.sources.outputs import DailyLog, DailyTable, Table
+from lotwise.sources.feed import LotFeed
+from lotwise.sources.outputs import DailyLog, DailyTable, Log, Table
+
+
+def checkpoint_of(table_path: str) -> str:
+    """Where the stream that maintains an output keeps its progress and its state."""
+    return f"{table_path}_checkpoint"
 
 
 def _catch_up(writer: DataStreamWriter, table_path: str) -> None:
-    checkpointed = writer.option("checkpointLocation", f"{table_path}_checkpoint")
+    checkpointed = writer.option("checkpointLocation", checkpoint_of(table_path))
     checkpointed.trigger(availableNow=True).start().awaitTermination()
 
 
@@ -26,9 +32,9 @@ def for_each_batch(
     """Hand each batch and its number to ``handle``, checkpointing beside the table it maintains.
 
     A batch is handed over again after a stop. A handler makes that harmless by writing with the
-    batch number as version, and by reading its tables as they were before that version. The
-    batch is written out first, so the handler can scan it cheaply as often as it needs. That
-    copy, and any other that the handler makes, is removed when the handler returns.
+    batch number as version or label. The batch is written out first, so the handler can scan it
+    cheaply as often as it needs. That copy, and any other that the handler makes, is removed when
+    the handler returns.
     """
     spark = stream.sparkSession
 
@@ -39,9 +45,19 @@ def for_each_batch(
     _catch_up(stream.writeStream.outputMode(mode).foreachBatch(on_batch), table_path)
 
 
-def arrivals_of(result: DailyTable) -> DailyLog:
-    """Where :func:`for_whole_lots` keeps the rows that have arrived for a result."""
-    return DailyLog(result.spark, f"{result.path}_arrivals")
+def for_changed_lots(
+    feed: LotFeed,
+    table_path: str,
+    handle: Callable[[Lots, int], object],
+    files_per_batch: int | None = None,
+) -> None:
+    """Stream a feed, and hand the whole current lots of the days that change to ``handle``."""
+
+    def on_batch(changes: DataFrame, batch: int) -> None:
+        if days := day_sizes(changes):
+            handle(Lots(feed.current(days), days), batch)
+
+    for_each_batch(feed.stream(files_per_batch).select("run_date"), table_path, on_batch)
 
 
 def for_whole_lots(
@@ -50,18 +66,19 @@ def for_whole_lots(
     """Hand whole lots to ``handle`` in date order, however the stream's batches cut them.
 
     Arriving rows are stored by day. A lot is due once a later one has begun, or the stream has
-    caught up. If it gets more rows after that, it is due again, and so are all later lots. As its
-    last step, the handler writes the lots' days of ``result`` under the version that it is given.
+    caught up. If it gets more rows after that, it is due again. The handler writes the lots' days
+    of ``result`` under the version that it is given.
     """
-    arrivals, schema = arrivals_of(result).held(), stream.schema.toDDL()
+    arrivals = DailyLog(result.spark, f"{result.path}_arrivals").held()
+    schema = stream.schema.toDDL()
 
     def hand_over(batch: int, caught_up: bool) -> None:
         arrived, handled = arrivals.history(), result.history()
-        due, latest_batch = [], -1
-        for day in sorted(arrived)[: None if caught_up else -1]:
-            latest_batch = max(latest_batch, *arrived[day])
-            if day not in handled or max(handled[day]) // 2 < latest_batch:
-                due.append(day)
+        due = [
+            day
+            for day in sorted(arrived)[: None if caught_up else -1]
+            if day not in handled or max(handled[day]) // 2 < max(arrived[day])
+        ]
         if due:
             # Batch n writes version 2n, and the end of a run after it 2n + 1.
             handle(Lots(arrivals.read(schema, due), due), 2 * batch + caught_up)
@@ -76,6 +93,11 @@ def for_whole_lots(
         hand_over(arrivals.next_version() - 1, caught_up=True)
 
 
+def append_to_log(stream: DataFrame, log: Log, mode: str = "append") -> None:
+    """Append each batch of a stream to a log exactly once."""
+    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(log.held().append), log.path)
+
+
 def append_to_files(stream: DataFrame, table_path: str) -> DataFrame:
     """Append a stream's rows to a Parquet table exactly once, and return that table."""
     _catch_up(stream.writeStream.format("parquet").option("path", table_path), table_path)

@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.crossJoin.enabled": "false",

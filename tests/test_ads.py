@@ -28,6 +28,13 @@ def test_the_master_takes_late_and_repeated_lots_and_survives_a_stop(spark, samp
     expected = duck(sample).sql(statement("upsert_listing_master")).fetchall()
     assert_same_rows(upsert_listing_master(spark, late, out), expected)
 
+    with stop_before_commit("listing_master_merged"):
+        upsert_listing_master(spark, march, out, rewrite_after=3)
+    upsert_listing_master(spark, march, out, rewrite_after=3)
+    master = upsert_listing_master(spark, late, out, increments=1, rewrite_after=3)
+    assert_same_rows(master, expected)
+    assert len({file.rpartition("/")[0] for file in master.inputFiles()}) == 2
+
 
 def twins(floor: int, offers) -> list[dict]:
     """Ads that differ only in the given area and price."""

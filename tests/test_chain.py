@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from lotwise.jobs.cleaning import clean_listings
-from lotwise.sources.outputs import DailyLog, Log
+from lotwise.sources.outputs import Log
 from lotwise.statements import statement
 from lotwise.streaming.chain import announce_lots_stream, exports_to_alerts_stream
 from tests.support import (
@@ -14,6 +14,7 @@ from tests.support import (
     day,
     duck,
     load,
+    scraped,
     stop_before_commit,
     write_rows,
     write_tables,
@@ -29,15 +30,6 @@ def land(folder: Path, number: int, rows: list[dict]) -> None:
     os.utime(path, (1e9 + number * MONTH_SECONDS,) * 2)
 
 
-def scraped(on: int, millions: dict, portal: int = 2) -> list[dict]:
-    """Flats of 70 m² in Usaquén, by link with their price in millions."""
-    same = dict(run_date=day(on), portal=portal, ubicacion="Cedritos, Usaquén", area="70 m2")
-    return [
-        dict(same, row_id=100 * on + number, link=link, precio=f"{price}000000")
-        for number, (link, price) in enumerate(millions.items())
-    ]
-
-
 def notice(on: int, link: str, kind: str, millions: int, alert=(None, None), before=None) -> tuple:
     price = millions * 10**6
     return (day(on), link, kind, price, price / 70, *alert, before and before * 10**6)
@@ -59,19 +51,19 @@ def test_batches_that_cut_lots_and_stops_in_both_stages_change_nothing(spark, sa
     so_far = exports_to_alerts_stream(*arguments, finished=False)
     assert_same_rows(so_far, [row for row in expected if row[0] < raw[cut]["run_date"]])
     land(tmp_path, 1, raw[cut:])
-    for output in ("clean_lots", "notices"):
+    for output in ("lot_feed", "notices"):
         with stop_before_commit(output):
             exports_to_alerts_stream(*arguments, lots_per_batch=10)
     result = exports_to_alerts_stream(*arguments, lots_per_batch=10)
     assert_same_rows(result, expected)
 
-    ever_written = DailyLog(spark, f"{tmp_path}/out/notices").read(result.schema.toDDL())
+    ever_written = Log(spark, f"{tmp_path}/out/notices").read(result.schema.toDDL())
     assert_same_rows(ever_written, expected)
     set_aside = Log(spark, f"{tmp_path}/out/linkless_log").read("row_id bigint")
     assert_same_rows(set_aside, [(row["row_id"],) for row in raw if not row["link"]])
 
 
-def test_a_late_row_has_its_lot_and_the_later_ones_announced_anew(spark, tmp_path):
+def test_a_late_row_corrects_the_notices_of_its_day_and_of_later_ones(spark, tmp_path):
     def run():
         return exports_to_alerts_stream(spark, str(tmp_path), f"{tmp_path}/out", finished=False)
 
@@ -85,6 +77,8 @@ def test_a_late_row_has_its_lot_and_the_later_ones_announced_anew(spark, tmp_pat
     land(tmp_path, 0, scraped(0, {"a": 210}, portal=1))
     bargain = [notice(0, "a", "new", 210), notice(0, "a", "opportunity", 210, alert=(1, 78))]
     assert_same_rows(run(), peers + bargain)
+    corrections = Log(spark, f"{tmp_path}/out/notices").read("link string, sign int", since=1)
+    assert_same_rows(corrections, [("a", -1), ("a", 1)] * 2)
 
 
 def test_the_second_stage_takes_the_lots_of_a_batch_job(spark, tmp_path):

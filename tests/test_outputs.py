@@ -13,7 +13,7 @@ from lotwise.jobs.opportunities import find_opportunities
 from lotwise.jobs.valuation import market_listings
 from lotwise.runtime import materialize, materialize_phase, shared_folder, small_frame, spread
 from lotwise.sources.files import Location
-from lotwise.sources.outputs import DailyTable, Log, MergedTable, Table
+from lotwise.sources.outputs import DailyTable, Log, Table
 from lotwise.sources.schemas import RAW_FIELDS
 from lotwise.sources.tables import read_table
 from tests.support import (
@@ -50,23 +50,10 @@ def test_a_numbered_batch_is_appended_only_once(spark, tmp_path):
     assert sorted(rows_of(log.read("id bigint"))) == [(0,), (1,)]
 
 
-def test_a_merged_table_compacts_its_small_parts_and_leaves_the_large_one(spark, tmp_path):
-    def opened() -> MergedTable:
-        return MergedTable(
-            spark,
-            str(tmp_path),
-            schema="id bigint, n int",
-            merge=lambda rows: rows.groupBy("id").max("n").toDF("id", "n"),
-        )
-
-    table = opened().held()
-    table.upsert(spark.range(50_000).selectExpr("id", "0 AS n"), 0)
-    for number in [*range(1, 12), 11]:
-        table.upsert(small_frame(spark, [(number % 3, number)], "id bigint, n int"), number)
-    assert sorted(rows_of(opened().read().where("id < 4"))) == [(0, 9), (1, 10), (2, 11), (3, 0)]
-    assert opened().unmerged(before=3).count() == 50_002
-    assert opened().superseded() == [table.versions()[number] for number in range(1, 8)]
-    assert spark.read.parquet(table.versions()[8]).count() == 3
+def test_a_labelled_batch_is_appended_once_although_others_write_in_between(spark, tmp_path):
+    for number, label in enumerate(["batch1", "", "batch11", "", "batch1", "batch11"]):
+        Log(spark, str(tmp_path)).append(spark.range(number, number + 1), label=label)
+    assert_same_rows(Log(spark, str(tmp_path)).read("id bigint", since=1), [(1,), (2,), (3,)])
 
 
 @pytest.mark.parametrize("form", ["parquet", "csv", "json"])

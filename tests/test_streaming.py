@@ -1,14 +1,11 @@
 """Each stream gives its batch result however its input is split, and after a stop mid-batch."""
 
-import json
 import os
 import random
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pytest
 
-from lotwise.jobs.ads import upsert_listing_master
 from lotwise.jobs.cleaning import clean_listings
 from lotwise.sources.outputs import Log
 from lotwise.statements import statement
@@ -66,9 +63,12 @@ def run_in_parts(spark, tmp_path):
     "job, table, ordered_by, stop_at",
     [
         (listings.clean_listings_stream, "raw_listings", None, "linkless_log"),
+        (listings.clean_listings_stream, "raw_listings", "run_date", "lot_feed"),
         (listings.opportunity_alerts_stream, "listings", "run_date", "alert_log"),
+        (listings.opportunity_alerts_stream, "listings", None, "alert_log_candidates"),
+        (bot.handled_updates, "bot_updates", None, "outbox"),
         (listings.price_cuts_stream, "listings", "run_date", "price_cuts"),
-        (listings.price_cuts_stream, "listings", None, "last_prices"),
+        (listings.price_cuts_stream, "listings", None, "price_cuts"),
         (listings.market_stats_stream, "listings", None, "market_figures"),
         (monitors.send_failures_stream, "send_log", None, "send_figures"),
     ],
@@ -81,7 +81,8 @@ def test_stream_matches_its_statement(
     assert_same_rows(result, duck(sample).sql(statement(job.__name__)).fetchall())
 
 
-def test_the_bot_answers_each_update_once(spark, sample, tmp_path, run_in_parts):
+@pytest.mark.parametrize("stop_at", ["decisions", "subscriber_changes"])
+def test_the_bot_answers_each_update_once(spark, sample, tmp_path, run_in_parts, stop_at):
     write_rows(tmp_path / "subscribers.parquet", "subscribers", load(sample, "subscribers"))
     parts = split(load(sample, "bot_updates"), "receipt_id")
     query = duck(sample).sql
@@ -89,7 +90,7 @@ def test_the_bot_answers_each_update_once(spark, sample, tmp_path, run_in_parts)
     redelivered = [row for row in parts[0] if kinds[row["receipt_id"]] == "start"]
     parts[-1] += [{**row, "receipt_id": row["receipt_id"] + 10**12} for row in redelivered]
 
-    result = run_in_parts(bot.bot_webhook_stream, "decisions", bot_updates=parts)
+    result = run_in_parts(bot.bot_webhook_stream, stop_at, bot_updates=parts)
     assert_same_rows(result, query(statement("bot_webhook_stream")).fetchall())
     outbox = Log(spark, f"{tmp_path}/out/outbox").read(
         "update_id bigint, chat_id bigint, kind string, parse_mode string, reply_text string"
@@ -150,38 +151,6 @@ def test_a_stream_gets_each_lot_that_an_earlier_job_built_once(spark, tmp_path,
         assert_same_rows(figures.select("window_start", "n_listings"), counts)
 
 
-def start(number: int) -> dict:
-    """An update that is made up for these tests."""
-    update = {"update_id": number, "message": {"chat": {"id": number}, "text": "/start"}}
-    return dict(receipt_id=number, payload=json.dumps(update))
-
-
-def offer(number: int) -> dict:
-    return flat(str(number % 1000), run_date=day(number // 1000), precio=9000 - number)
-
-
-@pytest.mark.parametrize(
-    "job, table, row, state",
-    [
-        (bot.bot_webhook_stream, "bot_updates", start, "decisions"),
-        (listings.price_cuts_stream, "listings", offer, "last_prices"),
-        (upsert_listing_master, "listings", offer, "listing_master"),
-    ],
-)
-def test_one_arriving_row_writes_one_row_of_state_and_leaves_no_scratch(
-    spark, tmp_path, job, table, row, state
-):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    scratch = set(shared.glob("stage-*"))
-    for number, rows in enumerate([range(1000), [1000]]):
-        folder = tmp_path / str(number if job is upsert_listing_master else "in")
-        write_rows(folder / f"{table}.parquet" / f"{number}.parquet", table, map(row, rows))
-        job(spark, str(folder), f"{tmp_path}/out")
-    *_, latest = Log(spark, f"{tmp_path}/out/{state}").versions().values()
-    assert spark.read.parquet(latest).count() == 1
-    assert set(shared.glob("stage-*")) == scratch
-
-
 def test_links_meet_their_pages_whichever_comes_first(sample, run_in_parts):
     card = '<div class="listingCard"><a class="lc-data" href="/x">'
     [url] = ad_links(card)
