@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.plans import alerts, market, opportunities
 from lotwise.plans.lots import Lots
+from lotwise.plans.phrases import with_signals
 from lotwise.runtime import materialize, together
 from lotwise.sources.outputs import DailyTable
 from lotwise.sources.state import State
-from lotwise.sources.tables import read_table
+from lotwise.sources.tables import read_phrases, read_table
 
 OPPORTUNITY_COLUMNS = (
     "run_date",
@@ -64,16 +65,19 @@ def find_opportunities(
     min_discount: float = market.MIN_DISCOUNT,
     min_score: int = market.MIN_SCORE,
     missing_parking_points: float = 0.0,
+    phrases: str | None = None,
 ) -> DataFrame:
     """The flats of each daily lot that are well below their comparables and suit resale, ranked.
 
     Writes them with all metrics to ``candidates_csv`` and ``candidates_json``, and each day's
-    report to ``opportunity_reports``.
+    report to ``opportunity_reports``. ``phrases`` is as for ``keyword_signals``.
     """
     state = State(spark, data_dir, out_dir, day)
     lots = Lots(state.listings())
     search = market.Search(max_price, localities, min_discount, min_score, missing_parking_points)
     ranked = materialize(market.ranked_candidates(lots, search))
+    if phrases:
+        ranked = materialize(with_signals(ranked, read_phrases(spark, phrases)))
     publish_candidates(ranked, lots.days, state)
     return ranked.select(*OPPORTUNITY_COLUMNS)
 

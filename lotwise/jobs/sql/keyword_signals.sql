@@ -1,11 +1,2 @@
-WITH phrases (place, phrase, weight) AS (
-    VALUES (1, 'para remodelar', 12), (2, 'remodelar', 9), (3, 'precio negociable', 8),
-           (4, 'negociable', 5), (5, 'venta urgente', 10), (6, 'oportunidad', 6),
-           (7, 'remate', 4), (8, 'sucesion', 3)
-), texts AS (
-    SELECT run_date, link, NORMALIZED(title, ' ', ubicacion) AS t FROM listings
-)
-SELECT run_date, link, CAST(least(coalesce(sum(weight), 0), 20) AS INTEGER) AS puntaje_palabras,
-       coalesce(string_agg(phrase, ', ' ORDER BY place), '') AS senales_texto
-FROM texts LEFT JOIN phrases ON contains(t, phrase)
-GROUP BY run_date, link
+-- uses: picked_phrases>signal_phrases phrase_signals
+FROM phrase_signals

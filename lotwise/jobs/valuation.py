@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.functions.criteria import count_mentions
 from lotwise.functions.scoring import SCORE_PARTS
 from lotwise.plans import market, opportunities
-from lotwise.plans.cleaning import LOT_KEY
 from lotwise.plans.lots import Lots
+from lotwise.plans.phrases import with_signals
 from lotwise.runtime import spread
+from lotwise.sources.schemas import LOT_KEY
+from lotwise.sources.tables import read_phrases
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +42,16 @@ def infer_locality(
     return located.select(*LOT_KEY, "localidad", named.alias("n_matches"))
 
 
-def keyword_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The phrases in each ad that hint at a motivated seller or a flat to renovate."""
-    signals = market.with_keywords(_listings(spark, data_dir))
+def keyword_signals(spark: SparkSession, data_dir: str, phrases: str | None = None) -> DataFrame:
+    """The phrases in each ad that hint at a motivated seller or a flat to renovate.
+
+    ``phrases`` is the path of a table with any number of your own, as ``phrase`` and ``weight``.
+    """
+    listings = _listings(spark, data_dir).select(*LOT_KEY, "title", "ubicacion")
+    if phrases:
+        signals = with_signals(listings, read_phrases(spark, phrases))
+    else:
+        signals = market.with_keywords(listings)
     return signals.select(*LOT_KEY, "puntaje_palabras", "senales_texto")
 
 

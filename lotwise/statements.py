@@ -2,7 +2,8 @@
 
 A statement lies in the ``sql`` folder beside its job. It is written for clarity and not for scale:
 it joins all pairs and loops day by day where the job does not. It reads the input tables by name,
-and other statements that it lists in a ``-- uses:`` line.
+and other statements that it lists in a ``-- uses:`` line. There, ``a>b`` has the statement ``a``
+stand in for the table ``b``.
 """
 
 from __future__ import annotations
@@ -35,11 +36,12 @@ def statement(name: str) -> str:
     """One complete query for the named result."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
+    def include(use: str) -> None:
+        step, _, table = use.partition(">")
         text = _FILES[step].read_text(encoding="utf-8")
         for used in " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE)).split():
             include(used)
-        steps[step] = re.sub(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]*)\)", _expand, text)
+        steps[table or step] = re.sub(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]*)\)", _expand, text)
 
     include(name)
     defined = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
