@@ -1,32 +1,42 @@
 """Finding benchmark passages in training documents, also where some words were replaced.
 
-Texts are compared as lower-cased runs of letters and digits. A document *overlaps* a benchmark item
-if, with the two laid side by side at some offset, 13 of 16 consecutive words agree. An item of 6 to
-12 words must occur whole, and a shorter one is too common a phrase to count as evidence.
+Texts are compared as lower-cased runs of letters and digits; in scripts without spaces, each letter
+is a word. A document *overlaps* a benchmark item if, with the two laid side by side at some offset,
+13 of 16 consecutive words agree. Of a shorter item the same share must agree, rounded up: 10 of 12
+words, 5 of 6, and all of up to 5.
 
 Overlaps are found with spaced seeds: masks that hash some of the words at a position and ignore
-the others. The masks are chosen so that every overlap contains a place where one of them sees only
-agreeing words. The words around each such hit are then compared, so the result is exact.
+the others. Each length of item has masks such that every overlap contains a place where one of them
+sees only agreeing words. The words around each such hit are then compared, so the result is exact.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.corpus import document_key, let, plain_words, text_or_empty, without_keys
+from lotwise.llm.corpus import document_key, let, text_or_empty, without_keys
 from lotwise.operators.groups import join_evenly
 from lotwise.runtime import materialize, materialize_phase
 
 # The most 8-byte seeds that are broadcast at once. More take one pass over the corpus for each lot.
 BROADCAST_SEEDS = 8_000_000
+# An overlap of fewer words is reported, but by default is too common a phrase to drop a document.
+LEAST_EVIDENCE = 5
 
 _CHUNK_WORDS = 256
+_LONGEST_OWN_MASK = 8
+# Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}"
+)
 
 
 @dataclass(frozen=True)
@@ -40,20 +50,30 @@ class OverlapRule:
     def __post_init__(self) -> None:
         if not 0 < self.matches <= self.window <= 32:
             raise ValueError("matches and window must satisfy 0 < matches <= window <= 32")
-        seen = [
-            int(mask, 2) << shift
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.window - self.matches):
-            bits = sum(1 << place for place in replaced)
-            if all(words & bits for words in seen):
-                raise ValueError("These masks would miss some overlaps; use lighter or more masks")
-
-    @property
-    def shortest_item(self) -> int:
-        """The fewest words of an item whose whole occurrence the masks are sure to see."""
-        return min(self.matches, *map(len, self.masks))
+        if not _see_every_overlap(self.masks, self.window, self.matches):
+            raise ValueError("These masks would miss some overlaps; use lighter or more masks")
+
+    def masks_for(self, item_words: int) -> tuple[str, ...]:
+        """The masks that find every overlap with an item of this length."""
+        window = min(item_words, self.window)
+        matches = math.ceil(window * self.matches / self.window)
+        if _see_every_overlap(self.masks, window, matches):
+            return self.masks
+        return (_heaviest_mask(window, matches),)
+
+
+def _see_every_overlap(masks: Sequence[str], window: int, matches: int) -> bool:
+    seen = [int(mask, 2) << shift for mask in masks for shift in range(window - len(mask) + 1)]
+    replacements = combinations([1 << place for place in range(window)], window - matches)
+    return not any(all(words & bits for words in seen) for bits in map(sum, replacements))
+
+
+@cache
+def _heaviest_mask(window: int, matches: int) -> str:
+    """Of the short masks that suffice alone, the one that hashes the most words."""
+    masks = (f"{bits:b}" for bits in range(1, 2**_LONGEST_OWN_MASK, 2))
+    sufficient = (mask for mask in masks if _see_every_overlap([mask], window, matches))
+    return max(sufficient, key=lambda mask: mask.count("1"))
 
 
 def find_overlaps(
@@ -66,7 +86,8 @@ def find_overlaps(
 
     ``matched_words`` of the item's ``item_words`` agree within an overlap. They lie between the
     document's ``first_word`` and ``last_word``, counted from 0. Clean documents have no row, and
-    null and empty texts overlap nothing. A repeated document or item is reported once.
+    null and empty texts overlap nothing. A repeated document or item is reported once. Texts of any
+    length are searched whole, and no item is too short to be reported.
     """
     return _overlaps(docs, benchmark, rule, broadcast_seeds).select(
         "key.doc_id", "item.item_id", "matched_words", "item_words", "first_word", "last_word"
@@ -74,18 +95,31 @@ def find_overlaps(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    min_words: int = LEAST_EVIDENCE,
 ) -> DataFrame:
-    """The rows, with all their columns and repeats, that overlap no item of the benchmark."""
-    return without_keys(docs, _overlaps(docs, benchmark, rule, BROADCAST_SEEDS)).select("row.*")
+    """The rows, with all their columns and repeats, that overlap no item in ``min_words`` words."""
+    long_enough = benchmark.where(F.size(_words(text_or_empty())) >= min_words)
+    found = _overlaps(docs, long_enough, rule, BROADCAST_SEEDS)
+    return without_keys(docs, found.where(F.col("matched_words") >= min_words)).select("row.*")
+
+
+def _words(text: Column) -> Column:
+    letter = r"\p{L}\p{M}\p{N}"
+    # The leading range lets ordinary letters pass on the first comparison.
+    pattern = f"[a-z[{letter}&&[^{_UNSPACED}]]]+|[{letter}]\\p{{M}}*"
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, broadcast_seeds: int
 ) -> DataFrame:
     def verified() -> DataFrame:
-        item_seeds = materialize(_item_seeds(benchmark, rule))
-        hits = _hits(docs, item_seeds, rule, broadcast_seeds)
+        item_seeds, masks = _item_seeds(benchmark, rule)
+        seeds = _seeds(docs.select(document_key(), text_or_empty()), rule, masks, padding=0)
+        hits = _hits(seeds.drop("mask_no"), item_seeds, broadcast_seeds)
         aligned = join_evenly(hits, item_seeds, ["seed"], spread_by=["key", "place"])
         agreeing = aligned.select(
             "key",
@@ -105,22 +139,27 @@ def _overlaps(
     return materialize_phase(verified)
 
 
-def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, list[str]]:
+    """The stored seeds of all items, each by the masks for its length, and all masks in use."""
     items = benchmark.select(
         F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
-        F.size(plain_words(text_or_empty())).cast("bigint").alias("item_words"),
+        F.size(_words(text_or_empty())).cast("bigint").alias("item_words"),
         text_or_empty(),
     )
-    items = items.where(F.col("item_words") >= rule.shortest_item).distinct()
-    seeds = _seeds(items, rule, padding=1)
-    return seeds.withColumnsRenamed({"place": "item_place", "around": "item_around"})
-
-
-def _hits(
-    docs: DataFrame, item_seeds: DataFrame, rule: OverlapRule, broadcast_seeds: int
-) -> DataFrame:
+    items = items.where(F.col("item_words") > 0).distinct()
+    length = F.least("item_words", F.lit(rule.window))
+    own_masks = {n: rule.masks_for(n) for (n,) in items.select(length).distinct().collect()}
+    masks = sorted({mask for own in own_masks.values() for mask in own} or rule.masks)
+    is_own = F.lit(False)
+    for n, own in own_masks.items():
+        is_own |= (length == n) & F.col("mask_no").isin(*map(masks.index, own))
+    seeds = _seeds(items, rule, masks, padding=1).where(is_own).drop("mask_no")
+    renamed = seeds.withColumnsRenamed({"place": "item_place", "around": "item_around"})
+    return materialize(renamed), masks
+
+
+def _hits(seeds: DataFrame, item_seeds: DataFrame, broadcast_seeds: int) -> DataFrame:
     """The documents' seeds that the benchmark has too. Only these ever leave the scanning task."""
-    seeds = _seeds(docs.select(document_key(), text_or_empty()), rule, padding=0)
     wanted = item_seeds.select("seed").distinct()
     n_lots = max(1, math.ceil(wanted.count() / broadcast_seeds))
     lots = (wanted.where(F.pmod("seed", F.lit(n_lots)) == lot) for lot in range(n_lots))
@@ -128,7 +167,7 @@ def _hits(
     return reduce(DataFrame.union, found)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, padding: int) -> DataFrame:
+def _seeds(texts: DataFrame, rule: OverlapRule, masks: Sequence[str], padding: int) -> DataFrame:
     """A row per word and mask: its ``place``, the ``seed`` and the hashed words ``around`` it.
 
     Beyond its ends a text is filled with ``padding``, which must differ between the two sides.
@@ -136,7 +175,7 @@ def _seeds(texts: DataFrame, rule: OverlapRule, padding: int) -> DataFrame:
     others = [name for name in texts.columns if name != "text"]
     reach = rule.window - 1
     margin = F.array_repeat(F.lit(padding), reach)
-    words = F.concat(margin, F.transform(plain_words(F.col("text")), lambda w: F.hash(w)), margin)
+    words = F.concat(margin, F.transform(_words(F.col("text")), lambda w: F.hash(w)), margin)
 
     # Overlapping chunks keep the rows short, however long the text is.
     def chunks(padded: Column) -> Column:
@@ -151,15 +190,16 @@ def _seeds(texts: DataFrame, rule: OverlapRule, padding: int) -> DataFrame:
             F.lit(number),
             *(F.get(chunk, offset + (reach + i)) for i, bit in enumerate(mask) if bit == "1"),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks)
     ]
     return (
         texts.select(*others, F.posexplode(let(words, chunks)).alias("chunk_no", "chunk"))
         .where(F.size(chunk) > 2 * reach)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size(chunk) - 2 * reach - 1)))
-        .withColumn("seed", F.explode(F.array(*hashes)))
+        .select("*", F.posexplode(F.array(*hashes)).alias("mask_no", "seed"))
         .select(
             *others,
+            "mask_no",
             "seed",
             (F.col("chunk_no").cast("bigint") * _CHUNK_WORDS + offset).alias("place"),
             F.slice(chunk, offset + 1, 2 * reach + 1).alias("around"),
@@ -181,7 +221,8 @@ def _overlapping(rule: OverlapRule) -> Column:
     def in_full_windows(bits: Column) -> Column:
         def add(covered: Column, start: Column) -> Column:
             window = bits.bitwiseAND(shifted(2**rule.window - 1, start))
-            is_full = F.bit_count(window) >= F.least(F.lit(rule.matches), "item_words")
+            compared = F.least("item_words", F.lit(rule.window))
+            is_full = F.bit_count(window) * rule.window >= compared * rule.matches
             return F.when(is_full, covered.bitwiseOR(window)).otherwise(covered)
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(reach)), nothing, add)

@@ -29,7 +29,7 @@ def brute_force(doc: list[str], item: list[str]) -> tuple | None:
     for offset, places in agreeing.items():
         for start in places:
             window = [(at, at - offset) for at in places if start <= at < start + 16]
-            if len(window) >= min(13, len(item)) >= 6:
+            if len(window) / min(16, len(item)) >= 13 / 16:
                 covered.update(window)
     if not covered:
         return None
@@ -39,10 +39,10 @@ def brute_force(doc: list[str], item: list[str]) -> tuple | None:
 @pytest.mark.parametrize("broadcast_seeds", [10**6, 200])
 def test_seeds_find_exactly_the_overlaps_of_a_search_at_all_offsets(spark, broadcast_seeds):
     rng = random.Random(1)
-    items = [prose(rng, length, 40) for length in (3, 5, 6, 7, 12, 13, 14, 16, 30, 50)]
+    items = [prose(rng, length, 40) for length in (*range(2, 17), 30, 50)] + [["once"]]
     items.append(["again"] * 15)
     docs = []
-    for _ in range(150):
+    for _ in range(250):
         item, noise = rng.choice(items), rng.choice([0, 0.1, 0.2, 0.3])
         part = item[rng.choice([0, 0, 1, 4]) :][: rng.choice([13, 16, 99])]
         part = [word if rng.random() > noise else "other" for word in part]
@@ -58,13 +58,32 @@ def test_seeds_find_exactly_the_overlaps_of_a_search_at_all_offsets(spark, broad
         for item_id, item in enumerate(items)
         if (overlap := brute_force(doc, item))
     ]
-    assert bag(found.collect()) == bag(expected) and 30 < len(expected) < 120
+    assert bag(found.collect()) == bag(expected) and 60 < len(expected) < 200
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("111111",))
-    assert OverlapRule(window=13, matches=13, masks=("1" * 13,)).shortest_item == 13
+    exact = OverlapRule(window=13, matches=13, masks=("1" * 13,))
+    assert (exact.masks_for(99), exact.masks_for(3)) == (exact.masks, ("111",))
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "一列火车每小时行驶六十公里，请问它从甲地到乙地一共需要多少个小时？"
+    twelve = "which planet of the solar system has the largest number of moons"
+    items = benchmark(spark, enumerate([chinese, "Who wrote the first dictionary?", twelve, "Yes"]))
+    texts = [
+        f"老师今天问我们{chinese[:-1]}大家都不知道",
+        chinese.replace("六", "八"),
+        "I wonder who wrote the first dictionary, and when.",
+        twelve.replace("largest", "greatest"),
+        "Yes, who wrote the first novel? 火车很快。",
+    ]
+    docs = corpus(spark, enumerate(texts))
+    found = [row[:4] for row in bag(find_overlaps(docs, items).collect())]
+    assert found == [(0, 0, 31, 31), (1, 0, 30, 31), (2, 1, 5, 5), (3, 2, 11, 12), (4, 3, 1, 1)]
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [4]
+    assert drop_contaminated(docs, items, min_words=1).isEmpty()
 
 
 def test_case_punctuation_and_odd_rows(spark):
