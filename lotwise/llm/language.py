@@ -8,9 +8,11 @@ n-grams in which they differ.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 from lotwise.llm.batches import byte_gram_slots
 from lotwise.llm.corpus import broadcast_model
 from lotwise.operators.ordering import top_per_key
-from lotwise.runtime import small_frame
+from lotwise.runtime import materialize, small_frame
 
 UNDETERMINED = "und"
-# Groups of related languages, by ISO 639-1 code. A label in none of them is a family of its own.
+# Groups of related languages, by ISO 639-1 code.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -41,11 +43,15 @@ FAMILIES = {
 }
 FEATURE_BITS = 15
 LONGEST_GRAM = 4
-# A machine takes 128 KiB, so the broadcast model stays under 256 MiB.
-MAX_MACHINES = 2048
+# The broadcast model has at most so many weights, 256 MiB. Over 2,048 machines get fewer bits each.
+MODEL_WEIGHTS = 1 << 26
+# Labels outside the table are related if the cosine of their n-gram profiles reaches this.
+KINSHIP = 0.6
 
 _NON_LETTERS_TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 _CHUNK_BYTES = 1 << 20
+_PROFILE_BITS = 12
+_FEW_FAMILIES = 16
 _EXCERPT_WORDS = (1, 2, 4, 8)
 # The slope of the logistic curve that turns a margin into a score: a margin of 1 gives 0.98.
 _STEEPNESS = 4.0
@@ -86,7 +92,7 @@ class LanguageIdentifier:
         """
         if not self.languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0, None
-        features = _features(text)
+        features = _features(text, len(self.families.weights).bit_length() - 1)
         family, family_score = self.families.winner(features)
         language, score = self.languages[family].winner(features)
         return language, family_score * score, family
@@ -114,16 +120,24 @@ def fit_language_identifier(
     At most ``examples_per_language`` distinct texts of a language are used, drawn by their hash.
     Every machine is trained in a task of its own, on at most that many texts per side. ``cost``
     weighs training errors against a wide margin.
+
+    A label belongs to the family that lists it, or its code without a suffix such as ``-BR`` or
+    ``_Latn``. All other labels, however many, are grouped by how alike their texts are.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = dict(distinct_texts.take(MAX_MACHINES + 2))
-    family_of = {language: name for name, members in families.items() for language in members}
+    sizes = dict(distinct_texts.collect())
+    sample = _sample(labelled, sizes, examples_per_language)
+    listed = {language: name for name, members in families.items() for language in members}
+    family_of = {name: listed.get(name, listed.get(re.split("[-_]", name)[0])) for name in sizes}
+    if unlisted := [name for name in sizes if family_of[name] is None]:
+        sample = materialize(sample)
+        family_of |= _group_by_likeness(_profiles(sample.where(F.col("lang").isin(unlisted))))
     members: dict[str, list[str]] = defaultdict(list)
-    for family, language in sorted((family_of.get(name, name), name) for name in sizes):
+    for family, language in sorted(zip(family_of.values(), family_of)):
         members[family].append(language)
 
     # A match is the languages on either side: all of two families, or two of one family.
@@ -132,9 +146,8 @@ def fit_language_identifier(
         for languages in members.values()
     ]
     matches = [match for matches in rounds for match in matches]
-    if len(matches) > MAX_MACHINES:
-        raise ValueError(f"These labels need over {MAX_MACHINES} machines; group them in families")
-    weights = np.zeros((1 << FEATURE_BITS, len(matches)), np.float32)
+    bits = min(FEATURE_BITS, (MODEL_WEIGHTS // max(len(matches), 1)).bit_length() - 1)
+    weights = np.zeros((1 << bits, len(matches)), np.float32)
     if matches:
         sides = small_frame(
             spark,
@@ -146,12 +159,13 @@ def fit_language_identifier(
             ),
             "machine int, sign int, lang string, places int",
         )
+        described = "lang string, place int, cut int, slots binary, values binary"
         machines = (
-            _examples(labelled, sizes, examples_per_language)
+            sample.mapInArrow(partial(_describe, bits=bits), described)
             .join(F.broadcast(sides), "lang")
             .where(F.col("place") <= F.col("places"))
             .groupBy("machine")
-            .applyInArrow(lambda rows: _train(rows, cost), "machine int, weights binary")
+            .applyInArrow(lambda rows: _train(rows, bits, cost), "machine int, weights binary")
         )
         for machine, trained in machines.collect():
             weights[:, machine] = np.frombuffer(trained, np.float32)
@@ -163,8 +177,8 @@ def fit_language_identifier(
     )
 
 
-def _examples(labelled: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
-    """The features of each language's sample. Texts are thinned out before any is shuffled."""
+def _sample(labelled: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
+    """Each language's sample. Texts are thinned out before any is shuffled."""
     rates = small_frame(
         labelled.sparkSession,
         ((language, (1.25 * per_language + 20) / size) for language, size in sizes.items()),
@@ -177,12 +191,48 @@ def _examples(labelled: DataFrame, sizes: Mapping[str, int], per_language: int)
         .dropDuplicates(["lang", "draw"])
     )
     sample = top_per_key(thinned, ["lang"], ["draw"], per_language, "place")
-    return sample.select("lang", "place", "text").mapInArrow(
-        _describe, "lang string, place int, cut int, slots binary, values binary"
-    )
+    return sample.select("lang", "place", "text")
+
+
+def _profiles(sample: DataFrame) -> dict[str, np.ndarray]:
+    """For each language, the direction of the sum of its texts' features."""
+
+    def profile(texts: pa.Table) -> pa.Table:
+        total = np.zeros(1 << _PROFILE_BITS, np.float32)
+        for text in texts.sort_by("place")["text"]:
+            slots, values = _features(text.as_py(), _PROFILE_BITS)
+            total[slots] += values
+        total -= total.mean()
+        direction = total / np.linalg.norm(total)
+        return pa.table({"lang": texts["lang"][:1], "profile": [direction.tobytes()]})
+
+    rows = sample.groupBy("lang").applyInArrow(profile, "lang string, profile binary").collect()
+    return {language: np.frombuffer(packed, np.float32) for language, packed in sorted(rows)}
+
 
+def _group_by_likeness(profiles: Mapping[str, np.ndarray]) -> dict[str, str]:
+    """Each label's family, named after its first member.
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Families are joined in the order of their closest members: while these are related, and further
+    while there are many families. For n labels, families of about the cube root of 2n need the
+    fewest machines, so none may grow much beyond that.
+    """
+    labels, vectors = list(profiles), np.array(list(profiles.values()))
+    largest, n_families = math.ceil(math.cbrt(2 * len(labels))) + 2, len(labels)
+    firsts, seconds = np.triu_indices(len(labels), 1)
+    cosines = (vectors @ vectors.T)[firsts, seconds]
+    family_of = {label: [label] for label in labels}
+    for pair in np.argsort(-cosines, kind="stable"):
+        if cosines[pair] < KINSHIP and n_families <= _FEW_FAMILIES:
+            break
+        one, other = family_of[labels[firsts[pair]]], family_of[labels[seconds[pair]]]
+        if one is not other and len(joined := one + other) <= largest:
+            family_of |= dict.fromkeys(joined, joined)
+            n_families -= 1
+    return {label: min(family) for label, family in family_of.items()}
+
+
+def _describe(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Each text whole and in short excerpts, so that the machines also learn to judge few words."""
     for batch in batches:
         examples = []
@@ -193,7 +243,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 " ".join(words[len(words) * number // len(_EXCERPT_WORDS) :][:length])
                 for number, length in enumerate(_EXCERPT_WORDS)
             ]
-            for cut, (slots, values) in enumerate(map(_features, [text, *excerpts])):
+            for cut, part in enumerate([text, *excerpts]):
+                slots, values = _features(part, bits)
                 packed = {"slots": slots.astype(np.uint16).tobytes(), "values": values.tobytes()}
                 examples.append({**row, "cut": cut, **packed})
         kinds = {"lang": batch["lang"].type, "place": pa.int32(), "cut": pa.int32()}
@@ -201,13 +252,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(examples, schema)
 
 
-def _train(examples: pa.Table, cost: float, max_passes: int = 30) -> pa.Table:
+def _train(examples: pa.Table, bits: int, cost: float, max_passes: int = 30) -> pa.Table:
     """A linear machine with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
     examples = examples.sort_by([(name, "ascending") for name in ("lang", "place", "cut")])
     signs = examples["sign"].to_pylist()
     slots = [np.frombuffer(cell.as_buffer(), np.uint16) for cell in examples["slots"]]
     values = [np.frombuffer(cell.as_buffer(), np.float32) for cell in examples["values"]]
-    weights, duals = np.zeros(1 << FEATURE_BITS, np.float32), [0.0] * len(signs)
+    weights, duals = np.zeros(1 << bits, np.float32), [0.0] * len(signs)
     ridge, shuffler = 0.5 / cost, np.random.default_rng(0)
     for _ in range(max_passes):
         largest_step = 0.0
@@ -222,15 +273,21 @@ def _train(examples: pa.Table, cost: float, max_passes: int = 30) -> pa.Table:
     return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
 
 
-def _features(text: str) -> Features:
+def _features(text: str, bits: int) -> Features:
     """The occupied slots of a text's byte n-grams, and the roots of their shares: a unit vector."""
     data = np.frombuffer(f" {text.lower()} ".encode().translate(_NON_LETTERS_TO_SPACE), np.uint8)
     is_space = data == 32
     data = data[np.append(~(is_space[:-1] & is_space[1:]), True)]
-    counts = 0
-    for start in range(0, len(data), _CHUNK_BYTES):
-        grams = byte_gram_slots(data[start : start + _CHUNK_BYTES], LONGEST_GRAM, FEATURE_BITS)
-        counts += np.bincount(grams, minlength=1 << FEATURE_BITS)
+
+    def count(start: int, end: int) -> np.ndarray:
+        grams = byte_gram_slots(data[start:end], LONGEST_GRAM, bits)
+        return np.bincount(grams, minlength=1 << bits)
+
+    counts = count(0, _CHUNK_BYTES)
+    for seam in range(_CHUNK_BYTES, len(data), _CHUNK_BYTES):
+        # A chunk starts early enough for the n-grams across its seam, less those counted already.
+        early = seam - LONGEST_GRAM + 1
+        counts += count(early, seam + _CHUNK_BYTES) - count(early, seam)
     slots = np.flatnonzero(counts > 0)
     counts = counts[slots].astype(np.float32)
     return slots, np.sqrt(counts / counts.sum())

@@ -1,10 +1,16 @@
 from __future__ import annotations
 
+import math
 import random
+import re
+import string
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.llm import language
 from lotwise.llm.jobs import document_languages
 from lotwise.llm.language import fit_language_identifier
 from tests.llm.support import corpus
@@ -75,10 +81,51 @@ def test_a_complete_tie_goes_to_the_first_language_by_name(spark):
     assert identifier.identify("aaa") == ("da", 0.5, "germanic")
 
 
-def test_more_labels_than_can_be_broadcast_are_refused(spark):
-    rows = [(n, "text", f"label {n}") for n in range(70)]
-    with pytest.raises(ValueError, match="families"):
-        fit_language_identifier(corpus(spark, rows, "lang string"))
+def plain_winner(tournament, text: str) -> tuple[str, float]:
+    """Count every n-gram and play every match, one at a time."""
+    data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    grams = [data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)]
+    slots = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 17 for gram in grams)
+    leads = {name: [math.inf] for name in tournament.classes}
+    for (first, second), weights in zip(combinations(leads, 2), tournament.weights.T):
+        margin = sum(weights[slot] * math.sqrt(n / len(grams)) for slot, n in slots.items())
+        leads[first].append(margin)
+        leads[second].append(-margin)
+    best = max(leads, key=lambda name: (sum(lead > 0 for lead in leads[name]), min(leads[name])))
+    return best, 1 / (1 + math.exp(-4 * min(leads[best])))
+
+
+def test_predictions_equal_plain_tournaments_wherever_a_text_is_cut(identifier, monkeypatch):
+    monkeypatch.setattr(language, "_CHUNK_BYTES", 7)
+    rng = random.Random(4)
+    for _ in range(100):
+        text = ", 12 ".join(speak(rng, lang, 2) for lang in rng.choices(list(SYLLABLES), k=3))
+        family, family_score = plain_winner(identifier.families, text)
+        lang, score = plain_winner(identifier.languages[family], text)
+        expected = (lang, pytest.approx(family_score * score, abs=1e-4), family)
+        assert identifier.identify(text.title()) == expected
+
+
+def test_two_hundred_unlisted_labels_are_grouped_and_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "MODEL_WEIGHTS", 1 << 24)
+    rng = random.Random(5)
+
+    def syllables(count: int) -> list[str]:
+        return ["".join(rng.choices(string.ascii_lowercase, k=3)) for _ in range(count)]
+
+    def text(lang: str) -> str:
+        return " ".join("".join(rng.choices(spoken[lang], k=2)) for _ in range(60))
+
+    stems = [syllables(8) for _ in range(40)]
+    spoken = {f"q{n}_Latn": stems[n % 40] + syllables(3) for n in range(200)}
+    spoken["pt-BR"] = syllables(11)
+    rows = [(n, text(lang), lang) for n, lang in enumerate(list(spoken) * 5)]
+    identifier = fit_language_identifier(corpus(spark, rows, "lang string"))
+    found = {lang: identifier.identify(text(lang)) for lang in spoken}
+    assert sum(found[lang][0] == lang for lang in spoken) >= 198 and found["pt-BR"][2] == "romance"
+    assert all(found[f"q{n}_Latn"][2] == found[f"q{n % 40}_Latn"][2] for n in range(200))
+    tournaments = [identifier.families, *identifier.languages.values()]
+    assert sum(tournament.weights.size for tournament in tournaments) <= 1 << 24
 
 
 def test_held_out_documents_are_identified(spark):
