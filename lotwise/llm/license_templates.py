@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A wording of a licence. A passage matches only if it shares all its ``naming`` phrases."""
+
     license: str
     text: str
+    naming: tuple[str, ...] = ()
 
 
 # The ways in which a short notice introduces a licence.
@@ -17,7 +22,10 @@ NOTICE_OPENINGS = (
     "Distributed under",
     "Available under",
     "This work is licensed under",
+    "Under the terms of",
 )
+# The words of a licence's name that do not tell it from others.
+GENERIC_WORDS = ("a", "the", "license", "version", "international", "universal")
 
 # The names by which notices call each licence.
 LICENSE_NAMES = {
@@ -143,11 +151,25 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """,
 }
 
+
+def _notice(name: str, opening: str, wording: str) -> Template:
+    """A notice whose naming phrases are the runs of telling words; a lone one needs its lead-in."""
+    words, naming = [opening.split()[-1], *re.findall(r"\w+", wording.lower())], []
+    for is_generic, run in groupby(range(1, len(words)), lambda at: words[at] in GENERIC_WORDS):
+        first, *others = run
+        if not is_generic:
+            naming.append(words[first : others[-1] + 1] if others else words[first - 1 : first + 1])
+    return Template(name, f"{opening} {wording}", tuple(map(" ".join, naming)))
+
+
 TEMPLATES = (
     *(Template(name, text) for name, text in LICENSE_TEXTS.items()),
-    *(Template(name, f"SPDX-License-Identifier: {name}") for name in LICENSE_NAMES),
     *(
-        Template(name, f"{opening} {wording}")
+        Template(name, f"SPDX-License-Identifier: {name}", (f"Identifier: {name}",))
+        for name in LICENSE_NAMES
+    ),
+    *(
+        _notice(name, opening, wording)
         for name, wordings in LICENSE_NAMES.items()
         for wording in wordings
         for opening in NOTICE_OPENINGS

@@ -32,9 +32,10 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its main ``license`` and ``dice``, and all ``matches``.
 
-    A passage counts for the template that it fits best, if the Dice coefficient of their sets of
-    bigrams reaches ``min_dice``, unless more than half of it lies in better fitting passages that
-    count. So a notice is not also reported as each licence with a similar wording.
+    A passage matches a template if the Dice coefficient of their sets of bigrams reaches
+    ``min_dice``, and it shares the words that name the licence and its version. It counts unless
+    more than half of it lies in matches that fit better. So a notice is not also reported as each
+    licence with a similar wording.
 
     ``matches`` has the best passage of each licence found: its ``license``, ``dice``,
     ``shared_bigrams``, ``first_word`` (from 0) and ``n_words``. They are ordered by shared bigrams,
@@ -42,17 +43,19 @@ def scan_licenses(
     earliest passage.
 
     A document without a match, such as a null or empty one, has no licence, a Dice of 0 and an
-    empty list. A repeated row is reported again.
+    empty list. A repeated row is reported again. A very long text is searched whole, in time that
+    grows in proportion to its notices.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must lie above 0 and at most at 1")
     # Sets of sizes a <= b have a Dice of at most 2a / (a + b), so a / b must reach this ratio.
     ratio = Fraction(str(min_dice)) / (2 - Fraction(str(min_dice)))
     spark = docs.sparkSession
-    wordings = literal_table(spark, templates, "license string, text string")
-    patterns = wordings.select("license", F.array_distinct(_bigrams(F.col("text")))).collect()
-    patterns = [(name, bigrams) for name, bigrams in patterns if bigrams]
-    if not 0 < sum(len(bigrams) for _, bigrams in patterns) <= MAX_TEMPLATE_BIGRAMS:
+    wordings = literal_table(spark, templates, "license string, text string, naming array<string>")
+    naming = F.flatten(F.transform("naming", _bigrams))
+    patterns = wordings.select("license", F.array_distinct(_bigrams(F.col("text"))), naming)
+    patterns = [pattern for pattern in patterns.collect() if pattern[1]]
+    if not 0 < sum(len(bigrams) for _, bigrams, _ in patterns) <= MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"The templates must hold 1 to {MAX_TEMPLATE_BIGRAMS} bigrams")
     found = _best_matches(_passages(_candidates(docs, patterns, ratio), min_dice))
     main = F.get("matches", 0)
@@ -83,29 +86,32 @@ def _bigrams(text: Column) -> Column:
 
 
 def _candidates(
-    docs: DataFrame, patterns: list[tuple[str, list[int]]], ratio: Fraction
+    docs: DataFrame, patterns: list[tuple[str, list[int], list[int]]], ratio: Fraction
 ) -> DataFrame:
     """A row per document and ``template`` of which it has enough bigrams to match. No shuffle.
 
     A matching passage shares at ``least`` so many bigrams, and has at ``most`` so many in all.
     """
     records = [
-        dict(license=name, template=own, least=math.ceil(len(own) * ratio), most=len(own) // ratio)
-        for name, own in patterns
+        dict(license=name, template=own, naming=naming)
+        | dict(least=math.ceil(len(own) * ratio), most=len(own) // ratio)
+        for name, own, naming in patterns
     ]
+    bigram_sets = "template array<bigint>, naming array<bigint>"
     templates = F.from_json(
         F.lit(json.dumps(records)),
-        "array<struct<license string, template array<bigint>, least bigint, most bigint>>",
+        f"array<struct<license string, {bigram_sets}, least bigint, most bigint>>",
     )
 
     def within_reach(held: Column) -> Column:
         small_enough = F.filter(templates, lambda one: one["least"] <= F.size(held))
         return F.filter(
             small_enough,
-            lambda one: one["least"] <= F.size(F.array_intersect(one["template"], held)),
+            lambda one: F.forall(one["naming"], lambda bigram: F.array_contains(held, bigram))
+            & (one["least"] <= F.size(F.array_intersect(one["template"], held))),
         )
 
-    known = {bigram for _, own in patterns for bigram in own}
+    known = {bigram for _, own, _ in patterns for bigram in own}
     return (
         # The generator keeps the optimizer from copying the tokenizer into every use.
         docs.select(document_key(), F.explode(F.array(_bigrams(text_or_empty()))).alias("bigrams"))
@@ -171,7 +177,8 @@ def _leading_passages(stretch: Column, first: Column, min_dice: float) -> Column
                 first.cast("bigint").alias("first_word"),
                 (length + 1).alias("n_words"),
             )
-            return F.when((shared >= F.col("least")) & ~grows & (dice >= min_dice), passage)
+            names = F.forall("naming", lambda own: F.array_position(common, own).between(1, shared))
+            return F.when((shared >= F.col("least")) & ~grows & (dice >= min_dice) & names, passage)
 
         return F.filter(F.transform(common, ending_with), lambda found: found.isNotNull())
 
@@ -187,32 +194,17 @@ def _best_matches(passages: DataFrame) -> DataFrame:
     match = F.struct("license", "dice", "shared_bigrams", "first_word", "n_words")
     fit = F.struct(-dice, -shared, "license", "first_word", "n_words")
     rank = F.struct(-shared, -dice, "license", "first_word", "n_words")
-
-    def best_per(rows: DataFrame, order: Column, *group: str) -> DataFrame:
-        best = F.min(F.struct(order.alias("order"), match.alias("match"))).alias("best")
-        listed = F.sort_array(F.collect_list("best"))["match"].alias("matches")
-        return rows.groupBy("key", *group).agg(best).groupBy("key").agg(listed)
-
-    by_fit = best_per(passages, fit, "first_word", "n_words")
-    return best_per(by_fit.select("key", F.inline(_uncovered(F.col("matches")))), rank, "license")
-
-
-def _uncovered(matches: Column) -> Column:
-    """Keep each match in turn, unless those kept so far cover more than half of its bigrams."""
-
-    def end(match: Column) -> Column:
-        return match["first_word"] + match["n_words"] - 1
-
-    def consider(kept: Column, match: Column) -> Column:
-        def overlaps(other: Column) -> Column:
-            return (other["first_word"] < end(match)) & (match["first_word"] < end(other))
-
-        def overlap(other: Column) -> Column:
-            low = F.greatest(other["first_word"], match["first_word"])
-            return F.sequence(low, F.least(end(other), end(match)) - 1)
-
-        covered = F.array_distinct(F.flatten(F.transform(F.filter(kept, overlaps), overlap)))
-        is_new = 2 * F.size(covered) < match["n_words"]
-        return F.when(is_new, F.concat(kept, F.array(match))).otherwise(kept)
-
-    return F.aggregate(matches, F.slice(matches, 1, 0), consider)
+    first, n_bigrams = F.col("first_word"), F.col("n_words") - 1
+    return (
+        passages.withColumn("at", F.explode(F.sequence(first, first + n_bigrams - 1)))
+        .groupBy("key", "at")
+        .agg(F.min_by(match, fit).alias("match"))
+        .groupBy("key", "match")
+        .agg(F.count("*").alias("fits_best_at"))
+        .select("key", "match.*", "fits_best_at")
+        .where(2 * F.col("fits_best_at") >= n_bigrams)
+        .groupBy("key", "license")
+        .agg(F.min(F.struct(rank.alias("rank"), match.alias("match"))).alias("best"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("best"))["match"].alias("matches"))
+    )
