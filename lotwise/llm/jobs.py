@@ -16,7 +16,7 @@ from lotwise.llm.fingerprints import fingerprint_documents
 from lotwise.llm.katz import fit_katz_model
 from lotwise.llm.language import fit_language_identifier
 from lotwise.llm.licenses import scan_licenses
-from lotwise.llm.mixing import Mix, plan_mix
+from lotwise.llm.mixing import BLOCK_WORDS, Mix, plan_mix
 from lotwise.llm.near_duplicates import Similarity, find_near_duplicates
 from lotwise.llm.packing import pack_documents
 from lotwise.llm.periodic_runs import collapse_runs
@@ -110,9 +110,11 @@ def line_token_counts(
     return counts.drop("name").withColumnRenamed("section_no", "line_no")
 
 
-def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def source_mix(
+    spark: SparkSession, data_dir: str, seed: int = 0, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """How many words of every document the training mix takes, beside its source's target."""
-    return training_mix(_documents(spark, data_dir), seed).usage()
+    return training_mix(_documents(spark, data_dir), seed, block_words).usage()
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
@@ -165,9 +167,9 @@ def quality_score(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
     return classifier.score(docs.sparkSession, F.col("text"))
 
 
-def training_mix(docs: DataFrame, seed: int = 0) -> Mix:
+def training_mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> Mix:
     """Half as many words again as the corpus has, by the weights 3, 1, 2, in two epochs at most."""
-    return plan_mix(docs, weights=(3, 1, 2), volume=1.5, max_epochs=2, seed=seed)
+    return plan_mix(docs, (3, 1, 2), volume=1.5, max_epochs=2, block_words=block_words, seed=seed)
 
 
 def exported_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:

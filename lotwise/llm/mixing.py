@@ -2,18 +2,17 @@
 
 1. Every source gets a *target*: its share of the mix by weight, but at most ``max_epochs`` times
    its size. What a small source cannot supply is shared among the others.
-2. The words of the mix are apportioned as if they went one by one to the source with the highest
-   Sainte-Laguë quotient ``target / (2 * seats so far + 1)``. That *quota* is cut into blocks, of
-   which the last may be shorter, and the same rule puts all blocks in a sequence. Any stretch of it
-   is close to the quotas' proportions, so cutting it into shards gives every shard its blocks.
-3. A source's documents form a ring, in an order drawn from the seed, which is cut into blocks. The
-   seed also selects the first block; the quota then takes the blocks that follow it. No word is
-   repeated before all have been used, and only the two documents at the ends are taken in part.
+2. A target, in whole words, makes so many blocks, of which the last may be shorter. The shards are
+   filled in turn, each place going to the source with the highest Sainte-Laguë quotient
+   ``words / (2 * blocks so far + 1)``. That gives every shard an integer *quota* of each source.
+3. A source's documents are laid end to end in an order drawn from the seed, once per epoch needed,
+   and that line is cut into blocks. Each shard owns a *stretch* of it, in proportion to its quota,
+   and selects that many evenly spaced blocks there, from a seeded start. Blocks are left out only
+   in the last epoch, so no word is repeated before all have been used.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,14 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.corpus import SPACE, WORD, document_key, literal_table, text_or_empty
-from lotwise.operators.groups import Groups, first_per_key, look_up
+from lotwise.operators.groups import Groups, look_up
 from lotwise.operators.ordering import number_rows, running_sum
 from lotwise.runtime import materialize
 
-# By default the smallest target is cut into this many blocks, which spreads it over the shards,
-BLOCKS_PER_SMALLEST_TARGET = 256
-# as long as that makes no block longer than this.
-LONGEST_BLOCK = 1 << 16
+BLOCK_WORDS = 1024
+
+_IDENTITY = ["key", "origin", "variant"]
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -37,18 +35,17 @@ Weights = Mapping[str | None, float] | Sequence[float]
 class Mix:
     """A planned mix. In its tables, ``origin`` is a source in a struct, which also joins on null.
 
-    ``documents`` has a row per input row, with the ``runs`` of its words that the mix takes.
+    ``documents`` has a row per input row, with the ``pieces`` of it that lie in selected blocks.
     ``seats`` has a row per ``shard`` and ``origin`` in it: the shard holds so many ``blocks`` of
     that source, from its ``first_block`` on.
     """
 
-    block_words: int
     documents: DataFrame
     seats: DataFrame
 
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and target, and the words ``taken``."""
-        taken = F.aggregate("runs", F.lit(0).cast("bigint"), lambda sum_, run: sum_ + run["words"])
+        taken = F.aggregate("pieces.words", F.lit(0).cast("bigint"), lambda total, n: total + n)
         return self.documents.select(
             "key.doc_id", "size", "source_size", "target", taken.alias("taken"), "origin.source"
         )
@@ -59,38 +56,17 @@ class Mix:
 
     def pieces(self) -> DataFrame:
         """What fills the blocks: ``words`` words of a document, from its ``first_word`` on."""
-        begin, block = F.col("position"), F.col("block")
-        end = begin + F.col("words")
-        first = F.greatest(_whole(begin, self.block_words), "first_block")
-        last_in_shard = F.col("first_block") + F.col("blocks") - 1
-        last = F.least(_whole(end - 1, self.block_words), last_in_shard)
-        low = F.greatest(begin, block * self.block_words)
-        high = F.least(end, (block + 1) * self.block_words)
-        runs = self.documents.select("key", "origin", F.inline("runs"))
-        return (
-            look_up(runs, self.seats, ["origin"], "inner")
-            .where(first <= last)
-            .withColumn("block", F.explode(F.sequence(first, last)))
-            .select(
-                "shard",
-                "origin.source",
-                "block",
-                (low % self.block_words).alias("offset"),
-                "key.doc_id",
-                (F.col("first_word") + low - begin).alias("first_word"),
-                (high - low).alias("words"),
-            )
-        )
+        return self.documents.select("origin.source", "key.doc_id", F.inline("pieces"))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The planned documents with all their columns, one row for each time they are taken.
 
         Where only part of a document is taken, ``text`` is that part and ``n_chars``, if there is
-        such a column, its length. Documents without words are never taken.
+        such a column, its length. Documents without words are never taken. ``docs`` must be the
+        rows that were planned; those that differ only in further columns keep their own.
         """
-        rows = docs.select(document_key(), _origin(), F.struct("*").alias("row"))
-        rows = rows.withColumn("rest", F.to_json(F.col("row").dropFields("text")))
-        runs = self.documents.select("key", "origin", "size", F.inline("runs"))
+        rows = docs.select(*_identity(), F.struct("*").alias("row"))
+        runs = self.documents.select(*_IDENTITY, "size", F.inline(_unbroken_runs(F.col("pieces"))))
         words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
         first, count = F.col("first_word").cast("int") + 1, F.col("words").cast("int")
         excerpt = F.array_join(F.slice(words, first, count), "")
@@ -98,8 +74,8 @@ class Mix:
         if "n_chars" in docs.columns:
             part = part.withField("n_chars", F.length(excerpt).cast(dict(docs.dtypes)["n_chars"]))
         return (
-            first_per_key(rows, ["key", "origin"], ["rest"])
-            .join(runs, ["key", "origin"])
+            rows.dropDuplicates(_IDENTITY)
+            .join(runs, _IDENTITY)
             .select(F.when(count < F.col("size"), part).otherwise(F.col("row")).alias("row"))
             .select("row.*")
         )
@@ -111,7 +87,7 @@ def plan_mix(
     volume: float = 1.0,
     max_epochs: float = 1.0,
     n_shards: int = 16,
-    block_words: int | None = None,
+    block_words: int = BLOCK_WORDS,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``volume`` times the words of ``docs``, which also need a ``source``.
@@ -122,30 +98,44 @@ def plan_mix(
     A document's size is its number of words between ASCII white space; that of a null text is 0.
     A repeated row is a document of its own. Equal quotients go to the source that comes first, so
     the plan depends only on the rows and the seed. How many words a source gets does not depend
-    on ``block_words``: one with less than a block gets a single short block.
+    on ``block_words``: one with less than a block gets a single short block, and a very long
+    document simply spans many.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or min(values) < 0 or volume < 0 or max_epochs <= 0:
         raise ValueError("Weights and volume must not be negative, and max_epochs must be positive")
+    if min(n_shards, block_words) < 1:
+        raise ValueError("There must be at least one shard, and one word in a block")
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
-    sized = materialize(docs.select(document_key(), _origin(), size.alias("size")))
-    sources = materialize(_with_targets(*_weighted_sources(sized, weights), volume, max_epochs))
-    block_words = block_words or _default_block(sources)
-    sources = materialize(_with_quotas(sources))
-    placed = _in_ring(sized, sources, seed)
-    runs = _selected_runs(block_words, max_epochs, seed).alias("runs")
-    documents = placed.select("key", "origin", "size", "source_size", "target", runs)
-    return Mix(block_words, documents, _in_shards(sources, block_words, n_shards))
+    sized = materialize(docs.select(*_identity(), size.alias("size")))
+    sources = _with_targets(*_weighted_sources(sized, weights), volume, max_epochs)
+    whole_words = F.least(F.round("target"), F.floor("capacity")).cast("bigint")
+    sources = materialize(sources.withColumn("mix_words", whole_words))
+    seats = materialize(_in_shards(sources, block_words, n_shards))
+    stretched = _with_stretches(sources, seats, block_words, seed)
+    placed = look_up(_in_line(sized, seed), stretched, ["origin"], "inner", ["key"])
+    pieces = _selected_pieces(block_words).alias("pieces")
+    return Mix(placed.select(*_IDENTITY, "size", "source_size", "target", pieces), seats)
+
+
+def _identity() -> list[Column]:
+    """What tells a row from others: its ``key``, its ``origin`` and a hash of all the rest."""
+    rest = F.to_json(F.struct("*").dropFields("text"))
+    return [document_key(), _origin(), F.xxhash64(rest).alias("variant")]
 
 
 def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
-def _whole(dividend: Column, divisor: int) -> Column:
+def _whole(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor).cast("bigint"))
 
 
+def _product(first: Column, second: Column) -> Column:
+    return first.cast("decimal(18, 0)") * second.cast("decimal(18, 0)")
+
+
 def _weighted_sources(sized: DataFrame, weights: Weights) -> tuple[DataFrame, Groups]:
     spark = sized.sparkSession
     sources = materialize(sized.groupBy("origin").agg(F.sum("size").alias("source_size")))
@@ -178,27 +168,11 @@ def _with_targets(
     return sources.withColumn("target", F.least(capacity, weight * (level or 0.0)))
 
 
-def _default_block(sources: DataFrame) -> int:
-    smallest = sources.where(F.col("target") > 0).agg(F.min("target")).first()[0] or 0
-    return min(max(int(smallest / BLOCKS_PER_SMALLEST_TARGET), 1), LONGEST_BLOCK)
-
-
-def _with_quotas(sources: DataFrame) -> DataFrame:
-    """Add ``quota``: the whole words that a source gives to the mix."""
-    claim = F.least("target", F.floor("capacity"))
-    claims = sources.where(claim > 0).withColumns({"claim": claim, "supply": F.ceil(claim)})
-    wanted = claims.agg(F.sum(claim.cast("decimal(28, 6)"))).first()[0]
-    won = _apportion(claims, [round(wanted or 0)])
-    return sources.join(won, "origin", "left").select(
-        *sources.columns, F.zeroifnull("seats").alias("quota")
-    )
-
-
 def _in_shards(sources: DataFrame, block_words: int, n_shards: int) -> DataFrame:
     """A shard holds the blocks that are seated by its end, but not by that of the shard before."""
-    quota = F.col("quota")
-    supply = _whole(quota + block_words - 1, block_words)
-    claims = sources.where(quota > 0).withColumns({"claim": quota, "supply": supply})
+    words = F.col("mix_words")
+    supply = _whole(words + block_words - 1, block_words)
+    claims = sources.where(words > 0).withColumns({"claim": words, "supply": supply})
     n_blocks = claims.agg(F.sum("supply")).first()[0] or 0
     ends = [((shard + 1) * n_blocks + n_shards - 1) // n_shards for shard in range(n_shards)]
     before = F.lag("seats", 1, 0).over(Window.partitionBy("origin").orderBy("house_no"))
@@ -239,10 +213,36 @@ def _apportion(claims: DataFrame, houses: list[int]) -> DataFrame:
     return seated.groupBy("house_no", "origin").agg(F.sum("seats").alias("seats"))
 
 
-def _in_ring(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Add the source's columns and ``start``: the words before a document in its source's ring.
+def _with_stretches(sources: DataFrame, seats: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """Add a source's ``epochs`` and its ``stretches``, from block ``low`` up to ``high`` each."""
+    words, size, epochs = F.col("mix_words"), F.col("source_size"), F.col("epochs")
+    spare = _whole(epochs * size - words, block_words)
+    certain, wanted = (
+        _whole(n_words + block_words - 1, block_words) for n_words in ((epochs - 1) * size, words)
+    )
+
+    def in_line(seated: Column) -> Column:
+        chosen = F.greatest(seated - certain, F.lit(0))
+        return seated + _whole(_product(spare, chosen), F.greatest(wanted - certain, F.lit(1)))
+
+    first, blocks = F.col("first_block"), F.col("blocks")
+    stretch = F.struct(
+        "shard",
+        first,
+        blocks,
+        in_line(first).alias("low"),
+        in_line(first + blocks).alias("high"),
+        F.xxhash64(F.lit(seed), "origin", "shard").alias("draw"),
+    )
+    sources = sources.withColumn("epochs", _whole(words - 1, F.greatest(size, F.lit(1))) + 1)
+    listed = seats.join(sources, "origin").groupBy("origin")
+    return sources.join(listed.agg(F.collect_list(stretch).alias("stretches")), "origin", "left")
+
 
-    The ring is summed in arcs, one per shuffle partition or so, whose number does not change it.
+def _in_line(sized: DataFrame, seed: int) -> DataFrame:
+    """Add ``start``: the words before a document in its source's line.
+
+    The line is summed in arcs, one per shuffle partition or so, whose number does not change it.
     """
     arc_bits = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
@@ -257,25 +257,55 @@ def _in_ring(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
         drawn.groupBy("origin", "arc")
         .agg(F.sum("size").alias("size"))
         .select("origin", "arc", words_before(["origin"], ["arc"]).alias("arc_start"))
-        .join(sources, "origin")
     )
-    placed = drawn.withColumn("start", words_before(["origin", "arc"], ["draw", "key"]))
+    placed = drawn.withColumn("start", words_before(["origin", "arc"], ["draw", "key", "variant"]))
     placed = look_up(placed, arcs, ["origin", "arc"], "inner")
     return placed.withColumn("start", F.col("arc_start") + F.col("start"))
 
 
-def _selected_runs(block_words: int, max_epochs: float, seed: int) -> Column:
-    """A document's words in each turn of the selection around the ring, with their position."""
-    ring, size = F.greatest("source_size", F.lit(1)), F.col("size")
-    first_block = F.pmod(F.xxhash64(F.lit(seed), "origin"), _whole(ring, block_words) + 1)
-    start = F.pmod(F.col("start") - first_block * block_words, ring)
+def _selected_pieces(block_words: int) -> Column:
+    """A document's words in each selected block, with that block's ``shard`` and number."""
+
+    def piece(begin: Column, block: Column) -> Column:
+        def if_selected(stretch: Column) -> Column:
+            length, quota = stretch["high"] - stretch["low"], stretch["blocks"]
+            # Stepping by the quota passes a multiple of the length at exactly that many blocks.
+            steps = _product(block - stretch["low"], quota) + F.pmod(stretch["draw"], length)
+            number, opens = stretch["first_block"] + _whole(steps, length), block * block_words
+            room = F.least(F.lit(block_words), F.col("mix_words") - number * block_words)
+            low, high = F.greatest(begin, opens), F.least(begin + F.col("size"), opens + room)
+            taken = F.struct(
+                stretch["shard"].alias("shard"),
+                number.alias("block"),
+                (low - opens).alias("offset"),
+                (low - begin).alias("first_word"),
+                (high - low).alias("words"),
+            )
+            return F.when((steps % length + quota >= length) & (low < high), taken)
+
+        around = F.filter("stretches", lambda one: block.between(one["low"], one["high"] - 1))
+        return F.get(F.transform(around, if_selected), 0)
+
+    def in_epoch(epoch: Column) -> Column:
+        begin = F.col("start") + epoch * F.col("source_size")
+        blocks = F.sequence(_whole(begin, block_words), _whole(begin + F.col("size"), block_words))
+        return F.transform(blocks, lambda block: piece(begin, block))
+
+    pieces = F.flatten(F.transform(F.sequence(F.lit(0), F.col("epochs") - 1), in_epoch))
+    return F.filter(pieces, lambda one: one.isNotNull())
 
-    def run(turn: Column) -> Column:
-        begin = start + turn * ring
-        low, high = F.greatest(begin, F.lit(0)), F.least(begin + size, "quota")
-        return F.struct(
-            low.alias("position"), (low - begin).alias("first_word"), (high - low).alias("words")
-        )
 
-    turns = F.sequence(F.lit(-1), F.lit(math.ceil(max_epochs) - 1))
-    return F.filter(F.transform(turns, run), lambda taken: taken["words"] > 0)
+def _unbroken_runs(pieces: Column) -> Column:
+    """``first_word`` and ``words`` of the pieces, with those that follow each other joined."""
+    starts = pieces["first_word"]
+    ends = F.transform(pieces, lambda one: one["first_word"] + one["words"])
+
+    def goes_on(i: Column) -> Column:
+        before, after = F.get(pieces, i), F.get(pieces, i + 1)
+        return (before["first_word"] + before["words"]).eqNullSafe(after["first_word"])
+
+    return F.zip_with(
+        F.filter(starts, lambda _, i: ~goes_on(i - 1)),
+        F.filter(ends, lambda _, i: ~goes_on(i)),
+        lambda start, end: F.struct(start.alias("first_word"), (end - start).alias("words")),
+    )

@@ -7,6 +7,8 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,16 @@ def bag(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def spark_hash(*values: int | np.int64 | str | bytes | None) -> int:
+    """Spark's ``xxhash64``. A plain integer has 32 bits."""
+    state = 42
+    for value in values:
+        if value is not None:
+            data = np.int32(value) if isinstance(value, int) else value
+            state = xxhash.xxh64_intdigest(data.encode() if isinstance(data, str) else data, state)
+    return state - (state >> 63 << 64)
+
+
 def runs_python(frame: DataFrame) -> bool:
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("EvalPython|InArrow|InPandas", plan))

@@ -2,14 +2,15 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from lotwise.llm.jobs import source_mix, training_mix
 from lotwise.llm.mixing import plan_mix
-from tests.llm.support import bag, corpus, runs_python, words_of
-from tests.support import sample_folder
+from tests.llm.support import bag, corpus, runs_python, spark_hash, words_of
+from tests.support import load, sample_folder
 
 COLUMNS = "source string, n_chars bigint"
 
@@ -58,8 +59,7 @@ def test_quotas_equal_seats_handed_out_one_by_one(spark, either_way):
     rows = documents(1)
     sizes, weights = sizes_and_weights(rows)
     targets = targets_by_resharing(sizes, weights, 0.6, 2)
-    most = {name: math.ceil(targets[name]) for name in weights}
-    words = Counter(seated_one_by_one(targets, most, round(sum(targets.values()))))
+    words = {name: math.floor(targets[name] + 0.5) for name in weights}
     supply = {name: math.ceil(words[name] / 25) for name in weights}
     n_seats = sum(supply.values())
     won, quotas, blocks = Counter(), Counter(), []
@@ -74,14 +74,63 @@ def test_quotas_equal_seats_handed_out_one_by_one(spark, either_way):
     assert bag(filled) == bag(blocks)
 
 
+def taken_by_plain_loop(rows: list[tuple], block_words: int, n_shards: int = 16) -> Counter:
+    """Seat the blocks one by one, then let each shard select its quota in its stretch."""
+    sizes, weights = sizes_and_weights(rows)
+    targets = targets_by_resharing(sizes, weights, 1.5, 2)
+    words = {name: math.floor(targets[name] + 0.5) for name in weights}
+    supply = {name: math.ceil(words[name] / block_words) for name in weights}
+    winners, quotas = seated_one_by_one(words, supply, sum(supply.values())), defaultdict(Counter)
+    for seat, name in enumerate(winners):
+        quotas[name][seat * n_shards // len(winners)] += 1
+
+    taken, shuffled = Counter(), sorted(rows, key=lambda row: spark_hash(0, *key_of(row)))
+    for name, own in quotas.items():
+        epoch = [n for n, text, source in shuffled if source == name for _ in words_of(text)]
+        line = epoch * math.ceil(words[name] / len(epoch))
+        certain = math.ceil((len(line) - len(epoch)) / block_words)
+        spare, seated, low, selected = (len(line) - words[name]) // block_words, 0, 0, []
+        for shard, quota in own.items():
+            seated += quota
+            high = seated + spare * max(seated - certain, 0) // max(supply[name] - certain, 1)
+            credit = spark_hash(0, name, shard) % (high - low)
+            for block in range(low, high):
+                is_due, credit = divmod(credit + quota, high - low)
+                selected += line[block * block_words : (block + is_due) * block_words]
+            low = high
+        taken.update(selected[: words[name]])
+    return taken
+
+
+def key_of(row: tuple) -> list[np.int64]:
+    return [np.int64(row[0]), np.int64(spark_hash(row[1]))]
+
+
+@pytest.mark.parametrize("block_words", [1024, 60])
+def test_the_job_takes_the_blocks_that_the_shards_select(spark, block_words):
+    folder = sample_folder("sf0.01")
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in load(folder, "documents")]
+    usage = source_mix(spark, folder, block_words=block_words).select("doc_id", "taken")
+    taken = Counter(dict(usage.collect()))
+    assert taken == taken_by_plain_loop(rows, block_words)
+    assert taken != taken_by_plain_loop(rows, block_words, n_shards=1)
+
+
+def test_rows_that_differ_only_in_further_columns_keep_their_own(spark):
+    docs = corpus(spark, [(1, "a b", "x", lang) for lang in "ppq"], "source string, lang string")
+    mixed = plan_mix(docs, [1], volume=2, max_epochs=2).apply(docs)
+    assert sorted(row.lang for row in mixed.collect()) == [*"ppppqq"]
+
+
 def test_a_tiny_source_beside_a_very_large_one_gets_its_target(spark):
     # Many epochs make five billion words of half a million.
     rows = [(n, "word " * 50_000, "large") for n in range(10)] + [(10, "a b c", "tiny")]
     targets = {"large": 5_000_029_993, "tiny": 7}
     docs = corpus(spark, rows, "source string")
-    mix = plan_mix(docs, targets, volume=10_000, max_epochs=10_001)
-    assert taken_by_source(mix) == targets and mix.block_words == 1
-    assert dict(mix.quotas().groupBy("source").sum("blocks").collect()) == targets
+    mix = plan_mix(docs, targets, volume=10_000, max_epochs=10_001, block_words=2**17)
+    assert taken_by_source(mix) == targets
+    blocks = dict(mix.quotas().groupBy("source").sum("blocks").collect())
+    assert blocks == {name: math.ceil(words / 2**17) for name, words in targets.items()}
 
 
 def test_a_source_s_last_block_may_be_short(spark):
@@ -95,7 +144,7 @@ def test_a_source_s_last_block_may_be_short(spark):
 def test_usage_pieces_and_mixed_rows_hold_the_same_words(spark):
     rows = documents(2)
     docs = corpus(spark, rows, COLUMNS)
-    mix = training_mix(docs)
+    mix = training_mix(docs, block_words=100)
     usage, mixed = mix.usage().collect(), mix.apply(docs)
     texts = {row[0]: words_of(row[1]) for row in rows}
     from_pieces = Counter(
@@ -108,8 +157,8 @@ def test_usage_pieces_and_mixed_rows_hold_the_same_words(spark):
     assert max(from_pieces.values()) == 2 and mixed.columns == docs.columns
     assert all(row.n_chars == len(row.text) for row in mixed_rows)
     assert all(row.taken == sum(from_pieces[word] for word in texts[row.doc_id]) for row in usage)
-    cut = {(row.source, row.doc_id) for row in mixed_rows if row.text.split() != texts[row.doc_id]}
-    assert max(Counter(source for source, _ in cut).values()) <= 2
+    twice = {row.doc_id for row in usage if row.taken == 2 * row.size}
+    assert all(row.text.split() == texts[row.doc_id] for row in mixed_rows if row.doc_id in twice)
     assert len(usage) == len(rows) and not runs_python(mixed)
 
 
