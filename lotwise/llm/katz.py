@@ -31,17 +31,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.batches import hash_words, in_portions, offsets, owners, places, portions
 from lotwise.llm.corpus import doc_id
-from lotwise.llm.sharded import (
-    MESSAGE,
-    Fields,
-    answered,
-    deal,
-    keep_freed_memory,
-    pack,
-    rows_of,
-    store,
-    sum_by_key,
-)
+from lotwise.llm.sharded import MESSAGE, Fields, answered, deal, pack, rows_of, store, sum_by_key
 from lotwise.runtime import materialize_phase
 
 # Counts above this are trusted as they are.
@@ -54,6 +44,8 @@ NUMBERED_WORDS = 1 << 18
 TOKENS_PER_SHARD = 1_000_000
 BLOCK_BYTES = 8 << 20
 
+# Only used to estimate the number of blocks, and on the high side.
+_TOKEN_BYTES = 8
 _END = np.uint64(0)
 # Masses are summed as integers in these units, which makes them independent of the order of rows.
 _DISCOUNT_UNIT, _PROBABILITY_UNIT = 2.0**-24, 2.0**-62
@@ -143,12 +135,14 @@ def fit_katz_model(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYT
     n_with_count = dict(words.groupBy("count").agg(F.count("*")).collect())
     n_tokens = sum(count * n for count, n in n_with_count.items())
     n_shards = max(2 * context.defaultParallelism, math.ceil(n_tokens / TOKENS_PER_SHARD))
+    n_blocks = n_tokens * _TOKEN_BYTES // block_bytes
     numbered = context.broadcast(_commonest(words, n_with_count))
 
     counts = [store(lambda: _unigram_counts(words, numbered, n_shards))]
     discounts, backoffs = [Discounts.good_turing(n_with_count)], []
     for length in range(2, order + 1):
-        counts.append(store(lambda: _gram_counts(texts, length, numbered, n_shards, block_bytes)))
+        dealt = partial(_dealt_grams, texts, length, numbered, n_shards, block_bytes)
+        counts.append(store(lambda: sum_by_key(dealt(), n_blocks, width=length)))
         discounts.append(Discounts.good_turing(_counts_of_counts(counts[-1])))
         backoffs.append(store(lambda: _backoff_weights(counts, discounts, n_tokens, n_shards)))
 
@@ -163,7 +157,6 @@ def fit_katz_model(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYT
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts, and how many each has."""
-    keep_freed_memory()
     hashed = [hash_words(texts[rows]) for rows in portions(texts)]
     hashes, n_words = map(np.concatenate, zip(*hashed))
     return np.insert(hashes, offsets(n_words)[1:], _END), n_words + 1
@@ -218,10 +211,11 @@ def _unigram_counts(words: DataFrame, numbered: Broadcast, n_shards: int) -> Dat
             hashes, counts = (column.to_numpy().view(np.uint64) for column in batch.columns)
             yield deal(_codes(hashes, index)[None], counts[None], n_shards)
 
-    return sum_by_key(words.mapInArrow(recode, MESSAGE), width=1)
+    # The words are distinct already, so together they are like one sender.
+    return sum_by_key(words.mapInArrow(recode, MESSAGE), n_senders=1, width=1)
 
 
-def _gram_counts(
+def _dealt_grams(
     texts: DataFrame, length: int, numbered: Broadcast, n_shards: int, block_bytes: int
 ) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +225,7 @@ def _gram_counts(
             grams = _grams(_codes(hashes, index), n_tokens, length)
             yield deal(grams, np.ones_like(grams[:1]), n_shards)
 
-    return sum_by_key(texts.mapInArrow(count, MESSAGE), width=length)
+    return texts.mapInArrow(count, MESSAGE)
 
 
 def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
@@ -270,7 +264,7 @@ def _backoff_weights(
         return np.log10(weight).view(np.uint64)[None]
 
     messages = answered(counts[-1], questions, n_shards, masses, MESSAGE)
-    return sum_by_key(messages, length - 1, weights)
+    return sum_by_key(messages, n_shards, length - 1, weights)
 
 
 def _token_blocks(docs: DataFrame, numbered: Broadcast, block_bytes: int) -> DataFrame:

@@ -5,14 +5,16 @@ of the text in every shuffle. So a task first reduces its keys to the distinct o
 one row to each shard, holding all its keys for that shard as variable-length integers. Keys are
 dealt by the hash of the whole key, so frequent words and contexts do not make any shard larger.
 
+The shard of a frequent key would still hear from every task. So where senders are many, they are
+divided among *relays*, which combine their messages to each shard into one.
+
 Keys and values are matrices of unsigned 64-bit integers, with one matrix row per field. Two keys
 of a task are taken to be the same if their 64-bit hashes are.
 """
 
 from __future__ import annotations
 
-import ctypes
-import platform
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -27,6 +29,8 @@ from lotwise.runtime import materialize_phase
 # A table is a row per part, and a message is on its way to a part, with the sender in ``origin``.
 TABLE = "part bigint, fields array<binary>"
 MESSAGE = f"{TABLE}, origin bigint"
+# A shard or relay takes the messages of about this many senders at most.
+MAX_SENDERS = 1 << 16
 
 # These rows take megabytes each, so the Parquet writer has to check its buffers after every one.
 _LARGE_ROWS = {
@@ -45,31 +49,26 @@ def store(phase: Callable[[], DataFrame]) -> DataFrame:
     return materialize_phase(phase, _LARGE_ROWS)
 
 
-def keep_freed_memory() -> None:
-    """Have this worker reuse the memory of one block's arrays for those of the next.
-
-    By default the C library hands arrays of several megabytes back to the system at once, and
-    mapping them again can take longer than the work on them.
-    """
-    if platform.libc_ver()[0] == "glibc":
-        trim_threshold, mmap_threshold = -1, -3
-        ctypes.CDLL(None).mallopt(trim_threshold, 256 << 20)
-        ctypes.CDLL(None).mallopt(mmap_threshold, 32 << 20)
-
-
 def sum_by_key(
-    messages: DataFrame, width: int, finish: Callable[[np.ndarray], np.ndarray] = lambda sums: sums
+    messages: DataFrame,
+    n_senders: int,
+    width: int,
+    finish: Callable[[np.ndarray], np.ndarray] = lambda sums: sums,
 ) -> DataFrame:
     """A table of the keys that :func:`deal` sent, each followed by ``finish`` of its sums."""
 
-    def add_up(received: pa.Table) -> pa.Table:
+    def add_up(received: pa.Table, finish: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         fields = np.array(unpack(received["fields"].to_pylist()))
         keys, sums = _sum_equal_keys(fields[:width], fields[width:])
         order = _by_leading_code(keys)
         packed = pack([field[order] for field in (*keys, *finish(sums))])
         return pa.table({"part": received["part"][:1], "fields": packed})
 
-    return messages.groupBy("part").applyInArrow(add_up, TABLE)
+    if n_senders > MAX_SENDERS:
+        relay = _relay(F.xxhash64(F.spark_partition_id(), "fields"), n_senders)
+        relays = messages.withColumn("relay", relay).groupBy("part", "relay")
+        messages = relays.applyInArrow(lambda received: add_up(received, np.asarray), TABLE)
+    return messages.groupBy("part").applyInArrow(lambda received: add_up(received, finish), TABLE)
 
 
 def deal(keys: np.ndarray, values: np.ndarray, n_shards: int) -> pa.RecordBatch:
@@ -84,6 +83,7 @@ def look_up(
     keys_of: Callable[[Fields], np.ndarray],
     tables: Sequence[DataFrame],
     n_shards: int,
+    may_relay: bool,
 ) -> DataFrame:
     """Ask tables with one value per key for the keys of each part; :func:`answered` takes it on."""
 
@@ -105,12 +105,40 @@ def look_up(
             *keys, stored = unpack([row["fields"]])
             found = pd.Index(hash_rows(keys)).get_indexer(wanted)
             values[row["tag"]] = np.where(found < 0, 0, stored[found])
-        sizes = [np.count_nonzero(np.frombuffer(own[0], np.uint8) < 128) for own in asked]
-        packed = pack(values, offsets(sizes))
+        packed = pack(values, offsets(_sizes(asked)))
         return pa.table({"part": requests["origin"], "fields": packed, "origin": requests["part"]})
 
-    requests = parts.mapInArrow(ask, MESSAGE).groupBy("part")
-    return requests.cogroup(_tagged(tables).groupBy("part")).applyInArrow(answer, MESSAGE)
+    requests = parts.mapInArrow(ask, MESSAGE)
+    if may_relay and (n_senders := parts.count()) > MAX_SENDERS:
+        return _relayed(requests, n_senders, tables, n_shards)
+    shards = requests.groupBy("part").cogroup(_tagged(tables).groupBy("part"))
+    return shards.applyInArrow(answer, MESSAGE)
+
+
+def _relay(sender: Column, n_senders: int) -> Column:
+    return F.pmod(sender, F.lit(math.ceil(n_senders / MAX_SENDERS)))
+
+
+def _relayed(
+    requests: DataFrame, n_senders: int, tables: Sequence[DataFrame], n_shards: int
+) -> DataFrame:
+    """The same replies as from the shards, by relays that each ask one shard for a key once."""
+
+    def bundle(received: pa.Table) -> pa.Table:
+        asked = received["fields"].to_pylist()
+        addresses = (received[name].to_numpy() for name in ("origin", "part"))
+        return pa.table({"fields": pack([*unpack(asked), _sizes(asked), *addresses])})
+
+    def reply(fields: Fields, answers: list[np.ndarray]) -> pa.RecordBatch:
+        sizes, senders, shards = (field.view(np.int64) for field in fields[-3:])
+        packed = pack(answers[0], offsets(sizes))
+        return pa.record_batch({"part": senders, "fields": packed, "origin": shards})
+
+    relays = requests.withColumn("relay", _relay(F.xxhash64("origin"), n_senders))
+    bundles = relays.groupBy("part", "relay").applyInArrow(bundle, "fields array<binary>")
+    parts = store(lambda: bundles.select(F.monotonically_increasing_id().alias("part"), "fields"))
+    question = (lambda fields: np.array(fields[:-3]), tables)
+    return answered(parts, [question], n_shards, reply, MESSAGE, may_relay=False)
 
 
 def answered(
@@ -119,13 +147,14 @@ def answered(
     n_shards: int,
     use: Callable[[Fields, list[np.ndarray]], pa.RecordBatch],
     schema: str,
+    may_relay: bool = True,
 ) -> DataFrame:
     """Call ``use`` with each part's fields and, per question, the values found for its keys.
 
     A question is a function that lists a part's keys, and the tables to look them up in. Its answer
     has a row per table and a column per key, with 0 where a table lacks the key.
     """
-    replies = [store(lambda: look_up(parts, *question, n_shards)) for question in questions]
+    replies = [store(lambda: look_up(parts, *asked, n_shards, may_relay)) for asked in questions]
     shapes = [(keys_of, len(tables)) for keys_of, tables in questions]
 
     def receive(part: pa.Table, received: pa.Table) -> pa.Table:
@@ -170,10 +199,14 @@ def pack(fields: Sequence[np.ndarray], bounds: np.ndarray | None = None) -> pa.L
 
 def unpack(cells: Iterable[Sequence[bytes]]) -> Fields:
     """The fields of packed cells, laid end to end."""
-    keep_freed_memory()
     return [_decode(np.frombuffer(b"".join(field), np.uint8)) for field in zip(*cells)]
 
 
+def _sizes(cells: Iterable[Sequence[bytes]]) -> np.ndarray:
+    """How many values the first field of each packed cell has."""
+    return np.array([np.count_nonzero(np.frombuffer(cell[0], np.uint8) < 128) for cell in cells])
+
+
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lowest bits first; the high bit of a byte says that another follows."""
     lengths = np.ones(len(values), np.uint8)

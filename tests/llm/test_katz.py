@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lotwise.llm import katz
+from lotwise.llm import katz, sharded
 from lotwise.llm.jobs import language_model_scores
 from lotwise.llm.katz import LEAST_DISCOUNT, fit_katz_model
 from lotwise.llm.sharded import pack, unpack
@@ -93,6 +93,25 @@ def test_scores_equal_the_definition(spark, monkeypatch, order):
     assert {row[0]: row[1:] for row in scored} == {doc: plain.row(text) for doc, text in rows}
 
 
+def test_with_relays_no_task_hears_from_all_blocks_and_scores_stay_the_same(spark, monkeypatch):
+    unpack_cells = sharded.unpack
+
+    def unpack_few(cells):
+        cells = list(cells)
+        if len(cells) > 60:
+            raise MemoryError("heard from too many blocks")
+        return unpack_cells(cells)
+
+    monkeypatch.setattr(sharded, "unpack", unpack_few)
+    texts = zipf_texts(1, 200)
+    docs, plain = corpus(spark, enumerate(texts)), PlainKatz(texts, order=2)
+    with pytest.raises(Exception, match="too many blocks"):
+        fit_katz_model(docs, block_bytes=150)
+    monkeypatch.setattr(sharded, "MAX_SENDERS", 16)
+    scored = fit_katz_model(docs, block_bytes=150).score(docs, block_bytes=150).collect()
+    assert {row[0]: row[1:] for row in scored} == dict(enumerate(map(plain.row, texts)))
+
+
 def test_the_definition_gives_every_context_a_total_of_one():
     plain = PlainKatz(zipf_texts(1, 150) + ["only this"] * 9, order=3)
     for context in [*list(plain.after)[:60], ("only",), (END, "only"), ("w1", "never")]:
