@@ -67,6 +67,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = Location(spark, folder).uri()
+    # A folder that PyArrow cannot open should fail the job before its texts are shuffled.
+    _locate(folder)
     own_encoder = TokenEncoder(tokenizer_path(tokenizer_file).read_text(encoding="utf-8"))
     largest_id = max(own_encoder.n_ids - 1, layout.end_id, layout.pad_id)
     id_type = np.uint16 if largest_id < 2**16 else np.uint32
@@ -241,5 +243,7 @@ def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and the name in it, for a path as Spark writes it: without escapes."""
     name = re.sub("^file:(//)?", "", path)
     if re.match(r"\w+:/", name):
-        return pyarrow.fs.FileSystem.from_uri(quote(name, safe=":/@"))
+        # Hadoop has its own names for the scheme of S3.
+        uri = re.sub("^s3[an]:", "s3:", name)
+        return pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
     return pyarrow.fs.LocalFileSystem(use_mmap=True), name

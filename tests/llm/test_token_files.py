@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from contextlib import closing
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from lotwise.llm.token_files import (
     read_manifest,
     write_token_files,
 )
+from lotwise.sources.files import Location
 from tests.llm.support import corpus, prose
 from tests.support import sample_folder
 
@@ -108,3 +110,13 @@ def test_the_export_lists_every_document_with_the_checksum_of_its_ids(spark, tmp
         start += len(ids)
     exported = export_tokens(spark, folder, str(tmp_path / "100% new"))
     assert sorted(map(tuple, exported.collect())) == expected
+
+
+def test_a_folder_on_s3_is_opened_by_its_common_scheme_before_any_work(spark, tmp_path):
+    # The bucket is made up for the test, and never contacted.
+    on_s3 = patch.object(Location, "uri", return_value="s3a://bucket/my tokens")
+    with on_s3, patch("pyarrow.fs.FileSystem") as systems, pytest.raises(PermissionError):
+        systems.from_uri.side_effect = PermissionError
+        write_token_files(corpus(spark, [(1, "a")]), str(tmp_path), WORDS, Layout(end_id=1))
+    systems.from_uri.assert_called_once_with("s3://bucket/my%20tokens")
+    assert not any(tmp_path.iterdir())
