@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import hashlib
+import math
 import random
 from collections import Counter
 from statistics import mean
@@ -16,7 +18,7 @@ from lotwise.llm.fingerprints import (
     to_hex,
     update,
 )
-from tests.llm.support import bag, corpus, prose, runs_python
+from tests.llm.support import bag, corpus, prose, runs_python, spark_hash
 
 ZERO = "0" * 1024
 
@@ -25,6 +27,22 @@ def paragraphs(rng: random.Random, count: int) -> list[str]:
     return [" ".join(prose(rng, 20)) for _ in range(count)]
 
 
+def test_every_lane_is_the_sum_that_a_plain_loop_gives(spark):
+    rng = random.Random(9)
+    texts = ["\n".join(paragraphs(rng, count) * 2) + "\n\né🙂" for count in range(6)]
+    expected = []
+    for text in texts:
+        lanes = [0] * 128
+        for paragraph in filter(None, text.encode().split(b"\n")):
+            digest, weight = hashlib.sha256(paragraph).digest(), math.ceil(len(paragraph) ** 0.5)
+            for lane in range(128):
+                bits = spark_hash(lane, digest)
+                lanes[lane] += bits if lane < 64 else weight if bits & 2 else -weight
+        expected.append("".join(f"{total % 2**32:08x}" for total in lanes))
+    found = fingerprint_documents(corpus(spark, enumerate(texts))).collect()
+    assert bag(found) == list(enumerate(expected))
+
+
 def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark):
     rng = random.Random(1)
     lines = ["a", "b", "a b", "A", "a ", "", "é🙂"]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.llm.jobs import document_quality, quality_score
-from lotwise.llm.quality import fit_quality_classifier
+from lotwise.llm.quality import _dense, _terms, fit_quality_classifier
 from lotwise.runtime import small_frame
 from tests.llm.support import corpus, prose
 from tests.support import sample_folder
@@ -50,6 +50,19 @@ def test_scores_equal_a_vote_over_all_examples_one_text_at_a_time(classifier):
     assert any(0 < score < 1 for score in expected)
 
 
+def test_the_embedding_gives_the_cosines_of_a_full_singular_value_decomposition(spark):
+    rng = random.Random(7)
+    texts = [written(rng, n % 2 > 0) for n in range(60)]
+    marks = labels(spark, [(n, n % 2) for n in range(40)])
+    fitted = fit_quality_classifier(corpus(spark, enumerate(texts)), marks, dimensions=32)
+    terms = _dense(list(_terms(pa.array(texts)))).astype(float)
+    weighted = terms * (1 + np.log(41 / (1 + np.count_nonzero(terms[:40], axis=0))))
+    plain = weighted @ np.linalg.svd(weighted[:40], full_matrices=False).Vh[:32].T
+    plain /= np.linalg.norm(plain, axis=1, keepdims=True)
+    vectors = fitted.embed(pa.array(texts))
+    assert vectors @ vectors.T == pytest.approx(plain @ plain.T, abs=1e-3)
+
+
 def test_blank_very_long_and_repeated_rows_are_all_scored(spark, classifier):
     rng = random.Random(3)
     good, long_junk = written(rng, True), written(rng, True) + "!! ".join(prose(rng, 200_000))
