@@ -1,7 +1,8 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix, encode.
 
 Every stage takes the documents that the stage before it kept. All but the last return rows with the
-columns that they were given, whatever those are, and an empty table passes through them all.
+columns that they were given, whatever those are, and an empty table passes through them all. No
+stage shortens or skips a very long text, and none depends on the order of the rows.
 """
 
 from __future__ import annotations
@@ -9,34 +10,46 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.llm import jobs
+from lotwise.llm.corpus import WORD
 from lotwise.llm.decontamination import drop_contaminated
 from lotwise.llm.near_duplicates import drop_near_duplicates
 from lotwise.runtime import materialize_phase, spread
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Repeated rows fare alike.
+    """Drop the documents that the classifier rejects, and null or blank ones.
 
-    A null or blank text scores the share of good labels, and without labels nothing is rejected.
+    A score on the threshold passes, repeated rows fare alike, and without labels only blanks go.
     """
     score = jobs.quality_score(docs, jobs.corpus_table(spark, sf_dir, "labels"))
-    return spread(docs, "doc_id").where(score >= jobs.GOOD_QUALITY)
+    return spread(docs, "doc_id").where(F.col("text").rlike(WORD) & (score >= jobs.GOOD_QUALITY))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, once. Blank texts are groups of one."""
+    """Keep the least id of each group of near duplicates, once.
+
+    Blank texts are groups of one, and rows that tie on the id are ordered by their text's hash.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the benchmark. Null and empty texts overlap nothing."""
+    """Drop the documents that overlap a benchmark item in five words or more.
+
+    Null and empty texts overlap nothing, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, jobs.corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its target. Blank texts go."""
+    """Repeat or leave out documents until every source has its target.
+
+    Blank texts go, and a repeated row is a document of its own. A document that reaches into an
+    unselected block gives only its other words. Equal quotients go to the first source by name.
+    """
     return jobs.training_mix(docs).apply(docs)
 
 
