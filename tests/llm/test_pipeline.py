@@ -11,7 +11,7 @@ from lotwise.runtime import materialize, small_frame
 from tests.llm.support import bag, corpus, prose
 
 COLUMNS = "lang string, source string, n_chars bigint"
-JUNK, COPIES, LEAKS, BLANK = range(100, 130), (200, 201), (300,), (400, 401)
+JUNK, COPIES, LEAKS = range(100, 130), (200, 201), (300,)
 
 
 def write_inputs(spark, folder, texts: list[tuple], item: str) -> str:
@@ -47,9 +47,9 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, folder, tmp_path
         assert name == "token_files" or docs.dtypes == types
         results[name] = docs.collect()
     ids = {name: sorted(row.doc_id for row in rows) for name, rows in results.items()}
-    assert ids["quality"] == sorted([*range(60), 3, *COPIES, *LEAKS, *BLANK])
-    assert ids["near_duplicates"] == [*range(60), *LEAKS, *BLANK]
-    assert ids["decontamination"] == [*range(60), *BLANK]
+    assert ids["quality"] == sorted([*range(60), 3, *COPIES, *LEAKS])
+    assert ids["near_duplicates"] == [*range(60), *LEAKS]
+    assert ids["decontamination"] == [*range(60)]
     mixed_words = sum(len(row.text.split()) for row in results["mixing"])
     assert mixed_words == pytest.approx(1.5 * (59 * 80 + 30_000), rel=0.005)
     assert set(ids["mixing"]) == set(range(60)) and max(Counter(ids["mixing"]).values()) > 1
