@@ -31,14 +31,11 @@ from lotwise.llm.corpus import document_key, without_keys
 from lotwise.llm.sketches import band_keys, shingle_sets, similarity_sketches
 from lotwise.operators.components import contract_to_stars
 from lotwise.operators.groups import first_per_key, join_evenly, look_up
-from lotwise.operators.ordering import top_per_key
 from lotwise.runtime import materialize, materialize_phase
 
 # A round takes as many pivots per cell as keep its size comparisons within this many per row of
 # the corpus, and at least this many times those of the round before.
 COMPARISONS_PER_ROW, PIVOT_GROWTH = 128, 8
-# Intermediate tables get at most a file per this many shingles of the corpus, or one per core.
-SHINGLES_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -130,10 +127,8 @@ class _Grouping:
     def __init__(self, texts: DataFrame, similarity: Similarity):
         self.texts, self.similarity = texts, similarity
         self.sketched = materialize(_sketch(texts, similarity))
-        self.n_rows, n_shingles = self.sketched.agg(F.count("*"), F.sum("n_shingles")).first()
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        self.n_tasks = max(cores, (n_shingles or 0) // SHINGLES_PER_TASK)
-        distinct = self._reduce(
+        self.n_rows = self.sketched.count()
+        distinct = _reduce(
             self.sketched.where(F.col("n_shingles") > 0),
             ["digest"],
             key=_least_key(),
@@ -143,7 +138,7 @@ class _Grouping:
 
     def leaders(self) -> DataFrame:
         rooted = _with_component(self.nodes.drop("buckets"), self._components())
-        groups = self._reduce(rooted, ["component"], leader=_least_key(), size=F.sum("key_rows"))
+        groups = _reduce(rooted, ["component"], leader=_least_key(), size=F.sum("key_rows"))
         several = groups.where(F.col("size") > 1)
         led = look_up(rooted.drop("key_rows"), several, ["component"], "inner", ["node"])
         rows = self.sketched.drop("buckets")
@@ -156,29 +151,30 @@ class _Grouping:
         if members.isEmpty():
             return members.select("node", F.col("pivot").alias("root"))
         in_buckets = members.select(F.explode(F.array("node", "pivot")).alias("node"))
-        sets = materialize_phase(lambda: self._full_sets(self._only(self.nodes, in_buckets)))
+        sets = materialize_phase(lambda: self._full_sets(_only(self.nodes, in_buckets)))
         roots = materialize_phase(lambda: contract_to_stars(self._verify(members, sets)))
-        unsettled = materialize(self._in_mixed_groups(_with_component(members, roots), "bucket"))
+        unsettled = materialize(_in_mixed_groups(_with_component(members, roots), "bucket"))
         if unsettled.isEmpty():
             return roots
-        cells = materialize_phase(lambda: self._prefix_cells(self._only(sets, unsettled)))
+        cells = materialize_phase(lambda: self._prefix_cells(_only(sets, unsettled)))
         n_pivots = 0
         while n_open := (cells := materialize(self._open_cells(cells, roots))).count():
             # Small sets link most easily, so they go first. After that, any pair still open has an
             # end outside the cell's main component, which so is never compared with itself.
             choice = cells.where(F.col("component") != F.col("main")) if n_pivots else cells
             n_pivots = max(n_pivots * PIVOT_GROWTH, COMPARISONS_PER_ROW * self.n_rows // n_open, 1)
-            pivots = materialize(top_per_key(choice, ["cell"], ["size", "node"], n_pivots, "place"))
+            pivots = materialize(_pivots(choice, n_pivots))
             links = self._verify(self._pairs(cells, pivots), sets)
             if not links.isEmpty():
                 roots = materialize_phase(lambda: contract_to_stars(links.union(roots)))
-            cells = cells.join(pivots, ["cell", "node"], "left_anti").drop("component", "main")
+            cells = cells.join(pivots, ["cell", "node"], "left_anti")
+            cells = cells.drop("component", "main", "cell_rows")
         return roots
 
     def _bucket_members(self) -> DataFrame:
         """Each ``node`` of a ``bucket`` but the first, with that first one as its ``pivot``."""
         members = self.nodes.select("node", F.explode("buckets").alias("bucket"))
-        shared = self._reduce(members, ["bucket"], pivot=F.min("node")).where(F.col("key_rows") > 1)
+        shared = _reduce(members, ["bucket"], pivot=F.min("node")).where(F.col("key_rows") > 1)
         paired = join_evenly(members, materialize(shared), ["bucket"], ["node"])
         return paired.where(F.col("node") != F.col("pivot")).drop("key_rows")
 
@@ -193,16 +189,16 @@ class _Grouping:
                 yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
         wanted = look_up(self.texts, nodes.select("key", "node"), ["key"], "inner")
-        once = self._reduce(wanted, ["node"], text=F.first("text")).select("node", "text")
+        once = _reduce(wanted, ["node"], text=F.first("text")).select("node", "text")
         return once.mapInArrow(shingle, "node bigint, shingles array<bigint>")
 
     def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The linked pairs of ``node`` and ``pivot``, as a stored table of ``a`` and ``b``."""
         pairs = pairs.select(F.greatest("node", "pivot"), F.least("node", "pivot")).toDF("a", "b")
-        pairs = materialize(self._reduce(pairs, ["a", "b"]))
+        pairs = materialize(_reduce(pairs, ["a", "b"]))
         ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
         fetched = join_evenly(ends, sets, ["node"], ["a", "b"])
-        both = self._reduce(fetched, ["a", "b"], sets=F.collect_list("shingles"))
+        both = _reduce(fetched, ["a", "b"], sets=F.collect_list("shingles"))
         first, second = F.col("sets")[0], F.col("sets")[1]
         overlap = F.size(F.array_intersect(first, second))
         linked = self.similarity.suffices(overlap, F.size(first).cast("bigint"), F.size(second))
@@ -216,7 +212,7 @@ class _Grouping:
         """
         sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
         held = sized.select("node", "size", F.explode("shingles").alias("cell"))
-        shared = self._reduce(held, ["cell"]).where(F.col("key_rows") > 1)
+        shared = _reduce(held, ["cell"]).where(F.col("key_rows") > 1)
         commonest_first = Window.partitionBy("node").orderBy(F.desc("key_rows"), "cell")
         return (
             join_evenly(held, materialize(shared), ["cell"], ["node"])
@@ -229,8 +225,12 @@ class _Grouping:
 
         ``main`` is the component of a row drawn at random, and so most likely the cell's largest.
         """
-        totals = {"smallest": F.min("size"), "main": F.min_by("component", F.xxhash64("node"))}
-        mixed = self._in_mixed_groups(_with_component(cells, roots), "cell", **totals)
+        totals = {
+            "smallest": F.min("size"),
+            "main": F.min_by("component", F.xxhash64("node")),
+            "cell_rows": F.count("*"),
+        }
+        mixed = _in_mixed_groups(_with_component(cells, roots), "cell", **totals)
         could_link = self.similarity.suffices(F.col("rest"), F.col("size"), F.col("smallest"))
         return mixed.where(could_link).drop("smallest")
 
@@ -245,21 +245,34 @@ class _Grouping:
             & self.similarity.suffices(most_overlap, F.col("size"), F.col("pivot_size"))
         )
 
-    def _in_mixed_groups(self, rows: DataFrame, group: str, **totals: Column) -> DataFrame:
-        """The rows of the groups that hold several components, with any totals of their group."""
-        is_mixed = F.min("component") < F.max("component")
-        mixed = self._reduce(rows, [group], is_mixed=is_mixed, **totals).where("is_mixed")
-        return look_up(rows, mixed, [group], "inner", ["node"]).drop("is_mixed", "key_rows")
-
-    def _only(self, per_node: DataFrame, mentions: DataFrame) -> DataFrame:
-        """The rows of the nodes that are mentioned at least once."""
-        return look_up(per_node, self._reduce(mentions, ["node"]), ["node"], "left_semi")
-
-    def _reduce(self, rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
-        """A row per key with its ``key_rows`` and totals, in as many tasks as the corpus needs."""
-        named = (total.alias(name) for name, total in totals.items())
-        reduced = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"), *named)
-        return reduced.coalesce(self.n_tasks)
+
+def _pivots(cells: DataFrame, n_pivots: int) -> DataFrame:
+    """All rows of a small cell. A larger one is dealt into lots that each give their smallest set.
+
+    The lots are separate keys of an aggregate, so even the largest cell is shared among tasks.
+    """
+    drawn = F.pmod(F.xxhash64("node", F.lit(n_pivots)), F.lit(n_pivots))
+    lot = F.when(F.col("cell_rows") <= n_pivots, F.col("node")).otherwise(drawn)
+    smallest = F.min(F.struct("size", "node", "rest", "component")).alias("smallest")
+    return cells.groupBy("cell", lot).agg(smallest).select("cell", "smallest.*")
+
+
+def _in_mixed_groups(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
+    """The rows of the groups that hold several components, with any totals of their group."""
+    is_mixed = F.min("component") < F.max("component")
+    mixed = _reduce(rows, [group], is_mixed=is_mixed, **totals).where("is_mixed")
+    return look_up(rows, mixed, [group], "inner", ["node"]).drop("is_mixed", "key_rows")
+
+
+def _only(per_node: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The rows of the nodes that are mentioned at least once."""
+    return look_up(per_node, _reduce(mentions, ["node"]), ["node"], "left_semi")
+
+
+def _reduce(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """A row per key with its ``key_rows`` and totals."""
+    named = (total.alias(name) for name, total in totals.items())
+    return rows.groupBy(*keys).agg(F.count("*").alias("key_rows"), *named)
 
 
 def _least_key() -> Column:
