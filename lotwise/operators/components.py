@@ -48,15 +48,13 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
     grows, and a chain shrinks by a constant factor in every step. Each edge points from a node to
     a smaller one; at the end that is the root of its component.
     """
-    node, root, spark = F.col("node"), F.col("root"), edges.sparkSession
-    # A graph is often far smaller than the data that the shuffle partitions were set for.
-    n_tasks = max(spark.sparkContext.defaultParallelism, edges.count() // task_rows(spark))
+    node, root = F.col("node"), F.col("root")
     edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     loops = edges.where(node == root).select("node")
     edges = edges.where(node != root)
 
     def least_neighbours() -> DataFrame:
-        return edges.groupBy("node").agg(F.min("root").alias("least")).coalesce(n_tasks)
+        return edges.groupBy("node").agg(F.min("root").alias("least"))
 
     while True:
         # Large star: a node's larger neighbours move to its least neighbour.
@@ -66,11 +64,11 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
         # Small star: a node and its smaller neighbours move to the least of them.
         least = materialize(least_neighbours())
         moved = edges.join(least, "node").where(root != F.col("least")).select("root", "least")
-        edges = materialize(least.union(moved).toDF("node", "root").distinct().coalesce(n_tasks))
+        edges = materialize(least.union(moved).toDF("node", "root").distinct())
         ends = edges.select("node", F.lit(True).alias("points")).union(
             edges.select("root", F.lit(False))
         )
         roles = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("n"))
-        if roles.where(F.col("points") & (F.col("n") > 1)).coalesce(n_tasks).isEmpty():
+        if roles.where(F.col("points") & (F.col("n") > 1)).isEmpty():
             centres = edges.select("root").union(loops.join(edges, "node", "left_anti")).distinct()
-            return edges.union(centres.coalesce(n_tasks).select("root", "root"))
+            return edges.union(centres.select("root", "root"))
