@@ -7,6 +7,7 @@ partitioned by link: grouping it needs no exchange, and a join moves only the ar
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -41,7 +42,7 @@ class LinkLog(Log):
             if name.startswith(_BUCKETS_MARKER):
                 return int(name.removeprefix(_BUCKETS_MARKER))
         count = self.spark.conf.get("spark.sql.shuffle.partitions")
-        root.touch(_BUCKETS_MARKER + count)
+        root.touch(f"{_BUCKETS_MARKER}{count}/{uuid.uuid4().hex}")
         return int(count)
 
     @cached_property
@@ -54,28 +55,27 @@ class LinkLog(Log):
             f"PARTITIONED BY (version) CLUSTERED BY (link) INTO {self.n_buckets} BUCKETS "
             f"LOCATION '{quoted}'"
         )
-        if committed := _partition_values(self.versions().values()):
-            partitions = " ".join(f"PARTITION (version = '{value}')" for value in committed)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return name
 
     def _save(self, frame: DataFrame, folder: str, partition_by: Iterable[str]) -> None:
-        [version] = _partition_values([folder])
-        rows = frame.select(*StructType.fromDDL(self.schema).names, F.lit(version))
-        rows.repartition(self.n_buckets, "link").write.insertInto(self._table)
+        """Write a batch as a table of its own, so that two writers never share a working folder."""
+        name, fields = f"lotwise_{uuid.uuid4().hex}", StructType.fromDDL(self.schema)
+        rows = frame.select([F.col(field.name).cast(field.dataType) for field in fields])
+        writer = rows.repartition(self.n_buckets, "link").write.bucketBy(self.n_buckets, "link")
+        writer.saveAsTable(name, "parquet", path=Location(self.spark, folder).uri())
+        # The table is external, so its files stay.
+        self.spark.sql(f"DROP TABLE {name}")
 
     def _load(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        is_wanted = F.col("version").isin(_partition_values(folders))
-        rows = self.spark.table(self._table).where(is_wanted)
+        versions = [folder.rpartition("/version=")[2] for folder in folders]
+        partitions = " ".join(f"PARTITION (version = '{version}')" for version in versions)
+        self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+        rows = self.spark.table(self._table).where(F.col("version").isin(versions))
         return rows.select(StructType.fromDDL(schema).names)
 
 
-def _partition_values(folders: Iterable[str]) -> list[str]:
-    return [folder.rpartition("/version=")[2] for folder in folders]
-
-
 class SendHistory:
     """``send_history`` in an output folder: when each channel first sent each link."""
 

@@ -73,8 +73,7 @@ class LotFeed:
         self, files_per_batch: int | None = None, days: Iterable[date] | None = None
     ) -> DataFrame:
         """:meth:`changes` as a stream. Days that are left out arrive in a run that names them."""
-        folders = None if days is None else [f"{self.log.day_column}={day}" for day in days]
-        return self.log.stream(ddl(CHANGE_COLUMNS), files_per_batch, folders)
+        return self.log.stream(ddl(CHANGE_COLUMNS), files_per_batch, days)
 
 
 def _changes(now: DataFrame, before: DataFrame) -> DataFrame:

@@ -67,17 +67,22 @@ class _Versions:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def stream(
-        self, schema: str, files_per_batch: int | None = None, subfolders: list[str] | None = None
+    def _stream(
+        self, schema: str, files_per_batch: int | None, **subfolders: Iterable[str]
     ) -> DataFrame:
-        """The rows of all committed versions, or of some of their subfolders, as a stream."""
-        versions = [folder.rpartition("/")[2] for folder in self.versions().values()]
-        levels = [versions] if subfolders is None else [versions, subfolders]
-        patterns = ("{" + ",".join(names or ["none"]) + "}" for names in levels)
+        """The committed rows as a stream. ``subfolders`` lists values of partition columns."""
+        versions = (folder.rpartition("/version=")[2] for folder in self.versions().values())
+        levels = {"version": versions, **subfolders}
+        patterns = (f"{name}={{{','.join(values) or 'none'}}}" for name, values in levels.items())
+        # Spark moves the partition columns that it finds to the end. It may find none in this run
+        # and yet replay a batch that has them, so they are declared there.
+        columns = StructType.fromDDL(f"{schema}, version string")
+        order = [*(name for name in columns.names if name not in levels), *levels]
         options = {**FORMAT_OPTIONS[self.form], **stream_options(files_per_batch)}
-        reader = self.spark.readStream.format(self.form).schema(schema).options(**options)
-        rows = reader.load("/".join([self.path, *patterns]), basePath=self.path)
-        return rows.select(StructType.fromDDL(schema).names)
+        reader = self.spark.readStream.schema(StructType([columns[name] for name in order]))
+        reader = reader.format(self.form).options(basePath=self.path, **options)
+        rows = reader.load("/".join([self.path, *patterns]))
+        return rows.select(columns.names[:-1])
 
     def _write(
         self,
@@ -145,6 +150,10 @@ class Log(_Versions):
         """The rows of all batches, or of those from a version on. An absent log is empty."""
         return self._load([folder for n, folder in self.versions().items() if n >= since], schema)
 
+    def stream(self, schema: str) -> DataFrame:
+        """The rows of all batches so far as a stream."""
+        return self._stream(schema, None)
+
 
 @dataclass(frozen=True)
 class DailyTable(_Versions):
@@ -223,5 +232,12 @@ class DailyLog(DailyTable):
         wanted = history.keys() if days is None else history.keys() & set(days)
         return self._load([folder for day in wanted for folder in history[day].values()], schema)
 
+    def stream(
+        self, schema: str, files_per_batch: int | None = None, days: Iterable[date] | None = None
+    ) -> DataFrame:
+        """The rows of all writes so far as a stream, for all days or only some."""
+        wanted = ["*"] if days is None else map(str, days)
+        return self._stream(schema, files_per_batch, **{self.day_column: wanted})
+
     def superseded(self) -> list[str]:
         return []

@@ -53,12 +53,13 @@ def handled_updates(
     Each has its first receipt and the number of its deliveries. Many repeats mean that the webhook
     confirms too slowly.
     """
-    updates = _answer_updates(State(spark, data_dir, out_dir), files_per_batch)
+    updates = stored_state(*_answer_updates(State(spark, data_dir, out_dir), files_per_batch))
     first = (f"first.{name}" for name in ("receipt_id", "chat_id", "kind"))
     return updates.select("update_id", *first, F.col("n_seen").alias("n_deliveries"))
 
 
-def _answer_updates(state: State, files_per_batch: int | None) -> DataFrame:
+def _answer_updates(state: State, files_per_batch: int | None) -> tuple[DataFrame, str]:
+    """Run the first stream, and return its aggregate and its output's path."""
     spark, decisions = state.spark, state.open_decisions()
     outbox = Log(spark, f"{state.out}/outbox").held()
     quarantine = Log(spark, f"{state.out}/unusable_updates").held()
@@ -80,7 +81,7 @@ def _answer_updates(state: State, files_per_batch: int | None) -> DataFrame:
     set_aside = updates.where(bot.is_kind(*bot.UNUSABLE)).select(F.struct("*").alias("unusable"))
     both = changed_firsts(deliveries).unionByName(set_aside, allowMissingColumns=True)
     for_each_batch(both, outbox.path, handle, "update")
-    return stored_state(deliveries, outbox.path)
+    return deliveries, outbox.path
 
 
 def _fold_decisions(state: State) -> DataFrame:

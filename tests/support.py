@@ -181,7 +181,7 @@ def recorded_writes() -> Iterator[list[DataFrame]]:
 
         return record
 
-    names = ("parquet", "save", "insertInto")
+    names = ("parquet", "save", "saveAsTable")
     writes = {name: recording(getattr(DataFrameWriter, name)) for name in names}
     with patch.multiple(DataFrameWriter, **writes):
         yield frames

@@ -92,5 +92,14 @@ def test_the_second_stage_takes_the_lots_of_a_batch_job(spark, tmp_path):
     assert_same_rows(announced, [notice(2, "a", "price_cut", 350, before=420)])
 
 
+def test_a_stopped_batch_is_replayed_although_the_first_lot_is_empty(spark, tmp_path):
+    land(tmp_path, 0, scraped(0, {"": 7}) + scraped(1, {"a": 350}))
+    arguments = (spark, str(tmp_path), f"{tmp_path}/out")
+    with stop_before_commit("notices"):
+        exports_to_alerts_stream(*arguments, lots_per_batch=1)
+    result = exports_to_alerts_stream(*arguments, lots_per_batch=1)
+    assert_same_rows(result, [notice(1, "a", "new", 350)])
+
+
 def test_no_rows_give_no_notices(spark, tmp_path):
     assert exports_to_alerts_stream(spark, write_tables(tmp_path, raw_listings=[])).isEmpty()

@@ -53,7 +53,7 @@ def test_rows_added_to_a_built_day_reach_every_stream(spark, tmp_path, build):
 
     def run_streams() -> list:
         jobs = [listings.new_listings_stream, *STREAMS]
-        return together(spark, *(partial(job, spark, out, f"{out}/{job.__name__}") for job in jobs))
+        return together(spark, *(partial(job, spark, out, out) for job in jobs))
 
     write_rows(tmp_path / "raw_listings.parquet" / "0.parquet", "raw_listings", early)
     build(spark, folder, out)
@@ -64,7 +64,7 @@ def test_rows_added_to_a_built_day_reach_every_stream(spark, tmp_path, build):
     build(spark, folder, out)
     for job, output in STREAMS.items():
         with stop_before_commit(output):
-            job(spark, out, f"{out}/{job.__name__}")
+            job(spark, out, out)
 
     announced, *results = run_streams()
     assert_same_rows(announced.select("link"), {(row["link"],) for row in early + late})
