@@ -37,6 +37,11 @@ class LotFeed:
         """The days that have been built, with or without rows."""
         return sorted(self.log.history())
 
+    @property
+    def revision(self) -> int:
+        """The latest revision, which :meth:`current` shows."""
+        return self.log.next_version() - 1
+
     def append(self, changes: DataFrame, days: Iterable[date], label: str = "") -> None:
         """Add listings that name their ``change`` as the next revision, once per ``label``."""
         numbered = changes.withColumn("revision", F.lit(self.log.next_version()))

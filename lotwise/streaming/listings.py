@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from lotwise.operators.changes import signed, standing
 from lotwise.plans import cleaning, digest, market, notices
 from lotwise.plans.cleaning import EXPORT_ORDER
-from lotwise.plans.lots import WEEK_DAYS, Lots, day_sizes
+from lotwise.plans.lots import Lots, day_sizes
 from lotwise.runtime import scratch_scope, together
 from lotwise.sources.buckets import LinkLog
 from lotwise.sources.feed import INSERTED, LISTING_VALUES, REPLACED, LotFeed
-from lotwise.sources.outputs import DailyTable, Log, Table, output_folder
+from lotwise.sources.outputs import Log, Table, output_folder
 from lotwise.sources.schemas import LOT_KEY
 from lotwise.sources.state import State
 from lotwise.sources.tables import feed_of, stream_changes, stream_table
+from lotwise.streaming.figures import DayFigures, day_figures, into_windows
 from lotwise.streaming.notices import Candidates, follow_links
 from lotwise.streaming.runner import (
-    append_to_files,
     append_to_log,
     for_changed_lots,
     for_each_batch,
@@ -31,6 +31,7 @@ from lotwise.streaming.runner import (
 )
 from lotwise.streaming.state import changed_firsts, first_so_far, stored_state
 
+ANNOUNCEMENT_SCHEMA = "link string, run_date date, precio bigint, valor_m2 double"
 ALERT_SCHEMA = "link string, run_date date, alert_no bigint, puntaje int, descuento_mercado double"
 CUT_SCHEMA = (
     "run_date date, link string, precio bigint, previous_date date, previous_precio bigint, "
@@ -82,13 +83,19 @@ def new_listings_stream(
 ) -> DataFrame:
     """Append each listing that the digest has not sent to ``announcements``, once, on arrival.
 
-    Links are remembered for ever, so no row is too late and none is announced again.
+    Links are remembered for ever, so no row is too late and none is announced again or taken back.
+    Of a link's rows in one batch the earliest day's is announced, in its latest revision that has a
+    price per square metre. A stream that lags behind the builds so skips prices corrected since.
     """
     state = State(spark, data_dir, out_dir)
+    log = Log(spark, f"{state.out}/announcements")
+    shown = ("link", "run_date", "precio", "valor_m2")
     changes = stream_changes(spark, data_dir, files_per_batch)
-    shown = changes.select("link", "run_date", "precio", "valor_m2")
-    new = digest.new_listings(shown, state.bucketed_sends())
-    return append_to_files(new.dropDuplicates(["link"]), f"{state.out}/announcements")
+    rows = changes.select(*shown, (-F.col("revision")).alias("staleness"))
+    unsent = digest.new_listings(rows, state.bucketed_sends())
+    firsts = changed_firsts(first_so_far(unsent, ["link"], ["run_date", "staleness"]))
+    append_to_log(firsts.where("is_new").select(*shown), log, "update")
+    return log.read(ANNOUNCEMENT_SCHEMA)
 
 
 def opportunity_alerts_stream(
@@ -155,50 +162,19 @@ def market_stats_stream(
     """Keep sliding seven-day figures per locality in ``market_figures`` while listings arrive.
 
     The stream's state has one row per day and locality. Windows are put together from these
-    rows, so a listing is counted once rather than seven times. A built lot that changes is counted
-    anew, since a replaced row may have been its cheapest or dearest.
+    rows, so a listing is counted once rather than seven times. Rows that are added to a built lot
+    are added to its figures; only a lot in which one is replaced or removed is read again.
     """
     path = f"{output_folder(spark, out_dir)}/market_figures"
     if not (feed := feed_of(spark, data_dir)):
         listings = stream_table(spark, data_dir, "listings", files_per_batch, spread_by="link")
-        return keep_current(_day_figures(listings), path, _into_windows)
-
-    figures, days = Table(spark, path).held(), DailyTable(spark, f"{path}_days").held()
-    of_no_day = _day_figures(feed.current([]))
-
-    def count_anew(lots: Lots, batch: int) -> None:
-        days.write(_day_figures(lots.rows), lots.days, version=batch)
-        figures.replace(_into_windows(days.read(of_no_day.schema.toDDL())), batch)
-
-    for_changed_lots(feed, path, count_anew, files_per_batch)
-    return figures.read(_into_windows(of_no_day).schema.toNullable().toDDL())
-
-
-def _day_figures(listings: DataFrame) -> DataFrame:
-    return (
-        market.market_rows(listings)
-        .groupBy("run_date", "localidad")
-        .agg(
-            F.count("*").alias("n_listings"),
-            F.count_if(F.col("precio") <= market.MAX_PRICE).alias("n_in_budget"),
-            # Decimals add up the same in any order of arrival.
-            F.sum(F.col("valor_m2").cast("decimal(18,8)")).alias("total_m2"),
-            F.min("valor_m2").alias("min_m2"),
-            F.max("valor_m2").alias("max_m2"),
-        )
-    )
-
-
-def _into_windows(days: DataFrame) -> DataFrame:
-    starts = F.sequence(F.date_sub("run_date", WEEK_DAYS - 1), "run_date")
-    return (
-        days.withColumn("window_start", F.explode(starts))
-        .groupBy("window_start", "localidad")
-        .agg(
-            F.sum("n_listings").alias("n_listings"),
-            F.sum("n_in_budget").alias("n_in_budget"),
-            (F.sum("total_m2").cast("double") / F.sum("n_listings")).alias("mean_m2"),
-            F.min("min_m2").alias("min_m2"),
-            F.max("max_m2").alias("max_m2"),
-        )
-    )
+        return keep_current(day_figures(listings), path, into_windows)
+
+    windows, days = Table(spark, path).held(), DayFigures(feed, f"{path}_days")
+
+    def count(changes: DataFrame, batch: int) -> None:
+        days.apply(changes, batch)
+        windows.replace(into_windows(days.read()), batch)
+
+    for_each_batch(feed.stream(files_per_batch), path, count)
+    return windows.read(into_windows(days.read()).schema.toNullable().toDDL())

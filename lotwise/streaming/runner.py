@@ -98,12 +98,6 @@ def append_to_log(stream: DataFrame, log: Log, mode: str = "append") -> None:
     _catch_up(stream.writeStream.outputMode(mode).foreachBatch(log.held().append), log.path)
 
 
-def append_to_files(stream: DataFrame, table_path: str) -> DataFrame:
-    """Append a stream's rows to a Parquet table exactly once, and return that table."""
-    _catch_up(stream.writeStream.format("parquet").option("path", table_path), table_path)
-    return stream.sparkSession.read.schema(stream.schema).parquet(table_path)
-
-
 def keep_current(
     aggregate: DataFrame, table_path: str, finish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

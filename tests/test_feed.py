@@ -1,7 +1,10 @@
 """Lots that are built again: their feed, the streams that follow it, and restatements."""
 
+import os
+import random
 from datetime import datetime, time
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -9,10 +12,10 @@ from lotwise.jobs.cleaning import clean_listings
 from lotwise.jobs.opportunities import OPPORTUNITY_COLUMNS
 from lotwise.jobs.restating import restate_lots
 from lotwise.plans.market import CANDIDATE_SCHEMA
-from lotwise.runtime import together
+from lotwise.runtime import small_frame, together
 from lotwise.sources.feed import LotFeed
 from lotwise.sources.outputs import DailyLog, DailyTable
-from lotwise.sources.schemas import ddl
+from lotwise.sources.schemas import SCHEMAS, ddl
 from lotwise.sources.state import State
 from lotwise.sources.tables import read_table
 from lotwise.statements import statement
@@ -21,7 +24,9 @@ from tests.support import (
     assert_same_rows,
     day,
     duck,
+    flat,
     load,
+    recorded_writes,
     records_of,
     scraped,
     stop_before_commit,
@@ -95,6 +100,65 @@ def test_a_rebuilt_day_passes_on_only_what_differs(spark, tmp_path):
     assert_same_rows(listings.price_cuts_stream(spark, out, out).select("link"), [("a",)])
 
 
+def publish(spark, out: str, lots: list[dict], *emptied_days) -> None:
+    columns = SCHEMAS["listings"]
+    rows = small_frame(spark, (map(row.get, columns) for row in lots), ddl(columns))
+    LotFeed(spark, out).publish(rows, {*emptied_days, *(row["run_date"] for row in lots)})
+
+
+def test_a_stream_that_lags_behind_announces_corrected_prices(spark, tmp_path):
+    out, links = str(tmp_path), [str(number) for number in range(20)]
+    for value in (4e6, 6e6, 5e6):
+        publish(spark, out, [flat(link, value, run_date=day(1)) for link in links])
+    publish(spark, out, [flat(link, 7e6, run_date=day(2)) for link in links])
+    with stop_before_commit("announcements"):
+        listings.new_listings_stream(spark, out, out)
+    announced = [(link, day(1), 350_000_000, 5e6) for link in links]
+    assert_same_rows(listings.new_listings_stream(spark, out, out), announced)
+
+    publish(spark, out, [flat(link, 3e6) for link in [*links, "late"]], day(1))
+    announced.append(("late", day(0), 210_000_000, 3e6))
+    assert_same_rows(listings.new_listings_stream(spark, out, out), announced)
+
+
+def test_market_figures_read_a_lot_again_only_if_a_row_of_it_is_overwritten(spark, tmp_path):
+    def days_read(lots: list[dict]) -> set[str]:
+        publish(spark, out, lots)
+        with recorded_writes() as frames:
+            figures = listings.market_stats_stream(spark, out, out)
+        stated = duck(write_tables(tmp_path, listings=lots)).sql(statement("market_stats_stream"))
+        assert_same_rows(figures, stated.fetchall())
+        counts = (frame for frame in frames if "total_m2" in frame.columns)
+        files = (file for frame in counts for file in frame.inputFiles() if "/lot_feed/" in file)
+        return {Path(file).parent.name for file in files}
+
+    out = f"{tmp_path}/out"
+    lots = [flat(link, run_date=day(on)) for link in "abc" for on in range(2)]
+    assert days_read(lots) == set()
+    assert days_read([*lots, flat("cheapest", 3e6)]) == set()
+    lots.append(flat("d", run_date=day(1)))
+    assert days_read([*lots, flat("cheapest", 4e6)]) == {f"run_date={day(0)}"}
+
+
+def test_market_figures_count_every_change_once_in_any_order_of_arrival(spark, tmp_path):
+    rng, out, lots = random.Random(4), tmp_path / "out", {}
+    builds = [
+        [{"a": 3e6, "b": 4e6}, {"a": 9e6}, {"c": 5e6}],
+        [{"d": 6e6}],
+        [dict.fromkeys("abcd"), {"a": 7e6}],
+    ]
+    for between_runs in builds:
+        for values in between_runs:
+            lots |= values
+            rows = [flat(link, value) for link, value in lots.items() if value]
+            publish(spark, str(out), rows, day(0))
+        for file in sorted(out.glob("lot_feed/*/*/*.parquet")):
+            os.utime(file, (1e9, 1e9 + rng.randrange(1000)))
+        figures = listings.market_stats_stream(spark, str(out), str(out), files_per_batch=1)
+        stated = duck(write_tables(tmp_path, listings=rows)).sql(statement("market_stats_stream"))
+        assert_same_rows(figures, stated.fetchall())
+
+
 def test_builds_raise_and_withdraw_candidates_one_by_one_as_all_at_once(spark, tmp_path):
     raw = [
         *scraped_on(0, 0, {"a": 210, "v": 420, "w": 420, "x": 420, "y": 420, "rent": 1, "": 9}),
