@@ -15,6 +15,7 @@ from lotwise.operators.groups import Groups
 from lotwise.plans import delivery, digest, history
 from lotwise.plans.lots import Lots
 from lotwise.runtime import materialize, together
+from lotwise.sources.buckets import REWRITE_AFTER
 from lotwise.sources.outputs import DailyTable, Table, output_folder
 from lotwise.sources.schemas import DIGEST
 from lotwise.sources.state import DIGEST_HISTORY_SCHEMA, State
@@ -35,14 +36,22 @@ def unsent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("run_date", "link", "rank_no", "valor_m2")
 
 
-def index_sent_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def index_sent_links(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rewrite_after: int = REWRITE_AFTER,
+) -> DataFrame:
     """When each channel first sent each link, after updating the bucketed ``send_history``.
 
     From then on the digest and alert jobs in ``out_dir`` keep that history current and join it in
     place of ``sent_links``, which they would shuffle whole every day. The streams always do.
+    After ``rewrite_after`` additions, the history is grouped into one file per bucket again.
     """
-    sends = State(spark, data_dir, out_dir).bucketed_sends().where(F.col("link").isNotNull())
-    return sends.groupBy("channel", "link").agg(F.min("sent_on").alias("first_sent_on"))
+    state = State(spark, data_dir, out_dir)
+    sends = state.send_history.catch_up(state.read("sent_links"), rewrite_after)
+    links = sends.where(F.col("link").isNotNull()).groupBy("channel", "link")
+    return links.agg(F.min("sent_on").alias("first_sent_on"))
 
 
 def digest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

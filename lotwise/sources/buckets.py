@@ -20,7 +20,11 @@ from lotwise.runtime import empty_frame
 from lotwise.sources.files import Location
 from lotwise.sources.outputs import Log
 
+# How many additions a send history takes before they are grouped into one.
+REWRITE_AFTER = 30
+
 _BUCKETS_MARKER = "_BUCKETS-"
+_WHOLE = "whole"
 _CHECKSUM = "decimal(30,0)"
 SEND_SCHEMA = f"channel string, link string, sent_on date, last_seq bigint, checksum {_CHECKSUM}"
 
@@ -77,32 +81,53 @@ class LinkLog(Log):
 
 
 class SendHistory:
-    """``send_history`` in an output folder: when each channel first sent each link."""
+    """``send_history`` in an output folder: when each channel first sent each link.
+
+    Each addition has a file per bucket. So that a join does not open ever more of them, all are
+    grouped by link now and then into one version, from which readers start.
+    """
 
     def __init__(self, spark: SparkSession, out: str):
         self.log = LinkLog(spark, f"{out}/send_history", schema=SEND_SCHEMA)
 
-    def catch_up(self, sent_links: DataFrame) -> DataFrame:
+    def catch_up(self, sent_links: DataFrame, rewrite_after: int = REWRITE_AFTER) -> DataFrame:
         """Take in what is new in ``sent_links``, and return rows that can stand in for it.
 
         Usually only the rows after the last ``seq`` are shuffled. A checksum shows whether rows up
         to it have come late or changed; the links concerned are then found by comparing all. A send
         that has gone from ``sent_links`` is not forgotten.
         """
-        stored = self.log.read(SEND_SCHEMA)
+        stored = self._stored()
         checksum = F.pmod(F.xxhash64("seq", "channel", "link", "sent_on"), F.lit(2**48)) + 1
         sends = sent_links.select("channel", "link", "sent_on", "seq", checksum.cast(_CHECKSUM))
         news = sends.toDF(*stored.columns)
         if self.log.versions():
             news = _not_stored(news, stored)
         if news is not None:
-            links = news.groupBy("channel", "link").agg(
-                F.min("sent_on").alias("sent_on"),
-                F.max("last_seq").alias("last_seq"),
-                F.sum("checksum").cast(_CHECKSUM).alias("checksum"),
-            )
-            self.log.append(links.where(F.col("checksum") != 0))
-        return self.log.read("channel string, link string, sent_on date")
+            self.log.append(_by_link(news).where(F.col("checksum") != 0))
+        version = self.log.next_version()
+        if version - self._start() > max(rewrite_after, 1):
+            self.log.append(_by_link(self._stored()), version, _WHOLE)
+        return self._stored().select("channel", "link", "sent_on")
+
+    def superseded(self) -> list[str]:
+        """Folders that are no longer read."""
+        return list(self.log.versions(before=self._start()).values())
+
+    def _start(self) -> int:
+        folders = self.log.versions()
+        return max((n for n in folders if folders[n].endswith(f"-{_WHOLE}")), default=0)
+
+    def _stored(self) -> DataFrame:
+        return self.log.read(SEND_SCHEMA, since=self._start())
+
+
+def _by_link(sends: DataFrame) -> DataFrame:
+    return sends.groupBy("channel", "link").agg(
+        F.min("sent_on").alias("sent_on"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("checksum").cast(_CHECKSUM).alias("checksum"),
+    )
 
 
 def _not_stored(sends: DataFrame, stored: DataFrame) -> DataFrame | None:

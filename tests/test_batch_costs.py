@@ -155,6 +155,29 @@ def test_batch_jobs_join_the_send_history_without_shuffling_it(planned_as_if_lar
     assert len(paths) == 2 and not any("Exchange" in path for path in paths)
 
 
+def test_a_rewritten_send_history_keeps_its_links_and_its_buckets(planned_as_if_large, tmp_path):
+    spark, out = planned_as_if_large, f"{tmp_path}/out"
+    for on in range(5):
+        # The sender's table holds only the last two days, and one link goes out on all of them.
+        recent = range(max(on - 1, 0), on + 1)
+        sends = [row for n in recent for row in (send(2 * n, str(n), n), send(2 * n + 1, "all", n))]
+        folder = write_tables(tmp_path, sent_links=sends)
+        firsts = index_sent_links(spark, folder, out, rewrite_after=2)
+        expected = [("digest", str(n), day(n)) for n in range(on + 1)]
+        assert_same_rows(firsts, [*expected, ("digest", "all", day(0))])
+
+    lots = [flat(link, run_date=day(2)) for link in ("0", "2", "all", "new")]
+    state = State(spark, write_tables(tmp_path, listings=lots), out)
+    *earlier, whole = state.send_history.log.versions().values()
+    assert state.send_history.superseded() == earlier and len(earlier) == 6
+    for file in (file for folder in earlier for file in Path(folder).glob("*.parquet")):
+        file.write_text("expired")
+    unsent = new_listings(state.listings(), state.sends)
+    assert_same_rows(unsent.select("link"), [("2",), ("new",)])
+    [path] = paths_from_history(unsent)
+    assert "Exchange" not in path and max(state.send_history.log.versions().values()) == whole
+
+
 def test_notices_join_sends_and_earlier_alerts_without_a_shuffle(planned_as_if_large, tmp_path):
     spark, out = planned_as_if_large, f"{tmp_path}/out"
     for on in range(2):
