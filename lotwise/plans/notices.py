@@ -16,6 +16,7 @@ from lotwise.operators.changes import difference
 from lotwise.operators.groups import first_per_key
 from lotwise.plans import history, market
 from lotwise.plans.lots import Lots
+from lotwise.sources.feed import INSERTED
 from lotwise.sources.schemas import ALERT
 
 NEW, OPPORTUNITY, PRICE_CUT = "new", "opportunity", "price_cut"
@@ -64,6 +65,17 @@ def price_cuts(sightings: Column) -> Column:
     return F.transform(F.array(F.filter(sightings, lambda one: one["precio"] > 0)), falls)[0]
 
 
+def with_moves_market(changes: DataFrame) -> DataFrame:
+    """Add ``moves_market``: whether a change to a lot can raise, alter or withdraw an opportunity.
+
+    An inserted row can only if it joins the market of a target locality, since flats are compared
+    within theirs. Any other change can, as the row that it overwrites may have lain there.
+    """
+    joins_market = market.passes(market.plausibility_tests()) & market.in_target()
+    moves = (F.col("change") != INSERTED) | joins_market.eqNullSafe(True)
+    return market.with_locality(changes).select(*changes.columns, moves.alias("moves_market"))
+
+
 def unsent_candidates(lots: Lots, sent_links: DataFrame) -> DataFrame:
     """The opportunities of each day that had not been sent as alerts before it."""
     found = market.candidates(lots).select(*UNSENT_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.changes import signed, standing
 from lotwise.plans import notices
-from lotwise.plans.lots import Lots, day_sizes
+from lotwise.plans.lots import Lots
 from lotwise.sources.buckets import LinkLog
 from lotwise.sources.feed import LotFeed
 from lotwise.sources.schemas import ddl
@@ -66,8 +66,10 @@ def _announce(feed: LotFeed, state: State, lots_per_batch: int | None, finished:
     candidates = Candidates(log, sends)
 
     def handle(links: DataFrame, batch: int) -> None:
-        days = day_sizes(links.select(F.explode("days").alias("run_date")))
-        candidates.analyse(Lots(feed.current(days), days), batch)
+        touched = links.select(F.inline("recent")).groupBy("run_date").agg(F.max("moves_market"))
+        analysed = candidates.table.folders()
+        if days := [day for day, moves in touched.collect() if moves or day not in analysed]:
+            candidates.analyse(Lots(feed.current(days), days), batch)
         changes = {kind: links.select("link", F.inline(kind)) for kind in _LINK_RULES}
         alerts = log.read(schema).where(F.col("kind") == notices.OPPORTUNITY)
         if moved := candidates.changes_to(standing(alerts.drop("kind", "previous_precio"))):
@@ -80,8 +82,8 @@ def _announce(feed: LotFeed, state: State, lots_per_batch: int | None, finished:
     # A limit on files would cut lots apart, so a batch is bounded by the lots the stream is shown.
     pauses = waiting[lots_per_batch - 1 :: lots_per_batch] if lots_per_batch else []
     for last in sorted({*pauses, *complete[-1:]}):
-        shown = feed.stream(days=(day for day in complete if day <= last))
-        links = follow_links(shown, sends, "precio", "valor_m2", **_LINK_RULES)
+        shown = notices.with_moves_market(feed.stream(days=(d for d in complete if d <= last)))
+        links = follow_links(shown, sends, "precio", "valor_m2", "moves_market", **_LINK_RULES)
         for_each_batch(links, log.path, handle, "update")
     return standing(log.read(schema))
 

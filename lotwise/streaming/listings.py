@@ -22,13 +22,7 @@ from lotwise.sources.state import State
 from lotwise.sources.tables import feed_of, stream_changes, stream_table
 from lotwise.streaming.figures import DayFigures, day_figures, into_windows
 from lotwise.streaming.notices import Candidates, follow_links
-from lotwise.streaming.runner import (
-    append_to_log,
-    for_changed_lots,
-    for_each_batch,
-    for_whole_lots,
-    keep_current,
-)
+from lotwise.streaming.runner import append_to_log, for_each_batch, for_whole_lots, keep_current
 from lotwise.streaming.state import changed_firsts, first_so_far, stored_state
 
 ANNOUNCEMENT_SCHEMA = "link string, run_date date, precio bigint, valor_m2 double"
@@ -108,8 +102,9 @@ def opportunity_alerts_stream(
 
     A listing is valued against its whole lot, however many files and batches that takes. A lot that
     changes after its analysis is analysed again, and alerts that no longer hold are taken back.
+    Rows that a build adds outside the markets of the target localities cause no analysis.
     """
-    state = State(spark, data_dir, out_dir)
+    state, feed = State(spark, data_dir, out_dir), feed_of(spark, data_dir)
     log = LinkLog(spark, f"{state.out}/alert_log", schema=signed(ALERT_SCHEMA)).held()
     candidates = Candidates(log, state.bucketed_sends())
 
@@ -121,11 +116,16 @@ def opportunity_alerts_stream(
         candidates.analyse(lots, version)
         update_log()
 
+    def on_changes(changes: DataFrame, batch: int) -> None:
+        if days := day_sizes(changes):
+            alert(Lots(feed.current(days), days), batch)
+
     # An earlier run may have stopped between these two steps.
     with scratch_scope():
         update_log()
-    if feed := feed_of(spark, data_dir):
-        for_changed_lots(feed, log.path, alert, files_per_batch)
+    if feed:
+        moving = notices.with_moves_market(feed.stream(files_per_batch)).where("moves_market")
+        for_each_batch(moving.select("run_date"), log.path, on_changes)
     else:
         listings = stream_table(spark, data_dir, "listings", files_per_batch)
         for_whole_lots(market.plausible_rows(listings), candidates.table, alert)

@@ -15,11 +15,14 @@ from lotwise.sources.outputs import DailyTable
 from lotwise.sources.schemas import DIGEST, ddl
 from lotwise.streaming.state import just_arrived, stamped
 
+# What a sighting tells about its own arrival. The rules do not see it, so it changes no notice.
+_ARRIVAL = ("revision", "arrived", "moves_market")
+
 
 def follow_links(
     changes: DataFrame, sent_links: DataFrame, *shown: str, **rules: Callable[[Column], Column]
 ) -> DataFrame:
-    """For update mode: each ``link`` that a batch touches, and the ``days`` on which it does.
+    """For update mode: each ``link`` that a batch touches, and its ``recent`` sightings there.
 
     The state store keeps a link's sightings, one per day and revision, with the ``shown`` columns
     and ``already_sent``. Each rule turns sightings into notices, and its column holds the changes
@@ -34,12 +37,12 @@ def follow_links(
 
     def current(sightings: Column) -> Column:
         latest = notices.in_force(sightings)
-        return F.transform(latest, lambda one: one.dropFields("revision", "arrived"))
+        return F.transform(latest, lambda one: one.dropFields(*_ARRIVAL))
 
     links = flagged.groupBy("link").agg(F.sort_array(F.collect_set(sighting)).alias("sightings"))
     compared = links.select(
         "link",
-        F.filter("sightings", is_recent)["run_date"].alias("days"),
+        F.filter("sightings", is_recent).alias("recent"),
         current(F.col("sightings")).alias("now"),
         current(F.filter("sightings", lambda one: ~is_recent(one))).alias("before"),
     )

@@ -20,6 +20,7 @@ from lotwise.sources.state import State
 from lotwise.sources.tables import read_table
 from lotwise.statements import statement
 from lotwise.streaming import listings
+from lotwise.streaming.chain import announce_lots_stream
 from tests.support import (
     assert_same_rows,
     day,
@@ -159,6 +160,25 @@ def test_market_figures_count_every_change_once_in_any_order_of_arrival(spark, t
         assert_same_rows(figures, stated.fetchall())
 
 
+@pytest.mark.parametrize(
+    "job, output",
+    [(listings.opportunity_alerts_stream, "alert_log"), (announce_lots_stream, "notices")],
+)
+def test_only_changes_to_a_target_market_have_a_lot_analysed_again(spark, tmp_path, job, output):
+    def alerts_and_analyses(*added: dict) -> tuple[list[str], int]:
+        lots.update((row["link"], row) for row in added)
+        publish(spark, out, list(lots.values()))
+        alerts = job(spark, out, out).where("alert_no IS NOT NULL").collect()
+        analyses = DailyTable(spark, f"{out}/{output}_candidates").versions()
+        return [row.link for row in alerts], len(analyses)
+
+    out, lots = str(tmp_path), {}
+    assert alerts_and_analyses(flat("a", 3e6), *(flat(link, 6e6) for link in "vwxy")) == ([], 1)
+    assert alerts_and_analyses(flat("far", ubicacion="Suba"), flat("rent", 4e4)) == ([], 1)
+    assert alerts_and_analyses(flat("z", 6e6)) == (["a"], 2)
+    assert alerts_and_analyses(flat("z", 6e6, ubicacion="Suba")) == ([], 3)
+
+
 def test_builds_raise_and_withdraw_candidates_one_by_one_as_all_at_once(spark, tmp_path):
     raw = [
         *scraped_on(0, 0, {"a": 210, "v": 420, "w": 420, "x": 420, "y": 420, "rent": 1, "": 9}),
