@@ -12,6 +12,7 @@ string would have ended in between. Every primitive square is met in this way wh
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Hashable, Iterable
 
 # The state of the empty string. It makes no square, and in the tree it stands for no state.
@@ -31,44 +32,66 @@ def maximal_runs(symbols: Iterable[Hashable]) -> list[tuple[int, int, int]]:
 
 
 class SuffixAutomaton:
-    """A suffix automaton that knows where each suffix of its input last occurred."""
+    """A suffix automaton that knows where each suffix of its input last occurred.
+
+    States are rows of 32-bit columns, which also hold the first move of each. Most states have no
+    other, so only those where the text forks take a dictionary.
+    """
 
     def __init__(self):
         self._last = _ROOT
-        self._moves: list[dict] = [{}]
-        self._longest, self._link = [0], [-1]
+        self._codes: dict[Hashable, int] = {}
+        self._forks: dict[int, dict[int, int]] = {}
+        self._columns = [array("i", [_ROOT]) for _ in range(8)]
+        self._code, self._target, self._longest, self._link = self._columns[:4]
         # Each segment is a splay tree, with shorter strings to the left. The top of the tree has
         # the segment's colour in ``_end``, and ``_up`` leads from there to the segment's link.
-        self._left, self._right, self._up, self._end = [_ROOT], [_ROOT], [_ROOT], [0]
+        self._left, self._right, self._up, self._end = self._columns[4:]
+        self._link[_ROOT] = -1
 
     def append(self, symbol: Hashable) -> list[tuple[int, int]]:
         """Read a symbol, and return each recoloured segment's previous end and longest length."""
-        moves, longest, link = self._moves, self._longest, self._link
-        state, new = self._last, self._add_state(longest[self._last] + 1, {})
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = new
+        longest, link = self._longest, self._link
+        code = self._codes.setdefault(symbol, len(self._codes) + 1)
+        state, new = self._last, self._add_state(longest[self._last] + 1)
+        while state >= 0 and not (target := self._move(state, code)):
+            self._set_move(state, code, new)
             state = link[state]
         if state >= 0:
-            target = parent = moves[state][symbol]
+            parent = target
             if longest[target] > longest[state] + 1:
                 parent = self._split(target, longest[state] + 1)
-                while state >= 0 and moves[state][symbol] == target:
-                    moves[state][symbol] = parent
+                while state >= 0 and self._move(state, code) == target:
+                    self._set_move(state, code, parent)
                     state = link[state]
             link[new] = self._up[new] = parent
         self._last = new
         return self._access(new)
 
-    def _add_state(self, longest: int, moves: dict) -> int:
-        self._moves.append(moves)
-        self._longest.append(longest)
-        for column in (self._link, self._left, self._right, self._up, self._end):
+    def _move(self, state: int, code: int) -> int:
+        """The state that a symbol leads to, or the root if there is none."""
+        if self._code[state] == code:
+            return self._target[state]
+        return self._forks[state].get(code, _ROOT) if state in self._forks else _ROOT
+
+    def _set_move(self, state: int, code: int, target: int) -> None:
+        if self._code[state] in (0, code):
+            self._code[state], self._target[state] = code, target
+        else:
+            self._forks.setdefault(state, {})[code] = target
+
+    def _add_state(self, longest: int) -> int:
+        for column in self._columns:
             column.append(_ROOT)
-        return len(self._moves) - 1
+        self._longest[-1] = longest
+        return len(self._longest) - 1
 
     def _split(self, state: int, longest: int) -> int:
         """Move a state's strings up to some length to a clone, just before it in its segment."""
-        clone, shorter = self._add_state(longest, self._moves[state].copy()), self._left[state]
+        clone, shorter = self._add_state(longest), self._left[state]
+        self._code[clone], self._target[clone] = self._code[state], self._target[state]
+        if state in self._forks:
+            self._forks[clone] = self._forks[state].copy()
         self._link[clone], self._link[state] = self._link[state], clone
         self._left[clone], self._left[state] = shorter, clone
         self._up[clone] = state

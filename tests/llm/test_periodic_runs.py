@@ -1,6 +1,7 @@
 """Periodic runs equal those found by trying every period at every word."""
 
 import random
+import tracemalloc
 from itertools import groupby, product
 from unittest.mock import patch
 
@@ -79,6 +80,16 @@ def test_the_work_per_symbol_stays_logarithmic(text):
     assert len(rotations) < 3 * len(text) * len(text).bit_length()
 
 
+def test_a_long_loop_takes_little_memory_per_word():
+    words = prose(random.Random(0), 4000, vocabulary=500) * 5
+    tracemalloc.start()
+    try:
+        runs, (_, peak) = maximal_runs(words), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (0, len(words), 4000) in runs and peak < 100 * len(words)
+
+
 @pytest.mark.parametrize("limits", [(4, 6), (2, 1), (3, 20)])
 def test_documents_equal_the_plain_search(spark, limits):
     rng = random.Random(2)
