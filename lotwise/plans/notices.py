@@ -16,7 +16,6 @@ from lotwise.operators.changes import difference
 from lotwise.operators.groups import first_per_key
 from lotwise.plans import history, market
 from lotwise.plans.lots import Lots
-from lotwise.sources.feed import INSERTED
 from lotwise.sources.schemas import ALERT
 
 NEW, OPPORTUNITY, PRICE_CUT = "new", "opportunity", "price_cut"
@@ -68,12 +67,15 @@ def price_cuts(sightings: Column) -> Column:
 def with_moves_market(changes: DataFrame) -> DataFrame:
     """Add ``moves_market``: whether a change to a lot can raise, alter or withdraw an opportunity.
 
-    An inserted row can only if it joins the market of a target locality, since flats are compared
-    within theirs. Any other change can, as the row that it overwrites may have lain there.
+    Flats are compared within their locality. So it can only if its row, or the one that it
+    overwrites, lies in the market of a target locality.
     """
-    joins_market = market.passes(market.plausibility_tests()) & market.in_target()
-    moves = (F.col("change") != INSERTED) | joins_market.eqNullSafe(True)
-    return market.with_locality(changes).select(*changes.columns, moves.alias("moves_market"))
+    in_market = market.passes(market.plausibility_tests()) & market.in_target()
+    moves = (F.col("moves_market") | in_market.eqNullSafe(True)).alias("moves_market")
+    judged = changes.select(F.struct("*").alias("row"), F.lit(False).alias("moves_market"))
+    for values in ("row.*", "row.previous.*"):
+        judged = market.with_locality(judged.select("*", values)).select("row", moves)
+    return judged.select("row.*", "moves_market")
 
 
 def unsent_candidates(lots: Lots, sent_links: DataFrame) -> DataFrame:

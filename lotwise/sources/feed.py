@@ -3,6 +3,7 @@
 A day's lot is built again whenever more of it has been scraped. Each job that builds lots appends
 the rows that differ from before to ``lot_feed``, as one numbered *revision*. Streams read the feed
 instead of the lots, so a late row reaches each of them once and an unchanged row never comes again.
+A change carries the row that it overwrites, so a reader can undo that row without looking for it.
 """
 
 from __future__ import annotations
@@ -18,9 +19,17 @@ from lotwise.sources.outputs import DailyLog
 from lotwise.sources.schemas import LOT_KEY, SCHEMAS, ddl
 
 INSERTED, REPLACED, REMOVED = "inserted", "replaced", "removed"
-# A removed row has only its key. Of the changes to one key, the greatest revision is in force.
-CHANGE_COLUMNS = {**SCHEMAS["listings"], "change": "string", "revision": "int"}
-LISTING_VALUES = tuple(name for name in SCHEMAS["listings"] if name not in LOT_KEY)
+LISTING_VALUES = {name: kind for name, kind in SCHEMAS["listings"].items() if name not in LOT_KEY}
+# A removed row has no values, and an inserted one no previous ones. Of the changes to one key, the
+# greatest revision is in force.
+CHANGE_COLUMNS = {
+    **SCHEMAS["listings"],
+    "change": "string",
+    "revision": "int",
+    "previous": f"struct<{ddl(LISTING_VALUES)}>",
+}
+# The most keys that are named in a scan's filter. More are found by a join with their whole days.
+LISTED_KEYS = 500
 
 
 class LotFeed:
@@ -42,10 +51,10 @@ class LotFeed:
         """The latest revision, which :meth:`current` shows."""
         return self.log.next_version() - 1
 
-    def append(self, changes: DataFrame, days: Iterable[date], label: str = "") -> None:
-        """Add listings that name their ``change`` as the next revision, once per ``label``."""
-        numbered = changes.withColumn("revision", F.lit(self.log.next_version()))
-        self.log.write(numbered.select(*CHANGE_COLUMNS), set(days) - set(self.days), label=label)
+    @property
+    def has_upserts(self) -> bool:
+        """Whether rows were added one by one, so that no copy of a whole build shows them."""
+        return bool(self.log.labels())
 
     def publish(self, lots: DataFrame, days: Iterable[date]) -> None:
         """Append what turns the feed's lots of these days into the given ones.
@@ -55,20 +64,39 @@ class LotFeed:
         """
         days = set(days)
         if days.isdisjoint(self.days):
-            self.append(lots.withColumn("change", F.lit(INSERTED)), days)
+            self._append(_inserts(lots), days)
         else:
-            self.append(_changes(lots, self.current(days)), days)
+            self._append(_changes(lots, self.current(days), "full"), days)
+
+    def upsert(
+        self, rows: DataFrame, days: Iterable[date], label: str, listed_keys: int = LISTED_KEYS
+    ) -> None:
+        """Insert or replace single rows of some days, once per ``label``.
+
+        A row that ``is_new`` has a key that was never upserted, and is appended without reading
+        anything. The others are compared with the rows in force, and so are all rows of a day that
+        has also been published whole.
+        """
+        days, labels = set(days), self.log.labels()
+        built = {day: versions for day, versions in self.log.history().items() if day in days}
+        published = [day for day, versions in built.items() if versions.keys() - labels]
+        is_absent = F.col("is_new") & ~F.col("run_date").isin(published)
+        changes = _inserts(rows.where(is_absent) if built else rows)
+        if built:
+            known = rows.where(~is_absent)
+            before = self._rows_with(known.select(*LOT_KEY), built, listed_keys)
+            changes = changes.unionByName(_changes(known, before, "left"))
+        self._append(changes, days, label, order=["link"])
 
     def current(self, days: Iterable[date] | None = None) -> DataFrame:
         """The lots of all days or some. Only those that were built in several steps are merged."""
         history = self.log.history()
         wanted = history.keys() if days is None else history.keys() & set(days)
         revised = {day for day in wanted if len(history[day]) > 1}
-        rows = self.changes(wanted - revised)
+        rows = self.changes(wanted - revised).select(*SCHEMAS["listings"])
         if revised:
-            latest = last_per_key(self.changes(revised), LOT_KEY, ["revision"])
-            rows = rows.unionByName(latest.where(F.col("change") != REMOVED))
-        return rows.select(*SCHEMAS["listings"])
+            rows = rows.unionByName(_in_force(self.changes(revised)))
+        return rows
 
     def changes(self, days: Iterable[date] | None = None) -> DataFrame:
         """All changes so far to all days or some."""
@@ -80,14 +108,50 @@ class LotFeed:
         """:meth:`changes` as a stream. Days that are left out arrive in a run that names them."""
         return self.log.stream(ddl(CHANGE_COLUMNS), files_per_batch, days)
 
+    def _append(
+        self, changes: DataFrame, days: set[date], label: str = "", order: Iterable[str] = ()
+    ) -> None:
+        numbered = changes.withColumn("revision", F.lit(self.log.next_version()))
+        self.log.write(numbered.select(*CHANGE_COLUMNS), days - set(self.days), order, label=label)
+
+    def _rows_with(self, keys: DataFrame, days: Iterable[date], listed_keys: int) -> DataFrame:
+        """The rows in force with some keys. Upserts are sorted by link, so a filter skips pages."""
+        listed = keys.take(listed_keys + 1)
+        if len(listed) <= listed_keys:
+            is_listed = F.col("link").isin([key.link for key in listed])
+            changes = self.changes({key.run_date for key in listed}).where(is_listed)
+        else:
+            changes = self.changes(days)
+        return _in_force(changes.join(keys, list(LOT_KEY), "left_semi"))
+
+
+def rows_after(changes: DataFrame) -> DataFrame:
+    """The listings that some changes put into their lots."""
+    return changes.where(F.col("change") != REMOVED).select(*SCHEMAS["listings"])
+
+
+def rows_before(changes: DataFrame) -> DataFrame:
+    """The listings that some changes take out of their lots."""
+    overwritten = changes.where(F.col("change") != INSERTED).select(*LOT_KEY, "previous.*")
+    return overwritten.select(*SCHEMAS["listings"])
+
+
+def _in_force(changes: DataFrame) -> DataFrame:
+    return rows_after(last_per_key(changes.drop("previous"), LOT_KEY, ["revision"]))
+
+
+def _inserts(rows: DataFrame) -> DataFrame:
+    previous = F.lit(None).cast(CHANGE_COLUMNS["previous"]).alias("previous")
+    return rows.select(*SCHEMAS["listings"], F.lit(INSERTED).alias("change"), previous)
+
 
-def _changes(now: DataFrame, before: DataFrame) -> DataFrame:
+def _changes(now: DataFrame, before: DataFrame, how: str) -> DataFrame:
     new, old = F.col("new"), F.col("old")
     change = F.when(old.isNull(), INSERTED).when(new.isNull(), REMOVED).otherwise(REPLACED)
     values = F.struct(*LISTING_VALUES)
     return (
         now.select(*LOT_KEY, values.alias("new"))
-        .join(before.select(*LOT_KEY, values.alias("old")), list(LOT_KEY), "full")
+        .join(before.select(*LOT_KEY, values.alias("old")), list(LOT_KEY), how)
         .where(~new.eqNullSafe(old))
-        .select(*LOT_KEY, "new.*", change.alias("change"))
+        .select(*LOT_KEY, "new.*", change.alias("change"), old.alias("previous"))
     )

@@ -64,6 +64,11 @@ class _Versions:
             if root.has(f"{name}/{COMMIT_MARKER}")
         }
 
+    def labels(self) -> dict[int, str]:
+        """The labels of the committed versions that were written with one."""
+        parts = {n: path.rpartition("/")[2].split("-", 2) for n, path in self.versions().items()}
+        return {n: name[2] for n, name in parts.items() if len(name) > 2}
+
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 

@@ -39,10 +39,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, day: date | None =
         return conform(spark.read.parquet(path), name, day)
     if path:
         return spark.read.schema(schema).parquet(path)
-    if (built := DailyTable(spark, f"{data_dir}/{name}", "csv")).versions():
-        return built.read(schema)
-    if name == "listings" and (feed := feed_of(spark, data_dir)):
+    built = DailyTable(spark, f"{data_dir}/{name}", "csv").held()
+    feed = feed_of(spark, data_dir) if name == "listings" else None
+    if feed and (feed.has_upserts or not built.versions()):
         return feed.current()
+    if built.versions():
+        return built.read(schema)
     if name in OPTIONAL_TABLES:
         return empty_frame(spark, schema)
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.plans import market
-from lotwise.plans.lots import WEEK_DAYS
-from lotwise.runtime import small_frame
-from lotwise.sources.feed import INSERTED, LotFeed
+from lotwise.plans.lots import WEEK_DAYS, day_sizes
+from lotwise.runtime import materialize, small_frame
+from lotwise.sources.feed import LotFeed, rows_after, rows_before
 from lotwise.sources.outputs import DailyTable
-from lotwise.sources.schemas import SCHEMAS
 
+_DAY_KEY = ["run_date", "localidad"]
 _TOTAL = "decimal(28,8)"
 _RECOUNT_SCHEMA = "run_date date, recounted_at int"
 _STORED_SCHEMA = (
@@ -49,40 +50,50 @@ def into_windows(days: DataFrame) -> DataFrame:
 class DayFigures:
     """The stored :func:`day_figures` of the lots in a feed.
 
-    Inserted rows are added to their day's figures without reading its lot. A replaced or removed
-    row may have been the cheapest or dearest, so its day is recounted from the whole feed. A row
-    without a locality records the revision that the day was ``recounted_at``: changes up to that
-    one are in the figures already, whenever they arrive.
+    A change adds its row to the day's figures and subtracts the one that it overwrites, without
+    reading the lot. Only if that was its locality's cheapest or dearest is the day recounted from
+    the whole feed. A row without a locality records the revision that the day was ``recounted_at``:
+    changes up to that one are in the figures already, whenever they arrive.
     """
 
     def __init__(self, feed: LotFeed, path: str):
-        self._feed, self._table = feed, DailyTable(feed.log.spark, path).held()
+        self._spark, self._feed = feed.log.spark, feed
+        self._table = DailyTable(self._spark, path).held()
 
     def read(self) -> DataFrame:
         return self._table.read(_STORED_SCHEMA).where(F.col("localidad").isNotNull())
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Take in a batch of the feed. Repeating a batch does nothing."""
-        overwrites = F.max(F.when(F.col("change") != INSERTED, F.col("revision")))
-        overwritten_at = dict(changes.groupBy("run_date").agg(overwrites).collect())
-        stored = self._table.read(_STORED_SCHEMA, overwritten_at)
+        days = day_sizes(changes)
+        stored = self._table.read(_STORED_SCHEMA, days)
         recounted_at = dict(stored.select("run_date", "recounted_at").dropna().collect())
-        outdated = [
-            day
-            for day, revision in overwritten_at.items()
-            if revision is not None and revision > recounted_at.get(day, -1)
-        ]
+        dated = changes.join(F.broadcast(self._recounts(recounted_at)), "run_date", "left")
+        uncounted = dated.where(F.col("revision") > F.coalesce("recounted_at", F.lit(-1)))
+        kept = stored.where(F.col("localidad").isNotNull()).drop("recounted_at")
+        gross = _added_up(day_figures(rows_after(uncounted)).unionByName(kept), _DAY_KEY)
+        net = materialize(_less(gross, day_figures(rows_before(uncounted))))
+
+        outdated = list(day_sizes(net.where(~F.col("extremes_stand"))))
         recounted_at |= dict.fromkeys(outdated, self._feed.revision)
-        recounts = small_frame(changes.sparkSession, recounted_at.items(), _RECOUNT_SCHEMA)
-
-        dated = changes.join(F.broadcast(recounts), "run_date", "left")
-        inserted = dated.where(F.col("revision") > F.coalesce("recounted_at", F.lit(-1)))
-        uncounted = inserted.select(*SCHEMAS["listings"]).union(self._feed.current(outdated))
-        kept = stored.where(F.col("localidad").isNotNull() & ~F.col("run_date").isin(outdated))
-        parts = day_figures(uncounted).unionByName(kept.drop("recounted_at"))
-        figures = _added_up(parts, ["run_date", "localidad"])
-        rows = figures.unionByName(recounts, allowMissingColumns=True)
-        self._table.write(rows, overwritten_at, version=batch)
+        adjusted = net.where(~F.col("run_date").isin(outdated)).drop("extremes_stand")
+        figures = _added_up(adjusted.union(day_figures(self._feed.current(outdated))), _DAY_KEY)
+        rows = figures.unionByName(self._recounts(recounted_at), allowMissingColumns=True)
+        self._table.write(rows, days, version=batch)
+
+    def _recounts(self, revisions: dict[date, int]) -> DataFrame:
+        return small_frame(self._spark, revisions.items(), _RECOUNT_SCHEMA)
+
+
+def _less(figures: DataFrame, gone: DataFrame) -> DataFrame:
+    """Figures without the rows that have gone, and whether their ``extremes_stand``."""
+    both = figures.join(gone.select(*_DAY_KEY, F.struct("*").alias("gone")), _DAY_KEY, "full")
+    sums = ("n_listings", "n_in_budget", "total_m2")
+    left = both.withColumns({name: F.col(name) - F.zeroifnull(f"gone.{name}") for name in sums})
+    inside = (F.col("gone.min_m2") > F.col("min_m2")) & (F.col("gone.max_m2") < F.col("max_m2"))
+    # A removal may arrive before its insertion, which must not leave a locality with no rows.
+    stand = F.col("gone").isNull() | (inside & (F.col("n_listings") > 0)).eqNullSafe(True)
+    return left.withColumn("extremes_stand", stand).drop("gone")
 
 
 def _added_up(figures: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from lotwise.plans.cleaning import EXPORT_ORDER
 from lotwise.plans.lots import Lots, day_sizes
 from lotwise.runtime import scratch_scope, together
 from lotwise.sources.buckets import LinkLog
-from lotwise.sources.feed import INSERTED, LISTING_VALUES, REPLACED, LotFeed
+from lotwise.sources.feed import LISTING_VALUES, LotFeed
 from lotwise.sources.outputs import Log, Table, output_folder
 from lotwise.sources.schemas import LOT_KEY
 from lotwise.sources.state import State
@@ -42,20 +42,18 @@ def clean_listings_stream(
     """Clean scraped rows as they arrive, in any order, and keep the clean lots current.
 
     The state store holds the winning row of every day and link. A batch upserts its own keys there,
-    and appends to ``lot_feed`` only the winners that it changed. Rows without a link go to
-    ``linkless_log``.
+    and appends to ``lot_feed`` only the winners that it changed, also where a batch job has built
+    the day before. Rows without a link go to ``linkless_log``.
     """
     out = output_folder(spark, out_dir)
     feed, path = LotFeed(spark, out), f"{out}/clean_lots"
     quarantine = Log(spark, f"{out}/linkless_log").held()
-    change = F.when(F.col("is_new"), INSERTED).otherwise(REPLACED)
     is_linkless = F.col("linkless").isNotNull()
 
     def hand_on(rows: DataFrame, batch: int) -> None:
-        changes = rows.where(~is_linkless).withColumn("change", change)
         together(
             spark,
-            lambda: feed.append(changes, day_sizes(rows), f"batch{batch}"),
+            lambda: feed.upsert(rows.where(~is_linkless), day_sizes(rows), f"batch{batch}"),
             lambda: quarantine.append(rows.where(is_linkless).select("linkless.*"), batch),
         )
 
@@ -102,7 +100,7 @@ def opportunity_alerts_stream(
 
     A listing is valued against its whole lot, however many files and batches that takes. A lot that
     changes after its analysis is analysed again, and alerts that no longer hold are taken back.
-    Rows that a build adds outside the markets of the target localities cause no analysis.
+    Changes that a build makes outside the markets of the target localities cause no analysis.
     """
     state, feed = State(spark, data_dir, out_dir), feed_of(spark, data_dir)
     log = LinkLog(spark, f"{state.out}/alert_log", schema=signed(ALERT_SCHEMA)).held()
@@ -117,15 +115,15 @@ def opportunity_alerts_stream(
         update_log()
 
     def on_changes(changes: DataFrame, batch: int) -> None:
-        if days := day_sizes(changes):
+        if days := day_sizes(changes.where("moves_market")):
             alert(Lots(feed.current(days), days), batch)
 
     # An earlier run may have stopped between these two steps.
     with scratch_scope():
         update_log()
     if feed:
-        moving = notices.with_moves_market(feed.stream(files_per_batch)).where("moves_market")
-        for_each_batch(moving.select("run_date"), log.path, on_changes)
+        changes = notices.with_moves_market(feed.stream(files_per_batch))
+        for_each_batch(changes.select("run_date", "moves_market"), log.path, on_changes)
     else:
         listings = stream_table(spark, data_dir, "listings", files_per_batch)
         for_whole_lots(market.plausible_rows(listings), candidates.table, alert)
@@ -162,8 +160,8 @@ def market_stats_stream(
     """Keep sliding seven-day figures per locality in ``market_figures`` while listings arrive.
 
     The stream's state has one row per day and locality. Windows are put together from these
-    rows, so a listing is counted once rather than seven times. Rows that are added to a built lot
-    are added to its figures; only a lot in which one is replaced or removed is read again.
+    rows, so a listing is counted once rather than seven times. Changes to a built lot are applied
+    to its figures; it is read again only if a locality loses its cheapest or dearest row.
     """
     path = f"{output_folder(spark, out_dir)}/market_figures"
     if not (feed := feed_of(spark, data_dir)):

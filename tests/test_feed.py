@@ -13,7 +13,7 @@ from lotwise.jobs.opportunities import OPPORTUNITY_COLUMNS
 from lotwise.jobs.restating import restate_lots
 from lotwise.plans.market import CANDIDATE_SCHEMA
 from lotwise.runtime import small_frame, together
-from lotwise.sources.feed import LotFeed
+from lotwise.sources.feed import LotFeed, rows_after, rows_before
 from lotwise.sources.outputs import DailyLog, DailyTable
 from lotwise.sources.schemas import SCHEMAS, ddl
 from lotwise.sources.state import State
@@ -27,6 +27,7 @@ from tests.support import (
     duck,
     flat,
     load,
+    physical_plan,
     recorded_writes,
     records_of,
     scraped,
@@ -101,10 +102,64 @@ def test_a_rebuilt_day_passes_on_only_what_differs(spark, tmp_path):
     assert_same_rows(listings.price_cuts_stream(spark, out, out).select("link"), [("a",)])
 
 
+def test_a_stream_that_takes_over_from_a_batch_build_doubles_and_hides_no_row(spark, tmp_path):
+    folder, out = str(tmp_path), f"{tmp_path}/out"
+    exports = tmp_path / "raw_listings.parquet"
+    write_rows(exports / "0.parquet", "raw_listings", scraped(0, {"a": 210, "b": 280, "c": 420}))
+    clean_listings(spark, folder, out)
+    write_rows(exports / "1.parquet", "raw_listings", scraped(0, {"b": 350, "d": 490}, 1))
+    listings.clean_listings_stream(spark, folder, out)
+
+    figures = listings.market_stats_stream(spark, out, out)
+    assert_same_rows(figures.select("n_listings", "mean_m2").distinct(), [(4, 5.25e6)])
+    lots = read_table(spark, out, "listings").fillna("")
+    assert_same_rows(lots, duck(folder).sql(statement("clean_listings")).fetchall())
+    later = LotFeed(spark, out).changes().where("revision > 0")
+    changes = [("b", "replaced", 280_000_000), ("d", "inserted", None)]
+    assert_same_rows(later.select("link", "change", "previous.precio"), changes)
+
+
+def lot_rows(spark, lots: list[dict], **more_columns: str):
+    columns = {**SCHEMAS["listings"], **more_columns}
+    return small_frame(spark, (map(row.get, columns) for row in lots), ddl(columns))
+
+
 def publish(spark, out: str, lots: list[dict], *emptied_days) -> None:
-    columns = SCHEMAS["listings"]
-    rows = small_frame(spark, (map(row.get, columns) for row in lots), ddl(columns))
-    LotFeed(spark, out).publish(rows, {*emptied_days, *(row["run_date"] for row in lots)})
+    days = {*emptied_days, *(row["run_date"] for row in lots)}
+    LotFeed(spark, out).publish(lot_rows(spark, lots), days)
+
+
+@pytest.mark.parametrize("listed_keys", [0, 100])
+def test_every_change_carries_the_row_that_it_overwrites(spark, tmp_path, listed_keys):
+    rng, out, lots, upserted, expected = random.Random(5), str(tmp_path), {}, set(), []
+    keys = [(day(on), link) for on in range(2) for link in "abcdef"]
+    for revision, is_whole in enumerate([False, False, True, False, False]):
+        drawn = {key: rng.choice([3e6, 4e6]) for key in rng.sample(keys, 7)}
+        if is_whole:
+            drawn = {key: drawn.get(key) for key in keys if key[0] == day(0)}
+        rows = [
+            flat(link, value, run_date=on, is_new=(on, link) not in upserted)
+            for (on, link), value in drawn.items()
+            if value
+        ]
+        if is_whole:
+            publish(spark, out, rows, day(0))
+        else:
+            batch = lot_rows(spark, rows, is_new="boolean"), [day(0), day(1)], f"batch{revision}"
+            with recorded_writes() as frames:
+                LotFeed(spark, out).upsert(*batch, listed_keys)
+            upserted |= drawn.keys()
+        differing = (key for key in drawn if drawn[key] != lots.get(key))
+        expected += [(revision, *key, lots.get(key), drawn[key]) for key in differing]
+        lots |= drawn
+
+    feed = LotFeed(spark, out)
+    feed.upsert(*batch, listed_keys)
+    changes, shown = feed.changes(), ("run_date", "link", "previous.valor_m2", "valor_m2")
+    assert feed.revision == 4
+    assert_same_rows(changes.select("revision", *shown).collect(), expected)
+    assert_same_rows(rows_after(changes).exceptAll(rows_before(changes)), feed.current())
+    assert ("In(link, " in physical_plan(frames[0])) == bool(listed_keys)
 
 
 def test_a_stream_that_lags_behind_announces_corrected_prices(spark, tmp_path):
@@ -122,7 +177,7 @@ def test_a_stream_that_lags_behind_announces_corrected_prices(spark, tmp_path):
     assert_same_rows(listings.new_listings_stream(spark, out, out), announced)
 
 
-def test_market_figures_read_a_lot_again_only_if_a_row_of_it_is_overwritten(spark, tmp_path):
+def test_market_figures_read_a_lot_again_only_if_it_loses_an_extreme(spark, tmp_path):
     def days_read(lots: list[dict]) -> set[str]:
         publish(spark, out, lots)
         with recorded_writes() as frames:
@@ -138,7 +193,24 @@ def test_market_figures_read_a_lot_again_only_if_a_row_of_it_is_overwritten(spar
     assert days_read(lots) == set()
     assert days_read([*lots, flat("cheapest", 3e6)]) == set()
     lots.append(flat("d", run_date=day(1)))
-    assert days_read([*lots, flat("cheapest", 4e6)]) == {f"run_date={day(0)}"}
+    lots += [flat("cheapest", 4e6), flat("dearest", 9e6)]
+    assert days_read(lots) == {f"run_date={day(0)}"}
+    # The first row goes over the budget, then to another locality, and the third is removed.
+    assert days_read([flat("a", 8e6), *lots[1:]]) == set()
+    assert days_read([flat("a", ubicacion="Suba"), lots[1], *lots[3:]]) == set()
+    assert days_read([lots[1], *lots[3:]]) == {f"run_date={day(0)}"}
+
+
+def test_market_figures_bear_removals_that_arrive_before_their_insertions(spark, tmp_path):
+    out, extremes = str(tmp_path), [flat("low", 3e6), flat("high", 9e6)]
+    publish(spark, out, extremes)
+    listings.market_stats_stream(spark, out, out)
+    for links in ("ab", "a", ""):
+        publish(spark, out, [*extremes, *map(flat, links)])
+    for number, file in enumerate(sorted(tmp_path.glob("lot_feed/*/*/*.parquet"))):
+        os.utime(file, (1e9, 1e9 - number))
+    figures = listings.market_stats_stream(spark, out, out, files_per_batch=1)
+    assert_same_rows(figures.drop("window_start").distinct(), [("usaquen", 2, 1, 6e6, 3e6, 9e6)])
 
 
 def test_market_figures_count_every_change_once_in_any_order_of_arrival(spark, tmp_path):
@@ -176,6 +248,7 @@ def test_only_changes_to_a_target_market_have_a_lot_analysed_again(spark, tmp_pa
     assert alerts_and_analyses(flat("a", 3e6), *(flat(link, 6e6) for link in "vwxy")) == ([], 1)
     assert alerts_and_analyses(flat("far", ubicacion="Suba"), flat("rent", 4e4)) == ([], 1)
     assert alerts_and_analyses(flat("z", 6e6)) == (["a"], 2)
+    assert alerts_and_analyses(flat("far", 3e6, ubicacion="Suba"), flat("rent", 5e4)) == (["a"], 2)
     assert alerts_and_analyses(flat("z", 6e6, ubicacion="Suba")) == ([], 3)
 
 
