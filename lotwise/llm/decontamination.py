@@ -8,6 +8,9 @@ words, 5 of 6, and all of up to 5.
 Overlaps are found with spaced seeds: masks that hash some of the words at a position and ignore
 the others. Each length of item has masks such that every overlap contains a place where one of them
 sees only agreeing words. The words around each such hit are then compared, so the result is exact.
+
+Thousands of items may share a stock prompt, and so a seed. A hit on such a seed is compared with
+the prompt once, and with an item only if it overlaps the prompt or has one of the item's own words.
 """
 
 from __future__ import annotations
@@ -22,16 +25,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.corpus import document_key, let, text_or_empty, without_keys
-from lotwise.operators.groups import join_evenly
+from lotwise.operators.groups import first_per_key, join_evenly, look_up
 from lotwise.runtime import materialize, materialize_phase
 
 # The most 8-byte seeds that are broadcast at once. More take one pass over the corpus for each lot.
 BROADCAST_SEEDS = 8_000_000
 # An overlap of fewer words is reported, but by default is too common a phrase to drop a document.
 LEAST_EVIDENCE = 5
+# A seed that occurs at more places of the benchmark than this is taken to lie in a stock prompt.
+STOCK_PLACES = 32
 
 _CHUNK_WORDS = 256
 _LONGEST_OWN_MASK = 8
+# A word near a stock seed belongs to the prompt if over this share of the seed's places have it.
+_PROMPT_SHARE = 1 / 8
+# What stands for no word on either side. The two never agree.
+_DOC_BLANK, _ITEM_BLANK = 0, 1
 # Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
 _UNSPACED = (
     r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
@@ -102,7 +111,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns and repeats, that overlap no item in ``min_words`` words."""
     long_enough = benchmark.where(F.size(_words(text_or_empty())) >= min_words)
-    found = _overlaps(docs, long_enough, rule, BROADCAST_SEEDS)
+    found = _overlaps(docs, long_enough, rule, BROADCAST_SEEDS, enough_words=min_words)
     return without_keys(docs, found.where(F.col("matched_words") >= min_words)).select("row.*")
 
 
@@ -114,12 +123,23 @@ def _words(text: Column) -> Column:
 
 
 def _overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, broadcast_seeds: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule,
+    broadcast_seeds: int,
+    enough_words: float = math.inf,
 ) -> DataFrame:
+    """The overlaps by document and item. One of ``enough_words`` may stand for its document's."""
+
     def verified() -> DataFrame:
         item_seeds, masks = _item_seeds(benchmark, rule)
-        seeds = _seeds(docs.select(document_key(), text_or_empty()), rule, masks, padding=0)
+        seeds = _seeds(docs.select(document_key(), text_or_empty()), rule, masks, _DOC_BLANK)
         hits = _hits(seeds.drop("mask_no"), item_seeds, broadcast_seeds)
+        sizes = item_seeds.groupBy("seed").agg(F.count("*").alias("n_places"))
+        stock = sizes.where(F.col("n_places") > STOCK_PLACES)
+        if not stock.isEmpty():
+            finer, item_seeds = _refined(hits, item_seeds, stock, rule, enough_words)
+            hits = _hits(finer, item_seeds, broadcast_seeds)
         aligned = join_evenly(hits, item_seeds, ["seed"], spread_by=["key", "place"])
         agreeing = aligned.select(
             "key",
@@ -153,7 +173,7 @@ def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, lis
     is_own = F.lit(False)
     for n, own in own_masks.items():
         is_own |= (length == n) & F.col("mask_no").isin(*map(masks.index, own))
-    seeds = _seeds(items, rule, masks, padding=1).where(is_own).drop("mask_no")
+    seeds = _seeds(items, rule, masks, _ITEM_BLANK).where(is_own).drop("mask_no")
     renamed = seeds.withColumnsRenamed({"place": "item_place", "around": "item_around"})
     return materialize(renamed), masks
 
@@ -167,6 +187,91 @@ def _hits(seeds: DataFrame, item_seeds: DataFrame, broadcast_seeds: int) -> Data
     return reduce(DataFrame.union, found)
 
 
+def _refined(
+    hits: DataFrame, item_seeds: DataFrame, stock: DataFrame, rule: OverlapRule, enough_words: float
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with finer seeds in place of the ``stock`` ones, which lose no overlap.
+
+    An item's place gets a seed for its prompt and one for each of its telling words. A hit gets one
+    for each prompt that it overlaps and one for each word around it.
+    """
+    places = materialize(_with_prompts(look_up(item_seeds, stock, ["seed"], "inner"), rule))
+    prompts = places.select(
+        "seed",
+        "prompt_seed",
+        F.least("item_words", F.lit(rule.window)).alias("item_words"),
+        F.col("prompt").alias("item_around"),
+    )
+    compared = look_up(hits, prompts.distinct(), ["seed"], "inner", ["key", "place"])
+    settles = _least_matches(rule) >= enough_words
+    overlapping = compared.where(F.size(_overlapping(rule)) > 0)
+    quotes = materialize(overlapping.withColumn("seed", F.col("prompt_seed")).drop("item_around"))
+
+    by_prompt = places.withColumn("seed", F.col("prompt_seed")).select(item_seeds.columns)
+    item_sides = (
+        look_up(item_seeds, stock, ["seed"], "left_anti"),
+        places.withColumn("seed", F.explode("word_seeds")).select(item_seeds.columns),
+        first_per_key(by_prompt.where(settles), ["seed"], ["item", "item_place"]),
+        by_prompt.where(~settles),
+    )
+    unsettled = look_up(hits, quotes.where(settles).select("key").distinct(), ["key"], "left_anti")
+    word_seeds = F.transform("around", lambda word, step: _word_seed(step, word))
+    by_word = unsettled.withColumn("seed", F.explode(F.array_append(word_seeds, F.col("seed"))))
+    finer_items = materialize(reduce(DataFrame.unionByName, item_sides))
+    return by_word.union(quotes.select(by_word.columns)), finer_items
+
+
+def _with_prompts(places: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Add to each place of a stock seed its ``prompt``, ``prompt_seed`` and ``word_seeds``.
+
+    The prompt is the words around it that many places share. If k words of a window may differ,
+    one of its k + 1 rarest must agree. Those of them outside the prompt are the *telling* words:
+    where none of these agrees, the overlap lies wholly in the prompt.
+    """
+    reach, others = rule.window - 1, [name for name in places.columns if name != "item_around"]
+    words = places.select(*others, F.posexplode("item_around").alias("step", "word"))
+    counts = words.groupBy("seed", "step", "word").agg(F.count("*").alias("key_rows"))
+    counted = join_evenly(words, materialize(counts), ["seed", "step", "word"], ["item"])
+    in_item = (F.col("item_place") + F.col("step") - reach).between(0, F.col("item_words") - 1)
+    rarity = F.struct(F.when(in_item, F.col("key_rows")).otherwise(0).alias("n"), "step", "word")
+    in_order = F.sort_array(F.collect_set(F.struct("step", rarity.alias("rarity"))))["rarity"]
+
+    def in_prompt(one: Column) -> Column:
+        return one["n"] > F.col("n_places") * _PROMPT_SHARE
+
+    def telling(start: Column) -> Column:
+        by_rarity = F.sort_array(F.slice("context", start + 1, rule.window))
+        rarest = F.slice(by_rarity, 1, rule.window - _least_matches(rule) + 1)
+        own = F.filter(rarest, lambda one: (one["n"] > 0) & ~in_prompt(one))
+        return F.transform(own, lambda one: _word_seed(one["step"], one["word"]))
+
+    def shared(one: Column) -> Column:
+        return F.when(in_prompt(one), one["word"]).otherwise(_ITEM_BLANK)
+
+    starts = F.sequence(F.lit(0), F.lit(reach))
+    return (
+        counted.groupBy(others)
+        .agg(in_order.alias("context"))
+        .select(
+            *others,
+            F.col("context.word").alias("item_around"),
+            F.transform("context", shared).alias("prompt"),
+            F.array_distinct(F.flatten(F.transform(starts, telling))).alias("word_seeds"),
+        )
+        .withColumn("prompt_seed", F.xxhash64("seed", _least_matches(rule), "prompt"))
+    )
+
+
+def _word_seed(step: Column, word: Column) -> Column:
+    return F.xxhash64("seed", step, word)
+
+
+def _least_matches(rule: OverlapRule) -> Column:
+    """How many words of a window must agree with an item of ``item_words``."""
+    compared = F.least("item_words", F.lit(rule.window))
+    return F.ceil(compared * rule.matches / rule.window).cast("int")
+
+
 def _seeds(texts: DataFrame, rule: OverlapRule, masks: Sequence[str], padding: int) -> DataFrame:
     """A row per word and mask: its ``place``, the ``seed`` and the hashed words ``around`` it.
 

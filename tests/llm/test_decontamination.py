@@ -3,17 +3,22 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from lotwise.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
 from lotwise.llm.jobs import benchmark_overlaps
+from lotwise.operators.groups import join_evenly
 from lotwise.runtime import small_frame
 from tests.llm.support import bag, corpus, prose
 from tests.support import sample_folder
 
 ITEM = " ".join(f"q{number}" for number in range(20))
 
+# Made-up stock prompts: two that are too short to be an overlap on their own, and one that is not.
+PROMPTS = [[f"p{length}x{number}" for number in range(length)] for length in (8, 12, 20)]
+
 
 def benchmark(spark, rows):
     return small_frame(spark, rows, "item_id bigint, text string")
@@ -61,6 +66,50 @@ def test_seeds_find_exactly_the_overlaps_of_a_search_at_all_offsets(spark, broad
     assert bag(found.collect()) == bag(expected) and 60 < len(expected) < 200
 
 
+def test_items_with_stock_prompts_are_found_as_by_a_search_at_all_offsets(spark):
+    rng = random.Random(2)
+    items = [
+        prose(rng, rng.choice([0, 0, 2]), 30) + prompt + prose(rng, rng.choice([1, 4, 9, 20]), 30)
+        for prompt in PROMPTS
+        for _ in range(60)
+    ]
+    docs = []
+    for _ in range(120):
+        part, noise = rng.choice(items)[rng.choice([0, 0, 3, 9]) :], rng.choice([0, 0.15, 0.3])
+        docs.append([word if rng.random() > noise else "other" for word in part])
+    expected = [
+        (doc_id, item_id, *overlap)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if (overlap := brute_force(doc, item))
+    ]
+    tables = (
+        corpus(spark, enumerate(map(" ".join, docs))),
+        benchmark(spark, enumerate(map(" ".join, items))),
+    )
+    assert bag(find_overlaps(*tables).collect()) == bag(expected)
+    for min_words in (5, 12, 22):
+        dropped = {doc_id for doc_id, _, matched, *_ in expected if matched >= min_words}
+        kept = drop_contaminated(*tables, min_words=min_words).collect()
+        assert dropped and kept and {row.doc_id for row in kept} == set(range(120)) - dropped
+
+
+@pytest.mark.parametrize(
+    "operator, quoted, n_rows", [(find_overlaps, 9, 1), (drop_contaminated, 20, 100)]
+)
+def test_a_stock_prompt_does_not_pair_all_its_documents_and_items(spark, operator, quoted, n_rows):
+    rng, prompts = random.Random(3), PROMPTS[::2] * 100
+    items = [" ".join(prompt + prose(rng, 20)) for prompt in prompts]
+    docs = [" ".join(prompt[:quoted] + prose(rng, 20)) for prompt in prompts] + items[:1]
+    with patch("lotwise.llm.decontamination.materialize_phase", lambda phase: phase()):
+        with patch("lotwise.llm.decontamination.join_evenly", wraps=join_evenly) as join:
+            result = operator(corpus(spark, enumerate(docs)), benchmark(spark, enumerate(items)))
+    compared = join_evenly(*join.call_args.args, **join.call_args.kwargs)
+    assert result.count() == n_rows
+    # 20,100 pairs share a prompt.
+    assert compared.select("key", "item").distinct().count() < 1000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("111111",))
