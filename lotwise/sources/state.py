@@ -112,6 +112,8 @@ class State:
         if find_table(self.spark, self.data_dir, "listings") or not self.built_lots.versions():
             return self.read("listings")
         days = [self.day] if self.day else self.built_lots.latest_days()
+        if (feed := LotFeed(self.spark, self.out)).has_upserts:
+            return feed.current(days)
         return self.built_lots.read(ddl(SCHEMAS["listings"]), days)
 
     def store_lots(self, lots: DataFrame, days: Collection[date]) -> DataFrame:

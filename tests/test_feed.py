@@ -114,6 +114,7 @@ def test_a_stream_that_takes_over_from_a_batch_build_doubles_and_hides_no_row(sp
     assert_same_rows(figures.select("n_listings", "mean_m2").distinct(), [(4, 5.25e6)])
     lots = read_table(spark, out, "listings").fillna("")
     assert_same_rows(lots, duck(folder).sql(statement("clean_listings")).fetchall())
+    assert_same_rows(State(spark, folder, out).listings().fillna(""), lots)
     later = LotFeed(spark, out).changes().where("revision > 0")
     changes = [("b", "replaced", 280_000_000), ("d", "inserted", None)]
     assert_same_rows(later.select("link", "change", "previous.precio"), changes)
