@@ -5,16 +5,21 @@ that a stretch of blocks needs to know about the past is how full the open messa
 the few blocks that could still fit into it make a difference. So each stretch of a long list
 works out its result for each of these few cases, the short summaries are chained, and then all
 stretches are packed side by side.
+
+Spark sorts the blocks, and their text passes through Python one Arrow batch at a time. A worker so
+holds a batch and the open message, however long the list or the stretch is.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import Groups, look_up
@@ -30,44 +35,75 @@ def pack_blocks(blocks: DataFrame, by: Groups, limit: int, separator: str) -> Da
     """
     keys, gap = list(by.keys), len(separator)
     blocks = blocks.select(*keys, "position", "block_text", F.length("block_text").alias("_length"))
-    key_schema = blocks.select(keys).schema.toDDL()
+    if by.fit_one_task:
+        whole = blocks.withColumns({"_room": F.lit(-1), "_opened": F.lit(0)})
+        return _pack_stretches(whole, keys, limit, separator).drop("position")
+
+    stretch_keys = [*keys, "_stretch"]
+    blocks = blocks.withColumn("_stretch", F.expr(f"position div {by.task_rows}"))
+    entries = _entry_states(blocks.drop("block_text"), keys, limit, gap)
+    parts = _pack_stretches(look_up(blocks, entries, stretch_keys), stretch_keys, limit, separator)
+    # A message that spans a border between stretches comes in parts, which are joined here.
+    in_order = F.array_sort(F.collect_list(F.struct("position", "message_text")))
+    return parts.groupBy(*keys, "message_no").agg(
+        F.sum("n_blocks").cast("int").alias("n_blocks"),
+        F.array_join(in_order["message_text"], separator).alias("message_text"),
+    )
+
 
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("position")
-        stretch = _Stretch(rows["_length"].to_numpy(), limit, gap)
-        joining = bisect_right(stretch.ends, rows["_room"][0].as_py())
-        starts = ([0] if joining else []) + stretch.message_starts(joining)
-        bounds = np.array([*starts, len(rows)])
+def _pack_stretches(blocks: DataFrame, keys: list[str], limit: int, separator: str) -> DataFrame:
+    """Each stretch's messages and the ``position`` where they start, given its entry state."""
+    gap = len(separator)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, room, first_no = None, -1, 1
+        for piece in _cut_between_stretches(batches):
+            if piece["_first"][0].as_py():
+                if rows is not None:
+                    yield from join(rows, [0, len(rows)], first_no)
+                rows, room = piece, piece["_room"][0].as_py()
+                joins = rows["_length"][0].as_py() + gap <= room
+                first_no = rows["_opened"][0].as_py() + (0 if joins else 1)
+            else:
+                rows = pa.concat_tables([rows, piece])
+            stretch = _Stretch(rows["_length"].to_numpy(), limit, gap)
+            joining = bisect_right(stretch.ends, room)
+            starts = ([0] if joining else []) + stretch.message_starts(joining)
+            if len(starts) > 1:
+                # The last message may take more blocks, so its own wait for the next piece.
+                yield from join(rows, starts, first_no)
+                rows, room, first_no = rows.slice(starts[-1]), -1, first_no + len(starts) - 1
+        if rows is not None:
+            yield from join(rows, [0, len(rows)], first_no)
+
+    def join(rows: pa.Table, bounds: list[int], first_no: int) -> list[pa.RecordBatch]:
+        starts = bounds[:-1]
         texts = rows["block_text"].cast(pa.large_string()).combine_chunks()
         messages = pa.LargeListArray.from_arrays(bounds, texts)
         joined = pc.binary_join(messages, pa.scalar(separator, texts.type))
-        first_no = rows["_opened"][0].as_py() + (0 if joining else 1)
         return _beside_keys(
             rows.select(keys),
             message_no=np.arange(first_no, first_no + len(starts), dtype=np.int32),
             n_blocks=np.diff(bounds).astype(np.int32),
             message_text=joined.cast(pa.string()),
             position=rows["position"].take(starts).cast(pa.int64()),
-        )
+        ).to_batches()
 
+    # The window obliges Spark to keep a stretch in one task. A repartition would not: over a union
+    # it can be dropped as redundant, after which the sides of the union are coalesced apart.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
+    in_order = blocks.withColumn("_first", place == 1).sortWithinPartitions(*keys, "position")
+    key_schema = blocks.select(keys).schema.toDDL()
     schema = f"{key_schema}, message_no int, n_blocks int, message_text string, position bigint"
-    if by.fit_one_task:
-        whole = blocks.withColumns({"_room": F.lit(-1), "_opened": F.lit(0)})
-        return whole.groupBy(*keys).applyInArrow(pack, schema).drop("position")
+    return in_order.mapInArrow(pack, schema)
 
-    blocks = blocks.withColumn("_stretch", F.expr(f"position div {by.task_rows}"))
-    entries = _entry_states(blocks.drop("block_text"), keys, limit, gap)
-    parts = look_up(blocks, entries, [*keys, "_stretch"]).groupBy(*keys, "_stretch")
-    # A message that spans a border between stretches comes in parts, which are joined here.
-    in_order = F.array_sort(F.collect_list(F.struct("position", "message_text")))
-    return (
-        parts.applyInArrow(pack, schema)
-        .groupBy(*keys, "message_no")
-        .agg(
-            F.sum("n_blocks").cast("int").alias("n_blocks"),
-            F.array_join(in_order["message_text"], separator).alias("message_text"),
-        )
-    )
+
+def _cut_between_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches in pieces, cut before each block that is the ``_first`` of its stretch."""
+    for batch in batches:
+        cuts = {0, *pc.indices_nonzero(batch["_first"]).to_pylist(), len(batch)}
+        for start, end in pairwise(sorted(cuts)):
+            yield pa.Table.from_batches([batch[start:end]])
 
 
 class _Stretch:

@@ -6,15 +6,17 @@ One group holds most of the rows, and within it one size and one value are repea
 import itertools
 import random
 import statistics
+import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators.band_median import Band, with_peer_median
 from lotwise.operators.bloom import BloomFilter
 from lotwise.operators.components import connected_components
-from lotwise.operators.groups import Groups, first_per_key, last_per_key
+from lotwise.operators.groups import TASK_ROWS_SETTING, Groups, first_per_key, last_per_key
 from lotwise.operators.least_squares import fit_least_squares
 from lotwise.operators.ordering import (
     number_rows,
@@ -31,6 +33,7 @@ from tests.brute_force import components, grouped, trimmed
 from tests.support import assert_same_rows, rows_of
 
 GROUP_SIZES = {"hot": 400, "some": 40, "two": 2, "one": 1}
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.fixture(scope="module")
@@ -155,6 +158,50 @@ def test_packing(spark, either_way, limit):
     assert_same_rows(pack_blocks(blocks, Groups.measure(blocks, "g"), limit, "--"), expected)
 
 
+@pytest.mark.parametrize("limit, batch_rows", [(30, 1), (30, 7), (400, 7)])
+def test_packing_across_batches(spark, either_way, limit, batch_rows):
+    """Messages span several batches, and a batch holds the end of one group and the next start."""
+    spark.conf.set(BATCH_ROWS_SETTING, str(batch_rows))
+    try:
+        test_packing(spark, either_way, limit)
+    finally:
+        spark.conf.unset(BATCH_ROWS_SETTING)
+
+
+@pytest.mark.parametrize("task_rows", [40_000, 20_000], ids=["whole group", "split group"])
+def test_packing_holds_little_of_a_long_list_in_python(spark, monkeypatch, task_rows):
+    def peak_bytes(batches):
+        for _ in batches:
+            yield pa.record_batch({"peak": [pa.default_memory_pool().max_memory()]})
+
+    # A new environment gets a new Python worker. With one task at a time, it is the only one.
+    monkeypatch.setitem(spark.sparkContext.environment, "LOTWISE_TEST_WORKER", uuid.uuid4().hex)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set(BATCH_ROWS_SETTING, "250")
+    session.conf.set(TASK_ROWS_SETTING, str(task_rows))
+    n_blocks, length = 40_000, 900
+    blocks = session.range(n_blocks).selectExpr(
+        "'hot' AS g", "id AS position", f"lpad(id, {length}, '.') AS block_text"
+    )
+    packed = pack_blocks(blocks, Groups.measure(blocks, "g"), 4000, "--")
+    shapes = packed.groupBy("n_blocks", F.length("message_text")).count()
+    assert rows_of(shapes) == [(4, 4 * length + 6, n_blocks // 4)]
+    [(peak,)] = session.range(1, numPartitions=1).mapInArrow(peak_bytes, "peak bigint").collect()
+    assert 4000 < peak < n_blocks * length / 10
+
+
+def test_packing_a_union_whose_sides_are_already_grouped(spark):
+    """The sides differ so much in size that adaptive execution would coalesce them differently."""
+    rows = spark.range(40_000).selectExpr("id % 20 AS g", "sha2(string(id), 256) AS block_text")
+    openings = rows.groupBy("g").agg(F.max("block_text").alias("block_text"))
+    listed = number_rows(rows, Groups.measure(rows, "g"), ["block_text"], "position")
+    blocks = openings.withColumn("position", F.lit(0)).union(listed)
+    packed = pack_blocks(blocks, Groups.measure(blocks, "g"), 3 * 64 + 4, "--")
+    expected = itertools.product(range(20), range(1, 2001 // 3 + 1), [3])
+    assert_same_rows(packed.select("g", "message_no", "n_blocks"), expected)
+
+
 def test_components_of_chains_stars_and_loops(spark, either_way):
     rng = random.Random(4)
     chain = rng.sample(range(40), 40)
